@@ -1,0 +1,71 @@
+"""One agency, under its many spellings, towns and tax ids."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderlake.functions import text
+from tenderlake.operators.components import with_groups
+from tenderlake.operators.edit_distance import similar_pairs
+from tenderlake.operators.snapshot import materialize
+from tenderlake.plans.staging import stage
+
+SIGNATURE = ("uf", "municipio", "orgao_razao_social")
+
+
+def master_records(landing: DataFrame) -> DataFrame:
+    """One row per tax id: its most frequent name, its numbers of names and towns, and totals."""
+    name = F.col("name")
+    notices = stage(landing).where(F.col("orgao_cnpj").isNotNull())
+    notices = notices.withColumn("name", F.nullif("orgao_razao_social", F.lit("")))
+    by_name_and_by_town = notices.groupingSets(
+        [["orgao_cnpj", "name"], ["orgao_cnpj", "municipio"]], "orgao_cnpj", "name", "municipio"
+    ).agg(
+        (F.grouping("name") == 0).alias("by_name"),
+        F.count("*").alias("rows"),
+        F.sum("valor_total_estimado").alias("estimate"),
+    )
+    commonest = F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col("rows"), name)))
+    return by_name_and_by_town.groupBy("orgao_cnpj").agg(
+        commonest.alias("orgao_razao_social"),
+        F.count(name).alias("name_variants"),
+        F.count("municipio").alias("towns"),
+        F.sum(F.when(F.col("by_name"), F.col("rows"))).alias("notices"),
+        F.sum(F.when(F.col("by_name"), F.col("estimate"))).alias("estimate_total"),
+    )
+
+
+def name_matches(landing: DataFrame) -> DataFrame:
+    """Agency names of one town that are one or two typing errors apart, in their folded form."""
+    names = _signatures(landing).groupBy(*SIGNATURE).agg(F.sum("count").alias("notices"))
+    return similar_pairs(names, ["uf", "municipio"], "orgao_razao_social").select(
+        "uf",
+        "municipio",
+        F.col("a.orgao_razao_social").alias("name_a"),
+        F.col("b.orgao_razao_social").alias("name_b"),
+        "distance",
+        F.col("a.notices").alias("notices_a"),
+        F.col("b.notices").alias("notices_b"),
+    )
+
+
+def identity_groups(landing: DataFrame) -> DataFrame:
+    """Group the tax ids that share a name in a town, directly or through other tax ids."""
+    notices = landing.where(F.col("orgao_cnpj") != "").withColumnRenamed("orgao_cnpj", "member")
+    links = _signatures(notices, "member").select("member", F.concat_ws("/", *SIGNATURE).alias("link"))
+    members = notices.groupBy("member").agg(F.count("*").alias("notices"))
+    grouped = with_groups(
+        members, materialize(links), group_size=F.lit(1), group_notices=F.col("notices")
+    )
+    grouped = grouped.withColumnsRenamed({"member": "orgao_cnpj", "root": "group_cnpj"})
+    return grouped.select("orgao_cnpj", "group_cnpj", "group_size", "group_notices")
+
+
+def _signatures(landing: DataFrame, *kept: str) -> DataFrame:
+    """State, town and name without case, accents or punctuation, where all three are stated.
+
+    Spellings are counted first, so that each is folded once and not once per notice.
+    """
+    spellings = landing.groupBy(*kept, *SIGNATURE).count()
+    folded = spellings.withColumns({name: text.match_key(F.col(name)) for name in SIGNATURE})
+    state, town, name = map(F.col, SIGNATURE)
+    return folded.where((state != "") & (town != "") & (name != ""))
