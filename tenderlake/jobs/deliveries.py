@@ -11,7 +11,7 @@ from tenderlake.jobs.ingest import quarantine
 from tenderlake.operators.keyed import latest_per_key
 from tenderlake.operators.ordered import OrderedGroups
 from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import materialize
+from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import landing
 from tenderlake.rules import AMENDABLE
 from tenderlake.schemas import INTEGER, LONG, TEXT, struct
@@ -43,6 +43,7 @@ def delivery_log(warehouse: Warehouse) -> Table:
     return warehouse.table("delivery_log", DELIVERY_LOG)
 
 
+@temporary_snapshots()
 def load_deliveries(deliveries: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
     """Make one incremental load of each delivery, in ascending ``lote`` order.
 
@@ -93,6 +94,7 @@ def load_deliveries(deliveries: DataFrame, warehouse: Warehouse, strict: bool =
         delivery_log(warehouse).append(rows.hint("rebalance"))
 
 
+@temporary_snapshots()
 def merge_deliveries(deliveries: DataFrame, warehouse: Warehouse, table: Table) -> None:
     """Merge deliveries into a table of notices, so that amended ones replace their stale rows."""
     screened = materialize(landing.screen(deliveries, require_id=True))
@@ -130,6 +132,7 @@ def notice_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+@temporary_snapshots()
 def store_history(deliveries: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the history table, which keeps the amendments that insert-only loading loses."""
     history = warehouse.table("notice_history")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tenderlake import schemas
 from tenderlake.operators.keyed import known_keys
 from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import temporary_snapshots
 from tenderlake.plans import landing
 from tenderlake.session import concurrently
 from tenderlake.sources import extracts, sinks
+from tenderlake.sources.table import SplitLoad, Table
 from tenderlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,9 @@ log = logging.getLogger(__name__)
 FULL = "full"
 INCREMENTAL = "incremental"
 
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
 
 class RejectedRows(Exception):
     """A strict load met rows that cannot be loaded, and left the landing table as it was."""
@@ -33,6 +38,7 @@ class LoadReport:
     table_rows: int
 
 
+@temporary_snapshots()
 def ingest(
     source: DataFrame,
     warehouse: Warehouse,
@@ -45,8 +51,6 @@ def ingest(
     A full load replaces the landing table. An incremental one appends the ids that the table
     lacks, and never updates or deletes. ``limit`` takes only that many of the lowest ids, for
     debugging. Rows that cannot be loaded are quarantined; with ``strict`` they stop the load.
-
-    Each payload is read and parsed once: one write sorts the rows into accepted and rejected.
     """
     if mode not in (FULL, INCREMENTAL):
         raise ValueError(f"mode must be {FULL!r} or {INCREMENTAL!r}, not {mode!r}")
@@ -54,29 +58,38 @@ def ingest(
         source = extracts.lowest_ids(source, limit)
 
     table, incremental = warehouse.landing, mode == INCREMENTAL
-    is_rejected = F.col("reason").isNotNull()
     rows = landing.validate(source, require_id=incremental)
     if incremental and table.exists():
         known = known_keys(source, table.read(), ["id"]).withColumn("known", F.lit(True))
         rows = lookup(rows, known, ["id"], "left")
-        rows = rows.where(F.col("known").isNull() | is_rejected).drop("known")
+        rows = rows.where(F.col("known").isNull() | F.col("reason").isNotNull()).drop("known")
 
-    outcome = F.when(is_rejected, "rejected").otherwise("accepted")
-    written = table.stage_split(landing.clean(rows).withColumn("outcome", outcome), "outcome")
+    written = stage_by_outcome(table, landing.clean(rows))
     counts, _ = concurrently(
         warehouse.spark,
         lambda: dict(written.rows.groupBy("outcome").count().collect()),
-        lambda: quarantine(warehouse, landing.rejected(written.rows), replace=not incremental),
+        lambda: quarantine(warehouse, staged_rejects(written), replace=not incremental),
     )
-    if strict and "rejected" in counts:
-        raise RejectedRows(f"{counts['rejected']} rows are in {warehouse.quarantine.path}")
-    table.commit(written.part("accepted"), append=incremental)
+    if strict and REJECTED in counts:
+        raise RejectedRows(f"{counts[REJECTED]} rows are in {warehouse.quarantine.path}")
+    table.commit(written.part(ACCEPTED), append=incremental)
 
-    report = LoadReport(counts.get("accepted", 0), counts.get("rejected", 0), table.read().count())
+    report = LoadReport(counts.get(ACCEPTED, 0), counts.get(REJECTED, 0), table.read().count())
     log.info("%s load of %s: %s", mode, table.path, report)
     return report
 
 
+def stage_by_outcome(table: Table, screened: DataFrame) -> SplitLoad:
+    """Write accepted and rejected rows apart in one job, so that each is read and parsed once."""
+    outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
+    return table.stage_split(screened.withColumn("outcome", outcome), "outcome")
+
+
+def staged_rejects(written: SplitLoad) -> DataFrame:
+    """The rejected rows of such a write, read from their own files."""
+    return landing.rejected(written.rows.where(F.col("outcome") == REJECTED))
+
+
 def quarantine(warehouse: Warehouse, rejects: DataFrame, replace: bool = False) -> None:
     """Keep rejected source rows, so that they can be collected again.
 

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.snapshot import materialize
+from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.marts import MARTS, Mart
@@ -39,6 +39,7 @@ def select_models(selection: Collection[str]) -> list[str]:
     return [model for model in MODELS if model in chosen or not chosen]
 
 
+@temporary_snapshots()
 def run_models(
     landing: DataFrame, warehouse: Warehouse, today: date, selection: Collection[str] = ()
 ) -> list[str]:

@@ -41,7 +41,7 @@ def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing landing table after the source's new ids are appended."""
-    warehouse = Warehouse.scratch(spark, dataset.landing(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
     ingest(dataset.source(spark, data_dir), warehouse, INCREMENTAL)
     return warehouse.landing.read()
 
@@ -80,14 +80,14 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after the deliveries' amendments are merged into it."""
-    warehouse = Warehouse.scratch(spark, dataset.landing(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
     deliveries.merge_deliveries(dataset.deliveries(spark, data_dir), warehouse, warehouse.landing)
     return warehouse.landing.read()
 
 
 def landing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after it is repaired to one row per id."""
-    warehouse = Warehouse.scratch(spark, dataset.landing(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
     repair.deduplicate_landing(warehouse)
     return warehouse.landing.read()
 
@@ -193,14 +193,14 @@ def source_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state mart after the daily run: append the new notices, then rebuild and check."""
-    warehouse = Warehouse.scratch(spark, dataset.landing(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
     refresh.run_batch(dataset.source(spark, data_dir), warehouse, AS_OF, INCREMENTAL)
     return models.read_mart(warehouse, marts.STATE)
 
 
 def mart_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency mart of the landing table, after the source's new notices are merged into it."""
-    warehouse = Warehouse.scratch(spark, dataset.landing(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
     refresh.merge_new_notices(warehouse, AS_OF, [marts.AGENCY])
     ingest(dataset.source(spark, data_dir), warehouse, INCREMENTAL)
     refresh.merge_new_notices(warehouse, AS_OF, [marts.AGENCY])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.jobs import models
 from tenderlake.jobs.ingest import FULL, LoadReport, ingest
+from tenderlake.operators.snapshot import temporary_snapshots
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.staging import stage
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 class ChecksFailed(Exception):
     """Rows that had to pass the checks did not."""
 
+    def __init__(self, failed: Collection[str]):
+        super().__init__(f"failed checks: {', '.join(failed)}")
+
 
 def record_checks(staged: DataFrame, warehouse: Warehouse) -> list[str]:
     """Check staged rows, add the report to ``check_reports`` and name the checks that failed."""
@@ -54,6 +58,7 @@ def run_batch(
     return report, failed
 
 
+@temporary_snapshots()
 def refresh_if_sound(staged: DataFrame, warehouse: Warehouse, today: date) -> list[str]:
     """Rebuild the marts only if every check passes. Returns the checks that failed."""
     failed = record_checks(staged, warehouse)
@@ -62,6 +67,7 @@ def refresh_if_sound(staged: DataFrame, warehouse: Warehouse, today: date) -> li
     return failed
 
 
+@temporary_snapshots()
 def refresh_from_sound_rows(staged: DataFrame, warehouse: Warehouse, today: date) -> None:
     """Put the notices that fail a check in ``set_aside``, and rebuild the marts from the rest."""
     sound, failing = checks.split_by_checks(staged, checks.STAGING_CHECKS)
@@ -72,7 +78,7 @@ def refresh_from_sound_rows(staged: DataFrame, warehouse: Warehouse, today: date
         lambda: models.shared_totals(enrich(sound, today)),
     )
     if failed:
-        raise ChecksFailed(", ".join(failed))
+        raise ChecksFailed(failed)
     models.store_marts(totals, warehouse)
 
 

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 
 from tenderlake import schemas
+from tenderlake.jobs.ingest import ACCEPTED, stage_by_outcome, staged_rejects
 from tenderlake.operators.keyed import deduplicate
+from tenderlake.operators.snapshot import temporary_snapshots
 from tenderlake.plans import landing
 from tenderlake.plans.conform import conform
-from tenderlake.session import concurrently
 from tenderlake.sources import sinks
 from tenderlake.sources.table import Table
 from tenderlake.sources.warehouse import Warehouse
 
 
+@temporary_snapshots()
 def deduplicate_landing(warehouse: Warehouse) -> None:
     """Keep the newest row of each id; the others, and null ids, go to ``removed_rows``.
 
@@ -26,11 +28,9 @@ def deduplicate_landing(warehouse: Warehouse) -> None:
 
 def load_untyped(rows: DataFrame, warehouse: Warehouse, name: str) -> Table:
     """Store flat text rows under the landing types; misfits go to ``<name>_rejects``."""
-    table, rejects = warehouse.table(name), warehouse.table(f"{name}_rejects")
     conformed = conform(rows)
-    concurrently(
-        warehouse.spark,
-        lambda: rejects.replace(landing.rejected(conformed)),
-        lambda: table.replace(landing.accepted(conformed)),
-    )
+    table = warehouse.table(name, landing.accepted(conformed).schema)
+    written = stage_by_outcome(table, conformed)
+    warehouse.table(f"{name}_rejects").replace(staged_rejects(written))
+    table.commit(written.part(ACCEPTED), append=False)
     return table

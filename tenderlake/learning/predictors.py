@@ -20,6 +20,8 @@ from tenderlake.operators.snapshot import materialize
 
 VOCABULARY_SIZE = 1_024
 MIN_TOKEN_EXAMPLES = 3
+# A token that all notices have, so that the vocabulary is never empty.
+EVERY_NOTICE = "*"
 
 
 class Predictor(ABC):
@@ -69,8 +71,7 @@ class Predictor(ABC):
         return scored.select(*notices.columns, *outputs)
 
     def _token_set(self) -> Column:
-        # The token that every notice has keeps the vocabulary from ever being empty.
-        return F.sort_array(F.array_union(self.tokens(), F.lit(["*"])))
+        return F.sort_array(F.array_union(self.tokens(), F.lit([EVERY_NOTICE])))
 
 
 class Regressor(Predictor):
@@ -96,8 +97,16 @@ class Regressor(Predictor):
 class Classifier(Predictor):
     """Multinomial logistic regression."""
 
+    # Each example also counts this much with its tokens blanked out. That teaches the model
+    # to fall back on the commonest class when it recognizes nothing.
+    BLANK_WEIGHT = 0.05
+
     def examples(self, described: DataFrame) -> DataFrame:
-        return described.groupBy("tokens", "target").agg(F.count("*").alias("weight"))
+        is_blank = F.grouping("tokens") == 1
+        weight = F.count("*") * F.when(is_blank, self.BLANK_WEIGHT).otherwise(1.0)
+        groups = described.groupingSets([["tokens", "target"], ["target"]], "tokens", "target")
+        tokens = F.coalesce("tokens", F.lit([EVERY_NOTICE]))
+        return groups.agg(weight.alias("weight")).withColumn("tokens", tokens)
 
     def estimators(self, total_weight: float) -> list[Estimator]:
         regression = LogisticRegression(

@@ -1,16 +1,13 @@
 """Group agencies by how they buy."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import rules
+from tenderlake.learning.clustering import with_clusters
 from tenderlake.operators.snapshot import materialize
 from tenderlake.plans import enrichment
-from tenderlake.session import concurrently
 
 
 def agency_segments(landing: DataFrame, segments: int = 5, min_notices: int = 5) -> DataFrame:
@@ -28,19 +25,5 @@ def agency_segments(landing: DataFrame, segments: int = 5, min_notices: int = 5)
         .agg(F.count("*").alias("notices"), *shares)
         .where(F.col("notices") >= min_notices)
     )
-    if agencies.isEmpty():
-        return agencies.withColumn("segment", F.lit(0))
-
-    features = array_to_vector(F.array(*traits))
-    points = agencies.groupBy(*traits).agg(F.count("*").alias("weight"))
-    model = tightest_clustering(points.withColumn("features", features), segments)
-    clustered = model.transform(agencies.withColumn("features", features))
-    return clustered.select(*agencies.columns, F.col("prediction").alias("segment"))
-
-
-def tightest_clustering(points: DataFrame, clusters: int, starts: int = 3) -> KMeansModel:
-    """The best of several k-means runs on ``features`` and ``weight``; one alone can get stuck."""
-    points = materialize(points.select("features", "weight"))
-    runs = [KMeans(k=clusters, seed=seed, weightCol="weight", tol=1e-3) for seed in range(starts)]
-    models = concurrently(points.sparkSession, *[partial(run.fit, points) for run in runs])
-    return min(models, key=lambda model: model.summary.trainingCost)
+    points = {"features": array_to_vector(F.array(*traits)), "weight": F.lit(1)}
+    return with_clusters(agencies.withColumns(points), segments, "segment").drop(*points)

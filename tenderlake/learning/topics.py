@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions import numbers, text
-from tenderlake.learning.segments import tightest_clustering
+from tenderlake.learning.clustering import with_clusters
 from tenderlake.operators.ranking import first_per_group
 from tenderlake.operators.snapshot import materialize
 
@@ -73,13 +73,14 @@ def _content_words() -> Column:
 
 
 def _with_topic(texts: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
-    if len(vocabulary) < topics:
-        return texts.withColumn("topic", F.lit(None).cast("int"))
+    unplaced = texts.withColumn("topic", F.lit(None).cast("int"))
     has_words = F.size("words") > 0
-    embedding = _fit_embedding(texts.where(has_words), vocabulary, topics)
-    clustering = tightest_clustering(embedding.transform(texts.where(has_words)), topics)
-    clustered = clustering.transform(embedding.transform(texts))
-    return clustered.select(*texts.columns, F.when(has_words, F.col("prediction")).alias("topic"))
+    worded = texts.where(has_words)
+    if min(len(vocabulary), worded.count()) < topics:
+        return unplaced
+    embedded = _fit_embedding(worded, vocabulary, topics).transform(worded)
+    placed = with_clusters(embedded, topics, "topic").select(*unplaced.columns)
+    return placed.union(unplaced.where(~has_words))
 
 
 def _fit_embedding(texts: DataFrame, vocabulary: list[str], dimensions: int) -> PipelineModel:

@@ -14,7 +14,9 @@ MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# The next string or number that is a value: (all that precedes it, keys included)(its quote).
+_NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|[\d-][\d.eE+-]*+)'
 
 
 def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -46,30 +48,30 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
     )
 
 
-def key_paths(rows: DataFrame, column: str) -> DataFrame:
-    """Replace each JSON object by one row per key, two levels deep: ``path`` and ``json_type``.
+def shape_of(text: Column) -> Column:
+    """A JSON object with every number as 0 and every string value as " 0"; null for other text.
 
-    Rows whose text is not one well-formed object are left out.
+    Documents that differ only in their values have one shape, and can be counted together.
     """
-    text = F.col(column)
-    objects = rows.where(_is_one_object(_read_enclosed(text, struct())))
-    # Read as text, 1 and "1" look alike, so every string, keys too, first gets a leading 's'.
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
-    members = _with_members(objects, tagged).select("*", F.inline("_members")).drop(column)
+    is_object = _is_one_object(_read_enclosed(text, struct()))
+    return F.when(is_object, F.regexp_replace(text, _NEXT_SCALAR, "$1$2 0$2"))
+
 
+def key_paths(rows: DataFrame, shape: str) -> DataFrame:
+    """Replace each shape by one row per key, two levels deep: its ``path`` and ``json_type``."""
     key, value = F.col("key"), F.col("value")
-    name = F.substr(key, F.lit(2))
 
     def described(path: Column, of: Column) -> Column:
-        return F.struct(path.alias("path"), _type_of_tagged(of).alias("json_type"))
+        return F.struct(path.alias("path"), _type_in_shape(of).alias("json_type"))
 
     def child(member: Column) -> Column:
-        return described(F.concat(name, F.lit("."), F.substr(member.key, F.lit(2))), member.value)
+        return described(F.concat(key, F.lit("."), member["key"]), member["value"])
 
+    top_level = _with_members(rows, F.col(shape)).select("*", F.inline("_members"))
+    with_children = _with_members(top_level, F.when(value.startswith("{"), value))
     children = F.coalesce(F.transform("_members", child), F.array())
-    paths = F.inline(F.array_append(children, described(name, value)))
-    others = [other for other in rows.columns if other != column]
-    return _with_members(members, F.when(value.startswith("{"), value)).select(*others, paths)
+    paths = F.inline(F.array_append(children, described(key, value)))
+    return with_children.select(*[name for name in rows.columns if name != shape], paths)
 
 
 def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -103,18 +105,20 @@ def _with_members(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``_members``, the (key, value) pairs of an object; of repeated keys, the last."""
     members = F.col("_members")
     keys = members["key"]
-    last_ones = F.filter(
-        members, lambda member, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), member.key)
-    )
+
+    def is_last(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member["key"])
+
+    last_ones = F.filter(members, is_last)
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     rows = _evaluate_once(rows, "_members", F.map_entries(F.from_json(text, "map<string,string>")))
     return rows.withColumn("_members", F.when(has_repeats, last_ones).otherwise(members))
 
 
-def _type_of_tagged(value: Column) -> Column:
+def _type_in_shape(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
+        .when(value == " 0", "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

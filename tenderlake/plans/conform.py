@@ -19,19 +19,20 @@ def conform(rows: DataFrame) -> DataFrame:
     if missing:
         raise ValueError(f"declared columns are missing: {', '.join(missing)}")
 
-    values, misfits = {}, []
-    for field in schemas.LANDING:
-        cell = F.col(field.name).cast("string")
-        if field.dataType == schemas.TEXT:
-            values[field.name] = cell
-            continue
-        values[field.name] = _typed(F.trim(cell), field.dataType)
-        reason = f"{field.name} is not a valid {field.dataType.simpleString()}"
-        misfits.append(F.when((F.trim(cell) != "") & values[field.name].isNull(), reason))
-
+    cells = {field.name: F.col(field.name).cast("string") for field in schemas.LANDING}
+    kinds = {f.name: f.dataType for f in schemas.LANDING if f.dataType != schemas.TEXT}
+    parsed = {f"_typed_{name}": _typed(F.trim(cells[name]), kind) for name, kind in kinds.items()}
+    values = {name: F.col(f"_typed_{name}") for name in kinds}
+    misfits = [
+        F.when(
+            (F.trim(cells[name]) != "") & values[name].isNull(),
+            f"{name} is not a valid {kind.simpleString()}",
+        )
+        for name, kind in kinds.items()
+    ]
     original = F.when(F.col("reason").isNotNull(), F.struct(*rows.columns))
-    judged = rows.withColumn("reason", F.coalesce(*misfits))
-    typed = judged.withColumns({**values, "original": original})
+    judged = rows.withColumns(parsed).withColumn("reason", F.coalesce(*misfits))
+    typed = judged.withColumns({**cells, **values, "original": original}).drop(*parsed)
     return typed.select(*in_landing_order(typed.columns))
 
 

@@ -11,6 +11,12 @@ from dataclasses import dataclass
 from tenderlake import rules
 from tenderlake.questions.adhoc import InvalidQuestion
 
+
+def _fold(text: str) -> str:
+    letters = (c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+    return "".join(letters).lower().replace("-", " ")
+
+
 MEASURES = {
     "active_share": r"(percentual|porcentagem|proporcao) de (licitacoes )?(ativas|abertas)",
     "high_value": r"alto valor",
@@ -44,9 +50,30 @@ METHODS = {
     "CONCURSO": r"concursos?",
     "DIALOGOCOMPETITIVO": r"dialogos? competitivos?",
 }
-NUMBERS = {2: "dois|duas", 3: "tres", 4: "quatro", 5: "cinco", 10: "dez", 20: "vinte"}
-LOWEST = r"menor(es)?|menos"
-HIGHEST = r"maior(es)?|mais|top|principa(l|is)|lidera"
+# Longer names come first, so that 'Mato Grosso' is not found inside 'Mato Grosso do Sul'.
+STATES = {
+    code: "PA|[dn]o para" if code == "PA" else f"{code}|{_fold(name)}"
+    for code, name in sorted(rules.STATE_NAMES.items(), key=lambda state: -len(state[1]))
+}
+FILTERS = {
+    "uf": STATES,
+    "regiao": {name: _fold(name) for name in rules.REGIONS},
+    "orgao_esfera": SPHERES,
+    "orgao_poder": {name: _fold(name) for name in rules.BRANCHES.values()},
+    "modalidade_nome": METHODS,
+}
+ORDERS = {"lowest": r"menor(es)?|menos", "highest": r"maior(es)?|mais|top|principa(l|is)|lidera"}
+NUMBER_WORDS = {2: "dois|duas", 3: "tres", 4: "quatro", 5: "cinco", 10: "dez", 20: "vinte"}
+COUNTS = {n: f"{n}|{NUMBER_WORDS.get(n, n)}" for n in range(1, 101)}
+DEFAULT_RANKING = 5
+# Questions made of known words that would still be misread, and what to tell the asker.
+UNSUPPORTED = {
+    "Não sei filtrar por limites; use SQL.": r"(mais|menos|maior|menor) (de|que|do que)",
+    "Só sei contar licitações e órgãos.": (
+        r"(quant[oa]s|(numero|quantidade|total) de|mais|menos) "
+        r"(estados|ufs|regioes|modalidades|municipios|cidades|esferas|poderes|compradores)"
+    ),
+}
 FILLER = frozenset(
     """a as o os e em no na nos nas do da dos das de por para pelo pela com que qual quais quantos
     sao foi foram ha tem teve possui possuem existem esta estao cada mostre liste me total ao todo
@@ -54,9 +81,6 @@ FILLER = frozenset(
     publicaram publicadas""".split()
 )
 
-DEFAULT_RANKING = 5
-LONGEST_RANKING = 100
-
 
 @dataclass(frozen=True)
 class Intent:
@@ -75,40 +99,29 @@ def interpret(question: str) -> Intent:
     Any word that is left over might change the meaning, as 'em 2025' would, so the question
     is then refused rather than answered wrongly.
     """
-    # Without its accent, the state of Pará would read as a preposition.
-    rest = _Phrases(re.sub(r"\bpará\b", "PA", unicodedata.normalize("NFC", question), flags=re.I))
-    states = {code: f"{code}|{_fold(name)}" for code, name in rules.STATE_NAMES.items()}
-    states = dict(sorted({**states, "PA": "PA|[dn]o para"}.items(), key=lambda s: -len(s[1])))
-    filters = {
-        "uf": rest.take(states),
-        "regiao": rest.take({name: _fold(name) for name in rules.REGIONS}),
-        "orgao_esfera": rest.take(SPHERES),
-        "orgao_poder": rest.take({name: _fold(name) for name in rules.BRANCHES.values()}),
-        "modalidade_nome": rest.take(METHODS),
-    }
-    filters = {column: list(found) for column, found in filters.items() if found}
-    named_measures, subjects = rest.take(MEASURES), rest.take(SUBJECTS)
-    order = rest.take({"lowest": LOWEST, "highest": HIGHEST})
-    counts = list(rest.take(NUMBERS))
-    counts += rest.take({n: str(n) for n in range(1, LONGEST_RANKING + 1)})
+    rest = _Phrases(question)
+    if refusals := rest.take(UNSUPPORTED):
+        raise InvalidQuestion(" ".join(refusals))
+    filters = {column: list(rest.take(patterns)) for column, patterns in FILTERS.items()}
+    filters = {column: values for column, values in filters.items() if values}
+    named, subjects, order, counts = map(rest.take, (MEASURES, SUBJECTS, ORDERS, COUNTS))
     if unknown := [word for word in rest.text.split() if word not in FILLER]:
         raise InvalidQuestion(f"Não entendi: {' '.join(unknown)}.")
 
-    measures = [name for name in named_measures if name != "notices"] or ["notices"]
+    # 'Quantas licitações ativas' names two measures, of which the narrower is meant.
+    measures = [name for name in named if name != "notices"] or ["notices"]
     # In 'no estado da Bahia' the word only introduces the filter.
-    ranked = [column for column in subjects if len(filters.get(column, ())) != 1]
-    if max(map(len, (measures, ranked, order, counts))) > 1:
+    compared = [column for column in subjects if len(filters.get(column, ())) != 1]
+    if max(map(len, (measures, compared, order, counts))) > 1:
         raise InvalidQuestion("Pergunte por uma medida e um agrupamento de cada vez.")
-    if not ranked:
-        if order or counts or not (named_measures or filters):
+    if not compared:
+        if order or counts or not (named or filters):
             raise InvalidQuestion("Diga o que medir, ou o que comparar: estados, órgãos...")
         return Intent(measures[0], None, filters)
-    if "quantos" in rest.text.split() and not named_measures:
-        raise InvalidQuestion("Os marts contam apenas licitações e órgãos.")
 
-    [subject] = ranked
+    [subject] = compared
     implied = DEFAULT_RANKING if subjects[subject].endswith("s") else 1
-    limit = counts[0] if counts else implied if order else None
+    limit = min(counts, default=implied if order else None)
     return Intent(measures[0], subject, filters, "lowest" in order, limit)
 
 
@@ -117,10 +130,13 @@ class _Phrases:
 
     def __init__(self, question: str):
         # State codes count in capitals only: 'SE' and 'TO' would otherwise be common words.
-        words = re.findall(r"\w+", question)
+        # Pará becomes its code, since without the accent it is a preposition.
+        words = re.findall(r"\w+", unicodedata.normalize("NFC", question))
+        words = ["PA" if word.lower() == "pará" else word for word in words]
         self.text = " ".join(word if word in rules.STATE_NAMES else _fold(word) for word in words)
 
     def take(self, patterns: Mapping) -> dict:
+        """Remove the patterns that occur, and return the wording found under each one's key."""
         found = {}
         for meaning, pattern in patterns.items():
             whole_words = re.compile(rf"\b({pattern})\b")
@@ -128,8 +144,3 @@ class _Phrases:
                 found[meaning] = match.group()
                 self.text = whole_words.sub("", self.text)
         return found
-
-
-def _fold(text: str) -> str:
-    letters = (c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
-    return "".join(letters).lower().replace("-", " ")

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Loading the ICU case tables costs every JVM seconds, and Portuguese needs none of them.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A streaming batch compiles more than the default hundred classes, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for each expression slows the building of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

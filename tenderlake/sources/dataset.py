@@ -15,14 +15,18 @@ from tenderlake.sources.extracts import read_extract
 AS_OF = date(2026, 3, 1)
 
 
+def landing_path(data_dir: str) -> str:
+    return f"{data_dir}/raw_licitacoes.parquet"
+
+
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table as earlier loads left it."""
-    return spark.read.schema(schemas.LANDING).parquet(f"{data_dir}/raw_licitacoes.parquet")
+    return spark.read.schema(schemas.LANDING).parquet(landing_path(data_dir))
 
 
-def source(spark: SparkSession, data_dir: str) -> DataFrame:
+def source(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The collected notices, each with its JSON payload as text."""
-    return read_extract(spark, f"{data_dir}/pncp_dados_brutos.parquet")
+    return read_extract(spark, f"{data_dir}/pncp_dados_brutos.parquet", spread=spread)
 
 
 def nested_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +34,9 @@ def nested_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, f"{data_dir}/pncp_dados_aninhados.parquet", "nested-parquet")
 
 
-def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliveries(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The messages of the daily deliveries; ``lote`` numbers the delivery."""
-    return read_extract(spark, f"{data_dir}/pncp_entregas.parquet", "deliveries")
+    return read_extract(spark, f"{data_dir}/pncp_entregas.parquet", "deliveries", spread)
 
 
 def untyped_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,17 +24,21 @@ _MAX_ORDERED_FILES = 100_000
 _SMALLEST_SPLIT = 4 * 1024**2
 
 
-def read_extract(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, file_format: str = "parquet", spread: bool = True
+) -> DataFrame:
     """Read source rows from a file or folder, under their declared schema.
 
-    Parsing payloads costs far more than reading them, so an extract too small to give every
-    core a piece is dealt out over the cores. A larger one is never shuffled.
+    Parsing payloads costs far more than reading them, so ``spread`` deals an extract out over
+    the cores if it is too small to give each a piece. A larger one is never shuffled.
     """
     spark_format, schema = FORMATS[file_format]
     # A broken JSON line is a broken export: it must not pass as a notice made of nulls.
     rows = spark.read.load(path, spark_format, schema, mode="FAILFAST")
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if Folder(spark, path).size() < cores * _SMALLEST_SPLIT else rows
+    if spread and Folder(spark, path).size() < cores * _SMALLEST_SPLIT:
+        return rows.repartition(cores)
+    return rows
 
 
 def write_json_lines(source: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:

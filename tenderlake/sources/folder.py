@@ -16,6 +16,10 @@ class Folder:
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which does not depend on the working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 

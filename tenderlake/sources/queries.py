@@ -12,41 +12,41 @@ from tenderlake.sources.warehouse import Warehouse
 
 def scan_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six source columns, by ascending id."""
-    return dataset.source(spark, data_dir).orderBy("id")
+    return dataset.source(spark, data_dir, spread=False).orderBy("id")
 
 
 def scan_by_uf(spark: SparkSession, data_dir: str, uf: str = "SP") -> DataFrame:
     """The raw source rows of one state, by ascending id."""
-    return extracts.of_state(dataset.source(spark, data_dir), uf).orderBy("id")
+    return extracts.of_state(dataset.source(spark, data_dir, spread=False), uf).orderBy("id")
 
 
 def scan_sample(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The raw source rows with the lowest ids."""
-    return extracts.lowest_ids(dataset.source(spark, data_dir), limit)
+    return extracts.lowest_ids(dataset.source(spark, data_dir, spread=False), limit)
 
 
 def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source written in id order, with each row's position."""
     path = scratch_folder(spark, "ordered-extract")
-    return extracts.write_in_id_order(dataset.source(spark, data_dir), path)
+    return extracts.write_in_id_order(dataset.source(spark, data_dir, spread=False), path)
 
 
 def anti_join_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered messages whose id has not been landed, repeats included."""
-    deliveries, landed = dataset.deliveries(spark, data_dir), dataset.landing(spark, data_dir)
-    return with_new_keys(deliveries.select("entrega_id", "lote", "id"), landed, ["id"])
+    messages = dataset.deliveries(spark, data_dir, spread=False).select("entrega_id", "lote", "id")
+    return with_new_keys(messages, dataset.landing(spark, data_dir), ["id"])
 
 
 def load_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """A filled landing table after it is replaced: none of its earlier rows is left."""
-    table = Warehouse.scratch(spark, dataset.landing(spark, data_dir)).landing
+    table = Warehouse.scratch(spark, dataset.landing_path(data_dir)).landing
     table.replace(to_landing(dataset.source(spark, data_dir)))
     return table.read()
 
 
 def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after all the deliveries are offered to it as one batch."""
-    table = Warehouse.scratch(spark, dataset.landing(spark, data_dir)).landing
+    table = Warehouse.scratch(spark, dataset.landing_path(data_dir)).landing
     sinks.append_new(table, to_landing(dataset.deliveries(spark, data_dir)), ["id"])
     return table.read()
 
@@ -59,6 +59,5 @@ def load_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a reader finds in a table after a load: rows, ids and the latest collection."""
-    table = Warehouse.scratch(spark, dataset.landing(spark, data_dir)).landing
-    return audits.load_summary(table.read())
+    """What the loads so far have landed: rows, ids and the latest collection."""
+    return audits.load_summary(dataset.landing(spark, data_dir))

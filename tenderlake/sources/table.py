@@ -111,6 +111,11 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.commit(self.stage(rows), append=True, notes=notes)
 
+    def adopt(self, path: str) -> None:
+        """Make the table a copy of existing Parquet files, without copying or ever changing them."""
+        schema = self._conformed(self.spark.read.parquet(path)).schema
+        self.commit(Load([Folder(self.spark, path).uri()], schema), append=False)
+
     def stage(self, rows: DataFrame) -> Load:
         """Write rows without publishing them."""
         rows, folder = self._conformed(rows), uuid.uuid4().hex
@@ -178,7 +183,9 @@ class Table:
         if not folders:
             columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
             return self.spark.range(1).select(*columns, F.lit("").alias(FILE)).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self._data}/{f}" for f in folders))
+        # Adopted folders are named by their full address, the table's own relative to it.
+        paths = [folder if ":/" in folder else f"{self._data}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths)
         return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/data/", -1))
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tenderlake import schemas
@@ -18,11 +18,11 @@ class Warehouse:
     path: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession, landing: DataFrame | None = None) -> "Warehouse":
-        """A new warehouse in the shared scratch folder: empty, or with a copy of ``landing``."""
+    def scratch(cls, spark: SparkSession, landing_path: str | None = None) -> "Warehouse":
+        """A new warehouse in the shared scratch folder: empty, or with a landing table adopted."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"))
-        if landing is not None:
-            warehouse.landing.replace(landing)
+        if landing_path:
+            warehouse.landing.adopt(landing_path)
         return warehouse
 
     def table(self, name: str, schema: StructType | None = None) -> Table:

@@ -25,7 +25,7 @@ def stream_refresh_marts(
     spark: SparkSession, data_dir: str, today: date = date(2026, 3, 15)
 ) -> DataFrame:
     """The state mart, kept current while the deliveries join the existing landing table."""
-    landed = dataset.landing(spark, data_dir)
+    landed = dataset.landing_path(data_dir)
     warehouse = _replayed(spark, data_dir, loads.keep_marts_current, landed, today=today)
     return read_mart(warehouse, marts.STATE)
 
@@ -68,10 +68,10 @@ def _replayed(
     spark: SparkSession,
     data_dir: str,
     job: Callable[..., StreamingQuery],
-    landing: DataFrame | None = None,
+    landing_path: str | None = None,
     **arguments,
 ) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, landing)
-    deliveries = dataset.deliveries(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, landing_path)
+    deliveries = dataset.deliveries(spark, data_dir, spread=False)
     inbox.replay(deliveries, lambda messages: job(messages, warehouse, **arguments))
     return warehouse
