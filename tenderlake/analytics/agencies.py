@@ -37,13 +37,15 @@ def spend_concentration(landing: DataFrame) -> DataFrame:
     """All agencies ranked by estimated value, with their own and their cumulative share."""
     total = F.col("estimate_total")
     agencies = OrderedGroups.of(_spend(landing, AGENCY), keys=[], order=[-total, AGENCY])
-    everything = agencies.rows.agg(F.sum(total)).scalar()
+    everything = agencies.rows.agg(F.sum(total).cast("double")).scalar()
+    # Divided before it is scaled, so that the last agency reaches exactly 100.
+    so_far = F.try_divide((F.col("spent_ahead") + total).cast("double"), everything) * 100
     return agencies.sum_before(ahead=F.lit(1), spent_ahead=total).rows.select(
         AGENCY,
         (F.col("ahead") + 1).alias("position"),
         total.cast("double"),
         numbers.percentage(total, everything).alias("pct_of_total"),
-        numbers.percentage(F.col("spent_ahead") + total, everything).alias("cumulative_pct"),
+        so_far.alias("cumulative_pct"),
     )
 
 

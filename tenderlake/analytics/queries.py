@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlake.analytics import agencies, amounts, breakdowns, deadlines, keywords, sketches, trends
+from tenderlake.analytics import (
+    agencies,
+    amounts,
+    breakdowns,
+    deadlines,
+    keywords,
+    sketches,
+    trends,
+)
 from tenderlake.sources.dataset import AS_OF, landing, watched_terms
 from tenderlake.sources.warehouse import Warehouse
 

@@ -58,15 +58,18 @@ def forecast_volume(
         raise ValueError("a forecast needs two months of history and one month ahead")
     this_month = F.lit(today.replace(day=1))
     number = dates.months_between(this_month, F.col("data_publicacao_pncp")) + history_months
-    middle = (history_months - 1) / 2
-    spread = history_months * (history_months**2 - 1) / 12
+    ahead, spread = F.col("ahead"), history_months**2 - 1
+
+    def from_middle(month_number: Column) -> Column:
+        # In half months, which keeps everything whole until the one division.
+        return 2 * month_number - (history_months - 1)
+
     history = stage(landing).where(number.between(0, history_months - 1))
     lines = history.groupBy("uf").agg(
-        F.count("*").alias("history_notices"), (F.sum(number - middle) / spread).alias("slope")
+        F.count("*").alias("history_notices"), F.sum(from_middle(number)).alias("tilt")
     )
-    ahead = F.col("ahead")
-    mean = F.col("history_notices") / history_months
-    expected = mean + F.col("slope") * (ahead + history_months - middle)
+    rise = 3 * F.col("tilt") * from_middle(ahead + history_months)
+    expected = (F.col("history_notices") * spread + rise) / (history_months * spread)
     return lines.withColumn("ahead", F.explode(F.lit(list(range(months_ahead))))).select(
         "uf",
         F.add_months(this_month, ahead).alias("month"),

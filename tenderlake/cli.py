@@ -1,5 +1,6 @@
 """The command line: ``python -m tenderlake --warehouse FOLDER COMMAND``."""
 
+import inspect
 import json
 import logging
 import sys
@@ -12,8 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tenderlake import schemas
+from tenderlake.analytics import agencies, amounts, breakdowns, deadlines, keywords, trends
+from tenderlake.entities import identities, purchases
 from tenderlake.jobs import deliveries, ingest, models, refresh, repair
+from tenderlake.learning import predictors, segments, topics
+from tenderlake.operators.snapshot import temporary_snapshots
 from tenderlake.plans.staging import stage
+from tenderlake.quality import audits
 from tenderlake.questions import adhoc, answers
 from tenderlake.session import get_session
 from tenderlake.sources import extracts
@@ -21,6 +27,42 @@ from tenderlake.sources.database import Database
 from tenderlake.sources.warehouse import Warehouse
 from tenderlake.streaming import events, inbox, loads, monitors
 
+REPORTS = (
+    agencies.activity_spells,
+    agencies.cohorts,
+    agencies.rolling_spend,
+    agencies.spend_concentration,
+    agencies.top_buyers,
+    amounts.award_savings,
+    amounts.estimate_outliers,
+    amounts.largest_notices,
+    audits.collection_lag,
+    audits.contradictions,
+    audits.profile,
+    audits.repeated_control_numbers,
+    audits.unknown_codes,
+    breakdowns.by_kind_of_buyer,
+    breakdowns.by_place,
+    breakdowns.by_value_band,
+    deadlines.bid_windows,
+    deadlines.closing_soon,
+    identities.identity_groups,
+    identities.master_records,
+    identities.name_matches,
+    keywords.top_words,
+    purchases.families,
+    purchases.reissues,
+    segments.agency_segments,
+    topics.object_topics,
+    trends.forecast_volume,
+    trends.monthly_trend,
+)
+PREDICTORS = {
+    "estimate": predictors.EstimatePredictor(),
+    "award": predictors.AwardPredictor(),
+    "method": predictors.MethodPredictor(),
+    "sphere": predictors.SpherePredictor(),
+}
 STREAMS = {
     "land": loads.land_new_ids,
     "marts": loads.keep_marts_current,
@@ -39,7 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        options.run(Warehouse(get_session(options.master), options.warehouse), options)
+        with temporary_snapshots():
+            options.run(Warehouse(get_session(options.master), options.warehouse), options)
     except (ingest.RejectedRows, refresh.ChecksFailed, FileNotFoundError, ValueError) as error:
         print(f"tenderlake: {error}", file=sys.stderr)
         return 1
@@ -96,12 +139,25 @@ def _dedupe(warehouse: Warehouse, _: Namespace) -> None:
     repair.deduplicate_landing(warehouse)
 
 
+def _adopt(warehouse: Warehouse, options: Namespace) -> None:
+    """Start the landing table from existing files, without copying them."""
+    warehouse.landing.adopt(options.source)
+
+
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite a table as evenly sized files, and list the folders that it no longer uses."""
+    table = warehouse.table(options.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _show(warehouse: Warehouse, options: Namespace) -> None:
     """Show the first rows of a model, or else of the landing table."""
+    landing = _landing(warehouse)
     if options.model:
-        rows = models.preview_model(_landing(warehouse), options.model, _today(options), options.limit)
+        rows = models.preview_model(landing, options.model, _today(options), options.limit)
     else:
-        rows = models.preview_landing(_landing(warehouse), options.limit)
+        rows = models.preview_landing(landing, options.limit)
     rows.show(options.limit, truncate=False)
 
 
@@ -119,6 +175,26 @@ def _ask(warehouse: Warehouse, options: Namespace) -> None:
     rows.select("answer").show(options.limit, truncate=False)
 
 
+def _report(warehouse: Warehouse, options: Namespace) -> None:
+    """Store a report on the landing table under its name, and show its first rows."""
+    [report] = [report for report in REPORTS if report.__name__ == options.name]
+    if "today" in inspect.signature(report).parameters:
+        report = partial(report, today=_today(options))
+    table = warehouse.table(f"reports/{options.name}")
+    table.replace(report(_landing(warehouse)))
+    table.read().show(options.limit)
+
+
+def _predict(warehouse: Warehouse, options: Namespace) -> None:
+    """Store each notice's prediction from a stored model, which --train first fits."""
+    predictor, landing = PREDICTORS[options.target], _landing(warehouse)
+    if options.train:
+        predictor.train(landing, options.model)
+    scored = predictor.score(landing, options.model)
+    predictions = [name for name in scored.columns if name not in landing.columns]
+    warehouse.table(f"predictions/{options.target}").replace(scored.select("id", *predictions))
+
+
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job on the deliveries in an inbox."""
     job = STREAMS[options.job]
@@ -164,7 +240,8 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         if modes:
-            added.add_argument("--mode", choices=modes, default=modes[0], help=f"default: {modes[0]}")
+            usual = modes[0]
+            added.add_argument("--mode", choices=modes, default=usual, help=f"default: {usual}")
         return added
 
     load = command("ingest", _ingest, ingest.FULL, ingest.INCREMENTAL)
@@ -185,15 +262,24 @@ def _parser() -> ArgumentParser:
     command("check", _check)
     command("refresh", _refresh, "if-sound", "sound-rows", "new-rows")
     command("dedupe", _dedupe)
+    command("adopt", _adopt).add_argument("source", help="Parquet files with the landing columns")
+    command("compact", _compact).add_argument("table", help="the name of a stored table")
 
     show, sql, ask = command("show", _show), command("sql", _sql), command("ask", _ask)
     show.add_argument("model", nargs="?", choices=models.MODELS)
     sql.add_argument("query")
     sql.add_argument("--parameters", type=json.loads, help="a JSON object with a value per :name")
     ask.add_argument("question")
-    for printer in (show, sql, ask):
+    report = command("report", _report)
+    report.add_argument("name", choices=[function.__name__ for function in REPORTS])
+    for printer in (show, sql, ask, report):
         printer.add_argument("--limit", type=int, default=20, help="rows to print")
 
+    predict = command("predict", _predict)
+    predict.add_argument("target", choices=PREDICTORS)
+    predict.add_argument("model", help="the folder of the model; a new one with --train")
+    predict.add_argument("--train", action="store_true")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="the folder in which deliveries arrive")

@@ -51,11 +51,10 @@ def name_matches(landing: DataFrame) -> DataFrame:
 def identity_groups(landing: DataFrame) -> DataFrame:
     """Group the tax ids that share a name in a town, directly or through other tax ids."""
     notices = landing.where(F.col("orgao_cnpj") != "").withColumnRenamed("orgao_cnpj", "member")
-    links = _signatures(notices, "member").select("member", F.concat_ws("/", *SIGNATURE).alias("link"))
+    link = F.concat_ws("/", *SIGNATURE).alias("link")
+    links = materialize(_signatures(notices, "member").select("member", link))
     members = notices.groupBy("member").agg(F.count("*").alias("notices"))
-    grouped = with_groups(
-        members, materialize(links), group_size=F.lit(1), group_notices=F.col("notices")
-    )
+    grouped = with_groups(members, links, group_size=F.lit(1), group_notices=F.col("notices"))
     grouped = grouped.withColumnsRenamed({"member": "orgao_cnpj", "root": "group_cnpj"})
     return grouped.select("orgao_cnpj", "group_cnpj", "group_size", "group_notices")
 

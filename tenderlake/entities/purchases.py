@@ -7,6 +7,7 @@ from tenderlake import rules
 from tenderlake.functions import dates
 from tenderlake.operators.components import with_groups
 from tenderlake.operators.ordered import OrderedGroups
+from tenderlake.operators.skew import lookup
 
 
 def families(landing: DataFrame) -> DataFrame:
@@ -31,15 +32,18 @@ def families(landing: DataFrame) -> DataFrame:
 def reissues(landing: DataFrame) -> DataFrame:
     """For each cancelled notice, the next other notice of the same agency and case.
 
-    The next publication may be the same id again. So each moment first learns the nearest later
-    notice whose id differs from the one that follows it, which then stands in.
+    This is an as-of join, done by looking ahead on each case's timeline and not by pairing its
+    notices. If the notice that follows is the cancelled id again, the answer is the one that
+    follows the next change of id.
     """
     case, published = ["orgao_cnpj", "processo"], "data_publicacao_pncp"
+    is_cancelled = F.col("situacao_compra_nome").isin(*rules.CANCELLED)
+    notices = landing.where(_has_case_number()).dropna(subset=["id", *case, published])
+    notices = notices.select("id", *case, published, is_cancelled.alias("cancelled"))
     notices = (
-        landing.where(_has_case_number())
-        .dropna(subset=["id", *case, published])
+        lookup(notices, notices.where("cancelled").select(*case).distinct(), case, "semi")
         .groupBy("id", *case, published)
-        .agg(F.bool_or(F.col("situacao_compra_nome").isin(*rules.CANCELLED)).alias("cancelled"))
+        .agg(F.bool_or("cancelled").alias("cancelled"))
     )
     # A cancelled notice also appears as a question, placed after all notices of its moment.
     roles = F.when(F.col("cancelled"), F.lit([False, True])).otherwise(F.lit([False]))

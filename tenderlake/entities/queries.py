@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlake.entities import agencies, purchases
+from tenderlake.entities import identities, purchases
 from tenderlake.sources.dataset import landing
 from tenderlake.sources.warehouse import Warehouse
 
@@ -10,18 +10,18 @@ from tenderlake.sources.warehouse import Warehouse
 def agency_master_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored agency table, with one name and one total per tax id."""
     table = Warehouse.scratch(spark).table("agencies")
-    table.replace(agencies.master_records(landing(spark, data_dir)))
+    table.replace(identities.master_records(landing(spark, data_dir)))
     return table.read()
 
 
 def agency_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-identical agency names within a town."""
-    return agencies.name_matches(landing(spark, data_dir))
+    return identities.name_matches(landing(spark, data_dir))
 
 
 def agency_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tax id with the group of tax ids that are one agency."""
-    return agencies.identity_groups(landing(spark, data_dir))
+    return identities.identity_groups(landing(spark, data_dir))
 
 
 def notice_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def to_cents(amount: Column) -> Column:
 def mean_to_cents(total: Column, count: Column) -> Column:
     """The mean of exact amounts, rounded once.
 
-    Decimal division rounds at the sixth place, which can turn 0.0049999 into a half. Taking
+    Decimal division keeps only six places, which can turn 0.0049999 into a half. Taking
     off the remainder first makes the quotient end, exactly, at the third place.
     """
     remainder = F.try_mod(total, count * F.lit(Decimal("0.001")))
@@ -28,7 +28,7 @@ def mean_to_cents(total: Column, count: Column) -> Column:
 
 def percentage(part: Column, whole: Column) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null if the whole is zero."""
-    return F.try_divide(part.cast("double"), whole.cast("double")) * 100
+    return F.try_divide(part.cast("double") * 100, whole.cast("double"))
 
 
 def rounded_percentage(part: Column, whole: Column, decimals: int) -> Column:

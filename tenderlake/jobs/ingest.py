@@ -58,11 +58,10 @@ def ingest(
         source = extracts.lowest_ids(source, limit)
 
     table, incremental = warehouse.landing, mode == INCREMENTAL
-    rows = landing.validate(source, require_id=incremental)
     if incremental and table.exists():
-        known = known_keys(source, table.read(), ["id"]).withColumn("known", F.lit(True))
-        rows = lookup(rows, known, ["id"], "left")
-        rows = rows.where(F.col("known").isNull() | F.col("reason").isNotNull()).drop("known")
+        rows = _new_or_rejected(source, table)
+    else:
+        rows = landing.validate(source, require_id=incremental)
 
     written = stage_by_outcome(table, landing.clean(rows))
     counts, _ = concurrently(
@@ -105,3 +104,10 @@ def quarantine(warehouse: Warehouse, rejects: DataFrame, replace: bool = False)
         warehouse.quarantine.replace(rows)
     else:
         sinks.append_new(warehouse.quarantine, rows, ["fingerprint"])
+
+
+def _new_or_rejected(source: DataFrame, table: Table) -> DataFrame:
+    """Validate every row, but let go of the sound ones with a known id before any is cleaned."""
+    known = known_keys(source, table.read(), ["id"]).withColumn("known", F.lit(True))
+    rows = landing.validate(lookup(source, known, ["id"], "left"), require_id=True)
+    return rows.where(F.col("known").isNull() | F.col("reason").isNotNull()).drop("known")

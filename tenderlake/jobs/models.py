@@ -7,7 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.marts import MARTS, Mart
@@ -39,19 +38,16 @@ def select_models(selection: Collection[str]) -> list[str]:
     return [model for model in MODELS if model in chosen or not chosen]
 
 
-@temporary_snapshots()
 def run_models(
     landing: DataFrame, warehouse: Warehouse, today: date, selection: Collection[str] = ()
 ) -> list[str]:
     """Build the selected models, whatever the checks say, and return their names.
 
-    The views cost nothing and are always published. Marts that are not selected stay as they are.
+    The views cost nothing and are always published. Unselected marts stay as they are.
     """
     chosen = select_models(selection)
-    chosen_marts = [MARTS[name] for name in chosen if name in MARTS]
-    enriched = publish_views(stage(landing), today)
-    totals = shared_totals(enriched) if len(chosen_marts) > 1 else marts.to_totals(enriched)
-    store_marts(totals, warehouse, chosen_marts)
+    totals = marts.to_totals(publish_views(stage(landing), today))
+    store_marts(totals, warehouse, [MARTS[name] for name in chosen if name in MARTS])
     return chosen
 
 
@@ -63,11 +59,6 @@ def publish_views(staged: DataFrame, today: date) -> DataFrame:
     return spark.table(ENRICHED)
 
 
-def shared_totals(enriched: DataFrame) -> DataFrame:
-    """Scan the notices once, for several marts to be derived from the result."""
-    return materialize(marts.combine(marts.to_totals(enriched)))
-
-
 def store_marts(
     totals: DataFrame,
     warehouse: Warehouse,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.jobs import models
 from tenderlake.jobs.ingest import FULL, LoadReport, ingest
-from tenderlake.operators.snapshot import temporary_snapshots
+from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.staging import stage
@@ -58,12 +58,11 @@ def run_batch(
     return report, failed
 
 
-@temporary_snapshots()
 def refresh_if_sound(staged: DataFrame, warehouse: Warehouse, today: date) -> list[str]:
     """Rebuild the marts only if every check passes. Returns the checks that failed."""
     failed = record_checks(staged, warehouse)
     if not failed:
-        models.store_marts(models.shared_totals(models.publish_views(staged, today)), warehouse)
+        models.store_marts(marts.to_totals(models.publish_views(staged, today)), warehouse)
     return failed
 
 
@@ -75,7 +74,7 @@ def refresh_from_sound_rows(staged: DataFrame, warehouse: Warehouse, today: date
         warehouse.spark,
         lambda: warehouse.table("set_aside").replace(failing),
         lambda: record_checks(sound, warehouse),
-        lambda: models.shared_totals(enrich(sound, today)),
+        lambda: materialize(marts.combine(marts.to_totals(enrich(sound, today)))),
     )
     if failed:
         raise ChecksFailed(failed)

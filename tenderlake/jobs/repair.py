@@ -1,11 +1,12 @@
 """Bring rows under the landing table's rules, and keep whatever has to be set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.jobs.ingest import ACCEPTED, stage_by_outcome, staged_rejects
-from tenderlake.operators.keyed import deduplicate
-from tenderlake.operators.snapshot import temporary_snapshots
+from tenderlake.operators.keyed import flag_repeats, latest_per_key
+from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import landing
 from tenderlake.plans.conform import conform
 from tenderlake.sources import sinks
@@ -17,13 +18,26 @@ from tenderlake.sources.warehouse import Warehouse
 def deduplicate_landing(warehouse: Warehouse) -> None:
     """Keep the newest row of each id; the others, and null ids, go to ``removed_rows``.
 
-    Rows collected at the same time are told apart by their columns, in table order.
+    Rows collected at the same time are told apart by their columns, in table order. Only ids
+    that repeat are compared, and their rows are numbered, so that one of many identical copies
+    can be kept without bringing the copies together.
     """
     table, removed_rows = warehouse.landing, warehouse.table("removed_rows", schemas.LANDING)
-    repair = {"landing_version": table.version().number}
-    kept, removed = deduplicate(table.read(), "id", ["data_coleta", *schemas.LANDING.names])
-    sinks.append_once(removed_rows, removed, repair)
-    table.replace(kept)
+    repaired = table.version()
+    in_doubt = F.col("repeats") | F.col("id").isNull()
+    rows = flag_repeats(table.read(repaired), "id", "repeats").select(
+        *schemas.LANDING.names,
+        F.when(in_doubt, F.monotonically_increasing_id()).alias("number"),
+        F.when(in_doubt, "doubtful").otherwise("single").alias("standing"),
+    )
+    written = table.stage_split(rows, "standing")
+
+    doubtful = written.rows.where(F.col("standing") == "doubtful")
+    newest_last = ["data_coleta", *schemas.LANDING.names]
+    winners = materialize(latest_per_key(doubtful.dropna(subset=["id"]), ["id"], newest_last))
+    losers = doubtful.join(winners.select("number"), "number", "anti")
+    sinks.append_once(removed_rows, losers, {"landing_version": repaired.number})
+    table.commit(written.part("single") + table.stage(winners), append=False)
 
 
 def load_untyped(rows: DataFrame, warehouse: Warehouse, name: str) -> Table:

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT linha, nullif(trim(COLUMNS('^(id|ano_compra|modalidade_id|srp|valor_.*|data_.*)$'), ' '), '')
+    SELECT linha,
+        nullif(trim(COLUMNS('^(id|ano_compra|modalidade_id|srp|valor_.*|data_.*)$'), ' '), '')
     FROM licitacoes_texto
 ),
 misfits AS (

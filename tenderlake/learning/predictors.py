@@ -19,9 +19,6 @@ from tenderlake.functions import text
 from tenderlake.operators.snapshot import materialize
 
 VOCABULARY_SIZE = 1_024
-MIN_TOKEN_EXAMPLES = 3
-# A token that all notices have, so that the vocabulary is never empty.
-EVERY_NOTICE = "*"
 
 
 class Predictor(ABC):
@@ -52,14 +49,11 @@ class Predictor(ABC):
         known = history.where(self.target().isNotNull())
         described = known.select(self._token_set().alias("tokens"), self.target().alias("target"))
         examples = materialize(self.examples(described))
-        count, total_weight = examples.agg(F.count("*"), F.sum("weight")).first()
-        if not count:
+        [total_weight] = examples.agg(F.sum("weight")).first()
+        if not total_weight:
             raise ValueError(f"{type(self).__name__} has no notices to learn from")
         counter = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(MIN_TOKEN_EXAMPLES, count),
+            inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE
         )
         Pipeline(stages=[counter, *self.estimators(total_weight)]).fit(examples).save(path)
 
@@ -71,7 +65,7 @@ class Predictor(ABC):
         return scored.select(*notices.columns, *outputs)
 
     def _token_set(self) -> Column:
-        return F.sort_array(F.array_union(self.tokens(), F.lit([EVERY_NOTICE])))
+        return F.sort_array(F.array_distinct(self.tokens()))
 
 
 class Regressor(Predictor):
@@ -105,7 +99,7 @@ class Classifier(Predictor):
         is_blank = F.grouping("tokens") == 1
         weight = F.count("*") * F.when(is_blank, self.BLANK_WEIGHT).otherwise(1.0)
         groups = described.groupingSets([["tokens", "target"], ["target"]], "tokens", "target")
-        tokens = F.coalesce("tokens", F.lit([EVERY_NOTICE]))
+        tokens = F.coalesce("tokens", F.array())
         return groups.agg(weight.alias("weight")).withColumn("tokens", tokens)
 
     def estimators(self, total_weight: float) -> list[Estimator]:
@@ -149,7 +143,7 @@ class AwardPredictor(Regressor):
 
     def target(self) -> Column:
         log_ratio = F.log("valor_total_homologado") - F.log("valor_total_estimado")
-        return F.signum(log_ratio) * F.least(F.abs(log_ratio), F.lit(self.MAX_LOG_RATIO))
+        return _within(log_ratio, self.MAX_LOG_RATIO)
 
     def outputs(self, model: PipelineModel) -> dict[str, Column]:
         log_award = F.log("valor_total_estimado") + F.col("prediction")
@@ -200,4 +194,8 @@ def _facts(*columns: str) -> Column:
 
 def _amount_from_log(log_amount: Column) -> Column:
     """Stay where a double is still finite and above zero."""
-    return F.exp(F.least(F.greatest(log_amount, F.lit(-700.0)), F.lit(700.0)))
+    return F.exp(_within(log_amount, 700.0))
+
+
+def _within(value: Column, limit: float) -> Column:
+    return F.when(value < -limit, -limit).when(value > limit, limit).otherwise(value)

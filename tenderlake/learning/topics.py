@@ -51,7 +51,7 @@ def object_topics(landing: DataFrame, topics: int = 12) -> DataFrame:
     telling = F.filter("words", lambda word: word.isin(vocabulary))
     texts = texts.groupBy(telling.alias("words")).sum("weight", "estimate")
     texts = materialize(texts.toDF("words", "weight", "estimate"))
-    assigned = _with_topic(texts, vocabulary, topics)
+    assigned = materialize(_with_topic(texts, vocabulary, topics))
 
     words = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").agg(notices)
     leading = first_per_group(words, ["topic"], [F.desc("notices"), "word"], LABEL_WORDS)
@@ -86,10 +86,11 @@ def _with_topic(texts: DataFrame, vocabulary: list[str], topics: int) -> DataFra
 def _fit_embedding(texts: DataFrame, vocabulary: list[str], dimensions: int) -> PipelineModel:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
     [degrees] = counter.transform(texts).select(Summarizer.sum(F.col("present"))).first()
+    rarity = degrees.toArray() ** -0.5
     stages = [
         counter,
         Normalizer(inputCol="present", outputCol="per_text"),
-        ElementwiseProduct(scalingVec=degrees.values**-0.5, inputCol="per_text", outputCol="scaled"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="per_text", outputCol="scaled"),
         PCA(k=dimensions, inputCol="scaled", outputCol="directions"),
         Normalizer(inputCol="directions", outputCol="features"),
     ]

@@ -29,7 +29,7 @@ def with_groups(members: DataFrame, links: DataFrame, **sums: Column) -> DataFra
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of edges to (``member``, ``root``) for every node that is not a root.
 
-    In each pass every node attaches to its lowest neighbour, and the resulting trees contract
+    In each pass every node attaches to its lowest neighbour, and the resulting trees collapse
     into their roots. Two passes at least halve the nodes, and finished groups drop out.
     """
     edges = _between_different(edges)

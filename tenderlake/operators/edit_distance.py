@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.skew import join_groups, lookup
 from tenderlake.operators.snapshot import Snapshot, materialize
+from tenderlake.session import shuffle_partitions
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 
 
 def similar_pairs(
-    rows: DataFrame, keys: Sequence[str], column: str, crowd_size: int = 32
+    rows: DataFrame, keys: Sequence[str], column: str, crowd_size: int = 128
 ) -> DataFrame:
     """Pairs within each group whose ``column`` is one or two edits apart.
 
@@ -29,7 +30,7 @@ def similar_pairs(
     """
     others = [name for name in rows.columns if name not in (*keys, column)]
     item = F.struct(column, *others).alias("item")
-    strings = materialize(rows.select(*keys, F.col(column).alias("text"), item))
+    strings = _dealt_out(rows.select(*keys, F.col(column).alias("text"), item), keys)
 
     probes = _segment_probes(strings, keys)
     own = probes.where("is_own")
@@ -50,22 +51,29 @@ def similar_pairs(
     return candidates.where(distance > 0).select(*keys, distance.alias("distance"), a, b).distinct()
 
 
+def _dealt_out(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each string is about to become many rows, so even a few must not end up in one task."""
+    partitions = shuffle_partitions(strings.sparkSession)
+    return materialize(strings.repartition(partitions, *keys, "text"))
+
+
 def _segment_probes(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash each piece of a string that could be a segment of an equally long or shorter one."""
     placements = [
-        F.struct(F.lit(shorter).alias("by"), F.lit(index).alias("index"), F.lit(shift).alias("shift"))
+        F.struct(F.lit(shorter), F.lit(index), F.lit(shift))
         for shorter in range(MAX_EDITS + 1)
         for index in range(_SEGMENTS)
         for shift in range(-index, index + 1)
         if abs(shorter - shift) <= MAX_EDITS - index
     ]
-    length, index = F.length("text") - F.col("by"), F.col("index")
+    length, index = F.length("text") - F.col("shorter"), F.col("index")
     start, end = F.floor(index * length / _SEGMENTS), F.floor((index + 1) * length / _SEGMENTS)
     piece = F.substr("text", start + F.col("shift") + 1, end - start)
-    return strings.select("*", F.inline(F.array(*placements))).select(
+    placed = strings.select("*", F.inline(F.array(*placements)).alias("shorter", "index", "shift"))
+    return placed.select(
         *strings.columns,
         F.xxhash64(*keys, length, index, piece).alias("segment"),
-        ((F.col("by") == 0) & (F.col("shift") == 0)).alias("is_own"),
+        ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("is_own"),
     )
 
 
@@ -75,7 +83,7 @@ def _by_deletions(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
     def without(text: Column, position: Column) -> Column:
         return F.overlay(text, F.lit(""), position, F.lit(1))
 
-    strings = materialize(strings.withColumn("string", F.xxhash64(*keys, "text")))
+    strings = _dealt_out(strings.withColumn("string", F.xxhash64(*keys, "text")), keys)
     # Deleting just past the end deletes nothing, which covers one and no deletions too.
     past_end = F.length("text") + 1
     variants = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import Snapshot, materialize
 
 
 def known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,17 +40,7 @@ def repeated_values(rows: DataFrame, column: str, within: Sequence[str] = ()) ->
     return counts.where(F.col("count") > 1).drop("count")
 
 
-def deduplicate(rows: DataFrame, key: str, version: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into the latest of each key and all the others, null keys among them.
-
-    Only keys that repeat are compared. Their rows are numbered, so that one of many identical
-    copies can be kept without bringing the copies together.
-    """
-    repeated = Snapshot.of(repeated_values(rows, key))
-    single = lookup(rows.where(F.col(key).isNotNull()), repeated, [key], "anti")
-    rivals = lookup(rows, repeated, [key], "semi")
-    rivals = materialize(rivals.withColumn("_row", F.monotonically_increasing_id()))
-    winners = materialize(latest_per_key(rivals, [key], version))
-    losers = rivals.join(winners.select("_row"), "_row", "anti")
-    kept = single.unionByName(winners.drop("_row"))
-    return kept, rows.where(F.col(key).isNull()).unionByName(losers.drop("_row"))
+def flag_repeats(rows: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add a flag that is true for every row whose non-null value also occurs in another row."""
+    repeated = repeated_values(rows, column).withColumn(flag, F.lit(True))
+    return lookup(rows, repeated, [column], "left").fillna({flag: False})

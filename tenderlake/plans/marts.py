@@ -2,8 +2,8 @@
 
 A mart is built from *totals*: rows that carry the keys of all the marts, and measures that
 can be added up again. One notice is the smallest such row. Because totals combine without
-loss, one scan of the notices serves all the marts, and new notices can be merged into stored
-totals. Rounding happens once, when a mart is derived.
+loss, new notices can be merged into stored ones, and a mart comes out the same either way.
+Rounding happens once, when a mart is derived.
 """
 
 from collections.abc import Callable, Sequence

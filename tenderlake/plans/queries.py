@@ -32,7 +32,8 @@ def json_top_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that come from the payload's agency and unit."""
-    return landing_rows(spark, data_dir).select("id", *_leaves_under("orgaoEntidade", "unidadeOrgao"))
+    leaves = _leaves_under("orgaoEntidade", "unidadeOrgao")
+    return landing_rows(spark, data_dir).select("id", *leaves)
 
 
 def json_optional_field(spark: SparkSession, data_dir: str) -> DataFrame:

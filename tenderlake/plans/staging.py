@@ -1,20 +1,48 @@
 """The staging layer: one tidy row per landing row, with no business rules."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import rules, schemas
 from tenderlake.functions import dates, labels, text
 
 # The published columns, in order.
-STAGED_COLUMNS = """
-    licitacao_id numero_controle_pncp identificador_certame uf uf_nome municipio orgao_cnpj
-    orgao_razao_social orgao_esfera orgao_poder modalidade_id modalidade_nome situacao_compra_nome
-    objeto objeto_compra valor_total_estimado valor_total_homologado is_srp modo_disputa_nome
-    processo numero_compra ano_compra amparo_legal_nome link_sistema_origem data_publicacao_pncp
-    data_abertura_proposta data_encerramento data_coleta ano_publicacao mes_publicacao
-    ano_encerramento mes_encerramento
-""".split()
+STAGED_COLUMNS = (
+    "licitacao_id",
+    "numero_controle_pncp",
+    "identificador_certame",
+    "uf",
+    "uf_nome",
+    "municipio",
+    "orgao_cnpj",
+    "orgao_razao_social",
+    "orgao_esfera",
+    "orgao_poder",
+    "modalidade_id",
+    "modalidade_nome",
+    "situacao_compra_nome",
+    "objeto",
+    "objeto_compra",
+    "valor_total_estimado",
+    "valor_total_homologado",
+    "is_srp",
+    "modo_disputa_nome",
+    "processo",
+    "numero_compra",
+    "ano_compra",
+    "amparo_legal_nome",
+    "link_sistema_origem",
+    "data_publicacao_pncp",
+    "data_abertura_proposta",
+    "data_encerramento",
+    "data_coleta",
+    "ano_publicacao",
+    "mes_publicacao",
+    "ano_encerramento",
+    "mes_encerramento",
+)
 
 UPPER_CASED = ("uf", "orgao_razao_social")
 TRIMMED = ("objeto", "objeto_compra", "amparo_legal_nome")
@@ -30,7 +58,14 @@ def stage(landing: DataFrame) -> DataFrame:
 
     Columns that are not part of the landing table, such as a delivery number, follow unchanged.
     """
-    columns = {
+    others = [name for name in landing.columns if name not in schemas.LANDING.names]
+    staged = landing.withColumns(_tidied_columns()).withColumnsRenamed(RENAMED)
+    return staged.select(*STAGED_COLUMNS, *others)
+
+
+@cache
+def _tidied_columns() -> dict[str, Column]:
+    return {
         **{c: text.upper_trim(F.col(c)) for c in UPPER_CASED},
         **{c: text.trim(F.col(c)) for c in TRIMMED},
         **{c: labels.decode(F.col(c), codes, rules.NOT_STATED) for c, codes in DECODED.items()},
@@ -39,5 +74,3 @@ def stage(landing: DataFrame) -> DataFrame:
         **{f"ano_{event}": dates.year_of(F.col(c)) for event, c in DATE_PARTS.items()},
         **{f"mes_{event}": dates.month_of(F.col(c)) for event, c in DATE_PARTS.items()},
     }
-    others = [name for name in landing.columns if name not in schemas.LANDING.names]
-    return landing.withColumns(columns).withColumnsRenamed(RENAMED).select(*STAGED_COLUMNS, *others)

@@ -8,7 +8,7 @@ from tenderlake.functions import dates, text
 from tenderlake.operators.keyed import repeated_values
 from tenderlake.operators.skew import lookup
 from tenderlake.plans.landing import to_landing
-from tenderlake.plans.staging import stage
+from tenderlake.plans.staging import DECODED, stage
 
 
 def load_summary(landing: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def repeated_control_numbers(landing: DataFrame) -> DataFrame:
 
 def unknown_codes(landing: DataFrame) -> DataFrame:
     """Level, branch and state codes that the models would silently label as not stated."""
-    known = {"orgao_esfera": rules.SPHERES, "orgao_poder": rules.BRANCHES, "uf": rules.REGION_OF_STATE}
+    known = {**DECODED, "uf": rules.REGION_OF_STATE}
     unknown = [F.when(~F.col(c).isin(*codes), F.col(c)).alias(c) for c, codes in known.items()]
     codes = landing.withColumn("uf", text.upper_trim(F.col("uf"))).select("orgao_cnpj", *unknown)
     return (

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import rules
-from tenderlake.operators.keyed import repeated_values
-from tenderlake.operators.skew import lookup
+from tenderlake.operators.keyed import flag_repeats, repeated_values
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -86,8 +85,7 @@ def split_by_checks(rows: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame
     marked = rows
     for check in checks:
         if check.kind == UNIQUE:
-            repeated = repeated_values(rows, check.column).withColumn(check.name, F.lit(True))
-            marked = lookup(marked, repeated, [check.column], "left")
+            marked = flag_repeats(marked, check.column, check.name)
     names = [F.when(F.col(c.name) if c.kind == UNIQUE else _breaks(c), c.name) for c in checks]
     is_sound = F.coalesce(*names).isNull()
     failed_checks = F.array_compact(F.array(*names)).alias("failed_checks")

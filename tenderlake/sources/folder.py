@@ -24,8 +24,9 @@ class Folder:
         self._files.mkdirs(self._root)
 
     def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._root).getLength()
+        """The bytes in all files below the folder, or below the folders that a pattern matches."""
+        matches = self._files.globStatus(self._root)
+        return sum(self._files.getContentSummary(m.getPath()).getLength() for m in matches)
 
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""

@@ -46,6 +46,9 @@ class Load:
     folders: list[str]
     schema: StructType
 
+    def __add__(self, other: "Load") -> "Load":
+        return Load(self.folders + other.folders, self.schema)
+
 
 @dataclass(frozen=True)
 class SplitLoad:
@@ -112,7 +115,7 @@ class Table:
         self.commit(self.stage(rows), append=True, notes=notes)
 
     def adopt(self, path: str) -> None:
-        """Make the table a copy of existing Parquet files, without copying or ever changing them."""
+        """Start the table from existing Parquet files, which are neither copied nor changed."""
         schema = self._conformed(self.spark.read.parquet(path)).schema
         self.commit(Load([Folder(self.spark, path).uri()], schema), append=False)
 

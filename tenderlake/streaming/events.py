@@ -58,8 +58,8 @@ def raise_status_changes(
         is_fresh = previous.isNull() | (collected > previous["data_coleta"])
         fresh = materialize(rows.where(is_fresh & ~is_remembered))
 
-        changes = fresh.where(F.col("status") != previous["status"])
-        changes = changes.withColumns({"old_status": previous["status"], "new_status": F.col("status")})
+        old, new = previous["status"], F.col("status")
+        changes = fresh.where(old != new).withColumns({"old_status": old, "new_status": new})
         sinks.append_once(status_events(warehouse), changes, mark)
         sinks.append_once(memory, latest_per_key(fresh, ["id"], ["data_coleta"]), mark)
 

@@ -127,7 +127,8 @@ def divert_late_rows(
         sinks.append_once(late_rows(warehouse), rows.where(is_late), mark)
         sinks.append_once(arrivals, days, mark)
 
-    return start(messages.where(collected.isNotNull()), warehouse, "divert_late_rows", handle, every)
+    dated = messages.where(collected.isNotNull())
+    return start(dated, warehouse, "divert_late_rows", handle, every)
 
 
 def _arrivals(warehouse: Warehouse) -> Table:

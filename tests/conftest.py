@@ -41,7 +41,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send small data down the paths for large data: no side fits a broadcast, many keys are hot."""
+    """Send small data down the paths for large data: no broadcasts, and many hot keys."""
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "5"}):
         yield
 

@@ -7,7 +7,8 @@ from tests.rows import collected, deliveries, source
 @pytest.fixture
 def run(warehouse, capsys):
     def command(*arguments) -> tuple[int, str]:
-        status = main(["--warehouse", warehouse.path, "--today", "2026-03-01", *map(str, arguments)])
+        common = ["--warehouse", warehouse.path, "--today", "2026-03-01"]
+        status = main([*common, *map(str, arguments)])
         printed = capsys.readouterr()
         return status, printed.out + printed.err
 
@@ -15,7 +16,8 @@ def run(warehouse, capsys):
 
 
 def test_from_source_to_an_answer(run, tmp_path):
-    rows = [collected(n, valorTotalEstimado=1e6) | {"uf": uf} for n, uf in enumerate(["BA", "BA", "AC"])]
+    states = ["BA", "BA", "AC"]
+    rows = [collected(n, valorTotalEstimado=1e6) | {"uf": uf} for n, uf in enumerate(states)]
     source(*rows).write.parquet(str(tmp_path / "source"))
     assert run("run", tmp_path / "source")[0] == 0
 
@@ -28,6 +30,13 @@ def test_from_source_to_an_answer(run, tmp_path):
     assert status == 1 and "not_null_orgao_cnpj" in printed
 
 
+def test_reports_and_predictions_on_an_adopted_table(run, warehouse, data_dir, tmp_path):
+    assert run("adopt", f"{data_dir}/raw_licitacoes.parquet")[0] == 0
+    assert "dias_para_encerramento" in run("report", "closing_soon")[1]
+    assert run("predict", "award", tmp_path / "model", "--train")[0] == 0
+    assert warehouse.table("predictions/award").read().count() == warehouse.landing.read().count()
+
+
 def test_a_stream_handles_its_inbox_and_stops(run, warehouse, tmp_path):
     deliveries([collected(1, "2026-03-02")]).write.parquet(str(tmp_path / "inbox" / "1"))
     assert run("stream", "hourly", tmp_path / "inbox")[0] == 0

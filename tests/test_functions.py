@@ -33,7 +33,8 @@ def test_folding_removes_accents_and_nothing_else():
 
 
 def test_words_are_runs_of_letters_and_digits():
-    assert_maps(text.words, {"ÁGUA-mineral, 20l": ["agua", "mineral", "20l"], "...": [], None: None})
+    cases = {"ÁGUA-mineral, 20l": ["agua", "mineral", "20l"], "...": [], None: None}
+    assert_maps(text.words, cases)
 
 
 def test_integers_are_digits_within_range():

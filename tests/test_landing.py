@@ -25,22 +25,25 @@ def screened(texts: list[str | None]) -> dict:
         (None, [None, "{}", ' {"a": [1, {"b": 2}]}\n', '{"srp": "true", "anoCompra": "2025"}']),
         (None, ['{"anoCompra": "n/d", "anoCompra": 2025}', '{"valorTotalEstimado": {}}']),
         ("malformed", ["", " ", "{", '{"a": 1', "{'a': 1}", "<html>", '{"a": NaN}', '{"a": 1,}']),
-        ("malformed", ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', '{"a": 1}]}', "1,2"]),
+        ("malformed", ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}']),
+        ("malformed", ['{"a": 1}]', '{"a": 1}]}', "1,2"]),
         ("malformed", ['{"a": "\\q"}', '{"processo": "a\nb"}', '{"amparoLegal": "", "a": 01}']),
         ("not_object", ["[]", "[{}]", "504", '"{}"', '""', "true", "null"]),
-        ("bad_type", ['{"anoCompra": 2025.5}', '{"modalidadeId": 2147483648}', '{"anoCompra": ""}']),
+        ("bad_type", ['{"anoCompra": 2025.5}', '{"modalidadeId": 2147483648}']),
+        ("bad_type", ['{"anoCompra": ""}', '{"modalidadeId": "outra"}']),
         ("bad_type", ['{"srp": 1}', '{"srp": "talvez"}', '{"srp": [], "amparoLegal": []}']),
     ],
 )
 def test_reasons_for_rejecting_a_payload(reason, texts):
-    assert {text: row.reason for text, row in screened(texts).items()} == dict.fromkeys(texts, reason)
+    reasons = {text: row.reason for text, row in screened(texts).items()}
+    assert reasons == dict.fromkeys(texts, reason)
 
 
 def test_a_parent_that_is_no_object_gives_null_leaves_and_keeps_the_rest():
     parents = [None, "", [], 5, [{"cnpj": "1"}], '{"cnpj": "1"}', {}]
     texts = [json.dumps({"orgaoEntidade": p, "amparoLegal": {"nome": "Lei"}}) for p in parents]
-    found = {(row.reason, row.orgao_cnpj, row.amparo_legal_nome) for row in screened(texts).values()}
-    assert found == {(None, None, "Lei")}
+    for row in screened(texts).values():
+        assert (row.reason, row.orgao_cnpj, row.amparo_legal_nome) == (None, None, "Lei")
 
 
 def test_the_last_of_repeated_keys_counts():
@@ -76,19 +79,22 @@ def test_a_row_is_cleaned_column_by_column():
 
 def test_a_parsed_payload_lands_like_its_text():
     documents = [
-        {"valorTotalEstimado": 0.1 + 0.2, "anoCompra": 2025, "orgaoEntidade": {"razaoSocial": " É"}},
+        {"valorTotalEstimado": 0.1 + 0.2, "anoCompra": 2025, "amparoLegal": {"nome": " É"}},
         {"valorTotalEstimado": float("nan"), "valorTotalHomologado": float("inf"), "srp": True},
         None,
     ]
-    nested = frame(schemas.NESTED_SOURCE, [{"id": n, "dados_json": d} for n, d in enumerate(documents)])
+    rows = [{"id": number, "dados_json": document} for number, document in enumerate(documents)]
+    nested = frame(schemas.NESTED_SOURCE, rows)
     as_text = nested.withColumn("dados_json", F.to_json("dados_json"))
     assert values(landing.to_landing(nested)) == values(landing.to_landing(as_text))
     assert values(landing.to_landing(nested), "valor_total_estimado") == [0.0, 0.0, 0.1 + 0.2]
 
 
 def test_the_census_tells_types_apart_and_enters_one_level():
-    tricky = {"n": -1.5e3, "s": "1", 'k"1': '{"x": 1}', "e": "\\", "o": {"a": [{"b": 1}], "c": {"d": 1}}}
-    texts = [json.dumps(tricky, indent=1), '{"n": 1, "n": null, "o": {"a": 1, "a": true}}', "[]", "{"]
+    inner = {"a": [{"b": 1}], "c": {"d": 1}}
+    tricky = {"n": -1.5e3, "s": "1", 'k"1': '{"x": 1}', "e": "\\", "o": inner}
+    repeated = '{"n": 1, "n": null, "o": {"a": 1, "a": true}}'
+    texts = [json.dumps(tricky, indent=1), repeated, "[]", "{"]
     census = payloads.key_census(source(*({"dados_json": text} for text in [*texts, None])))
     assert values(census, "path", "json_type", "payloads") == [
         ("e", "string", 1),

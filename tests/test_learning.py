@@ -1,5 +1,7 @@
 """The trained models, judged on held-out notices against the obvious guess."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -118,7 +120,7 @@ def test_topics_recover_what_is_bought_together(spark):
     ]
     found = topics.object_topics(landing(*rows, {}), topics=3).collect()
     assert [(row.notices, row.estimate_total) for row in found] == [(190, 380.0)] * 3 + [(1, 0.0)]
-    labelled = [{word.rstrip("0123456789") for word in row.top_words.split(", ")} for row in found[:3]]
+    labelled = [set(re.findall("[a-z]+", row.top_words)) for row in found[:3]]
     assert sorted(labelled, key=min) == [{kind} for kind in kinds]
 
 

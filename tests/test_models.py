@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def derived(column: str, inputs: list, *outputs: str) -> list:
     rows = enrich(stage(landing(*({"id": n, column: v} for n, v in enumerate(inputs)))), TODAY)
-    return [row[1] if len(outputs) == 1 else row[1:] for row in values(rows, "licitacao_id", *outputs)]
+    found = values(rows, "licitacao_id", *outputs)
+    return [row[1] if len(outputs) == 1 else row[1:] for row in found]
 
 
 def stored_marts(warehouse) -> list:
@@ -76,7 +77,8 @@ def test_an_empty_landing_table_gives_empty_models(spark, warehouse):
 def test_a_selection_leaves_other_marts_alone_and_rows_come_busiest_first(warehouse):
     rows = landing({"uf": "AC"}, {"uf": "SP"}, {"uf": "SP"}, {"uf": None})
     assert models.run_models(rows, warehouse, TODAY, ["mart_por_uf"]) == ["mart_por_uf"]
-    assert [row.uf for row in models.read_mart(warehouse, marts.STATE).collect()] == ["SP", None, "AC"]
+    states = models.read_mart(warehouse, marts.STATE).collect()
+    assert [row.uf for row in states] == ["SP", None, "AC"]
     assert not warehouse.table("mart_por_orgao").exists()
     with pytest.raises(ValueError, match="mart_por_ano"):
         models.run_models(rows, warehouse, TODAY, ["marts", "mart_por_ano"])

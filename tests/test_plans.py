@@ -23,7 +23,7 @@ def plan_of(capsys):
     return explained
 
 
-def test_the_ingest_parses_a_regular_payload_once_without_python_or_shuffle(spark, data_dir, plan_of):
+def test_a_payload_is_parsed_once_without_python_or_shuffle(spark, data_dir, plan_of):
     plan = plan_of(to_landing(dataset.source(spark, data_dir, spread=False)))
     assert plan.count("explode(array(from_json(") == 1
     assert plan.count("StructField(numeroControlePNCP") == 1
@@ -45,7 +45,7 @@ def test_a_mart_reads_no_free_text_and_adds_up_before_it_shuffles(spark, data_di
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, data_dir, plan_of):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(analytics.top_object_words(spark, data_dir)))
+    assert "row_number(), 20, Partial" in plan_of(analytics.top_object_words(spark, data_dir))
 
 
 def test_known_ids_are_not_broadcast_beyond_the_threshold(spark, data_dir, plan_of, as_if_large):

@@ -38,7 +38,9 @@ def test_a_row_is_listed_once_for_each_check_that_it_fails():
     ]
 
 
-@pytest.mark.parametrize("declared", [("sorted", "id"), (ACCEPTED_VALUES, "id"), (UNIQUE, "id", (1,))])
+@pytest.mark.parametrize(
+    "declared", [("sorted", "id"), (ACCEPTED_VALUES, "id"), (UNIQUE, "id", (1,))]
+)
 def test_a_senseless_declaration_is_refused(declared):
     with pytest.raises(ValueError):
         Check(*declared)
@@ -59,7 +61,11 @@ def test_the_profile_covers_every_column_with_or_without_rows():
 def test_one_agreeing_row_makes_an_id_the_same():
     offered = source(collected(1), collected(2), collected(3), collected(4, srp="talvez"))
     landed = landing(
-        {"id": 1}, {"id": 1, "valor_total_estimado": 5.0}, {"id": 2, "situacao_compra_nome": ""}, {"id": 4}, {}
+        {"id": 1},
+        {"id": 1, "valor_total_estimado": 5.0},
+        {"id": 2, "situacao_compra_nome": ""},
+        {"id": 4},
+        {"id": None},
     )
     assert values(audits.reconcile(offered, landed)) == [
         (1, "same", 2),

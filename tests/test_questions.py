@@ -35,7 +35,7 @@ def published(stored_marts):
         ("valor por regiao", Intent("value", "regiao", {})),
         ("Qual estado tem menos órgãos?", Intent("agencies", "uf", {}, True, 1)),
         ("Quais as maiores cidades em valor?", Intent("value", "municipio", {}, False, 5)),
-        ("Top 10 órgãos por número de licitações", Intent("notices", "orgao_razao_social", {}, False, 10)),
+        ("Top 10 órgãos por volume", Intent("notices", "orgao_razao_social", {}, False, 10)),
         ("Quanto gastou o estado do Pará?", Intent("value", None, {"uf": ["PA"]})),
         ("Licitações abertas no Mato Grosso do Sul", Intent("active", None, {"uf": ["MS"]})),
         ("Valor para o Distrito Federal", Intent("value", None, {"uf": ["DF"]})),
@@ -68,7 +68,10 @@ def test_a_question_is_refused_rather_than_misread(question):
 @pytest.mark.parametrize(
     ("question", "answers"),
     [
-        ("Qual modalidade tem o maior valor?", ["Pregão - Eletrônico: R$ 2,50 milhões em valor estimado."]),
+        (
+            "Qual modalidade tem o maior valor?",
+            ["Pregão - Eletrônico: R$ 2,50 milhões em valor estimado."],
+        ),
         ("Quanto movimentaram as dispensas?", ["Total: R$ 1.234,50 em valor estimado."]),
         ("Quantos órgãos há em São Paulo?", ["Total: 2 órgãos."]),
         ("Valor máximo no Acre", ["Nenhuma licitação encontrada."]),
@@ -98,7 +101,9 @@ def test_parameters_are_values_and_order_is_kept(spark, published):
     assert [row.uf for row in run_sql(spark, query, {"uf": "' OR 1 --"}).collect()] == ["SP", "PA"]
 
 
-@pytest.mark.parametrize("query", ["SELEC 1", "SELECT nada FROM mart_por_uf", "DROP VIEW mart_por_uf"])
+@pytest.mark.parametrize(
+    "query", ["SELEC 1", "SELECT nada FROM mart_por_uf", "DROP VIEW mart_por_uf"]
+)
 def test_anything_but_a_valid_query_is_an_error(spark, published, query):
     with pytest.raises(InvalidQuestion):
         run_sql(spark, query)

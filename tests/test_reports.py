@@ -30,7 +30,8 @@ def test_a_spell_survives_thirty_silent_days_but_not_more():
 
 def test_notices_are_open_from_publication_through_the_deadline():
     spans = [(-9, 0), (1, 1), (2, 9_000), (-9, -2), (7, 9), (2, 1)]
-    rows = [published(a, data_encerramento=at("2026-01-01") + timedelta(b), uf="AC") for a, b in spans]
+    new_year = at("2026-01-01")
+    rows = [published(a, data_encerramento=new_year + timedelta(b), uf="AC") for a, b in spans]
     days = deadlines.open_by_day(landing(*rows, {"uf": "RS"}), date(2026, 1, 1), date(2026, 1, 4))
     assert values(days, "regiao", "open_notices") == [("Norte", 1)] * 4 + [("Sul", 0)] * 4
 
@@ -78,4 +79,5 @@ def test_only_stated_values_of_one_kind_link_notices():
         {"id": 5, "identificador_certame": ""},
         {"numero_controle_pncp": "a", "identificador_certame": "a"},
     )
-    assert values(purchases.families(rows)) == [(1, 1, 1), (2, 2, 2), (3, 2, 2), (4, 4, 1), (5, 5, 1)]
+    families = purchases.families(rows)
+    assert values(families) == [(1, 1, 1), (2, 2, 2), (3, 2, 2), (4, 4, 1), (5, 5, 1)]

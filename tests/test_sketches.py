@@ -25,7 +25,7 @@ def notices(spark):
 @pytest.fixture(scope="module")
 def exact(notices) -> pd.DataFrame:
     rows = notices.withColumn("uf", F.upper(F.trim("uf"))).fillna({"uf": "?", "modalidade_id": -1})
-    return rows.select("uf", "modalidade_id", "orgao_cnpj", "valor_total_estimado").toArrow().to_pandas()
+    return rows.select("uf", "modalidade_id", "orgao_cnpj", "valor_total_estimado").toPandas()
 
 
 def test_summaries_of_separate_batches_combine_within_five_percent(notices, exact):
@@ -49,7 +49,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(notices, exact):
     quantiles = sketches.estimate_quantiles(notices).collect()
     assert len(quantiles) == groups.ngroups
     for row in quantiles:
-        amounts = groups.get_group((states[row.regiao], row.modalidade_id or -1)).valor_total_estimado
+        group = groups.get_group((states[row.regiao], row.modalidade_id or -1))
+        amounts = group.valor_total_estimado
         assert row.notices == len(amounts)
         for fraction, found in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert (amounts == found).any()

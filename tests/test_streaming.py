@@ -42,13 +42,14 @@ def run(warehouse, monkeypatch):
 def test_the_first_delivery_of_an_id_wins_and_the_marts_follow(run, warehouse):
     messages = deliveries(
         [collected(1, valorTotalEstimado=1), collected(1, valorTotalEstimado=1)],
-        [collected(1, valorTotalEstimado=100), collected(2, valorTotalEstimado=10), collected(None)],
+        [collected(1, valorTotalEstimado=50), collected(2, valorTotalEstimado=10), collected(None)],
     )
     landed = run(loads.keep_marts_current, messages, warehouse.landing, today=TODAY)
     assert values(landed, "id") == [1, 1, 2]
     assert values(warehouse.quarantine.read(), "entrega_id", "reason") == [(5, "without_id")]
     for mart in ("mart_por_uf", "mart_por_modalidade", "mart_por_orgao"):
-        assert values(warehouse.table(mart).read(), "total_licitacoes", "valor_total") == [(3, 12.0)]
+        stored = warehouse.table(mart).read()
+        assert values(stored, "total_licitacoes", "valor_total") == [(3, 12.0)]
 
 
 def test_a_running_job_ignores_a_delivery_that_is_sent_again(spark, warehouse, tmp_path):
@@ -85,8 +86,10 @@ def test_a_wholly_rejected_delivery_is_still_reported(run, warehouse):
 def test_a_message_counts_once_in_its_own_hour(run, warehouse):
     twice = collected(1, "2026-03-08T02:10") | {"entrega_id": 99, "uf": " sp\t"}
     late = collected(None, "2025-01-01T00:59")
-    messages = deliveries([twice, twice], [twice, late, collected(2, "2026-03-08T02:05") | {"uf": "SP"}])
-    assert values(run(monitors.count_hourly_volume, messages, monitors.hourly_volume(warehouse))) == [
+    same_hour = collected(2, "2026-03-08T02:05") | {"uf": "SP"}
+    messages = deliveries([twice, twice], [twice, late, same_hour])
+    hours = run(monitors.count_hourly_volume, messages, monitors.hourly_volume(warehouse))
+    assert values(hours) == [
         (at("2025-01-01T00:00"), None, 1, at("2025-01-01T00:59")),
         (at("2026-03-08T02:00"), "SP", 2, at("2026-03-08T02:10")),
     ]
