@@ -15,8 +15,10 @@ NOT_OBJECT = "not_object"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-# The next string or number that is a value: (all that precedes it, keys included)(its quote).
-_NEXT_SCALAR = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|[\d-][\d.eE+-]*+)'
+_NEXT_SCALAR = rf"""(?x) \G
+    ( (?: [^"\d-]++ | "{_STRING_BODY}" \s*+ : )*+ )    # 1: punctuation, literals and keys
+    (?: ("){_STRING_BODY}" | [\d-][\d.eE+-]*+ )        # a string, whose quote is 2, or a number
+"""
 
 
 def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -41,7 +43,7 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
     fault = F.when(_is_one_value(text), NOT_OBJECT).otherwise(MALFORMED)
     return (
         _evaluate_once(rows, "_nested", _read_enclosed(text, schema))
-        .transform(_evaluate_once, "_flat", F.when(~regular, second_look))
+        .withColumn("_flat", F.when(~regular, second_look))
         .withColumn("parsed", F.struct(*map(field, schema.names)))
         .withColumn("fault", F.when(~regular & ~_is_one_object(flat), fault))
         .drop("_nested", "_flat")

@@ -11,7 +11,7 @@ from tenderlake.functions import readable, text
 from tenderlake.plans.marts import AGENCY, MARTS, STATE
 from tenderlake.questions.adhoc import InvalidQuestion
 from tenderlake.questions.vocabulary import Intent, interpret
-from tenderlake.rules import NOT_STATED
+from tenderlake.rules import NOT_STATED, STATE_NAMES
 
 
 @dataclass(frozen=True)
@@ -58,19 +58,13 @@ def ask(spark: SparkSession, question: str) -> DataFrame:
     """
     intent = interpret(question)
     measure = MEASURES[intent.measure]
-    rows = _mart_for(spark, intent)
-    for column, values in intent.filters.items():
-        if column == "modalidade_nome":
-            rows = rows.where(text.match_key(F.col(column)).rlike("|".join(values)))
-        else:
-            rows = rows.where(F.col(column).isin(values))
-
+    rows = _filtered(_mart_for(spark, intent), intent)
     figure = F.expr(measure.aggregate).cast("double").alias("value")
     if intent.subject:
         name = F.col(intent.subject)
         commonest = F.max_by(name, F.struct(name.isNotNull(), "total_licitacoes", name))
         subject = F.coalesce(commonest, F.lit(NOT_STATED)).alias("subject")
-        found = rows.groupBy(*IDENTIFIED_BY.get(intent.subject, [name])).agg(subject, figure)
+        found = rows.groupBy(*_identity(intent.subject)).agg(subject, figure)
     else:
         found = rows.agg(F.lit("Total").alias("subject"), figure)
 
@@ -106,3 +100,22 @@ def _mart_for(spark: SparkSession, intent: Intent) -> DataFrame:
         if needed.issubset(MARTS[name].keys):
             return spark.table(name)
     raise InvalidQuestion(f"Nenhum mart cruza essa medida com {' e '.join(sorted(needed))}.")
+
+
+def _filtered(rows: DataFrame, intent: Intent) -> DataFrame:
+    for column, values in intent.filters.items():
+        if column == "modalidade_nome":
+            rows = rows.where(text.match_key(F.col(column)).rlike("|".join(values)))
+        else:
+            rows = rows.where(F.col(column).isin(values))
+    if not intent.limit:
+        return rows
+    # A full breakdown lists what is not stated, but that is no answer to 'which one?'.
+    name = F.col(intent.subject)
+    if intent.subject == "uf":
+        return rows.where(name.isin(*STATE_NAMES))
+    return rows.dropna(subset=_identity(intent.subject)).where(~name.eqNullSafe(NOT_STATED))
+
+
+def _identity(subject: str) -> list[str]:
+    return IDENTIFIED_BY.get(subject, [subject])

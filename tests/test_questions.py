@@ -16,7 +16,7 @@ def stored_marts(spark) -> Warehouse:
         sound_notice(1, **auction, valor_total_estimado=2e6, data_encerramento=at("2026-04-01")),
         sound_notice(2, **auction, valor_total_estimado=4e5, orgao_cnpj="2"),
         sound_notice(3, modalidade_id=6, modalidade_nome="PREGÃO", valor_total_estimado=1e5),
-        sound_notice(4, modalidade_id=8, uf="PA", valor_total_estimado=1234.5),
+        sound_notice(4, modalidade_id=8, uf="PA", orgao_esfera="M", valor_total_estimado=1234.5),
     )
     warehouse = Warehouse.scratch(spark)
     models.run_models(rows, warehouse, TODAY)
@@ -74,6 +74,7 @@ def test_a_question_is_refused_rather_than_misread(question):
         ),
         ("Quanto movimentaram as dispensas?", ["Total: R$ 1.234,50 em valor estimado."]),
         ("Quantos órgãos há em São Paulo?", ["Total: 2 órgãos."]),
+        ("Qual esfera gasta mais?", ["Municipal: R$ 1.234,50 em valor estimado."]),
         ("Valor máximo no Acre", ["Nenhuma licitação encontrada."]),
         (
             "Percentual de ativas por estado",
