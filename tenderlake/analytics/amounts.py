@@ -18,12 +18,13 @@ def award_savings(landing: DataFrame) -> DataFrame:
     estimate, award = F.col(ESTIMATE), F.col("valor_total_homologado")
     awarded = stage(landing.where((estimate > 0) & (award > 0)))
     awarded = awarded.withColumn("regiao", enrichment.region())
+    estimate_total, award_total = numbers.unrounded_sum(estimate), numbers.unrounded_sum(award)
     totals = awarded.groupBy(*keys).agg(
         F.count("*").alias("awards"),
         F.count_if(award > estimate).alias("over_estimate"),
-        F.sum(estimate).alias("estimate_total"),
-        F.sum(award).alias("award_total"),
-        numbers.percentage(F.sum(award), F.sum(estimate)).alias("award_pct"),
+        estimate_total.cast("double").alias("estimate_total"),
+        award_total.cast("double").alias("award_total"),
+        numbers.percentage(award_total, estimate_total).alias("award_pct"),
     )
     median = ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_ratio")
     medians = middle_values(awarded, keys, F.try_divide(award, estimate)).select(*keys, median)
@@ -45,7 +46,7 @@ def estimate_outliers(landing: DataFrame, times_median: float = 100) -> DataFram
     keys = ["modalidade_id"]
     estimate, median = F.col(ESTIMATE), F.col("lower_middle")
     priced = landing.where(estimate > 0).select("id", *keys, "orgao_cnpj", estimate)
-    totals = priced.groupBy(*keys).agg(F.sum(estimate).alias("method_total"))
+    totals = priced.groupBy(*keys).agg(numbers.unrounded_sum(estimate).alias("method_total"))
     methods = join_groups(totals, middle_values(priced, keys, estimate), keys)
     outliers = lookup(priced, methods, keys).where(estimate > median * times_median)
     return outliers.select(

@@ -21,16 +21,17 @@ def by_place(landing: DataFrame, today: date) -> DataFrame:
     agencies = notices.groupBy(*places, "orgao_cnpj").agg(
         F.count("*").alias("notices"),
         F.count_if("is_ativa").alias("active_notices"),
-        F.sum("valor_total_estimado").alias("estimate_total"),
+        numbers.unrounded_sum("valor_total_estimado").alias("estimate_total"),
     )
     level = F.get(F.lit(["town", "state", "region", "total"]), F.bit_count(F.grouping_id()))
-    measures = ("notices", "active_notices", "estimate_total")
     totals = agencies.rollup(*places).agg(
         level.alias("level"),
-        *[F.sum(name).alias(name) for name in measures],
+        F.sum("notices").alias("notices"),
+        F.sum("active_notices").alias("active_notices"),
+        F.sum("estimate_total").cast("double").alias("estimate_total"),
         F.count_distinct("orgao_cnpj").alias("agencies"),
     )
-    return totals.select("level", *places, *measures, "agencies")
+    return totals.select("level", *totals.drop("level").columns)
 
 
 def by_kind_of_buyer(landing: DataFrame) -> DataFrame:
@@ -40,13 +41,13 @@ def by_kind_of_buyer(landing: DataFrame) -> DataFrame:
     agencies = notices.groupBy(*kinds, "orgao_cnpj").agg(
         F.count("*").alias("rows"),
         F.count_if(enrichment.is_high_value()).alias("high_value"),
-        F.sum("valor_total_estimado").alias("estimate"),
+        numbers.unrounded_sum("valor_total_estimado").alias("estimate"),
     )
     return agencies.cube(*kinds).agg(
         F.sum("rows").alias("notices"),
         F.sum("high_value").alias("high_value_notices"),
-        F.sum("estimate").alias("estimate_total"),
-        (F.sum("estimate") / F.sum("rows")).alias("estimate_mean"),
+        F.sum("estimate").cast("double").alias("estimate_total"),
+        (F.sum("estimate").cast("double") / F.sum("rows")).alias("estimate_mean"),
         F.count_distinct("orgao_cnpj").alias("agencies"),
     )
 
@@ -55,7 +56,8 @@ def by_value_band(landing: DataFrame) -> DataFrame:
     """How each method's notices spread over the value bands, the empty bands included."""
     notices = stage(landing).withColumn("band", enrichment.value_band())
     occupied = notices.groupBy("modalidade_id", "band").agg(
-        F.count("*").alias("notices"), F.sum("valor_total_estimado").alias("estimate_total")
+        F.count("*").alias("notices"),
+        numbers.unrounded_sum("valor_total_estimado").alias("estimate_total"),
     )
     bands = [
         F.struct(
@@ -72,6 +74,7 @@ def by_value_band(landing: DataFrame) -> DataFrame:
         occupied.groupBy("modalidade_id")
         .agg(F.array(*bands).alias("bands"), F.sum("notices").alias("all_bands"))
         .select("*", F.inline("bands"))
+        .withColumn("estimate_total", F.col("estimate_total").cast("double"))
         .withColumn("pct_of_method", numbers.percentage(F.col("notices"), F.col("all_bands")))
         .drop("bands", "all_bands")
     )

@@ -20,7 +20,10 @@ def monthly_trend(landing: DataFrame) -> DataFrame:
     observed = (
         notices.where(F.col("data_publicacao_pncp").isNotNull())
         .groupBy("uf", month)
-        .agg(F.count("*").alias("notices"), F.sum("valor_total_estimado").alias("estimate_total"))
+        .agg(
+            F.count("*").alias("notices"),
+            numbers.unrounded_sum("valor_total_estimado").alias("estimate_total"),
+        )
         .withColumn("gap", dates.months_between(month, F.lead(month).over(in_order)) - 1)
     )
     offsets = F.explode(F.sequence(F.lit(0), F.zeroifnull("gap")))
@@ -39,10 +42,13 @@ def monthly_trend(landing: DataFrame) -> DataFrame:
 
     same_year = Window.partitionBy("uf", F.year(month)).orderBy(month)
     return every_month.select(
-        "*",
+        "uf",
+        month,
+        "notices",
+        F.col("estimate_total").cast("double"),
         change(1).alias("pct_change_month"),
         change(12).alias("pct_change_year"),
-        F.sum("estimate_total").over(same_year).alias("estimate_year_to_date"),
+        F.sum("estimate_total").over(same_year).cast("double").alias("estimate_year_to_date"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.functions import text
+from tenderlake.functions import numbers, text
 from tenderlake.operators.components import with_groups
 from tenderlake.operators.edit_distance import similar_pairs
 from tenderlake.operators.snapshot import materialize
@@ -22,7 +22,7 @@ def master_records(landing: DataFrame) -> DataFrame:
     ).agg(
         (F.grouping("name") == 0).alias("by_name"),
         F.count("*").alias("rows"),
-        F.sum("valor_total_estimado").alias("estimate"),
+        numbers.unrounded_sum("valor_total_estimado").alias("estimate"),
     )
     commonest = F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col("rows"), name)))
     return by_name_and_by_town.groupBy("orgao_cnpj").agg(
@@ -30,7 +30,7 @@ def master_records(landing: DataFrame) -> DataFrame:
         F.count(name).alias("name_variants"),
         F.count("municipio").alias("towns"),
         F.sum(F.when(F.col("by_name"), F.col("rows"))).alias("notices"),
-        F.sum(F.when(F.col("by_name"), F.col("estimate"))).alias("estimate_total"),
+        F.sum(F.when(F.col("by_name"), F.col("estimate"))).cast("double").alias("estimate_total"),
     )
 
 

@@ -11,6 +11,14 @@ def exact(amount: Column) -> Column:
     return amount.cast("decimal(38,4)")
 
 
+def unrounded_sum(amount: Column | str) -> Column:
+    """A sum that keeps fractions of a cent and, unlike a sum of doubles, is the same every time.
+
+    It is a decimal, so that it can be added up further; cast it to double last.
+    """
+    return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(38,12)"))
+
+
 def to_cents(amount: Column) -> Column:
     """Round an exact amount to two decimals, halves away from zero, for publication."""
     return F.round(amount, 2).cast("double")

@@ -53,6 +53,7 @@ def load_deliveries(deliveries: DataFrame, warehouse: Warehouse, strict: bool =
     """
     table = warehouse.landing
     screened = materialize(landing.screen(deliveries, require_id=True))
+    # At most five counts per delivery, under each reason for rejection and None for sound rows.
     reasons = defaultdict(Counter)
     for lote, reason, count in screened.groupBy("lote", "reason").count().collect():
         reasons[lote][reason] = count

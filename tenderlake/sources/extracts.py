@@ -71,6 +71,7 @@ def write_in_id_order(source: DataFrame, path: str) -> DataFrame:
     written = spark.read.schema(source.schema).parquet(path)
     written = written.select("*", "_metadata.file_name", "_metadata.row_index")
     sizes = written.groupBy("file_name").count()
+    # This window sees one row per file.
     earlier = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
     placed = lookup(written, sizes.select("file_name", earlier.alias("earlier")), ["file_name"])
     position = F.col("earlier") + F.col("row_index") + 1

@@ -50,6 +50,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
 
     winners = lookup(offered, outdated, keys, "anti")
     touched = lookup(matches, outdated, keys, "anti").select(FILE).distinct()
+    # File names only: fewer than Spark itself lists to plan a scan of the table.
     files = [name for (name,) in touched.collect()]
     bystanders = lookup(stored.where(F.col(FILE).isin(files)), winners.select(*keys), keys, "anti")
     bystanders = bystanders.drop(FILE)

@@ -56,7 +56,7 @@ def replay(
     """
     spark = deliveries.sparkSession
     outbox, inbox = (Folder(spark, scratch_folder(spark, name)) for name in ("outbox", "inbox"))
-    packed = deliveries.withColumn("delivery", F.col("lote")).hint("rebalance", "delivery")
+    packed = deliveries.withColumn("delivery", F.col("lote"))
     packed.write.partitionBy("delivery").parquet(outbox.path)
     inbox.create()
 

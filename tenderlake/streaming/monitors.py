@@ -111,6 +111,7 @@ def divert_late_rows(
     per delivery, so the result is the same however many arrive together, and keeps every row.
     """
     arrivals, collected = _arrivals(warehouse), F.col("data_coleta")
+    # This window sees one row per delivery.
     earlier_deliveries = Window.orderBy("lote").rowsBetween(Window.unboundedPreceding, -1)
 
     def handle(batch: DataFrame, mark: BatchMark) -> None:
