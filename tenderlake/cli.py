@@ -11,6 +11,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.analytics import agencies, amounts, breakdowns, deadlines, keywords, trends
@@ -18,6 +19,7 @@ from tenderlake.entities import identities, purchases
 from tenderlake.jobs import deliveries, ingest, models, refresh, repair
 from tenderlake.learning import predictors, segments, topics
 from tenderlake.operators.snapshot import temporary_snapshots
+from tenderlake.plans.marts import MARTS
 from tenderlake.plans.staging import stage
 from tenderlake.quality import audits
 from tenderlake.questions import adhoc, answers
@@ -49,7 +51,9 @@ REPORTS = (
     identities.identity_groups,
     identities.master_records,
     identities.name_matches,
+    identities.resolved_agencies,
     keywords.top_words,
+    purchases.counted_once,
     purchases.families,
     purchases.reissues,
     segments.agency_segments,
@@ -161,6 +165,12 @@ def _show(warehouse: Warehouse, options: Namespace) -> None:
     rows.show(options.limit, truncate=False)
 
 
+def _changes(warehouse: Warehouse, options: Namespace) -> None:
+    """Show what the latest refresh changed in a mart, the largest differences first."""
+    changes = models.mart_changes(warehouse, MARTS[options.mart])
+    changes.orderBy(F.abs("notices").desc()).show(options.limit, truncate=False)
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run a query over the three marts."""
     models.publish_marts(warehouse)
@@ -272,7 +282,9 @@ def _parser() -> ArgumentParser:
     ask.add_argument("question")
     report = command("report", _report)
     report.add_argument("name", choices=[function.__name__ for function in REPORTS])
-    for printer in (show, sql, ask, report):
+    changes = command("changes", _changes)
+    changes.add_argument("mart", choices=MARTS)
+    for printer in (show, sql, ask, report, changes):
         printer.add_argument("--limit", type=int, default=20, help="rows to print")
 
     predict = command("predict", _predict)

@@ -59,6 +59,19 @@ def identity_groups(landing: DataFrame) -> DataFrame:
     return grouped.select("orgao_cnpj", "group_cnpj", "group_size", "group_notices")
 
 
+def resolved_agencies(landing: DataFrame) -> DataFrame:
+    """One row per agency, over all its tax ids, under the tax id and name that it uses most."""
+    records = master_records(landing).join(identity_groups(landing), "orgao_cnpj")
+    busiest_first, name = F.struct(-F.col("notices"), "orgao_cnpj"), F.col("orgao_razao_social")
+    return records.groupBy("group_cnpj").agg(
+        F.min_by("orgao_cnpj", busiest_first).alias("main_cnpj"),
+        F.min_by(name, F.when(name.isNotNull(), busiest_first)).alias("orgao_razao_social"),
+        F.count("*").alias("tax_ids"),
+        F.sum("notices").alias("notices"),
+        numbers.unrounded_sum("estimate_total").cast("double").alias("estimate_total"),
+    )
+
+
 def _signatures(landing: DataFrame, *kept: str) -> DataFrame:
     """State, town and name without case, accents or punctuation, where all three are stated.
 

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import rules
-from tenderlake.functions import dates
+from tenderlake.functions import dates, numbers
 from tenderlake.operators.components import with_groups
+from tenderlake.operators.keyed import latest_per_key
 from tenderlake.operators.ordered import OrderedGroups
 from tenderlake.operators.skew import lookup
+from tenderlake.plans.staging import stage
 
 
 def families(landing: DataFrame) -> DataFrame:
@@ -29,6 +31,35 @@ def families(landing: DataFrame) -> DataFrame:
     return grouped.withColumnsRenamed({"member": "id", "root": "family_id"})
 
 
+def counted_once(landing: DataFrame) -> DataFrame:
+    """Each state's notices and their value, against its purchases and theirs.
+
+    The marts count a purchase again whenever it is reissued or collected anew. Here only the
+    latest notice of a family stands for it. A row without an id is a purchase of its own.
+    """
+    newest_last = ["data_publicacao_pncp", "data_coleta", "id", "estimate", "uf"]
+    notices = stage(landing).withColumns(
+        {"id": F.col("licitacao_id"), "estimate": numbers.exact(F.col("valor_total_estimado"))}
+    )
+    # Reduced to one row per id first, so that the join meets no hot key.
+    ids = latest_per_key(notices.select(newest_last).dropna(subset=["id"]), ["id"], newest_last)
+    purchases = latest_per_key(ids.join(families(landing), "id"), ["family_id"], newest_last)
+
+    is_notice, is_purchase = F.col("is_notice"), F.col("id").isNull() | ~F.col("is_notice")
+    both = notices.select(*newest_last, F.lit(True).alias("is_notice"))
+    both = both.union(purchases.select(*newest_last, F.lit(False)))
+
+    def total(counted: Column) -> Column:
+        return numbers.to_cents(F.sum(F.when(counted, F.col("estimate")).otherwise(0)))
+
+    return both.groupBy("uf").agg(
+        F.count_if(is_notice).alias("notices"),
+        total(is_notice).alias("notice_total"),
+        F.count_if(is_purchase).alias("purchases"),
+        total(is_purchase).alias("purchase_total"),
+    )
+
+
 def reissues(landing: DataFrame) -> DataFrame:
     """For each cancelled notice, the next other notice of the same agency and case.
 

@@ -24,11 +24,21 @@ def agency_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.identity_groups(landing(spark, data_dir))
 
 
+def resolved_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One total per agency, over all the tax ids that belong to it."""
+    return identities.resolved_agencies(landing(spark, data_dir))
+
+
 def notice_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id with the family of ids that are one purchase."""
     return purchases.families(landing(spark, data_dir))
 
 
+def purchases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far reissued and recollected notices inflate each state's volume and value."""
+    return purchases.counted_once(landing(spark, data_dir))
+
+
 def reissued_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancelled notice with the one that followed it."""
     return purchases.reissues(landing(spark, data_dir))

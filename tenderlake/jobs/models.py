@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.functions import numbers
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.marts import MARTS, Mart
@@ -84,6 +85,29 @@ def read_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
     return mart.by_volume(warehouse.table(mart.name).read())
 
 
+def mart_changes(warehouse: Warehouse, mart: Mart) -> DataFrame:
+    """The rows whose notices, active notices or value the latest refresh changed, and by how much.
+
+    The two versions are added up with opposite signs. After the first build, all rows are new.
+    """
+    table = warehouse.table(mart.name)
+    current = table.version()
+    rows = table.read(current).withColumn("sign", F.lit(1))
+    if current.number > 1:
+        previous = table.read(table.version(current.number - 1))
+        rows = rows.union(previous.withColumn("sign", F.lit(-1)))
+
+    sign = F.col("sign")
+    change = F.when(F.sum(sign) > 0, "added").when(F.sum(sign) < 0, "removed").otherwise("changed")
+    differences = rows.groupBy(*mart.keys).agg(
+        change.alias("change"),
+        F.sum(sign * F.col("total_licitacoes")).alias("notices"),
+        F.sum(sign * F.col("total_ativas")).alias("active_notices"),
+        numbers.to_cents(F.sum(sign * numbers.exact(F.col("valor_total")))).alias("estimate_total"),
+    )
+    return differences.where("notices <> 0 OR active_notices <> 0 OR estimate_total <> 0")
+
+
 def build_mart(landing: DataFrame, mart: Mart, today: date) -> DataFrame:
     """A mart straight from the landing table, without storing anything."""
     return mart.build(marts.to_totals(enrich(stage(landing), today)))

@@ -207,6 +207,15 @@ def mart_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.read_mart(warehouse, marts.AGENCY)
 
 
+def mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the source's new notices changes in the state mart."""
+    warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
+    models.run_models(warehouse.landing.read(), warehouse, AS_OF, [marts.STATE.name])
+    ingest(dataset.source(spark, data_dir), warehouse, INCREMENTAL)
+    models.run_models(warehouse.landing.read(), warehouse, AS_OF, [marts.STATE.name])
+    return models.mart_changes(warehouse, marts.STATE)
+
+
 def preview_landing(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """A few landing rows in six columns."""
     return models.preview_landing(dataset.landing(spark, data_dir), limit)

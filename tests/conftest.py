@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tenderlake import Warehouse, get_session
-from tenderlake.operators.skew import HOT_KEY_SETTING
 from tenderlake.session import overridden
 from tests.rough_data import write_rough_copy
+from tests.rows import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks change while the deliveries arrive: no result may depend on it.
@@ -41,8 +42,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send small data down the paths for large data: no broadcasts, and many hot keys."""
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "5"}):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

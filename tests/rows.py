@@ -9,9 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tenderlake import schemas
+from tenderlake.operators.skew import HOT_KEY_SETTING
 
 TODAY = date(2026, 3, 1)
 
+# Settings that send small data down the paths for large data: no broadcasts, and many hot keys.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "5"}
+
 at = datetime.fromisoformat
 
 

@@ -25,6 +25,7 @@ def test_from_source_to_an_answer(run, tmp_path):
     query = "SELECT regiao FROM mart_por_uf WHERE total_licitacoes = :n"
     assert "Norte" in run("sql", query, "--parameters", '{"n": 1}')[1]
     assert "Nordeste" in run("show", "mart_por_uf", "--limit", 1)[1]
+    assert "added" in run("changes", "mart_por_uf")[1]
 
     status, printed = run("check")
     assert status == 1 and "not_null_orgao_cnpj" in printed

@@ -84,6 +84,18 @@ def test_a_selection_leaves_other_marts_alone_and_rows_come_busiest_first(wareho
         models.run_models(rows, warehouse, TODAY, ["marts", "mart_por_ano"])
 
 
+def test_a_refresh_reports_added_removed_and_changed_rows(warehouse):
+    for states in (["AC", "BA", None], ["BA", "SP", None, None]):
+        rows = landing(*({"uf": uf, "valor_total_estimado": 0.1} for uf in states))
+        models.run_models(rows, warehouse, TODAY, ["mart_por_uf"])
+    changes = models.mart_changes(warehouse, marts.STATE)
+    assert values(changes, "uf", "change", "notices", "estimate_total") == [
+        (None, "changed", 1, 0.1),
+        ("AC", "removed", -1, -0.1),
+        ("SP", "added", 1, 0.1),
+    ]
+
+
 def test_no_mart_changes_if_one_cannot_be_written(warehouse):
     broken = marts.Mart("broken", (), lambda totals: totals.where(F.raise_error("disk").isNull()))
     totals = marts.to_totals(enrich(stage(landing({"uf": "SP"})), TODAY))

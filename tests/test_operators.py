@@ -4,6 +4,7 @@ import random
 import statistics
 from itertools import combinations, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -156,3 +157,11 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(shared)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "a")
