@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tenderlake.plans import enrichment
 from tenderlake.plans.staging import stage
 
-# 2^13 registers: at most 8 kB for a summary, and a standard error near 1.2%.
-_REGISTER_BITS = 13
+# A summary keeps the 2^13 lowest hashes: at most 64 kB, for a standard error near 1.1%.
+_LOG_KEPT_HASHES = 13
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 5_000
 # Counters per reportable agency. A count is then off by under an eighth of the least share.
@@ -18,12 +18,13 @@ _COUNTERS_PER_AGENCY = 24
 
 
 def agency_summaries(landing: DataFrame) -> DataFrame:
-    """One HyperLogLog summary of the tax ids per state and method.
+    """One theta sketch of the tax ids per state and method.
 
-    Summaries of later notices can simply be appended to stored ones.
+    Summaries of later notices can simply be appended to stored ones. Unlike HyperLogLog, this
+    sketch gives the same estimate however its rows were ordered, repeated or split.
     """
     # Hashed first, because the sketch would skip an empty tax id.
-    agencies = F.hll_sketch_agg(F.xxhash64("orgao_cnpj"), _REGISTER_BITS)
+    agencies = F.theta_sketch_agg(F.xxhash64("orgao_cnpj"), _LOG_KEPT_HASHES)
     groups = _with_agency(landing).groupBy("uf", "modalidade_id")
     return groups.agg(F.count("*").alias("notices"), agencies.alias("agencies"))
 
@@ -31,10 +32,11 @@ def agency_summaries(landing: DataFrame) -> DataFrame:
 def distinct_agencies(summaries: DataFrame) -> DataFrame:
     """Estimated agencies by state and method, by each alone and in all, from summaries only."""
     levels = F.lit(["state_method", "state", "method", "total"])
+    combined = F.theta_union_agg("agencies", _LOG_KEPT_HASHES)
     estimates = summaries.cube("uf", "modalidade_id").agg(
         F.get(levels, F.grouping_id().cast("int")).alias("level"),
         F.sum("notices").alias("notices"),
-        F.hll_sketch_estimate(F.hll_union_agg("agencies")).alias("approx_agencies"),
+        F.theta_sketch_estimate(combined).alias("approx_agencies"),
     )
     return estimates.select("level", "uf", "modalidade_id", "notices", "approx_agencies")
 

@@ -70,15 +70,15 @@ def refresh_if_sound(staged: DataFrame, warehouse: Warehouse, today: date) -> li
 def refresh_from_sound_rows(staged: DataFrame, warehouse: Warehouse, today: date) -> None:
     """Put the notices that fail a check in ``set_aside``, and rebuild the marts from the rest."""
     sound, failing = checks.split_by_checks(staged, checks.STAGING_CHECKS)
-    _, failed, totals = concurrently(
+    needed = dict.fromkeys([*marts.STAGED_INPUTS, *checks.CHECKED_COLUMNS])
+    _, kept = concurrently(
         warehouse.spark,
         lambda: warehouse.table("set_aside").replace(failing),
-        lambda: record_checks(sound, warehouse),
-        lambda: materialize(marts.combine(marts.to_totals(enrich(sound, today)))),
+        lambda: materialize(sound.select(*needed)),
     )
-    if failed:
+    if failed := record_checks(kept, warehouse):
         raise ChecksFailed(failed)
-    models.store_marts(totals, warehouse)
+    models.store_marts(marts.to_totals(enrich(kept, today)), warehouse)
 
 
 def merge_new_notices(

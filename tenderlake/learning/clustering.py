@@ -1,7 +1,6 @@
-"""K-means that also behaves on repeated points, and on very few."""
+"""K-means that is repeatable, and also behaves on repeated points and on very few."""
 
 from functools import partial
-from operator import itemgetter
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
@@ -10,23 +9,32 @@ from pyspark.sql import functions as F
 from tenderlake.operators.snapshot import materialize
 from tenderlake.session import concurrently
 
+_POINTS_PER_TASK = 50_000
+_STARTS = ("k-means||", "k-means||", "random")
+
 
 def with_clusters(rows: DataFrame, clusters: int, column: str) -> DataFrame:
-    """Add each row's cluster, numbered from 0, by its ``features`` and ``weight``.
+    """Add each row's cluster by its ``features``; the one of greatest ``weight`` is number 0.
 
     One run of k-means can get stuck or leave a cluster unused, so the best of three is taken.
     """
     points = materialize(rows.groupBy("features").agg(F.sum("weight").alias("weight")))
-    clusters = min(clusters, points.count())
-    if clusters < 2:
+    count = points.count()
+    if min(clusters, count) < 2:
         return rows.withColumn(column, F.lit(0))
+    # A seed picks points by their place, so that must not depend on how the input was split.
+    points = points.repartition(4 + count // _POINTS_PER_TASK, "features")
+    points = points.sortWithinPartitions("features")
 
-    def fit(seed: int, start: str) -> tuple[tuple[int, float], KMeansModel]:
+    def fit(seed: int, start: str) -> tuple[KMeansModel, list[int]]:
         # The block solver fails when a start yields fewer centres than asked for.
-        run = KMeans(k=clusters, initMode=start, seed=seed, tol=1e-3, solver="row")
-        model = run.setWeightCol("weight").setPredictionCol(column).fit(points)
-        return (model.summary.clusterSizes.count(0), model.summary.trainingCost), model
-
-    runs = [partial(fit, *run) for run in enumerate(["k-means||", "k-means||", "random"])]
-    _, best = min(concurrently(rows.sparkSession, *runs), key=itemgetter(0))
-    return best.transform(rows)
+        run = KMeans(k=clusters, initMode=start, seed=seed, weightCol="weight", solver="row")
+        model = run.setTol(1e-3).fit(points)
+        used = model.transform(points).groupBy("prediction").agg(F.sum("weight").alias("total"))
+        heaviest_first = used.orderBy(F.desc("total"), "prediction").take(clusters)
+        return model, [row.prediction for row in heaviest_first]
+
+    runs = concurrently(rows.sparkSession, *[partial(fit, *run) for run in enumerate(_STARTS)])
+    best, by_weight = min(runs, key=lambda run: (-len(run[1]), run[0].summary.trainingCost))
+    number = F.array_position(F.lit(by_weight), F.col("prediction")).cast("int") - 1
+    return best.transform(rows).withColumn(column, number).drop("prediction")

@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tenderlake import rules
 from tenderlake.functions import text
+from tenderlake.learning.tokens import fit_counter
 from tenderlake.operators.snapshot import materialize
 
-VOCABULARY_SIZE = 1_024
-
 
 class Predictor(ABC):
     """What is known of a notice, what is to be learnt, and how."""
@@ -52,9 +51,7 @@ class Predictor(ABC):
         [total_weight] = examples.agg(F.sum("weight")).first()
         if not total_weight:
             raise ValueError(f"{type(self).__name__} has no notices to learn from")
-        counter = CountVectorizer(
-            inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE
-        )
+        counter = fit_counter(examples, "tokens")
         Pipeline(stages=[counter, *self.estimators(total_weight)]).fit(examples).save(path)
 
     def score(self, notices: DataFrame, path: str) -> DataFrame:

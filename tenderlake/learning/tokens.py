@@ -1,0 +1,21 @@
+"""Sets of tokens as vectors."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+VOCABULARY_SIZE = 1_000
+
+
+def fit_counter(rows: DataFrame, column: str, admit: Column | None = None) -> CountVectorizerModel:
+    """A stage that turns the commonest tokens of an array column into ``features``.
+
+    ``admit`` is a condition on a token's ``count``. MLlib's own fit breaks ties among tokens
+    by partition order, which would change a model from one run to the next.
+    """
+    counts = rows.select(F.explode(column).alias("token")).groupBy("token").count()
+    admitted = counts if admit is None else counts.where(admit)
+    commonest = admitted.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)
+    # MLlib needs at least one feature, even if it never occurs.
+    vocabulary = [row.token for row in commonest] or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, column, "features")

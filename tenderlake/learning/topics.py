@@ -6,7 +6,7 @@ notices and words (Dhillon, "Co-clustering documents and words", 2001), where it
 bought together lie close, and are then clustered.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions import numbers, text
 from tenderlake.learning.clustering import with_clusters
+from tenderlake.learning.tokens import fit_counter
 from tenderlake.operators.ranking import first_per_group
 from tenderlake.operators.snapshot import materialize
 
-VOCABULARY_SIZE = 1_000
-# A word in fewer notices says too little; a word in more belongs to a stock phrase.
+# A word in fewer of the different texts says too little; one in more is part of a stock phrase.
 MIN_SHARE, MAX_SHARE = 0.003, 0.05
 LABEL_WORDS = 6
 
@@ -36,26 +36,19 @@ def object_topics(landing: DataFrame, topics: int = 12) -> DataFrame:
             F.sum(numbers.exact(F.zeroifnull("valor_total_estimado"))).alias("estimate"),
         )
     )
-    [total] = texts.agg(F.zeroifnull(F.sum("weight"))).first()
-    notices = F.sum("weight").alias("notices")
-    commonest = (
-        texts.withColumn("word", F.explode("words"))
-        .groupBy("word")
-        .agg(notices)
-        .where(F.col("notices").between(MIN_SHARE * total, MAX_SHARE * total))
-        .orderBy(F.desc("notices"), "word")
-        .take(VOCABULARY_SIZE)
-    )
-    vocabulary = [row.word for row in commonest]
-
-    telling = F.filter("words", lambda word: word.isin(vocabulary))
+    # Copies of a text count once here, so they cannot make its words look like a stock phrase.
+    share = F.try_divide("count", F.lit(texts.count()))
+    counter = fit_counter(texts, "words", admit=share.between(MIN_SHARE, MAX_SHARE))
+    telling = F.filter("words", lambda word: word.isin(counter.vocabulary))
     texts = texts.groupBy(telling.alias("words")).sum("weight", "estimate")
     texts = materialize(texts.toDF("words", "weight", "estimate"))
-    assigned = materialize(_with_topic(texts, vocabulary, topics))
+    assigned = materialize(_with_topic(texts, counter, topics))
 
+    notices = F.sum("weight").alias("notices")
     words = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").agg(notices)
     leading = first_per_group(words, ["topic"], [F.desc("notices"), "word"], LABEL_WORDS)
     label = F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], ", ")
+    [total] = texts.agg(F.zeroifnull(F.sum("weight"))).first()
     totals = assigned.groupBy("topic").agg(
         notices,
         numbers.percentage(F.sum("weight"), F.lit(total)).alias("pct_of_notices"),
@@ -72,26 +65,26 @@ def _content_words() -> Column:
     return F.sort_array(F.filter(words, lambda word: word >= "a"))
 
 
-def _with_topic(texts: DataFrame, vocabulary: list[str], topics: int) -> DataFrame:
+def _with_topic(texts: DataFrame, counter: CountVectorizerModel, topics: int) -> DataFrame:
     unplaced = texts.withColumn("topic", F.lit(None).cast("int"))
     has_words = F.size("words") > 0
     worded = texts.where(has_words)
-    if min(len(vocabulary), worded.count()) < topics:
+    if min(len(counter.vocabulary), worded.count()) < topics:
         return unplaced
-    embedded = _fit_embedding(worded, vocabulary, topics).transform(worded)
+    embedded = _embedded(counter.transform(worded), topics)
     placed = with_clusters(embedded, topics, "topic").select(*unplaced.columns)
     return placed.union(unplaced.where(~has_words))
 
 
-def _fit_embedding(texts: DataFrame, vocabulary: list[str], dimensions: int) -> PipelineModel:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
-    [degrees] = counter.transform(texts).select(Summarizer.sum(F.col("present"))).first()
+def _embedded(counted: DataFrame, dimensions: int) -> DataFrame:
+    """Replace the word counts in ``features`` by a direction among the leading components."""
+    texts = counted.withColumnRenamed("features", "present")
+    [degrees] = texts.select(Summarizer.sum(F.col("present"))).first()
     rarity = degrees.toArray() ** -0.5
     stages = [
-        counter,
         Normalizer(inputCol="present", outputCol="per_text"),
         ElementwiseProduct(scalingVec=rarity, inputCol="per_text", outputCol="scaled"),
         PCA(k=dimensions, inputCol="scaled", outputCol="directions"),
         Normalizer(inputCol="directions", outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(texts)
+    return Pipeline(stages=stages).fit(texts).transform(texts)

@@ -44,6 +44,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows, with the aggregates added so far."""
         return self.sliced.drop(_SLICE)
 
     def where(self, condition: Column) -> "OrderedGroups":

@@ -24,6 +24,7 @@ class Snapshot:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Snapshot":
+        """Compute and write the rows now."""
         spark = rows.sparkSession
         folder = ScratchFolder(spark, "snapshot")
         rows.write.parquet(folder.path)
@@ -35,6 +36,7 @@ class Snapshot:
         return Snapshot(narrow(self.rows), self.size)
 
     def renamed(self, *names: str) -> "Snapshot":
+        """The same snapshot under other column names, in order."""
         return Snapshot(self.rows.toDF(*names), self.size)
 
 

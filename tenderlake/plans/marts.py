@@ -28,6 +28,14 @@ AGENCY_KEYS = (
 )
 _ALL_KEYS = tuple(dict.fromkeys(AGENCY_KEYS + STATE_KEYS + METHOD_KEYS))
 
+# The staged columns from which all three marts follow.
+STAGED_INPUTS = (
+    *(key for key in _ALL_KEYS if key != "regiao"),
+    "valor_total_estimado",
+    "data_publicacao_pncp",
+    "data_encerramento",
+)
+
 # How each measure of several totals combines into one.
 _COMBINED_BY = {
     "notices": F.sum,

@@ -49,6 +49,7 @@ STAGING_CHECKS = (
     Check(ACCEPTED_VALUES, "orgao_esfera", (*rules.SPHERES.values(), rules.NOT_STATED)),
     Check(ACCEPTED_VALUES, "orgao_poder", (*rules.BRANCHES.values(), rules.NOT_STATED)),
 )
+CHECKED_COLUMNS = tuple(dict.fromkeys(check.column for check in STAGING_CHECKS))
 
 
 def run_checks(

@@ -16,6 +16,7 @@ AS_OF = date(2026, 3, 1)
 
 
 def landing_path(data_dir: str) -> str:
+    """Where the landing table lies, for a scratch warehouse to adopt."""
     return f"{data_dir}/raw_licitacoes.parquet"
 
 

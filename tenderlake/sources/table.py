@@ -82,6 +82,7 @@ class Table:
         return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def exists(self) -> bool:
+        """Whether any load has been committed, even an empty one."""
         return bool(self._versions.names())
 
     def has_noted(self, notes: Notes) -> bool:
@@ -90,28 +91,29 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later loads do not change them."""
-        return self.read_with_files(version).drop(FILE)
+        version = version or self.version()
+        return self.read_with_files(version).drop(FILE) if version.retired else self._scan(version)
 
     def read_with_files(self, version: Version | None = None) -> DataFrame:
         """The rows, each with the name of its file. A filter on that name skips whole files."""
         version = version or self.version()
-        if not (version.schema or self.schema):
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        rows = self._scan(version.folders, self.schema or StructType.fromJson(version.schema))
-        return rows.where(~F.col(FILE).isin(version.retired)) if version.retired else rows
+        address = F.col("_metadata.file_path") if version.folders else F.lit("")
+        rows = self._scan(version).withColumn(FILE, F.substring_index(address, "/data/", -1))
+        return rows.where(~F.col(FILE).isin(version.retired))
 
     def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
         """The rows added from one version to another, or None if any were also removed."""
         kept = len(earlier.folders)
         if later.folders[:kept] != earlier.folders or later.retired != earlier.retired:
             return None
-        schema = self.schema or StructType.fromJson(later.schema)
-        return self._scan(later.folders[kept:], schema).drop(FILE)
+        return self._scan(Version(schema=later.schema, folders=later.folders[kept:]))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Make these the table's only rows. They may be computed from the table itself."""
         self.commit(self.stage(rows), append=False, notes=notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows, creating the table if it is absent."""
         self.commit(self.stage(rows), append=True, notes=notes)
 
     def adopt(self, path: str) -> None:
@@ -182,14 +184,16 @@ class Table:
             raise ValueError(f"missing or mistyped columns for {self.path}: {', '.join(misfits)}")
         return rows.select(*self.schema.names)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
+    def _scan(self, version: Version) -> DataFrame:
+        if not (self.schema or version.schema):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        schema = self.schema or StructType.fromJson(version.schema)
+        if not version.folders:
             columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-            return self.spark.range(1).select(*columns, F.lit("").alias(FILE)).limit(0)
+            return self.spark.range(1).select(*columns).limit(0)
         # Adopted folders are named by their full address, the table's own relative to it.
-        paths = [folder if ":/" in folder else f"{self._data}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/data/", -1))
+        paths = [name if ":/" in name else f"{self._data}/{name}" for name in version.folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _version_file(number: int) -> str:

@@ -26,6 +26,7 @@ class Warehouse:
         return warehouse
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
+        """The table of that name, which need not exist yet."""
         return Table(self.spark, f"{self.path}/{name}", schema)
 
     @property

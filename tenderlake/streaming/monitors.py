@@ -12,7 +12,7 @@ from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
 from tenderlake.plans import landing
 from tenderlake.plans.staging import stage
-from tenderlake.quality.checks import STAGING_CHECKS, run_checks
+from tenderlake.quality.checks import CHECKED_COLUMNS, STAGING_CHECKS, run_checks
 from tenderlake.schemas import DELIVERY, FLAG, INTEGER, LONG, TEXT, TIMESTAMP, struct
 from tenderlake.session import overridden
 from tenderlake.sources import sinks
@@ -39,14 +39,13 @@ def check_deliveries(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Run the staging checks on the accepted rows of each delivery; failures stop nothing."""
-    checked = dict.fromkeys(check.column for check in STAGING_CHECKS)
 
     def handle(batch: DataFrame, _: BatchMark) -> None:
         is_accepted = F.col("reason").isNull()
         report = run_checks(materialize(batch), STAGING_CHECKS, per=["lote"], only=is_accepted)
         sinks.append_new(delivery_reports(warehouse), materialize(report), ["lote"])
 
-    staged = stage(landing.screen(messages)).select("lote", "reason", *checked)
+    staged = stage(landing.screen(messages)).select("lote", "reason", *CHECKED_COLUMNS)
     return start(staged, warehouse, "check_deliveries", handle, every)
 
 

@@ -5,8 +5,11 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.learning import predictors, queries, segments, topics
+from tenderlake.session import overridden
+from tenderlake.sources import dataset
 from tests.rows import landing, values
 
 
@@ -69,6 +72,21 @@ def test_inferred_levels_beat_the_commonest(spark, rough_dir, notices, early):
     assert error <= 0.3 * (training.mode()[0] != known.orgao_esfera).mean()
 
 
+def test_held_out_awards_and_the_split_of_the_files_change_no_result(spark, rough_dir, tmp_path):
+    is_held_out = F.col("data_publicacao_pncp") >= str(queries.HELD_OUT_FROM)
+    awards = F.when(is_held_out, 1.0).otherwise(F.col("valor_total_homologado"))
+    altered = dataset.landing(spark, rough_dir).withColumn("valor_total_homologado", awards)
+    altered.repartition(7).write.parquet(dataset.landing_path(tmp_path))
+
+    def results(folder: str) -> tuple[list, list]:
+        predicted = values(queries.predict_award_value(spark, folder), "predicted_award")
+        return predicted, values(queries.agency_segments(spark, folder))
+
+    predicted, segmented = results(rough_dir)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert results(str(tmp_path)) == (pytest.approx(predicted, rel=1e-9), segmented)
+
+
 def test_a_stored_model_ignores_spelling_and_copes_with_unseen_names(spark, tmp_path):
     names = {f"Câmara de {town}": "M" for town in "ABCDE"} | {f"União {n}": "F" for n in range(3)}
     history = landing(*({"orgao_razao_social": n, "orgao_esfera": e} for n, e in names.items()))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.analytics import queries, sketches
-from tests.rows import landing
+from tests.rows import landing, values
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,14 @@ def test_summaries_of_separate_batches_combine_within_five_percent(notices, exac
         assert row.approx_agencies == pytest.approx(group.orgao_cnpj.nunique(), rel=0.05)
 
 
+def test_repeated_and_reordered_rows_do_not_change_an_estimate(notices):
+    once, twice = (
+        values(sketches.distinct_agencies(sketches.agency_summaries(rows)).drop("notices"))
+        for rows in (notices.coalesce(1), notices.union(notices).repartition(5))
+    )
+    assert once == twice
+
+
 def test_quantiles_are_within_a_thousandth_of_their_rank(notices, exact):
     states = {"Sudeste": "SP", "Norte": "AC", "Não informado": "?"}
     groups = exact[exact.valor_total_estimado > 0].groupby(["uf", "modalidade_id"])

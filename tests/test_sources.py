@@ -111,6 +111,15 @@ def test_an_upsert_rewrites_only_touched_files_and_leaves_adopted_ones_as_they_a
     assert values(table.spark.read.parquet(existing), "day") == [1, 1, 1]
 
 
+def test_a_rewritten_file_is_not_opened_again(table):
+    table.replace(notes((1, 1)).coalesce(1))
+    [rewritten] = Path(table.path).glob("data/*/*.parquet")
+    sinks.upsert(table, notes((1, 2)), ["id"], ["day"])
+    # Made-up damage, which any reader of the file would notice.
+    rewritten.write_bytes(b"not parquet")
+    assert values(table.read(), "id", "day") == [(1, 2)]
+
+
 def test_a_marked_append_happens_once(table):
     for batch in (1, 1, 2):
         sinks.append_once(table, notes((batch,)), {"batch": batch})
