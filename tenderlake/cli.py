@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenderlake import schemas
 from tenderlake.analytics import agencies, amounts, breakdowns, deadlines, keywords, trends
 from tenderlake.entities import identities, purchases
-from tenderlake.jobs import deliveries, ingest, models, refresh, repair
+from tenderlake.jobs import deliveries, ingest, merge, models, refresh, repair
 from tenderlake.learning import predictors, segments, topics
 from tenderlake.operators.snapshot import temporary_snapshots
 from tenderlake.plans.marts import MARTS
@@ -131,7 +131,7 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Update the marts: if all checks pass, from the rows that pass, or from new rows only."""
     staged, today = stage(_landing(warehouse)), _today(options)
     if options.mode == "new-rows":
-        refresh.merge_new_notices(warehouse, today)
+        merge.merge_new_notices(warehouse, today)
     elif options.mode == "sound-rows":
         refresh.refresh_from_sound_rows(staged, warehouse, today)
     elif failed := refresh.refresh_if_sound(staged, warehouse, today):

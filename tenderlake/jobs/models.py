@@ -1,6 +1,6 @@
 """Publish the five models: two views over the landing table, and three stored marts."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -61,17 +61,21 @@ def publish_views(staged: DataFrame, today: date) -> DataFrame:
 
 
 def store_marts(
-    totals: DataFrame,
-    warehouse: Warehouse,
-    chosen: Collection[Mart] = MARTS.values(),
-    notes: Notes | None = None,
+    totals: DataFrame, warehouse: Warehouse, chosen: Iterable[Mart] = MARTS.values()
 ) -> None:
-    """Replace marts. All are written before any is published, so a failed write changes none."""
-    tables = [warehouse.table(mart.name) for mart in chosen]
-    writes = [partial(table.stage, mart.build(totals)) for table, mart in zip(tables, chosen)]
-    for table, load in zip(tables, concurrently(warehouse.spark, *writes)):
-        table.commit(load, append=False, notes=notes)
-    publish_marts(warehouse, chosen)
+    """Derive marts from totals, and replace the stored ones."""
+    replace_marts({mart: mart.build(totals) for mart in chosen}, warehouse)
+
+
+def replace_marts(
+    rows: Mapping[Mart, DataFrame], warehouse: Warehouse, notes: Notes | None = None
+) -> None:
+    """Write all these marts before publishing any, so that a failed write changes none."""
+    tables = {mart: warehouse.table(mart.name) for mart in rows}
+    writes = [partial(tables[mart].stage, rows[mart]) for mart in rows]
+    for mart, load in zip(rows, concurrently(warehouse.spark, *writes)):
+        tables[mart].commit(load, append=False, notes=notes)
+    publish_marts(warehouse, rows)
 
 
 def publish_marts(warehouse: Warehouse, chosen: Iterable[Mart] = MARTS.values()) -> None:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.jobs import deliveries, models, refresh, repair
+from tenderlake.jobs import deliveries, merge, models, refresh, repair
 from tenderlake.jobs.ingest import INCREMENTAL, ingest, quarantine
 from tenderlake.plans import landing, marts
 from tenderlake.plans.staging import stage
@@ -201,9 +201,9 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency mart of the landing table, after the source's new notices are merged into it."""
     warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
-    refresh.merge_new_notices(warehouse, AS_OF, [marts.AGENCY])
+    merge.merge_new_notices(warehouse, AS_OF, [marts.AGENCY])
     ingest(dataset.source(spark, data_dir), warehouse, INCREMENTAL)
-    refresh.merge_new_notices(warehouse, AS_OF, [marts.AGENCY])
+    merge.merge_new_notices(warehouse, AS_OF, [marts.AGENCY])
     return models.read_mart(warehouse, marts.AGENCY)
 
 

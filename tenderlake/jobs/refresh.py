@@ -1,4 +1,4 @@
-"""Ways of bringing the marts up to date. They differ in what a failed check does, and in cost."""
+"""Ways of rebuilding the marts, which differ in what a failed check does."""
 
 import logging
 from collections.abc import Collection
@@ -79,32 +79,3 @@ def refresh_from_sound_rows(staged: DataFrame, warehouse: Warehouse, today: date
     if failed := record_checks(kept, warehouse):
         raise ChecksFailed(failed)
     models.store_marts(marts.to_totals(enrich(kept, today)), warehouse)
-
-
-def merge_new_notices(
-    warehouse: Warehouse, today: date, chosen: Collection[marts.Mart] = marts.MARTS.values()
-) -> None:
-    """Update the marts from the notices landed since the last merge, without reading the others.
-
-    The table ``mart_totals`` holds exact totals, and notes with each commit which landing
-    version and day they cover, so nothing is ever counted twice. They are rebuilt only if
-    landed rows were replaced meanwhile, or if ``today`` has moved backwards.
-    """
-    landing, stored = warehouse.landing, warehouse.table("mart_totals")
-    current, notes = landing.version(), stored.version().notes
-    covered = {"landing_version": current.number, "today": today.isoformat()}
-
-    def totals_of(notices: DataFrame) -> DataFrame:
-        return marts.to_totals(enrich(stage(notices), today))
-
-    if notes != covered:
-        added = None
-        if notes and notes["today"] <= covered["today"]:
-            added = landing.appended_between(landing.version(notes["landing_version"]), current)
-        if added is None:
-            totals = totals_of(landing.read(current))
-        else:
-            totals = marts.advance(stored.read(), today).unionByName(totals_of(added))
-        stored.replace(marts.combine(totals), notes=covered)
-    if not all(warehouse.table(mart.name).has_noted(covered) for mart in chosen):
-        models.store_marts(stored.read(), warehouse, chosen, notes=covered)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tenderlake import schemas
 from tenderlake.jobs.deliveries import load_deliveries, merge_deliveries
-from tenderlake.jobs.refresh import merge_new_notices
+from tenderlake.jobs.merge import merge_new_notices
 from tenderlake.sources.table import Table
 from tenderlake.sources.warehouse import Warehouse
 from tenderlake.streaming.inbox import BatchMark, start

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tenderlake import rules
-from tenderlake.jobs import models, refresh
+from tenderlake.jobs import merge, models, refresh
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.staging import stage
@@ -128,20 +128,32 @@ def test_merging_reads_only_new_notices_and_follows_the_calendar(warehouse, tmp_
     new = landing({"id": 2, "valor_total_estimado": 0.004}, sound_notice(3))
     old.write.parquet(str(tmp_path / "history"))
     warehouse.landing.adopt(str(tmp_path / "history"))
-    refresh.merge_new_notices(warehouse, TODAY)
+    merge.merge_new_notices(warehouse, TODAY)
     warehouse.landing.append(new)
 
     # With the history out of reach, only the stored totals can account for it.
     (tmp_path / "history").rename(tmp_path / "elsewhere")
     next_week = TODAY + timedelta(days=7)
     for _ in range(2):
-        refresh.merge_new_notices(warehouse, next_week)
+        merge.merge_new_notices(warehouse, next_week)
     assert stored_marts(warehouse) == rebuilt_marts(old.union(new), next_week)
 
 
+def test_a_mart_that_missed_merges_catches_up_and_passed_deadlines_close(warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "_MAX_LOADS_OF_TOTALS", 2)
+    closing = sound_notice(1, orgao_cnpj="closing", data_encerramento=at("2026-03-01"))
+    loads = [[closing, sound_notice(2, orgao_cnpj="idle")], [{"id": 3}], [sound_notice(4)]]
+    for days, (rows, chosen) in enumerate(zip(loads, [marts.AGENCY, marts.STATE, marts.AGENCY])):
+        warehouse.landing.append(landing(*rows))
+        merge.merge_new_notices(warehouse, TODAY + timedelta(days), [chosen])
+    rebuilt = models.build_mart(warehouse.landing.read(), marts.AGENCY, TODAY + timedelta(days=2))
+    assert values(warehouse.table("mart_por_orgao").read()) == values(rebuilt)
+    assert len(warehouse.table("mart_totals").version().folders) == 1
+
+
 def test_merging_starts_over_after_a_reload_or_on_an_earlier_day(warehouse):
     def merged_on(day):
-        refresh.merge_new_notices(warehouse, day, [marts.STATE])
+        merge.merge_new_notices(warehouse, day, [marts.STATE])
         return values(warehouse.table("mart_por_uf").read(), "uf", "total_ativas")
 
     warehouse.landing.replace(landing(sound_notice(1, data_encerramento=at("2026-02-28"))))
