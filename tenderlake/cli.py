@@ -10,6 +10,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +79,15 @@ STREAMS = {
     "alerts": events.raise_keyword_alerts,
 }
 
+# These end a command with a message; anything else is a defect, and keeps its traceback.
+_FAULTS_OF_THE_INPUT = (
+    AnalysisException,
+    FileNotFoundError,
+    ValueError,
+    ingest.RejectedRows,
+    refresh.ChecksFailed,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if rows or checks stopped it, or it was refused."""
@@ -87,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_snapshots():
             options.run(Warehouse(get_session(options.master), options.warehouse), options)
-    except (ingest.RejectedRows, refresh.ChecksFailed, FileNotFoundError, ValueError) as error:
+    except _FAULTS_OF_THE_INPUT as error:
         print(f"tenderlake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,6 +8,9 @@ from tenderlake import schemas
 from tenderlake.functions import parsing
 from tenderlake.plans.landing import in_landing_order
 
+# Names under which a load keeps its verdict on each row.
+RESERVED = ("reason", "original", "outcome")
+
 
 def conform(rows: DataFrame) -> DataFrame:
     """Match columns by name and type their cells; ``reason`` names the first that does not fit.
@@ -18,6 +21,8 @@ def conform(rows: DataFrame) -> DataFrame:
     missing = [name for name in schemas.LANDING.names if name not in rows.columns]
     if missing:
         raise ValueError(f"declared columns are missing: {', '.join(missing)}")
+    if taken := [name for name in rows.columns if name.lower() in RESERVED]:
+        raise ValueError(f"these column names are reserved: {', '.join(taken)}")
 
     cells = {field.name: F.col(field.name).cast("string") for field in schemas.LANDING}
     kinds = {f.name: f.dataType for f in schemas.LANDING if f.dataType != schemas.TEXT}

@@ -1,5 +1,12 @@
-WITH cells AS (
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_licitacoes)
+WITH unsigned_zeros AS (
+    SELECT * REPLACE (
+        if(valor_total_estimado = 0, 0, valor_total_estimado) AS valor_total_estimado,
+        if(valor_total_homologado = 0, 0, valor_total_homologado) AS valor_total_homologado
+    )
+    FROM raw_licitacoes
+),
+cells AS (
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM unsigned_zeros)
     UNPIVOT (value FOR column_name IN (COLUMNS(*)))
 ),
 counts AS (SELECT column_name, value, count(*) AS n FROM cells GROUP BY ALL),

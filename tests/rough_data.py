@@ -1,7 +1,7 @@
-"""A harder copy of a dataset: all its rows, and made-up ones with nulls, repeats and hot keys."""
+"""A harder copy of a dataset: all its rows, and made-up odd, repeated and crowded ones."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +17,14 @@ KEYS = {
     "termos_monitorados": ["termo_id", "perfil_id"],
 }
 
+# Values at the edges, for the landing table's columns of each type.
+EXTREMES = {
+    str: ["", " ", "\t", "\u00a0", "\uffee", "\U0001f600"],
+    float: [-0.0, -0.005, 0.0001, 99_999.9999, 100_000.0],
+    int: [-(2**31), 0, 2**31 - 1],
+    datetime: [datetime(1969, 12, 31, 23, 30), datetime(2026, 3, 1), datetime(2026, 3, 8, 2, 30)],
+}
+
 
 def write_rough_copy(data_dir: str, target: Path) -> None:
     chance = random.Random(7)
@@ -26,6 +34,9 @@ def write_rough_copy(data_dir: str, target: Path) -> None:
         added = [dict(row) for row in chance.sample(rows, min(300, len(rows) // 4))]
         for number, row in enumerate(added):
             _crowd(name, row, number)
+            if name == "raw_licitacoes":
+                edgy = [c for c in row if type(row[c]) in EXTREMES and chance.random() < 0.05]
+                row.update({c: chance.choice(EXTREMES[type(row[c])]) for c in edgy})
             row.update({c: None for c in row if c not in keys and chance.random() < 0.1})
             if keys:
                 row[keys[0]] = 2**40 + number

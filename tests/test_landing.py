@@ -141,3 +141,8 @@ def test_conforming_types_cells_and_names_the_one_that_does_not_fit():
 def test_conforming_needs_every_declared_column():
     with pytest.raises(ValueError, match="missing: uf"):
         conform(untyped({}).drop("uf"))
+
+
+def test_conforming_does_not_overwrite_a_column_with_its_own():
+    with pytest.raises(ValueError, match="reserved: Reason"):
+        conform(untyped({}).withColumnRenamed("nota", "Reason"))
