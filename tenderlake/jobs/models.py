@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.functions import numbers
+from tenderlake.operators.ranking import first_rows
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.marts import MARTS, Mart
@@ -144,13 +145,10 @@ def preview_model(landing: DataFrame, name: str, today: date, limit: int = 20) -
         raise ValueError(f"no such model: {name}")
     if name in MARTS:
         return MARTS[name].by_volume(build_mart(landing, MARTS[name], today)).limit(limit)
-    return _first_rows(stage(landing) if name == STAGING else enrich(stage(landing), today), limit)
+    view = stage(landing) if name == STAGING else enrich(stage(landing), today)
+    return first_rows(view, view.columns, limit)
 
 
 def preview_landing(landing: DataFrame, limit: int = 5) -> DataFrame:
     """The landing rows with the lowest ids, in the few columns that show whether a load is sane."""
-    return _first_rows(landing.select(*PREVIEW_COLUMNS), limit)
-
-
-def _first_rows(rows: DataFrame, limit: int) -> DataFrame:
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(limit)
+    return first_rows(landing.select(*PREVIEW_COLUMNS), PREVIEW_COLUMNS, limit)

@@ -12,6 +12,19 @@ from tenderlake.operators.skew import lookup
 _BUCKETS_PER_LOG_UNIT = 1_000
 
 
+def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows in ascending order, nulls last.
+
+    The leading column is scanned alone, to find where those rows end. The other columns are
+    then read under that bound, which a database index or Parquet statistics can apply.
+    """
+    leading = F.col(order[0])
+    lowest = rows.select(leading).orderBy(leading.asc_nulls_last()).limit(count)
+    found, last = lowest.agg(F.count(leading), F.max(leading)).first()
+    candidates = rows.where(leading <= F.lit(last)) if found == count else rows
+    return candidates.orderBy(*map(F.asc_nulls_last, order)).limit(count)
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

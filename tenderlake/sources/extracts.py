@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
+from tenderlake.operators.ranking import first_rows
 from tenderlake.operators.skew import lookup
 from tenderlake.session import shuffle_partitions
 from tenderlake.sources.folder import Folder
@@ -55,7 +56,7 @@ def of_state(source: DataFrame, uf: str) -> DataFrame:
 
 def lowest_ids(source: DataFrame, limit: int) -> DataFrame:
     """A repeatable sample for debug runs: the ``limit`` rows with the lowest ids."""
-    return source.orderBy("id").limit(limit)
+    return first_rows(source, ["id"], limit)
 
 
 def write_in_id_order(source: DataFrame, path: str) -> DataFrame:

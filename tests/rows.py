@@ -1,6 +1,7 @@
 """Builders of small made-up inputs. Whatever a test leaves unsaid is null."""
 
 import json
+import uuid
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tenderlake import schemas
 from tenderlake.operators.skew import HOT_KEY_SETTING
+from tenderlake.sources.database import Database
 
 TODAY = date(2026, 3, 1)
 
@@ -54,6 +56,15 @@ def deliveries(*lotes: list[dict]) -> DataFrame:
     return frame(schemas.DELIVERY, numbered)
 
 
+def embedded_database(rows: DataFrame, **options: str) -> Database:
+    """Source rows in an in-memory Derby inside Spark's JVM; it opens no port and writes no log."""
+    system = rows.sparkSession._jvm.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+    rows.write.jdbc(f"{url};create=true", "pncp_dados_brutos", properties=options)
+    return Database(url)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several or all; nulls come first."""
     found = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]

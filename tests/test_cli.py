@@ -1,7 +1,9 @@
+"""The command line, on notices, questions and credentials made up for these tests."""
+
 import pytest
 
 from tenderlake.cli import main
-from tests.rows import collected, deliveries, source
+from tests.rows import collected, deliveries, embedded_database, source, values
 
 
 @pytest.fixture
@@ -31,6 +33,15 @@ def test_from_source_to_an_answer(run, tmp_path):
     assert status == 1 and "not_null_orgao_cnpj" in printed
 
 
+def test_a_sample_of_one_state_from_a_database(run, warehouse, tmp_path):
+    rows = source(*(collected(n) | {"uf": "BA" if n % 2 else "AC"} for n in range(10)))
+    database = embedded_database(rows, user="leitor", createTableColumnTypes="uf VARCHAR(2)")
+    (tmp_path / "login.json").write_text('{"user": "leitor"}')
+    login = ["--properties", tmp_path / "login.json"]
+    assert run("ingest", database.url, *login, "--state", "BA", "--limit", 2)[0] == 0
+    assert values(warehouse.landing.read(), "id") == [1, 3]
+
+
 def test_reports_and_predictions_on_an_adopted_table(run, warehouse, data_dir, tmp_path):
     assert run("adopt", f"{data_dir}/raw_licitacoes.parquet")[0] == 0
     assert "dias_para_encerramento" in run("report", "closing_soon")[1]

@@ -14,7 +14,7 @@ from tenderlake.operators.components import connected_components, with_groups
 from tenderlake.operators.edit_distance import similar_pairs
 from tenderlake.operators.ordered import OrderedGroups
 from tenderlake.operators.phrases import find_phrases
-from tenderlake.operators.ranking import largest_with_ties, middle_values
+from tenderlake.operators.ranking import first_rows, largest_with_ties, middle_values
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.session import concurrently, overridden, scratch_folder
@@ -80,6 +80,13 @@ def test_middle_values_are_exact(either_size):
     ]
 
 
+@pytest.mark.parametrize("count", [0, 2, 5, 9])
+def test_first_rows_break_ties_by_later_columns_and_put_nulls_last(count):
+    ordered = [(1, 9), (2, 1), (2, 2), (2, None), (None, 0), (None, None)]
+    found = first_rows(frame("a int, b int", ordered[::-1]), ["a", "b"], count)
+    assert [tuple(row) for row in found.collect()] == ordered[:count]
+
+
 def test_ties_share_a_rank_and_are_all_kept():
     rows = frame("key int, x int", [(None, x) for x in (9, 7, 7, 7, 5)] + [(1, 5)])
     assert values(largest_with_ties(rows, ["key"], "x", 3)) == [

@@ -1,3 +1,5 @@
+"""Questions to the marts. All the questions are made up for these tests."""
+
 import pytest
 
 from tenderlake import Warehouse

@@ -1,6 +1,5 @@
 """Tables, keyed writes, extracts and the database reader."""
 
-import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +13,7 @@ from tenderlake.sources import extracts, sinks
 from tenderlake.sources.database import Database
 from tenderlake.sources.folder import Folder
 from tenderlake.sources.table import FILE
-from tests.rows import at, frame, source, values
+from tests.rows import at, embedded_database, frame, source, values
 
 SCHEMA = struct(id=LONG, day=LONG, note=TEXT)
 
@@ -156,17 +155,9 @@ def test_ordered_files_give_ascending_ids(spark, tmp_path):
     assert values(placed, "position", "id") == list(enumerate(sorted(ids), start=1))
 
 
-def embedded_database(spark, rows) -> Database:
-    """An in-memory Derby inside Spark's own JVM; it opens no port and writes no log."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    rows.write.jdbc(f"{url};create=true", "pncp_dados_brutos")
-    return Database(url)
-
-
 def test_a_database_is_read_whole_and_evenly_despite_gaps_in_the_ids(spark):
     rows = source(*AWKWARD_ROWS, {"id": None}, *({"id": 10**9 + n} for n in range(396)))
-    extract = embedded_database(spark, rows).read_source(spark, connections=4)
+    extract = embedded_database(rows).read_source(spark, connections=4)
     assert (extract.dtypes, values(extract)) == (rows.dtypes, values(rows))
     sizes = values(extract.groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) == 4 and max(sizes) <= 125
@@ -174,7 +165,7 @@ def test_a_database_is_read_whole_and_evenly_despite_gaps_in_the_ids(spark):
 
 @pytest.mark.parametrize("ids", [[], [7]])
 def test_a_database_with_fewer_rows_than_connections(spark, ids):
-    database = embedded_database(spark, source(*({"id": n} for n in ids)))
+    database = embedded_database(source(*({"id": n} for n in ids)))
     assert values(database.read_source(spark), "id") == ids
 
 
