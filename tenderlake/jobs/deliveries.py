@@ -1,13 +1,14 @@
 """Load the daily deliveries: by inserting new ids, by merging amendments, or as a history."""
 
 import logging
-from collections import Counter, defaultdict
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.jobs.ingest import quarantine
+from tenderlake.operators.json_objects import MALFORMED, NOT_OBJECT
 from tenderlake.operators.keyed import latest_per_key
 from tenderlake.operators.ordered import OrderedGroups
 from tenderlake.operators.skew import lookup
@@ -38,6 +39,25 @@ DELIVERY_LOG = struct(
 VERSION_ORDER = ("data_coleta", "entrega_id")
 
 
+@dataclass(kw_only=True)
+class _LogEntry:
+    """A row of the delivery log, filled in as the load goes along."""
+
+    lote: int
+    status: str = "loaded"
+    received: int
+    rejected: int
+    without_id: int
+    already_known: int = 0
+    inserted: int = 0
+    table_rows: int = 0
+    faults: str
+
+    def record_load(self, inserted: int) -> None:
+        self.inserted = inserted
+        self.already_known = self.received - self.rejected - self.without_id - inserted
+
+
 def delivery_log(warehouse: Warehouse) -> Table:
     """One row per attempt to load a delivery, accounting for every row received."""
     return warehouse.table("delivery_log", DELIVERY_LOG)
@@ -53,11 +73,8 @@ def load_deliveries(deliveries: DataFrame, warehouse: Warehouse, strict: bool =
     """
     table = warehouse.landing
     screened = materialize(landing.screen(deliveries, require_id=True))
-    # At most five counts per delivery, under each reason for rejection and None for sound rows.
-    reasons = defaultdict(Counter)
-    for lote, reason, count in screened.groupBy("lote", "reason").count().collect():
-        reasons[lote][reason] = count
-    stopped = [lote for lote in reasons if strict and _faults(reasons[lote])]
+    entries = _screening_outcomes(screened)
+    stopped = [entry.lote for entry in entries if strict and entry.rejected]
 
     loadable = landing.accepted(screened).where(~F.col("lote").isin(stopped))
     written, table_rows, _ = concurrently(
@@ -66,32 +83,20 @@ def load_deliveries(deliveries: DataFrame, warehouse: Warehouse, strict: bool =
         table.read().count,
         lambda: quarantine(warehouse, landing.rejected(screened)),
     )
-    inserted = Counter(dict(written.rows.groupBy("lote").count().collect()))
-
-    entries = []
-    for lote, counts in sorted(reasons.items()):
-        faults = _faults(counts)
-        why = ", ".join(f"{count} {fault}" for fault, count in sorted(faults.items()))
-        if lote in stopped:
-            log.warning("delivery %d stopped: %s", lote, why)
+    inserted = dict(written.rows.groupBy("lote").count().collect())
+
+    for entry in entries:
+        if entry.lote in stopped:
+            entry.status = "stopped"
+            log.warning("delivery %d stopped: %s", entry.lote, entry.faults)
         else:
-            table.commit(written.part(lote), append=True)
-        table_rows += inserted[lote]
-        entries.append(
-            {
-                "lote": lote,
-                "status": "stopped" if lote in stopped else "loaded",
-                "received": counts.total(),
-                "rejected": sum(faults.values()),
-                "without_id": counts[landing.WITHOUT_ID],
-                "already_known": 0 if lote in stopped else counts[None] - inserted[lote],
-                "inserted": inserted[lote],
-                "table_rows": table_rows,
-                "faults": why,
-            }
-        )
+            table.commit(written.part(entry.lote), append=True)
+            entry.record_load(inserted.get(entry.lote, 0))
+        table_rows += entry.inserted
+        entry.table_rows = table_rows
     if entries:
-        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries), DELIVERY_LOG)
+        records = pa.Table.from_pylist([asdict(entry) for entry in entries])
+        rows = warehouse.spark.createDataFrame(records, DELIVERY_LOG)
         delivery_log(warehouse).append(rows.hint("rebalance"))
 
 
@@ -141,8 +146,18 @@ def store_history(deliveries: DataFrame, warehouse: Warehouse) -> Table:
     return history
 
 
-def _faults(reasons: Counter) -> dict[str, int]:
-    return {name: n for name, n in reasons.items() if name not in (None, landing.WITHOUT_ID)}
+def _screening_outcomes(screened: DataFrame) -> list[_LogEntry]:
+    """One entry per delivery, in order, counting the rows that cannot be loaded."""
+    reason, faults = F.col("reason"), (landing.BAD_TYPE, MALFORMED, NOT_OBJECT)
+    counts = {fault: F.count_if(reason == fault) for fault in faults}
+    listed = [F.when(n > 0, F.format_string(f"%d {fault}", n)) for fault, n in counts.items()]
+    outcomes = screened.groupBy("lote").agg(
+        F.count("*").alias("received"),
+        F.count_if(reason.isin(*faults)).alias("rejected"),
+        F.count_if(reason == landing.WITHOUT_ID).alias("without_id"),
+        F.concat_ws(", ", *listed).alias("faults"),
+    )
+    return [_LogEntry(**row.asDict()) for row in sorted(outcomes.collect())]
 
 
 def _stage_first_arrivals(notices: DataFrame, table: Table) -> SplitLoad:

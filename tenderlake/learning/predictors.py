@@ -1,7 +1,7 @@
 """Predict a missing or future column of a notice from its other columns.
 
 Every predictor describes a notice as a set of tokens and fits a linear model on the commonest
-of them. A null or unseen input is then simply a token that carries no weight.
+of them. Nulls and unseen values then need no special care: an unknown token is ignored.
 """
 
 from abc import ABC, abstractmethod
