@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.skew import join_groups, lookup
+from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import Snapshot, materialize
 from tenderlake.session import shuffle_partitions
 
@@ -52,9 +52,10 @@ def similar_pairs(
 
 
 def _dealt_out(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each string is about to become many rows, so even a few must not end up in one task."""
+    """Number the strings and spread them, however few: each is about to become many rows."""
     partitions = shuffle_partitions(strings.sparkSession)
-    return materialize(strings.repartition(partitions, *keys, "text"))
+    spread = strings.repartition(partitions, F.xxhash64(*keys, "text"))
+    return materialize(spread.withColumn("string", F.monotonically_increasing_id()))
 
 
 def _segment_probes(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,7 +84,7 @@ def _by_deletions(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
     def without(text: Column, position: Column) -> Column:
         return F.overlay(text, F.lit(""), position, F.lit(1))
 
-    strings = _dealt_out(strings.withColumn("string", F.xxhash64(*keys, "text")), keys)
+    strings = _dealt_out(strings, keys)
     # Deleting just past the end deletes nothing, which covers one and no deletions too.
     past_end = F.length("text") + 1
     variants = (
@@ -92,8 +93,8 @@ def _by_deletions(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("second", F.explode(F.sequence("first", past_end)))
         .select("string", F.xxhash64(*keys, without(F.col("text"), F.col("second"))).alias("rest"))
     )
-    pairs = variants.join(variants.toDF("partner", "rest").hint("merge"), "rest")
-    pairs = pairs.where(F.col("string") <= F.col("partner")).drop("rest").distinct()
-    partners = strings.select(*keys, F.col("string").alias("partner"), F.col("item").alias("other"))
-    named = join_groups(pairs.join(strings, "string"), partners, [*keys, "partner"])
-    return named.select(*keys, "item", "other")
+    meetings = variants.alias("a").join(variants.alias("b").hint("merge"), "rest")
+    pairs = meetings.select("a.string", F.col("b.string").alias("partner"))
+    pairs = pairs.where(F.col("string") < F.col("partner")).distinct()
+    partners = strings.select(F.col("string").alias("partner"), F.col("item").alias("other"))
+    return pairs.join(strings, "string").join(partners, "partner").select(*keys, "item", "other")

@@ -11,12 +11,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators.skew import is_hot, join_groups
+from tenderlake.operators.skew import HOT_KEY_ROWS, hot_key_pieces, is_hot, join_groups
 from tenderlake.operators.snapshot import materialize
-from tenderlake.session import shuffle_partitions
 
 _SLICE = "_slice"
 _UNCUT = -1
+_MIN_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,9 @@ class OrderedGroups:
         hot = is_hot(rows, keys) if keys else F.lit(True)
         sliced = rows.where(~hot).withColumn(_SLICE, F.lit(_UNCUT))
         crowd = rows.where(hot)
-        if not crowd.isEmpty():
-            ranges = crowd.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        if size := crowd.count():
+            slices = min(_MIN_SLICES + size // HOT_KEY_ROWS, hot_key_pieces(rows.sparkSession))
+            ranges = crowd.repartitionByRange(slices, *keys, *order)
             # Range limits come from a sample, so the slices are written down before any use.
             sliced = sliced.union(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())))
         return cls(sliced, keys, order)
@@ -90,6 +91,6 @@ class OrderedGroups:
             name: merge(aggregate(value).over(rows_of_slice), F.col(carry[name]))
             for name, value in values.items()
         }
-        # The summary has at most one row per partition plus one per hot key, at any data size.
+        # The summary has one row per slice plus one per hot key, and both numbers are capped.
         joined = join_groups(self.sliced, F.broadcast(carried), [*self.keys, _SLICE], "left")
         return replace(self, sliced=joined.withColumns(running).drop(*carry.values()))

@@ -27,6 +27,11 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     return digest.isin([row.digest for row in hottest]) if hottest else F.lit(False)
 
 
+def hot_key_pieces(spark: SparkSession) -> int:
+    """The most pieces to cut hot rows into: several per task, as hashing deals them unevenly."""
+    return 4 * shuffle_partitions(spark)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -51,7 +56,7 @@ def lookup(
         return join_groups(rows, F.broadcast(stored.rows), keys, how)
 
     hot = is_hot(rows, keys)
-    salts = 4 * shuffle_partitions(spark)
+    salts = hot_key_pieces(spark)
     # The input partition spreads identical rows; unlike a random salt, a retry repeats it.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
