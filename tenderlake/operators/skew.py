@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +19,8 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     Only the ``MAX_HOT_KEYS`` most frequent qualify. Each of the others then holds under a
     thousandth of the rows, and takes the ordinary path.
     """
-    least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    digest = F.xxhash64(*keys)
-    frequent = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > least)
-    hottest = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return digest.isin([row.digest for row in hottest]) if hottest else F.lit(False)
+    hottest = _hot_digests(rows, keys)
+    return F.xxhash64(*keys).isin(hottest) if hottest else F.lit(False)
 
 
 def hot_key_pieces(spark: SparkSession) -> int:
@@ -46,26 +42,25 @@ def lookup(
 ) -> DataFrame:
     """Join rows of any skew to ``facts``, which has few rows per key. Null matches null.
 
-    The facts are written first, so that their size is measured and not guessed. Within the
-    session's broadcast threshold they are broadcast, and the rows are not shuffled. Beyond
-    it, the rows of hot keys are salted over all partitions. ``how`` is inner, left, semi or anti.
+    The keys are counted first, and the rows of hot ones are salted over all partitions. Spark
+    chooses the kind of join. ``how`` is inner, left, semi or anti. Where no key can be hot,
+    ``join_groups`` saves the count.
     """
-    spark = rows.sparkSession
-    stored = facts if isinstance(facts, Snapshot) else Snapshot.of(facts)
-    if stored.size <= _broadcast_threshold(spark):
-        return join_groups(rows, F.broadcast(stored.rows), keys, how)
+    facts = facts.rows if isinstance(facts, Snapshot) else facts
+    if not (hottest := _hot_digests(rows, keys)):
+        return join_groups(rows, facts, keys, how)
 
-    hot = is_hot(rows, keys)
-    salts = hot_key_pieces(spark)
+    hot = F.xxhash64(*keys).isin(hottest)
+    salts = hot_key_pieces(rows.sparkSession)
     # The input partition spreads identical rows; unlike a random salt, a retry repeats it.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    repeated = stored.rows.withColumn("_salt", F.explode(every_salt))
+    repeated = facts.withColumn("_salt", F.explode(every_salt))
     return join_groups(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def _hot_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    frequent = rows.groupBy(F.xxhash64(*keys).alias("digest")).count().where(F.col("count") > least)
+    return [row.digest for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
