@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tenderlake.schemas import FLAG, TEXT, struct
+from tenderlake.schemas import TEXT, struct
 
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
@@ -31,7 +31,7 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
     text = F.col(column)
     parents = [field.name for field in schema if isinstance(field.dataType, StructType)]
     nested, flat = F.col("_nested"), F.col("_flat")
-    regular = text.isNull() | _is_one_object(nested)
+    regular = text.isNull() | _is_one_object(nested, text)
 
     def field(name: str) -> Column:
         value = _document(nested)[name]
@@ -45,7 +45,7 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
         _evaluate_once(rows, "_nested", _read_enclosed(text, schema))
         .withColumn("_flat", F.when(~regular, second_look))
         .withColumn("parsed", F.struct(*map(field, schema.names)))
-        .withColumn("fault", F.when(~regular & ~_is_one_object(flat), fault))
+        .withColumn("fault", F.when(~regular & ~_is_one_object(flat, text), fault))
         .drop("_nested", "_flat")
     )
 
@@ -55,7 +55,7 @@ def shape_of(text: Column) -> Column:
 
     Documents that differ only in their values have one shape, and can be counted together.
     """
-    is_object = _is_one_object(_read_enclosed(text, struct()))
+    is_object = _is_one_object(_read_enclosed(text, struct()), text)
     return F.when(is_object, F.regexp_replace(text, _NEXT_SCALAR, "$1$2 0$2"))
 
 
@@ -81,26 +81,34 @@ def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _mark(text: Column) -> Column:
+    """A value that the text cannot imitate, since it would have to contain its own hash."""
+    return F.hex(F.xxhash64(text))
+
+
 def _read_enclosed(text: Column, schema: StructType) -> Column:
-    """Parse the text followed by an end mark, which comes second only after exactly one value."""
-    enclosed = F.concat(F.lit('{"_values":['), text, F.lit(',{"_end_mark":true}]}'))
-    values = ArrayType(StructType([*schema, *struct(_end_mark=FLAG)]))
+    """Parse the text between two marks, which come first and third only around a single value."""
+    mark = F.concat(F.lit('{"_mark":"'), _mark(text), F.lit('"}'))
+    comma = F.lit(",")
+    enclosed = F.concat(F.lit('{"_values":['), mark, comma, text, comma, mark, F.lit("]}"))
+    values = ArrayType(StructType([*schema, *struct(_mark=TEXT)]))
     options = {**_STRICT, "columnNameOfCorruptRecord": "_corrupt"}
     return F.from_json(enclosed, struct(_values=values, _corrupt=TEXT), options)
 
 
 def _document(enclosed: Column) -> Column:
-    return F.get(enclosed["_values"], 0)
+    return F.get(enclosed["_values"], 1)
 
 
-def _is_one_object(enclosed: Column) -> Column:
-    ends = F.get(enclosed["_values"], 1)["_end_mark"].isNotNull()
-    return enclosed["_corrupt"].isNull() & _document(enclosed).isNotNull() & ends
+def _is_one_object(enclosed: Column, text: Column) -> Column:
+    before, after = (F.get(enclosed["_values"], place)["_mark"] for place in (0, 2))
+    is_alone = before.eqNullSafe(_mark(text)) & after.eqNullSafe(before)
+    return enclosed["_corrupt"].isNull() & _document(enclosed).isNotNull() & is_alone
 
 
 def _is_one_value(text: Column) -> Column:
-    enclosed = F.concat(F.lit("["), text, F.lit(',"_end_mark"]'))
-    return F.get(F.from_json(enclosed, ArrayType(TEXT), _STRICT), 1) == "_end_mark"
+    enclosed = F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]'))
+    return F.get(F.from_json(enclosed, ArrayType(TEXT), _STRICT), 1) == _mark(text)
 
 
 def _with_members(rows: DataFrame, text: Column) -> DataFrame:

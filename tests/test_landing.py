@@ -28,6 +28,9 @@ def screened(texts: list[str | None]) -> dict:
         ("malformed", ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}']),
         ("malformed", ['{"a": 1}]', '{"a": 1}]}', "1,2"]),
         ("malformed", ['{"a": "\\q"}', '{"processo": "a\nb"}', '{"amparoLegal": "", "a": 01}']),
+        (None, ['{"processo":"a","_end_mark":"x"}', '{"_mark":{},"_corrupt":"x","_values":1}']),
+        ("malformed", ['{"processo":"a"},{"_end_mark":false}]} junk', '1,"_end_mark"']),
+        ("malformed", ['{},{"_mark":"0"}]}', '{}],"_values":[{},{}', '{}],"_values":[{}']),
         ("not_object", ["[]", "[{}]", "504", '"{}"', '""', "true", "null"]),
         ("bad_type", ['{"anoCompra": 2025.5}', '{"modalidadeId": 2147483648}']),
         ("bad_type", ['{"anoCompra": ""}', '{"modalidadeId": "outra"}']),
