@@ -20,32 +20,33 @@ PUBLISHED = "data_publicacao_pncp"
 
 def top_buyers(landing: DataFrame, count: int = 10) -> DataFrame:
     """Each state's biggest buyers by estimated value, with their share of the whole state."""
-    spend, total = materialize(_spend(landing, "uf", AGENCY)), F.col("estimate_total")
-    states = spend.groupBy("uf").agg(F.sum(total).alias("state_total"))
-    top = first_per_group(spend, ["uf"], [total.desc(), AGENCY], count)
-    return join_groups(top, states, ["uf"]).select(
+    spend, total = materialize(_spend(landing, "uf", AGENCY)), numbers.to_double("estimate")
+    state_total = numbers.to_double(numbers.total("estimate")).alias("state_total")
+    top = first_per_group(spend, ["uf"], _biggest_first(), count)
+    return join_groups(top, spend.groupBy("uf").agg(state_total), ["uf"]).select(
         "uf",
         "position",
         AGENCY,
         "notices",
-        total.cast("double"),
+        total.alias("estimate_total"),
         numbers.percentage(total, F.col("state_total")).alias("pct_of_state"),
     )
 
 
 def spend_concentration(landing: DataFrame) -> DataFrame:
     """All agencies ranked by estimated value, with their own and their cumulative share."""
-    total = F.col("estimate_total")
-    agencies = OrderedGroups.of(_spend(landing, AGENCY), keys=[], order=[-total, AGENCY])
-    everything = agencies.rows.agg(F.sum(total).cast("double")).scalar()
-    # Divided before it is scaled, so that the last agency reaches exactly 100.
-    so_far = F.try_divide((F.col("spent_ahead") + total).cast("double"), everything) * 100
-    return agencies.sum_before(ahead=F.lit(1), spent_ahead=total).rows.select(
+    estimate, total = F.col("estimate"), numbers.to_double("estimate")
+    agencies = OrderedGroups.of(_spend(landing, AGENCY), keys=[], order=_biggest_first())
+    everything = agencies.rows.agg(numbers.to_double(numbers.total(estimate))).scalar()
+    parts = {part: estimate[part] for part in ("within", "beyond")}
+    so_far = F.struct(*[(F.col(part) + own).alias(part) for part, own in parts.items()])
+    return agencies.sum_before(ahead=F.lit(1), **parts).rows.select(
         AGENCY,
         (F.col("ahead") + 1).alias("position"),
-        total.cast("double"),
+        total.alias("estimate_total"),
         numbers.percentage(total, everything).alias("pct_of_total"),
-        so_far.alias("cumulative_pct"),
+        # Divided before it is scaled, so that the last agency reaches exactly 100.
+        (F.try_divide(numbers.to_double(so_far), everything) * 100).alias("cumulative_pct"),
     )
 
 
@@ -68,26 +69,27 @@ def rolling_spend(landing: DataFrame, days: int = 30) -> DataFrame:
             on.alias("day"),
             (F.col("notices") * max(sign, 0)).alias("published"),
             (F.col("notices") * sign).alias("notices"),
-            (F.col("estimate_total") * sign).alias("estimate"),
+            numbers.times("estimate", sign).alias("estimate"),
             (alone.cast("int") * sign).alias("methods"),
         )
 
-    measures = ("notices", "estimate", "methods")
+    counts = [F.sum(name).alias(name) for name in ("published", "notices", "methods")]
     both = F.array(change(day, 1, F.lag(day)), change(F.date_add(day, days), -1, F.lead(day)))
     so_far = Window.partitionBy(AGENCY).orderBy(day)
     levels = (
         uses.select(AGENCY, both.alias("changes"))
         .select(AGENCY, F.inline("changes"))
         .groupBy(AGENCY, day)
-        .agg(*[F.sum(name).alias(name) for name in ("published", *measures)])
-        .withColumns({name: F.sum(name).over(so_far) for name in measures})
+        .agg(*counts, numbers.total("estimate").alias("estimate"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("notices", "methods")})
+        .withColumn("estimate", numbers.running_total("estimate", so_far))
     )
     return levels.where(F.col("published") > 0).select(
         AGENCY,
         day,
         F.col("published").alias("notices"),
         F.col("notices").alias(f"notices_{days}d"),
-        F.col("estimate").cast("double").alias(f"estimate_{days}d"),
+        F.col("estimate").alias(f"estimate_{days}d"),
         F.col("methods").alias(f"methods_{days}d"),
     )
 
@@ -131,7 +133,11 @@ def cohorts(landing: DataFrame) -> DataFrame:
 
 
 def _exact_total() -> Column:
-    return F.sum(numbers.exact(F.zeroifnull("valor_total_estimado"))).alias("estimate_total")
+    return numbers.total(numbers.exact(F.zeroifnull("valor_total_estimado"))).alias("estimate")
+
+
+def _biggest_first() -> list[Column | str]:
+    return [-numbers.to_double("estimate"), -F.col("estimate.within"), AGENCY]
 
 
 def _spend(landing: DataFrame, *keys: str) -> DataFrame:

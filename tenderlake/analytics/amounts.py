@@ -1,11 +1,12 @@
 """Estimates and awards: the largest, the implausible and what bidding saves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions import dates, numbers
 from tenderlake.operators.ranking import largest_with_ties, middle_values
 from tenderlake.operators.skew import join_groups, lookup
+from tenderlake.operators.snapshot import materialize
 from tenderlake.plans import enrichment
 from tenderlake.plans.staging import stage
 
@@ -18,12 +19,12 @@ def award_savings(landing: DataFrame) -> DataFrame:
     estimate, award = F.col(ESTIMATE), F.col("valor_total_homologado")
     awarded = stage(landing.where((estimate > 0) & (award > 0)))
     awarded = awarded.withColumn("regiao", enrichment.region())
-    estimate_total, award_total = numbers.unrounded_sum(estimate), numbers.unrounded_sum(award)
+    estimate_total, award_total = _total(estimate), _total(award)
     totals = awarded.groupBy(*keys).agg(
         F.count("*").alias("awards"),
         F.count_if(award > estimate).alias("over_estimate"),
-        estimate_total.cast("double").alias("estimate_total"),
-        award_total.cast("double").alias("award_total"),
+        estimate_total.alias("estimate_total"),
+        award_total.alias("award_total"),
         numbers.percentage(award_total, estimate_total).alias("award_pct"),
     )
     median = ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_ratio")
@@ -46,8 +47,8 @@ def estimate_outliers(landing: DataFrame, times_median: float = 100) -> DataFram
     keys = ["modalidade_id"]
     estimate, median = F.col(ESTIMATE), F.col("lower_middle")
     priced = landing.where(estimate > 0).select("id", *keys, "orgao_cnpj", estimate)
-    totals = priced.groupBy(*keys).agg(numbers.unrounded_sum(estimate).alias("method_total"))
-    methods = join_groups(totals, middle_values(priced, keys, estimate), keys)
+    totals = priced.groupBy(*keys).agg(_total(estimate).alias("method_total"))
+    methods = materialize(join_groups(totals, middle_values(priced, keys, estimate), keys))
     outliers = lookup(priced, methods, keys).where(estimate > median * times_median)
     return outliers.select(
         *priced.columns,
@@ -55,3 +56,7 @@ def estimate_outliers(landing: DataFrame, times_median: float = 100) -> DataFram
         (estimate / median).alias("times_median"),
         numbers.percentage(estimate, F.col("method_total")).alias("pct_of_method"),
     )
+
+
+def _total(amount: Column) -> Column:
+    return numbers.to_double(numbers.unrounded_sum(amount))

@@ -28,7 +28,7 @@ def by_place(landing: DataFrame, today: date) -> DataFrame:
         level.alias("level"),
         F.sum("notices").alias("notices"),
         F.sum("active_notices").alias("active_notices"),
-        F.sum("estimate_total").cast("double").alias("estimate_total"),
+        numbers.to_double(numbers.total("estimate_total")).alias("estimate_total"),
         F.count_distinct("orgao_cnpj").alias("agencies"),
     )
     return totals.select("level", *totals.drop("level").columns)
@@ -43,11 +43,12 @@ def by_kind_of_buyer(landing: DataFrame) -> DataFrame:
         F.count_if(enrichment.is_high_value()).alias("high_value"),
         numbers.unrounded_sum("valor_total_estimado").alias("estimate"),
     )
+    estimate = numbers.to_double(numbers.total("estimate"))
     return agencies.cube(*kinds).agg(
         F.sum("rows").alias("notices"),
         F.sum("high_value").alias("high_value_notices"),
-        F.sum("estimate").cast("double").alias("estimate_total"),
-        (F.sum("estimate").cast("double") / F.sum("rows")).alias("estimate_mean"),
+        estimate.alias("estimate_total"),
+        (estimate / F.sum("rows")).alias("estimate_mean"),
         F.count_distinct("orgao_cnpj").alias("agencies"),
     )
 
@@ -57,7 +58,7 @@ def by_value_band(landing: DataFrame) -> DataFrame:
     notices = stage(landing).withColumn("band", enrichment.value_band())
     occupied = notices.groupBy("modalidade_id", "band").agg(
         F.count("*").alias("notices"),
-        numbers.unrounded_sum("valor_total_estimado").alias("estimate_total"),
+        numbers.to_double(numbers.unrounded_sum("valor_total_estimado")).alias("estimate_total"),
     )
     bands = [
         F.struct(
@@ -74,7 +75,6 @@ def by_value_band(landing: DataFrame) -> DataFrame:
         occupied.groupBy("modalidade_id")
         .agg(F.array(*bands).alias("bands"), F.sum("notices").alias("all_bands"))
         .select("*", F.inline("bands"))
-        .withColumn("estimate_total", F.col("estimate_total").cast("double"))
         .withColumn("pct_of_method", numbers.percentage(F.col("notices"), F.col("all_bands")))
         .drop("bands", "all_bands")
     )

@@ -58,7 +58,7 @@ def open_by_day(landing: DataFrame, first_day: date, last_day: date) -> DataFram
         )
         .agg(
             F.count("*").alias("notices"),
-            F.sum(numbers.exact(F.col("valor_total_estimado"))).alias("estimate"),
+            numbers.total(numbers.exact("valor_total_estimado")).alias("estimate"),
         )
     )
     steps = [(F.lit(0), 0), (F.col("opens"), 1), (F.col("closed"), -1)]
@@ -67,14 +67,17 @@ def open_by_day(landing: DataFrame, first_day: date, last_day: date) -> DataFram
         spans.select("*", F.inline(F.array(*steps)))
         .where(F.col("at") < days)
         .groupBy("regiao", "at")
-        .agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("notices", "estimate")])
+        .agg(
+            F.sum(F.col("notices") * F.col("sign")).alias("notices"),
+            numbers.total(numbers.times("estimate", F.col("sign"))).alias("estimate"),
+        )
     )
     in_order = Window.partitionBy("regiao").orderBy("at")
     levels = changes.select(
         "regiao",
         F.sequence("at", F.lead("at", 1, days).over(in_order) - 1).alias("days"),
         F.sum("notices").over(in_order).alias("open_notices"),
-        F.sum("estimate").over(in_order).cast("double").alias("open_estimate"),
+        numbers.running_total("estimate", in_order).alias("open_estimate"),
     )
     day = F.date_add(F.lit(first_day), "at").alias("day")
     every_day = levels.withColumn("at", F.explode("days"))

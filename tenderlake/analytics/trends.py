@@ -22,18 +22,17 @@ def monthly_trend(landing: DataFrame) -> DataFrame:
         .groupBy("uf", month)
         .agg(
             F.count("*").alias("notices"),
-            numbers.unrounded_sum("valor_total_estimado").alias("estimate_total"),
+            numbers.unrounded_sum("valor_total_estimado").alias("estimate"),
         )
         .withColumn("gap", dates.months_between(month, F.lead(month).over(in_order)) - 1)
     )
     offsets = F.explode(F.sequence(F.lit(0), F.zeroifnull("gap")))
+    was_observed = (F.col("offset") == 0).cast("int")
     every_month = observed.withColumn("offset", offsets).select(
         "uf",
         F.add_months(month, "offset").alias("month"),
-        *[
-            F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name)
-            for name in ("notices", "estimate_total")
-        ],
+        (F.col("notices") * was_observed).alias("notices"),
+        numbers.times("estimate", was_observed).alias("estimate"),
     )
 
     def change(months: int) -> Column:
@@ -45,10 +44,10 @@ def monthly_trend(landing: DataFrame) -> DataFrame:
         "uf",
         month,
         "notices",
-        F.col("estimate_total").cast("double"),
+        numbers.to_double("estimate").alias("estimate_total"),
         change(1).alias("pct_change_month"),
         change(12).alias("pct_change_year"),
-        F.sum("estimate_total").over(same_year).cast("double").alias("estimate_year_to_date"),
+        numbers.running_total("estimate", same_year).alias("estimate_year_to_date"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tenderlake import schemas
 from tenderlake.analytics import agencies, amounts, breakdowns, deadlines, keywords, trends
 from tenderlake.entities import identities, purchases
-from tenderlake.jobs import deliveries, ingest, merge, models, refresh, repair
+from tenderlake.jobs import compaction, deliveries, ingest, merge, models, refresh, repair
 from tenderlake.learning import predictors, segments, topics
 from tenderlake.operators.snapshot import temporary_snapshots
 from tenderlake.plans.marts import MARTS
@@ -105,7 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Load source rows into the landing table."""
-    source = _source(warehouse, options)
+    source = _source(warehouse, options, options.limit)
     ingest.ingest(source, warehouse, options.mode, options.limit, options.strict)
 
 
@@ -140,11 +140,13 @@ def _check(warehouse: Warehouse, _: Namespace) -> None:
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Update the marts: if all checks pass, from the rows that pass, or from new rows only."""
     staged, today = stage(_landing(warehouse)), _today(options)
+    if options.select and options.mode != "if-sound":
+        raise ValueError("--select goes with --mode if-sound")
     if options.mode == "new-rows":
         merge.merge_new_notices(warehouse, today)
     elif options.mode == "sound-rows":
         refresh.refresh_from_sound_rows(staged, warehouse, today)
-    elif failed := refresh.refresh_if_sound(staged, warehouse, today):
+    elif failed := refresh.refresh_if_sound(staged, warehouse, today, options.select):
         raise refresh.ChecksFailed(failed)
 
 
@@ -159,9 +161,9 @@ def _adopt(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
-    """Rewrite a table as evenly sized files, and list the folders that it no longer uses."""
+    """Merge a table's small files, and list the folders that it no longer uses."""
     table = warehouse.table(options.table)
-    table.compact()
+    compaction.compact(table, options.file_mb * 1024**2)
     print(*table.unused_folders(), sep="\n")
 
 
@@ -239,10 +241,12 @@ def _landing(warehouse: Warehouse) -> DataFrame:
     return warehouse.landing.read()
 
 
-def _source(warehouse: Warehouse, options: Namespace) -> DataFrame:
+def _source(warehouse: Warehouse, options: Namespace, limit: int | None = None) -> DataFrame:
     if options.source.startswith("jdbc:"):
         properties = json.loads(options.properties.read_text()) if options.properties else {}
         database = Database(options.source, properties)
+        if limit and not options.state:
+            return database.read_sample(warehouse.spark, limit, options.table)
         source = database.read_source(warehouse.spark, options.table, options.connections)
     else:
         source = extracts.read_extract(warehouse.spark, options.source, options.format)
@@ -277,13 +281,15 @@ def _parser() -> ArgumentParser:
 
     delivered = command("deliveries", _deliveries, "insert", "strict", "merge", "history")
     delivered.add_argument("source", help="Parquet files of messages")
-    selected = command("models", _models)
-    selected.add_argument("--select", nargs="+", default=(), help="names of models or layers")
+    checked = command("refresh", _refresh, "if-sound", "sound-rows", "new-rows")
+    for builder in (checked, command("models", _models)):
+        builder.add_argument("--select", nargs="+", default=(), help="names of models or layers")
     command("check", _check)
-    command("refresh", _refresh, "if-sound", "sound-rows", "new-rows")
     command("dedupe", _dedupe)
     command("adopt", _adopt).add_argument("source", help="Parquet files with the landing columns")
-    command("compact", _compact).add_argument("table", help="the name of a stored table")
+    compact = command("compact", _compact)
+    compact.add_argument("table", help="the name of a stored table")
+    compact.add_argument("--file-mb", type=int, default=128, help="the size to aim at")
 
     show, sql, ask = command("show", _show), command("sql", _sql), command("ask", _ask)
     show.add_argument("model", nargs="?", choices=models.MODELS)

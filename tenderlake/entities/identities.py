@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tenderlake.functions import numbers, text
 from tenderlake.operators.components import with_groups
 from tenderlake.operators.edit_distance import similar_pairs
-from tenderlake.operators.snapshot import materialize
 from tenderlake.plans.staging import stage
 
 SIGNATURE = ("uf", "municipio", "orgao_razao_social")
@@ -25,12 +24,13 @@ def master_records(landing: DataFrame) -> DataFrame:
         numbers.unrounded_sum("valor_total_estimado").alias("estimate"),
     )
     commonest = F.min_by(name, F.when(name.isNotNull(), F.struct(-F.col("rows"), name)))
+    estimate = numbers.total(F.when(F.col("by_name"), F.col("estimate")))
     return by_name_and_by_town.groupBy("orgao_cnpj").agg(
         commonest.alias("orgao_razao_social"),
         F.count(name).alias("name_variants"),
         F.count("municipio").alias("towns"),
         F.sum(F.when(F.col("by_name"), F.col("rows"))).alias("notices"),
-        F.sum(F.when(F.col("by_name"), F.col("estimate"))).cast("double").alias("estimate_total"),
+        numbers.to_double(estimate).alias("estimate_total"),
     )
 
 
@@ -52,7 +52,7 @@ def identity_groups(landing: DataFrame) -> DataFrame:
     """Group the tax ids that share a name in a town, directly or through other tax ids."""
     notices = landing.where(F.col("orgao_cnpj") != "").withColumnRenamed("orgao_cnpj", "member")
     link = F.concat_ws("/", *SIGNATURE).alias("link")
-    links = materialize(_signatures(notices, "member").select("member", link))
+    links = _signatures(notices, "member").select("member", link)
     members = notices.groupBy("member").agg(F.count("*").alias("notices"))
     grouped = with_groups(members, links, group_size=F.lit(1), group_notices=F.col("notices"))
     grouped = grouped.withColumnsRenamed({"member": "orgao_cnpj", "root": "group_cnpj"})
@@ -68,7 +68,7 @@ def resolved_agencies(landing: DataFrame) -> DataFrame:
         F.min_by(name, F.when(name.isNotNull(), busiest_first)).alias("orgao_razao_social"),
         F.count("*").alias("tax_ids"),
         F.sum("notices").alias("notices"),
-        numbers.unrounded_sum("estimate_total").cast("double").alias("estimate_total"),
+        numbers.to_double(numbers.unrounded_sum("estimate_total")).alias("estimate_total"),
     )
 
 

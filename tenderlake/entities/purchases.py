@@ -38,8 +38,8 @@ def counted_once(landing: DataFrame) -> DataFrame:
     latest notice of a family stands for it. A row without an id is a purchase of its own.
     """
     newest_last = ["data_publicacao_pncp", "data_coleta", "id", "estimate", "uf"]
-    notices = stage(landing).withColumns(
-        {"id": F.col("licitacao_id"), "estimate": numbers.exact(F.col("valor_total_estimado"))}
+    notices = stage(landing).withColumnsRenamed(
+        {"licitacao_id": "id", "valor_total_estimado": "estimate"}
     )
     # Reduced to one row per id first, so that the join meets no hot key.
     ids = latest_per_key(notices.select(newest_last).dropna(subset=["id"]), ["id"], newest_last)
@@ -50,7 +50,8 @@ def counted_once(landing: DataFrame) -> DataFrame:
     both = both.union(purchases.select(*newest_last, F.lit(False)))
 
     def total(counted: Column) -> Column:
-        return numbers.to_cents(F.sum(F.when(counted, F.col("estimate")).otherwise(0)))
+        estimate = F.when(counted, F.col("estimate")).otherwise(0)
+        return numbers.to_cents(numbers.total(numbers.exact(estimate)))
 
     return both.groupBy("uf").agg(
         F.count_if(is_notice).alias("notices"),

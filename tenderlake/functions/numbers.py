@@ -1,37 +1,83 @@
-"""Money and percentages that do not depend on the order in which rows are added up."""
+"""Money and percentages that do not depend on the order in which rows are added up.
 
+An *exact amount* is a struct. Its ``within`` is a decimal, which sums without rounding error.
+An amount too large for that, which can only be a mistake in the data, is carried in the double
+``beyond`` instead and counted in ``outsized``. So no finite amount fails a job or is left out,
+and the groups without one stay exact.
+"""
+
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_PARTS = ("within", "beyond", "outsized")
+# Of a decimal's 38 digits, these are kept free so that a trillion amounts can be added up.
+_DIGITS_FOR_SUMS = 12
+
+
+def exact(amount: Column | str, decimals: int = 4) -> Column:
+    """A double as an exact amount, taken to so many decimals."""
+    amount = _column(amount)
+    is_outsized = F.abs(amount) >= 10.0 ** (38 - decimals - _DIGITS_FOR_SUMS)
+    return F.struct(
+        F.when(is_outsized, 0).otherwise(amount).cast(f"decimal(38,{decimals})").alias("within"),
+        F.when(is_outsized, amount).otherwise(0).alias("beyond"),
+        is_outsized.cast("long").alias("outsized"),
+    )
+
 
-def exact(amount: Column) -> Column:
-    """An amount taken to four decimals, in a type that sums without rounding error."""
-    return amount.cast("decimal(38,4)")
+def total(amounts: Column | str) -> Column:
+    """The sum of a group's exact amounts, which can be added up further."""
+    return _each_part(amounts, F.sum)
 
 
 def unrounded_sum(amount: Column | str) -> Column:
-    """A sum that keeps fractions of a cent and, unlike a sum of doubles, is the same every time.
+    """The sum of a group's doubles as an exact amount that keeps fractions of a cent."""
+    return total(exact(amount, decimals=12))
 
-    It is a decimal, so that it can be added up further; cast it to double last.
+
+def running_total(amounts: Column | str, window: WindowSpec) -> Column:
+    """The sum of exact amounts over a window, as a double.
+
+    Outsized amounts that were added and taken off again leave no rounding error behind.
     """
-    return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(38,12)"))
+    sums = _each_part(amounts, lambda part: F.sum(part).over(window))
+    return to_double(sums.withField("beyond", F.when(sums["outsized"] != 0, sums["beyond"])))
+
+
+def times(amount: Column | str, factor: Column | int) -> Column:
+    """An exact amount multiplied by 1, 0 or -1."""
+    factor = F.lit(factor)
+
+    def multiplied(part: Column) -> Column:
+        # Multiplying decimals of 38 digits would cost them decimal places.
+        return F.when(factor > 0, part).when(factor < 0, -part).otherwise(0)
+
+    return _each_part(amount, multiplied)
+
+
+def to_double(amount: Column | str) -> Column:
+    """The double nearest to an exact amount."""
+    amount = _column(amount)
+    return amount["within"].cast("double") + F.zeroifnull(amount["beyond"])
 
 
 def to_cents(amount: Column) -> Column:
     """Round an exact amount to two decimals, halves away from zero, for publication."""
-    return F.round(amount, 2).cast("double")
+    return F.round(amount["within"], 2).cast("double") + amount["beyond"]
 
 
-def mean_to_cents(total: Column, count: Column) -> Column:
-    """The mean of exact amounts, rounded once.
+def mean_to_cents(amount: Column, count: Column) -> Column:
+    """An exact amount divided by a count, and rounded once.
 
     Decimal division keeps only six places, which can turn 0.0049999 into a half. Taking
     off the remainder first makes the quotient end, exactly, at the third place.
     """
-    remainder = F.try_mod(total, count * F.lit(Decimal("0.001")))
-    return to_cents(F.try_divide(total - remainder, count))
+    remainder = F.try_mod(amount["within"], count * F.lit(Decimal("0.001")))
+    mean = F.try_divide(amount["within"] - remainder, count)
+    return F.round(mean, 2).cast("double") + F.try_divide(amount["beyond"], count)
 
 
 def percentage(part: Column, whole: Column) -> Column:
@@ -44,3 +90,11 @@ def rounded_percentage(part: Column, whole: Column, decimals: int) -> Column:
     scale = 10**decimals
     doubled = part.cast("long") * (200 * scale) + whole
     return F.call_function("div", doubled, F.nullif(whole * 2, F.lit(0))) / scale
+
+
+def _each_part(amount: Column | str, function: Callable[[Column], Column]) -> Column:
+    return F.struct(*[function(_column(amount)[part]).alias(part) for part in _PARTS])
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -27,5 +27,11 @@ def reais(amount: Column) -> Column:
     return F.concat(F.lit("R$ "), F.coalesce(*named, _number(amount, 2)))
 
 
+def day(seconds: Column) -> Column:
+    """Seconds since 1970, in no time zone, as '31/12/2025'."""
+    date = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+    return F.format_string("%02d/%02d/%d", F.day(date), F.month(date), F.year(date))
+
+
 def _number(value: Column, decimals: int) -> Column:
     return F.translate(F.format_number(F.round(value, decimals), decimals), ",.", ".,")

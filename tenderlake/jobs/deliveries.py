@@ -80,7 +80,7 @@ def load_deliveries(deliveries: DataFrame, warehouse: Warehouse, strict: bool =
     written, table_rows, _ = concurrently(
         warehouse.spark,
         lambda: _stage_first_arrivals(loadable, table),
-        table.read().count,
+        table.count,
         lambda: quarantine(warehouse, landing.rejected(screened)),
     )
     inserted = dict(written.rows.groupBy("lote").count().collect())
@@ -90,9 +90,9 @@ def load_deliveries(deliveries: DataFrame, warehouse: Warehouse, strict: bool =
             entry.status = "stopped"
             log.warning("delivery %d stopped: %s", entry.lote, entry.faults)
         else:
-            table.commit(written.part(entry.lote), append=True)
             entry.record_load(inserted.get(entry.lote, 0))
-        table_rows += entry.inserted
+            table_rows += entry.inserted
+            table.commit(written.part(entry.lote), append=True, rows=table_rows)
         entry.table_rows = table_rows
     if entries:
         records = pa.Table.from_pylist([asdict(entry) for entry in entries])
@@ -161,7 +161,7 @@ def _screening_outcomes(screened: DataFrame) -> list[_LogEntry]:
 
 
 def _stage_first_arrivals(notices: DataFrame, table: Table) -> SplitLoad:
-    new = sinks.unknown_to(table, notices.select("id", "lote"), ["id"])
-    first = new.groupBy("id").agg(F.min("lote").alias("lote"))
+    first = notices.groupBy("id").agg(F.min("lote").alias("lote"))
+    first = materialize(sinks.unknown_to(table, first, ["id"]))
     arrivals = lookup(notices.select(*table.schema.names, "lote"), first, ["id", "lote"], "semi")
     return table.stage_split(arrivals, "lote")

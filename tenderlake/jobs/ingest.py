@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
-from tenderlake.operators.keyed import known_keys
+from tenderlake.operators.keyed import new_keys
+from tenderlake.operators.sieve import flag_likely
 from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import temporary_snapshots
+from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import landing
 from tenderlake.session import concurrently
 from tenderlake.sources import extracts, sinks
@@ -64,16 +65,24 @@ def ingest(
         rows = landing.validate(source, require_id=incremental)
 
     written = stage_by_outcome(table, landing.clean(rows))
-    counts, _ = concurrently(
+    rejects = staged_rejects(written)
+    counts, earlier_rows, own_quarantine = concurrently(
         warehouse.spark,
         lambda: dict(written.rows.groupBy("outcome").count().collect()),
-        lambda: quarantine(warehouse, staged_rejects(written), replace=not incremental),
+        lambda: table.count() if incremental else 0,
+        lambda: None if incremental else warehouse.quarantine.stage(_quarantined(rejects)),
     )
-    if strict and REJECTED in counts:
-        raise RejectedRows(f"{counts[REJECTED]} rows are in {warehouse.quarantine.path}")
-    table.commit(written.part(ACCEPTED), append=incremental)
-
-    report = LoadReport(counts.get(ACCEPTED, 0), counts.get(REJECTED, 0), table.read().count())
+    loaded, rejected = counts.get(ACCEPTED, 0), counts.get(REJECTED, 0)
+    if rejected and (incremental or strict):
+        quarantine(warehouse, rejects)
+    if rejected and strict:
+        raise RejectedRows(f"{rejected} rows are in {warehouse.quarantine.path}")
+    table.commit(written.part(ACCEPTED), append=incremental, rows=earlier_rows + loaded)
+    # The earlier quarantine belongs to the earlier table, and goes only once that has gone.
+    if own_quarantine:
+        warehouse.quarantine.commit(own_quarantine, append=False)
+
+    report = LoadReport(loaded, rejected, earlier_rows + loaded)
     log.info("%s load of %s: %s", mode, table.path, report)
     return report
 
@@ -89,25 +98,33 @@ def staged_rejects(written: SplitLoad) -> DataFrame:
     return landing.rejected(written.rows.where(F.col("outcome") == REJECTED))
 
 
-def quarantine(warehouse: Warehouse, rejects: DataFrame, replace: bool = False) -> None:
+def quarantine(warehouse: Warehouse, rejects: DataFrame) -> None:
     """Keep rejected source rows, so that they can be collected again.
 
     A fingerprint of each row stops a later run from keeping the same row once more.
     """
+    sinks.append_new(warehouse.quarantine, _quarantined(rejects), ["fingerprint"])
+
+
+def _quarantined(rejects: DataFrame) -> DataFrame:
     if landing.has_parsed_payload(rejects):
         rejects = rejects.withColumn("dados_json", F.to_json("dados_json"))
     absent = [field for field in schemas.DELIVERY if field.name not in rejects.columns]
     rows = rejects.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in absent])
     content = F.to_json(F.array(*[F.col(c).cast("string") for c in schemas.DELIVERY.names]))
-    rows = rows.withColumn("fingerprint", F.sha2(content, 256))
-    if replace:
-        warehouse.quarantine.replace(rows)
-    else:
-        sinks.append_new(warehouse.quarantine, rows, ["fingerprint"])
+    return rows.withColumn("fingerprint", F.sha2(content, 256))
 
 
 def _new_or_rejected(source: DataFrame, table: Table) -> DataFrame:
-    """Validate every row, but let go of the sound ones with a known id before any is cleaned."""
-    known = known_keys(source, table.read(), ["id"]).withColumn("known", F.lit(True))
-    rows = landing.validate(lookup(source, known, ["id"], "left"), require_id=True)
-    return rows.where(F.col("known").isNull() | F.col("reason").isNotNull()).drop("known")
+    """Validate every row where it is read, and there let go of the sound ones with a known id.
+
+    A daily run rereads the whole source, so nearly all ids are known. The new ones are found from
+    the ids alone. Rejected rows need no join, and no payload is ever shuffled.
+    """
+    new = new_keys(source, table.read(), ["id"])
+    rows = flag_likely(landing.validate(source, require_id=True), new, ["id"], "likely_new")
+    is_rejected = F.col("reason").isNotNull()
+    rows = materialize(rows.where(F.col("likely_new") | is_rejected).drop("likely_new"))
+    sound = rows.where(~is_rejected).drop("original")
+    sound = lookup(sound, new.select("id"), ["id"], "semi", counts=new)
+    return rows.where(is_rejected).unionByName(sound, allowMissingColumns=True)

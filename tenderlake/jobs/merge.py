@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tenderlake.jobs.models import replace_marts
-from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import Snapshot, temporary_snapshots
+from tenderlake.operators.skew import join_groups, lookup
+from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.staging import stage
@@ -21,7 +21,7 @@ from tenderlake.sources.table import Notes, Table, Version
 from tenderlake.sources.warehouse import Warehouse
 
 # New totals are appended. After this many loads they are added up, so that they stay few.
-_MAX_LOADS_OF_TOTALS = 30
+_MAX_LOADS_OF_TOTALS = 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class _Target:
         That is so when it is new, when landed rows were replaced, or when the day has gone back.
         """
         covered = table.version().notes
-        if not covered or covered["today"] > self.notes["today"]:
+        if "landing_version" not in covered or covered["today"] > self.notes["today"]:
             return None
         earlier = self.landing.version(covered["landing_version"])
         notices = self.landing.appended_between(earlier, self.version)
@@ -92,6 +92,6 @@ def _updated_mart(mart: marts.Mart, table: Table, totals: DataFrame, target: _Ta
     stored, touched = table.read(), added.select(*mart.keys)
     if not table.has_noted({"today": target.notes["today"]}):
         touched = touched.union(stored.where("total_ativas > 0").select(*mart.keys))
-    touched = Snapshot.of(touched.distinct())
+    touched = materialize(touched.distinct())
     changed = mart.build(lookup(totals, touched, mart.keys, "semi"))
-    return lookup(stored, touched, mart.keys, "anti").unionByName(changed)
+    return join_groups(stored, touched, mart.keys, "anti").unionByName(changed)

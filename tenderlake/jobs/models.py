@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions import numbers
 from tenderlake.operators.ranking import first_rows
+from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import marts
 from tenderlake.plans.enrichment import enrich
 from tenderlake.plans.marts import MARTS, Mart
@@ -48,8 +49,7 @@ def run_models(
     The views cost nothing and are always published. Unselected marts stay as they are.
     """
     chosen = select_models(selection)
-    totals = marts.to_totals(publish_views(stage(landing), today))
-    store_marts(totals, warehouse, [MARTS[name] for name in chosen if name in MARTS])
+    store_marts(publish_views(stage(landing), today), warehouse, today, chosen)
     return chosen
 
 
@@ -61,11 +61,17 @@ def publish_views(staged: DataFrame, today: date) -> DataFrame:
     return spark.table(ENRICHED)
 
 
+@temporary_snapshots()
 def store_marts(
-    totals: DataFrame, warehouse: Warehouse, chosen: Iterable[Mart] = MARTS.values()
+    enriched: DataFrame, warehouse: Warehouse, today: date, names: Collection[str] = MODELS
 ) -> None:
-    """Derive marts from totals, and replace the stored ones."""
-    replace_marts({mart: mart.build(totals) for mart in chosen}, warehouse)
+    """Replace the stored marts among the named models, from one pass over the notices."""
+    chosen = [mart for mart in MARTS.values() if mart.name in names]
+    totals = marts.to_totals(enriched)
+    if len(chosen) > 1:
+        totals = materialize(marts.combine(totals))
+    rows = {mart: mart.build(totals) for mart in chosen}
+    replace_marts(rows, warehouse, {"today": today.isoformat()})
 
 
 def replace_marts(
@@ -90,6 +96,11 @@ def read_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
     return mart.by_volume(warehouse.table(mart.name).read())
 
 
+def built_for(warehouse: Warehouse, mart: Mart) -> date:
+    """The day that a stored mart took as today when it was last brought up to date."""
+    return date.fromisoformat(warehouse.table(mart.name).version().notes["today"])
+
+
 def mart_changes(warehouse: Warehouse, mart: Mart) -> DataFrame:
     """The rows whose notices, active notices or value the latest refresh changed, and by how much.
 
@@ -103,12 +114,13 @@ def mart_changes(warehouse: Warehouse, mart: Mart) -> DataFrame:
         rows = rows.union(previous.withColumn("sign", F.lit(-1)))
 
     sign = F.col("sign")
+    signed_value = numbers.times(numbers.exact("valor_total"), sign)
     change = F.when(F.sum(sign) > 0, "added").when(F.sum(sign) < 0, "removed").otherwise("changed")
     differences = rows.groupBy(*mart.keys).agg(
         change.alias("change"),
         F.sum(sign * F.col("total_licitacoes")).alias("notices"),
         F.sum(sign * F.col("total_ativas")).alias("active_notices"),
-        numbers.to_cents(F.sum(sign * numbers.exact(F.col("valor_total")))).alias("estimate_total"),
+        numbers.to_cents(numbers.total(signed_value)).alias("estimate_total"),
     )
     return differences.where("notices <> 0 OR active_notices <> 0 OR estimate_total <> 0")
 

@@ -2,16 +2,17 @@
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.jobs import deliveries, merge, models, refresh, repair
+from tenderlake.jobs import compaction, deliveries, merge, models, refresh, repair
 from tenderlake.jobs.ingest import INCREMENTAL, ingest, quarantine
 from tenderlake.plans import landing, marts
 from tenderlake.plans.staging import stage
 from tenderlake.quality import checks
-from tenderlake.session import scratch_folder
+from tenderlake.session import scratch_folder, shuffle_partitions
 from tenderlake.sources import dataset, extracts
 from tenderlake.sources.dataset import AS_OF
 from tenderlake.sources.warehouse import Warehouse
@@ -35,7 +36,8 @@ def ingest_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after the source is exported as JSON lines and loaded from there."""
     export = scratch_folder(spark, "export")
-    extracts.write_json_lines(dataset.source(spark, data_dir), export)
+    files = max(2, shuffle_partitions(spark))
+    extracts.write_json_lines(dataset.source(spark, data_dir), export, files)
     return _landed(extracts.read_extract(spark, export, "json"))
 
 
@@ -92,6 +94,14 @@ def landing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.landing.read()
 
 
+def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table after a load per delivery, and then a merge of their small files."""
+    warehouse = Warehouse.scratch(spark, dataset.landing_path(data_dir))
+    deliveries.load_deliveries(dataset.deliveries(spark, data_dir), warehouse)
+    compaction.compact(warehouse.landing)
+    return warehouse.landing.read()
+
+
 def notice_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of the delivered notices: each version, and when it held."""
     delivered = dataset.deliveries(spark, data_dir)
@@ -177,6 +187,42 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(1, sound).union(run(2, staged))
 
 
+def refresh_selected_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored marts after each of three weekly checked runs.
+
+    The first rebuilds all marts and the second two of them, both from the sound rows. The last
+    is given all rows and the remaining mart, which a failed check leaves as it was.
+    """
+    staged, warehouse = stage(dataset.landing(spark, data_dir)), Warehouse.scratch(spark)
+    sound, _ = checks.split_by_checks(staged, checks.STAGING_CHECKS)
+    runs = [
+        (sound, ["marts"]),
+        (sound, [marts.STATE.name, marts.AGENCY.name]),
+        (staged, [marts.METHOD.name]),
+    ]
+    measured = []
+    for week, (rows, selection) in enumerate(runs):
+        today = AS_OF + timedelta(weeks=week)
+        failed = refresh.refresh_if_sound(rows, warehouse, today, selection)
+        outcome = "blocked" if failed else "rebuilt"
+        statuses = dict.fromkeys(models.select_models(selection), outcome)
+        models.publish_marts(warehouse)
+        measured += [
+            models.measure_models(spark, [name]).select(
+                F.lit(week + 1).alias("run"),
+                F.col("model").alias("mart"),
+                F.lit(len(failed)).cast("long").alias("failed_checks"),
+                F.lit(statuses.get(name, "unselected")).alias("status"),
+                F.lit(models.built_for(warehouse, mart)).alias("as_of"),
+                "row_count",
+                "notices",
+                "active_notices",
+            )
+            for name, mart in marts.MARTS.items()
+        ]
+    return reduce(DataFrame.union, measured)
+
+
 def refresh_marts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The method mart of the notices that pass the checks, the others being set aside."""
     warehouse = Warehouse.scratch(spark)

@@ -58,11 +58,17 @@ def run_batch(
     return report, failed
 
 
-def refresh_if_sound(staged: DataFrame, warehouse: Warehouse, today: date) -> list[str]:
-    """Rebuild the marts only if every check passes. Returns the checks that failed."""
+def refresh_if_sound(
+    staged: DataFrame, warehouse: Warehouse, today: date, selection: Collection[str] = ()
+) -> list[str]:
+    """Rebuild the marts only if every check passes. Returns the checks that failed.
+
+    ``selection`` names marts or layers; the other marts stay as they are. By default it is all.
+    """
+    chosen = models.select_models(selection)
     failed = record_checks(staged, warehouse)
     if not failed:
-        models.store_marts(marts.to_totals(models.publish_views(staged, today)), warehouse)
+        models.store_marts(models.publish_views(staged, today), warehouse, today, chosen)
     return failed
 
 
@@ -78,4 +84,4 @@ def refresh_from_sound_rows(staged: DataFrame, warehouse: Warehouse, today: date
     )
     if failed := record_checks(kept, warehouse):
         raise ChecksFailed(failed)
-    models.store_marts(marts.to_totals(enrich(kept, today)), warehouse)
+    models.store_marts(enrich(kept, today), warehouse, today)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import Snapshot, materialize
+from tenderlake.operators.snapshot import materialize
 
 
 def with_groups(members: DataFrame, links: DataFrame, **sums: Column) -> DataFrame:
@@ -14,16 +14,17 @@ def with_groups(members: DataFrame, links: DataFrame, **sums: Column) -> DataFra
     one, not to each other, so the edges never outnumber the rows. Members without any tie,
     usually most of them, take no part in the iteration or in the sums.
     """
+    links = materialize(links)
     ends = links.groupBy("link").agg(F.min("member").alias("low"), F.max("member").alias("top"))
-    shared = ends.where(F.col("low") < F.col("top")).drop("top")
+    shared = materialize(ends.where(F.col("low") < F.col("top")).drop("top"))
     roots = connected_components(lookup(links, shared, ["link"]).select("member", "low"))
-    roots = Snapshot.of(roots.union(roots.select("root", "root").distinct()))
+    roots = materialize(roots.union(roots.select("root", "root").distinct()))
 
-    placed = materialize(lookup(members, roots, ["member"], "left"))
+    placed = materialize(members.join(roots, "member", "left"))
     tied = placed.where(F.col("root").isNotNull())
     totals = tied.groupBy("root").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
     alone = placed.where(F.col("root").isNull()).withColumns({"root": F.col("member"), **sums})
-    return lookup(tied, totals, ["root"]).unionByName(alone)
+    return lookup(tied, materialize(totals), ["root"]).unionByName(alone)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = edges.toDF("member", "root").limit(0)
     while not edges.isEmpty():
         merged = _tree_roots(edges.groupBy("high").agg(F.min("low")).toDF("member", "root"))
-        roots = _redirect(roots, "root", merged).union(merged.rows)
+        roots = materialize(_redirect(roots, "root", merged).union(merged))
         edges = _between_different(_redirect(_redirect(edges, "high", merged), "low", merged))
     return roots
 
@@ -47,18 +48,18 @@ def _between_different(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _tree_roots(parents: DataFrame) -> Snapshot:
+def _tree_roots(parents: DataFrame) -> DataFrame:
     """Follow parents to the top, doubling the distance covered at every step."""
-    pointers = Snapshot.of(parents.withColumn("at_top", F.lit(False)))
-    while not (climbing := pointers.rows.where(~F.col("at_top"))).isEmpty():
-        onward = lookup(climbing, pointers.renamed("root", "next", "next_at_top"), ["root"], "left")
+    pointers = materialize(parents.withColumn("at_top", F.lit(False)))
+    while not (climbing := pointers.where(~F.col("at_top"))).isEmpty():
+        onward = lookup(climbing, pointers.toDF("root", "next", "next_at_top"), ["root"], "left")
         moved = onward.select(
             "member", F.coalesce("next", "root"), F.coalesce("next_at_top", F.lit(True))
         )
-        pointers = Snapshot.of(pointers.rows.where("at_top").union(moved))
-    return pointers.narrowed(lambda rows: rows.drop("at_top"))
+        pointers = materialize(pointers.where("at_top").union(moved))
+    return pointers.drop("at_top")
 
 
-def _redirect(rows: DataFrame, column: str, roots: Snapshot) -> DataFrame:
-    found = lookup(rows, roots.renamed(column, "target"), [column], "left")
+def _redirect(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    found = lookup(rows, roots.toDF(column, "target"), [column], "left")
     return found.withColumn(column, F.coalesce("target", column)).drop("target")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import Snapshot, materialize
+from tenderlake.operators.snapshot import materialize
 from tenderlake.session import shuffle_partitions
 
 MAX_EDITS = 2
@@ -37,12 +37,12 @@ def similar_pairs(
     # Deletions cost the square of the length, so long strings put up with larger crowds.
     limit = crowd_size * F.greatest(F.lit(1), F.pow(F.max(F.length("text")) / 24, 2))
     crowded = own.groupBy("segment").agg((F.count("*") > limit).alias("crowded"))
-    crowded = Snapshot.of(crowded.where("crowded").select("segment"))
+    crowded = materialize(crowded.where("crowded").select("segment"))
 
     quiet = lookup(own, crowded, ["segment"], "anti")
     quiet = quiet.select(*keys, "segment", F.col("item").alias("other"))
     candidates = lookup(probes, quiet, [*keys, "segment"]).select(*keys, "item", "other")
-    if not crowded.rows.isEmpty():
+    if not crowded.isEmpty():
         in_crowds = lookup(probes, crowded, ["segment"], "semi").select(*strings.columns)
         candidates = candidates.union(_by_deletions(in_crowds.distinct(), keys))
 
@@ -92,6 +92,9 @@ def _by_deletions(strings: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("text", without(F.col("text"), F.col("first")))
         .withColumn("second", F.explode(F.sequence("first", past_end)))
         .select("string", F.xxhash64(*keys, without(F.col("text"), F.col("second"))).alias("rest"))
+        # A run of one letter gives the same variant many times. The join reuses this shuffle.
+        .repartition("rest")
+        .distinct()
     )
     meetings = variants.alias("a").join(variants.alias("b").hint("merge"), "rest")
     pairs = meetings.select("a.string", F.col("b.string").alias("partner"))

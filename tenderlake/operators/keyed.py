@@ -5,24 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.operators.sieve import sift
 from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import materialize
 
 
-def known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys without nulls that both frames hold, once each.
+def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``batch`` that ``stored`` lacks, each with the ``count`` of its rows.
 
-    A small batch scans the keys of a large table, but does not shuffle them.
+    Only keys are shuffled, and of a large table hardly more than a small batch offers. A key
+    with a null is never new, or every rerun would add it again.
     """
-    offered = batch.select(*keys).dropna().distinct()
-    return lookup(stored.select(*keys), offered, keys, "semi").distinct()
+    offered = materialize(batch.dropna(subset=list(keys)).groupBy(*keys).count())
+    known = sift(stored.select(*keys), offered, keys).distinct()
+    return materialize(offered.join(known, list(keys), "anti"))
 
 
 def with_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key ``stored`` lacks, repeats included.
-
-    A key with a null is never new, or every rerun would add it again.
-    """
-    return lookup(batch.dropna(subset=list(keys)), known_keys(batch, stored, keys), keys, "anti")
+    """The rows of ``batch`` whose key is new, repeats included. The others are not shuffled."""
+    new = new_keys(batch, stored, keys)
+    return lookup(sift(batch, new, keys), new.select(*keys), keys, "semi", counts=new)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -35,12 +37,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def repeated_values(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-    """The non-null values of a column that occur in more than one row of a group."""
+    """The non-null values of a column whose ``count`` in a group is more than one."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(*within, column).count()
-    return counts.where(F.col("count") > 1).drop("count")
+    return counts.where(F.col("count") > 1)
 
 
 def flag_repeats(rows: DataFrame, column: str, flag: str) -> DataFrame:
     """Add a flag that is true for every row whose non-null value also occurs in another row."""
-    repeated = repeated_values(rows, column).withColumn(flag, F.lit(True))
-    return lookup(rows, repeated, [column], "left").fillna({flag: False})
+    repeated = materialize(repeated_values(rows, column))
+    flags = repeated.select(column, F.lit(True).alias(flag))
+    return lookup(rows, flags, [column], "left", counts=repeated).fillna({flag: False})

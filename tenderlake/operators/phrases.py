@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions import text
 from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import Snapshot
+from tenderlake.operators.snapshot import materialize
 
 
 def find_phrases(texts: DataFrame, body: str, phrases: DataFrame, phrase: str) -> DataFrame:
@@ -17,11 +17,11 @@ def find_phrases(texts: DataFrame, body: str, phrases: DataFrame, phrase: str) -
     """
     words = F.col("words")
     wanted = phrases.withColumn("words", text.words(F.col(phrase))).drop(phrase)
-    wanted = Snapshot.of(wanted.where(F.size(words) > 0))
-    openings = wanted.narrowed(
-        lambda rows: rows.select(words[0].alias("word"), F.size(words).alias("length")).distinct()
+    wanted = materialize(wanted.where(F.size(words) > 0))
+    openings = materialize(
+        wanted.select(words[0].alias("word"), F.size(words).alias("length")).distinct()
     )
-    [longest] = wanted.rows.agg(F.zeroifnull(F.max(F.size(words)))).first()
+    [longest] = wanted.agg(F.zeroifnull(F.max(F.size(words)))).first()
 
     kept = [name for name in texts.columns if name != body]
     starts = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.ordered import OrderedGroups
 from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import materialize
 
 # Neighbouring buckets of the median's histogram differ by a thousandth of their value.
 _BUCKETS_PER_LOG_UNIT = 1_000
@@ -47,7 +48,7 @@ def largest_with_ties(rows: DataFrame, keys: Sequence[str], value: str, count: i
     largest = first_per_group(values, keys, [F.desc(value)], count)
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc(value)))
     ranks = largest.select(*keys, value, (so_far - F.col("count") + 1).alias("rank"))
-    return lookup(rows, ranks.where(F.col("rank") <= count), [*keys, value])
+    return lookup(rows, materialize(ranks.where(F.col("rank") <= count)), [*keys, value])
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -75,7 +76,8 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFr
         (F.sum("count").over(group.orderBy("bucket")) - F.col("count")).alias("below_bucket"),
     )
     below = F.col("below_bucket")
-    middle = histogram.where(holds(lower_rank, below) | holds(upper_rank, below)).drop("count")
+    middle = histogram.where(holds(lower_rank, below) | holds(upper_rank, below))
+    middle = materialize(middle.drop("count"))
 
     candidates = lookup(values, middle, [*keys, "bucket"]).groupBy(*middle.columns, "value").count()
     ordered = OrderedGroups.of(candidates, [*keys, "bucket"], ["value"])

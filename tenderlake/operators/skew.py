@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.operators.snapshot import Snapshot
 from tenderlake.session import shuffle_partitions
 
 HOT_KEY_SETTING = "spark.tenderlake.hotKeyRows"
@@ -38,16 +37,20 @@ def join_groups(
 
 
 def lookup(
-    rows: DataFrame, facts: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows of any skew to ``facts``, which has few rows per key. Null matches null.
 
-    The keys are counted first, and the rows of hot ones are salted over all partitions. Spark
-    chooses the kind of join. ``how`` is inner, left, semi or anti. Where no key can be hot,
-    ``join_groups`` saves the count.
+    Spark chooses the kind of join. Unless it will broadcast the facts, the rows of hot keys are
+    salted over all partitions. Finding those keys takes a pass over the rows, which a stored
+    frame of each key's ``count`` saves. Where no key can be hot, use ``join_groups`` instead.
+    ``how`` is inner, left, semi or anti.
     """
-    facts = facts.rows if isinstance(facts, Snapshot) else facts
-    if not (hottest := _hot_digests(rows, keys)):
+    if _will_be_broadcast(facts) or not (hottest := _hot_digests(rows, keys, counts)):
         return join_groups(rows, facts, keys, how)
 
     hot = F.xxhash64(*keys).isin(hottest)
@@ -60,7 +63,16 @@ def lookup(
     return join_groups(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_digests(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_digests(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> list[int]:
     least = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    frequent = rows.groupBy(F.xxhash64(*keys).alias("digest")).count().where(F.col("count") > least)
-    return [row.digest for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    digest = F.xxhash64(*keys).alias("digest")
+    counts = rows.groupBy(digest).count() if counts is None else counts.select(digest, "count")
+    hottest = counts.where(F.col("count") > least).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [row.digest for row in hottest]
+
+
+def _will_be_broadcast(facts: DataFrame) -> bool:
+    estimate = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()

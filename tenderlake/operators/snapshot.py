@@ -1,9 +1,8 @@
 """Compute a frame once when several later steps read it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,37 +11,17 @@ from tenderlake.sources.folder import ScratchFolder
 _temporary: ContextVar[list[ScratchFolder]] = ContextVar("temporary_snapshots")
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """A frame written to the shared scratch folder, and its measured size in bytes.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write a frame to the shared scratch folder and read it back.
 
-    Its lineage is cut, and it outlives any executor.
+    Its lineage is cut, and it outlives any executor. Spark decides by the size of these files
+    whether to broadcast them, so they get no dictionaries, which can shrink rows without limit.
     """
-
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Snapshot":
-        """Compute and write the rows now."""
-        spark = rows.sparkSession
-        folder = ScratchFolder(spark, "snapshot")
-        _temporary.get([]).append(folder)
-        rows.write.parquet(folder.path)
-        return cls(spark.read.schema(rows.schema).parquet(folder.path), folder.size())
-
-    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Snapshot":
-        """Fewer rows or columns of this snapshot, whose size still bounds theirs."""
-        return Snapshot(narrow(self.rows), self.size)
-
-    def renamed(self, *names: str) -> "Snapshot":
-        """The same snapshot under other column names, in order."""
-        return Snapshot(self.rows.toDF(*names), self.size)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write a frame to the shared scratch folder and read it back."""
-    return Snapshot.of(rows).rows
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, "snapshot")
+    _temporary.get([]).append(folder)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, compression="snappy")
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

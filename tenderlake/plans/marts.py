@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions import dates, numbers
@@ -40,7 +40,7 @@ STAGED_INPUTS = (
 _COMBINED_BY = {
     "notices": F.sum,
     "high_value": F.sum,
-    "estimate": F.sum,
+    "estimate": numbers.total,
     "largest": F.max,
     "first_published": F.min,
     "last_published": F.max,
@@ -62,10 +62,10 @@ def to_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
-def combine(totals: DataFrame) -> DataFrame:
-    """Add up the totals that agree in every key."""
+def combine(totals: DataFrame, keys: Sequence[str] = _ALL_KEYS) -> DataFrame:
+    """Add up the totals that agree in these keys."""
     measures = [aggregate(name).alias(name) for name, aggregate in _COMBINED_BY.items()]
-    return totals.groupBy(*_ALL_KEYS, "open_until").agg(*measures)
+    return totals.groupBy(*keys, "open_until").agg(*measures)
 
 
 def advance(totals: DataFrame, today: date) -> DataFrame:
@@ -86,12 +86,15 @@ def by_state(totals: DataFrame) -> DataFrame:
 
 def by_method(totals: DataFrame) -> DataFrame:
     """Volume, value, reach and share of all notices for each procurement method."""
-    methods = totals.groupBy(*METHOD_KEYS).agg(
+    # Two distinct counts triple the rows that they are given, so those are reduced first.
+    buyers = combine(totals, [*METHOD_KEYS, "uf", "orgao_cnpj"])
+    methods = buyers.groupBy(*METHOD_KEYS).agg(
         *_volume_and_value(),
         F.count_distinct("uf").alias("total_ufs"),
         F.count_distinct("orgao_cnpj").alias("total_orgaos"),
     )
-    methods = methods.withColumn("everything", totals.agg(F.sum("notices")).scalar())
+    # This window sees one row per method.
+    methods = methods.withColumn("everything", F.sum("total_licitacoes").over(Window.partitionBy()))
     share = numbers.rounded_percentage(F.col("total_licitacoes"), F.col("everything"), 2)
     return methods.withColumn("pct_do_total", share).drop("everything")
 
@@ -115,12 +118,13 @@ def _active_share() -> Column:
 
 
 def _volume_and_value() -> list[Column]:
+    estimate = numbers.total("estimate")
     return [
         F.sum("notices").alias("total_licitacoes"),
         _active().alias("total_ativas"),
         F.sum("high_value").alias("total_alto_valor"),
-        numbers.to_cents(F.sum("estimate")).alias("valor_total"),
-        numbers.mean_to_cents(F.sum("estimate"), F.sum("notices")).alias("valor_medio"),
+        numbers.to_cents(estimate).alias("valor_total"),
+        numbers.mean_to_cents(estimate, F.sum("notices")).alias("valor_medio"),
     ]
 
 

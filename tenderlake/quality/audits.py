@@ -7,9 +7,12 @@ from tenderlake import rules, schemas
 from tenderlake.functions import dates, text
 from tenderlake.operators.keyed import repeated_values
 from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import materialize
 from tenderlake.plans.landing import to_landing
 from tenderlake.plans.staging import DECODED, stage
 
+_DIGEST_LENGTH = 64
+
 
 def load_summary(landing: DataFrame) -> DataFrame:
     """One row that shows where loading stands: rows, distinct ids and the latest collection."""
@@ -24,7 +27,8 @@ def repeated_control_numbers(landing: DataFrame) -> DataFrame:
     """Control numbers in more than one row. Several ids mean that a notice was landed twice."""
     number = "numero_controle_pncp"
     rows = landing.select(number, "id", "data_coleta")
-    repeats = lookup(rows, repeated_values(rows, number), [number], "semi")
+    repeated = materialize(repeated_values(rows, number))
+    repeats = lookup(rows, repeated.select(number), [number], "semi", counts=repeated)
     return repeats.groupBy(number).agg(
         F.count("*").alias("occurrences"),
         F.count_distinct("id").alias("distinct_ids"),
@@ -76,6 +80,7 @@ def profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values, the commonest value's rows, blanks and length.
 
     All columns are counted by value in one pass, and the statistics come from those counts.
+    A long text is shuffled as its digest.
     """
     names = rows.columns
     text_positions = [at for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
@@ -85,10 +90,17 @@ def profile(rows: DataFrame) -> DataFrame:
         return (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string")
 
     cells = rows.select(F.posexplode(F.array(*[as_text(*column) for column in rows.dtypes])))
-    counts = cells.groupBy("pos", F.col("col").alias("value")).count()
+    cell = F.col("col")
+    counts = cells.groupBy(
+        "pos",
+        F.when(F.length(cell) < _DIGEST_LENGTH, cell).otherwise(F.sha2(cell, 256)).alias("value"),
+        F.length(cell).alias("length"),
+        (text.strip(cell) == "").alias("is_blank"),
+    ).count()
     # A count of zero for every column keeps them all in the profile of an empty table.
     zeros = rows.sparkSession.range(0, len(names), numPartitions=1)
-    counts = counts.union(zeros.select(F.col("id").cast("int"), F.lit(None), F.lit(0)))
+    zeros = zeros.select(F.col("id").cast("int").alias("pos"), F.lit(0).alias("count"))
+    counts = counts.unionByName(zeros, allowMissingColumns=True)
 
     value, is_text = F.col("value"), F.col("pos").isin(text_positions)
 
@@ -101,8 +113,8 @@ def profile(rows: DataFrame) -> DataFrame:
         F.sum(count_where(value.isNull())).alias("null_rows"),
         F.count(value).alias("distinct_values"),
         F.max(count_where(value.isNotNull())).alias("top_value_rows"),
-        F.when(is_text, F.sum(count_where(text.strip(value) == ""))).alias("blank_rows"),
-        F.when(is_text, F.max(F.length(value))).cast("long").alias("max_length"),
+        F.when(is_text, F.sum(count_where(F.col("is_blank")))).alias("blank_rows"),
+        F.when(is_text, F.max("length")).cast("long").alias("max_length"),
     )
     return columns.drop("pos")
 

@@ -58,15 +58,13 @@ def run_checks(
     """Report ``checked_rows``, ``failures`` and ``passed`` for every check.
 
     ``per`` checks each group of rows on its own. ``only`` leaves rows out of the checks, while
-    their groups are still reported. Each count reads just the columns that it needs.
+    their groups are still reported. One scan serves all checks but those for uniqueness.
     """
     in_scope = F.lit(True) if only is None else only
-    by_row = [check for check in checks if check.kind == NOT_NULL]
-    nulls = [F.count_if(in_scope & _breaks(check)).alias(check.name) for check in by_row]
-    counts = [rows.groupBy(*per).agg(F.count_if(in_scope).alias("checked_rows"), *nulls)]
+    counts = [_failures_by_row(rows, checks, per, in_scope)]
     for check in checks:
-        if check not in by_row:
-            values = _failing_values(rows.where(in_scope), check, per)
+        if check.kind == UNIQUE:
+            values = repeated_values(rows.where(in_scope), check.column, per)
             counts.append(values.groupBy(*per).agg(F.count("*").alias(check.name)))
 
     names = [check.name for check in checks]
@@ -105,7 +103,19 @@ def _breaks(check: Check) -> Column:
     return value.isNull() if check.kind == NOT_NULL else ~value.isin(*check.values)
 
 
-def _failing_values(rows: DataFrame, check: Check, per: Sequence[str]) -> DataFrame:
-    if check.kind == UNIQUE:
-        return repeated_values(rows, check.column, per)
-    return rows.where(_breaks(check)).select(*per, check.column).distinct()
+def _failures_by_row(
+    rows: DataFrame, checks: Sequence[Check], per: Sequence[str], in_scope: Column
+) -> DataFrame:
+    """Count rows, nulls and unaccepted values. Rows without such a value fall into one group."""
+    nulls, unaccepted = {"checked_rows": F.count_if(in_scope)}, {}
+    for check in checks:
+        if check.kind == NOT_NULL:
+            nulls[check.name] = F.count_if(in_scope & _breaks(check))
+        elif check.kind == ACCEPTED_VALUES:
+            unaccepted[check.name] = F.when(in_scope & _breaks(check), F.col(check.column))
+    groups = rows.withColumns(unaccepted).groupBy(*per, *unaccepted)
+    tallies = groups.agg(*[count.alias(name) for name, count in nulls.items()])
+    return tallies.groupBy(*per).agg(
+        *[F.sum(name).alias(name) for name in nulls],
+        *[F.count_distinct(name).alias(name) for name in unaccepted],
+    )

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A streaming batch compiles more than the default hundred classes, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Accepted and rejected rows can then go to their own folders without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for each expression slows the building of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,8 +40,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tenderlake-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_of_this_process()
     return f"{shared.rstrip('/')}/tenderlake-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
@@ -74,3 +76,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
             for action in actions
         ]
     return [action.result() for action in running]
+
+
+@cache
+def _folder_of_this_process() -> str:
+    """In local mode the executors are threads of the driver, and share its disk."""
+    return tempfile.mkdtemp(prefix="tenderlake-")

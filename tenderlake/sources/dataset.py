@@ -25,9 +25,9 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING).parquet(landing_path(data_dir))
 
 
-def source(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected notices, each with its JSON payload as text."""
-    return read_extract(spark, f"{data_dir}/pncp_dados_brutos.parquet", spread=spread)
+    return read_extract(spark, f"{data_dir}/pncp_dados_brutos.parquet")
 
 
 def nested_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def nested_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, f"{data_dir}/pncp_dados_aninhados.parquet", "nested-parquet")
 
 
-def deliveries(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the daily deliveries; ``lote`` numbers the delivery."""
-    return read_extract(spark, f"{data_dir}/pncp_entregas.parquet", "deliveries", spread)
+    return read_extract(spark, f"{data_dir}/pncp_entregas.parquet", "deliveries")
 
 
 def untyped_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,8 @@ def watched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords that each profile watches."""
     path = f"{data_dir}/termos_monitorados.parquet"
     return spark.read.schema(schemas.WATCHED_TERMS).parquet(path)
+
+
+def reader_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions that readers have put to the marts: ``pergunta_id`` and ``pergunta``."""
+    return spark.read.parquet(f"{data_dir}/perguntas_negocio.parquet")

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.operators.ranking import first_rows
-from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import materialize
 from tenderlake.session import shuffle_partitions
-from tenderlake.sources.folder import Folder
 
 # Each kind of extract, with its Spark format and declared schema.
 FORMATS = {
@@ -21,32 +20,19 @@ FORMATS = {
 _JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Spark numbers files with five digits, so more than this would not sort by name.
 _MAX_ORDERED_FILES = 100_000
-# Spark cuts no input into pieces smaller than this.
-_SMALLEST_SPLIT = 4 * 1024**2
 
 
-def read_extract(
-    spark: SparkSession, path: str, file_format: str = "parquet", spread: bool = True
-) -> DataFrame:
-    """Read source rows from a file or folder, under their declared schema.
-
-    Parsing payloads costs far more than reading them, so ``spread`` deals an extract out over
-    the cores if it is too small to give each a piece. A larger one is never shuffled.
-    """
+def read_extract(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read source rows from a file or folder, under their declared schema."""
     spark_format, schema = FORMATS[file_format]
     # A broken JSON line is a broken export: it must not pass as a notice made of nulls.
-    rows = spark.read.load(path, spark_format, schema, mode="FAILFAST")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and Folder(spark, path).size() < cores * _SMALLEST_SPLIT:
-        return rows.repartition(cores)
-    return rows
+    return spark.read.load(path, spark_format, schema, mode="FAILFAST")
 
 
-def write_json_lines(source: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Export the source to a new folder of JSON-lines files that ``read_extract`` restores."""
-    options = {"timestampNTZFormat": _JSON_TIMESTAMP, "maxRecordsPerFile": rows_per_file}
-    writer = source.select(*schemas.SOURCE.names).write.options(**options)
-    writer.json(path, ignoreNullFields=False)
+def write_json_lines(source: DataFrame, path: str, files: int) -> None:
+    """Export the source to a new folder of JSON-lines ``files`` that ``read_extract`` restores."""
+    writer = source.select(*schemas.SOURCE.names).repartition(files).write
+    writer.option("timestampNTZFormat", _JSON_TIMESTAMP).json(path, ignoreNullFields=False)
 
 
 def of_state(source: DataFrame, uf: str) -> DataFrame:
@@ -74,6 +60,6 @@ def write_in_id_order(source: DataFrame, path: str) -> DataFrame:
     sizes = written.groupBy("file_name").count()
     # This window sees one row per file.
     earlier = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
-    placed = lookup(written, sizes.select("file_name", earlier.alias("earlier")), ["file_name"])
+    starts = materialize(sizes.select("file_name", earlier.alias("earlier")))
     position = F.col("earlier") + F.col("row_index") + 1
-    return placed.select(position.alias("position"), *source.columns)
+    return written.join(starts, "file_name").select(position.alias("position"), *source.columns)

@@ -23,10 +23,22 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def exists(self, name: str | None = None) -> bool:
+        """Whether the folder is there, or else the named entry in it."""
+        return self._files.exists(self._child(name) if name else self._root)
+
     def size(self) -> int:
-        """The bytes in all files below the folder, or below the folders that a pattern matches."""
-        matches = self._files.globStatus(self._root)
-        return sum(self._files.getContentSummary(m.getPath()).getLength() for m in matches)
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def files(self) -> dict[str, int]:
+        """The full address and the bytes of each file below the folder, hidden ones aside."""
+        found, listing = {}, self._files.listFiles(self._root, True)
+        while listing.hasNext():
+            status = listing.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found[status.getPath().toString()] = status.getLen()
+        return found
 
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""

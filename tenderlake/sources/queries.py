@@ -12,28 +12,28 @@ from tenderlake.sources.warehouse import Warehouse
 
 def scan_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six source columns, by ascending id."""
-    return dataset.source(spark, data_dir, spread=False).orderBy("id")
+    return dataset.source(spark, data_dir).orderBy("id")
 
 
 def scan_by_uf(spark: SparkSession, data_dir: str, uf: str = "SP") -> DataFrame:
     """The raw source rows of one state, by ascending id."""
-    return extracts.of_state(dataset.source(spark, data_dir, spread=False), uf).orderBy("id")
+    return extracts.of_state(dataset.source(spark, data_dir), uf).orderBy("id")
 
 
 def scan_sample(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The raw source rows with the lowest ids."""
-    return extracts.lowest_ids(dataset.source(spark, data_dir, spread=False), limit)
+    return extracts.lowest_ids(dataset.source(spark, data_dir), limit)
 
 
 def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source written in id order, with each row's position."""
     path = scratch_folder(spark, "ordered-extract")
-    return extracts.write_in_id_order(dataset.source(spark, data_dir, spread=False), path)
+    return extracts.write_in_id_order(dataset.source(spark, data_dir), path)
 
 
 def anti_join_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered messages whose id has not been landed, repeats included."""
-    messages = dataset.deliveries(spark, data_dir, spread=False).select("entrega_id", "lote", "id")
+    messages = dataset.deliveries(spark, data_dir).select("entrega_id", "lote", "id")
     return with_new_keys(messages, dataset.landing(spark, data_dir), ["id"])
 
 

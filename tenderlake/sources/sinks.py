@@ -1,14 +1,19 @@
 """Writes to a table that change nothing when they are made a second time."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.keyed import latest_per_key, with_new_keys
-from tenderlake.operators.skew import lookup
-from tenderlake.operators.snapshot import Snapshot, materialize
-from tenderlake.sources.table import FILE, Notes, Table
+from tenderlake.operators.sieve import sift
+from tenderlake.operators.skew import join_groups, lookup
+from tenderlake.operators.snapshot import materialize
+from tenderlake.sources.table import Load, Notes, Table
+
+FILE_ROWS = 1_000_000
+FILES_PER_RANGE = 32
 
 
 def unknown_to(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,30 +34,55 @@ def append_once(table: Table, rows: DataFrame, mark: Notes) -> None:
         table.append(rows, notes=mark)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    file_rows: int = FILE_ROWS,
+    files_per_range: int = FILES_PER_RANGE,
+) -> None:
     """Let the latest row of each key replace that key's stored rows, unless one is later.
 
     Rows are compared on the ``version`` columns. Any of these that the table does not store
-    only break ties among the offered rows. Just the files that hold a replaced row are
-    rewritten, so the cost follows the size of the change and not that of the table.
+    only break ties among the offered rows. Just the folders that hold a replaced row are
+    rewritten, and they are laid out again as ranges of the key. Amendments mostly concern
+    recent notices, which have neighbouring ids, so later merges leave the old ranges alone.
     """
-    offered = latest_per_key(rows, keys, version)
-    if not table.exists():
-        table.append(offered)
+
+    def in_ranges(merged: DataFrame, most_rows: int) -> Load:
+        files = max(1, math.ceil(most_rows / file_rows))
+        ordered = merged.repartitionByRange(files, *keys, F.xxhash64(*merged.columns))
+        number = F.floor(F.spark_partition_id() / files_per_range)
+        return table.stage_split(ordered.withColumn("range", number), "range").whole()
+
+    offered = materialize(latest_per_key(rows, keys, version))
+    if not table.version().folders:
+        table.commit(in_ranges(offered, offered.count()), append=True)
         return
 
-    offered, stored = materialize(offered), table.read_with_files()
+    winners, touched = _winners_and_their_folders(table, offered, keys, version)
+    stored = table.read(only=touched)
+    bystanders = lookup(stored, winners.select(*keys), keys, "anti")
+    merged = bystanders.union(winners.select(*stored.columns))
+    table.commit(in_ranges(merged, stored.count() + winners.count()), append=True, retire=touched)
+
+
+def _winners_and_their_folders(
+    table: Table, offered: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The offered rows that no stored row is later than, and the folders that hold their keys."""
+    stored, folders = table.read(), table.version().folders
     age = F.struct(*[name for name in version if name in stored.columns])
-    matches = lookup(stored, offered.select(*keys, age.alias("_offered")), keys)
-    is_later = (age > F.col("_offered")).alias("is_later")
-    matches = materialize(matches.select(*keys, FILE, is_later).distinct())
-    outdated = Snapshot.of(matches.where("is_later").select(*keys).distinct())
-
-    winners = lookup(offered, outdated, keys, "anti")
-    touched = lookup(matches, outdated, keys, "anti").select(FILE).distinct()
-    # File names only: fewer than Spark itself lists to plan a scan of the table.
-    files = [name for (name,) in touched.collect()]
-    bystanders = lookup(stored.where(F.col(FILE).isin(files)), winners.select(*keys), keys, "anti")
-    bystanders = bystanders.drop(FILE)
-    rewritten = table.stage(bystanders.union(winners.select(*bystanders.columns)))
-    table.commit(rewritten, append=True, retire=files)
+    folder = F.regexp_extract("_metadata.file_path", ".*/data/(.*)/", 1).alias("_folder")
+    likely = sift(stored.select(*keys, age.alias("_age"), folder), offered, keys)
+    matches = materialize(likely.groupBy(*keys, "_folder").agg(F.max("_age").alias("_age")))
+
+    newest = matches.groupBy(*keys).agg(F.max("_age").alias("_age"))
+    compared = join_groups(offered, newest, keys, "left")
+    winners = materialize(compared.where(F.isnull("_age") | (F.col("_age") <= age)).drop("_age"))
+    replaced = join_groups(matches, winners.select(*keys), keys, "semi")
+    found = {name for (name,) in replaced.select("_folder").distinct().collect()}
+    # Adopted files have no folder of the table's own, and are all laid out at the first touch.
+    any_adopted = not found <= folders.keys()
+    return winners, [name for name in folders if name in found or (any_adopted and ":/" in name)]

@@ -9,13 +9,16 @@ version file names that folder::
 
 Readers follow the highest version and never see a half-written load. A restart needs no
 clean-up, and nothing is ever deleted: ``unused_folders`` tells a retention job what may go.
+Small loads are merged as they pile up, so the folders grow with the data, not with its age.
 A table has one writer at a time.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +26,24 @@ from pyspark.sql.types import StructType
 
 from tenderlake.sources.folder import Folder
 
-FILE = "_file"
+FILE_BYTES = 128 * 1024**2
+MAX_SMALL_LOADS = 24
 
 Notes = Mapping[str, str | int]
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds: some load folders, less the files that a merge has rewritten."""
+    """What a table holds: some load folders with their bytes, and its ``rows`` if they are known.
+
+    ``appended`` has the folders of the rows that this version added; None if it also removed any.
+    """
 
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    retired: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
+    rows: int | None = 0
+    appended: list[str] | None = None
     notes: Notes = field(default_factory=dict)
 
 
@@ -62,6 +70,9 @@ class SplitLoad:
         """The load of one number or plain word; it is empty if no row had that value."""
         return self.loads.get(str(value), Load([], self.schema))
 
+    def whole(self) -> Load:
+        return sum(self.loads.values(), Load([], self.schema))
+
 
 class Table:
     """A table at ``path``. With a declared ``schema`` it reads as empty until the first load."""
@@ -76,37 +87,55 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the current one. Version 0 is the absent table."""
         if number is None:
-            number = max((int(name.split(".")[0]) for name in self._versions.names()), default=0)
+            # Versions are numbered without gaps, so the last is found without listing them.
+            beyond = 1
+            while self._has_version(beyond):
+                beyond *= 2
+            number = bisect_left(range(1, beyond), True, key=lambda n: not self._has_version(n))
         if number == 0:
             return Version()
         return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether any load has been committed, even an empty one."""
-        return bool(self._versions.names())
+        return self._has_version(1)
 
     def has_noted(self, notes: Notes) -> bool:
         """Whether the table's commits have left exactly these values under these names."""
         return notes.items() <= self.version().notes.items()
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later loads do not change them."""
-        version = version or self.version()
-        return self.read_with_files(version).drop(FILE) if version.retired else self._scan(version)
+    def read(
+        self, version: Version | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the current one, or of ``only`` some folders.
 
-    def read_with_files(self, version: Version | None = None) -> DataFrame:
-        """The rows, each with the name of its file. A filter on that name skips whole files."""
+        Later loads do not change them.
+        """
         version = version or self.version()
-        address = F.col("_metadata.file_path") if version.folders else F.lit("")
-        rows = self._scan(version).withColumn(FILE, F.substring_index(address, "/data/", -1))
-        return rows.where(~F.col(FILE).isin(version.retired))
+        if not (self.schema or version.schema):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        schema = self.schema or StructType.fromJson(version.schema)
+        if folders := version.folders if only is None else only:
+            return self.spark.read.schema(schema).parquet(*map(self._address, folders))
+        columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+        return self.spark.range(1).select(*columns).limit(0)
+
+    def count(self) -> int:
+        """The number of rows, without a job if the last commit stated it."""
+        version = self.version()
+        return self.read(version).count() if version.rows is None else version.rows
+
+    def folder(self, name: str) -> Folder:
+        return Folder(self.spark, self._address(name))
 
     def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows added from one version to another, or None if any were also removed."""
-        kept = len(earlier.folders)
-        if later.folders[:kept] != earlier.folders or later.retired != earlier.retired:
+        """The rows added from one version to another; None if that can no longer be told."""
+        steps = [self.version(n + 1).appended for n in range(earlier.number, later.number)]
+        if None in steps:
             return None
-        return self._scan(Version(schema=later.schema, folders=later.folders[kept:]))
+        folders = [name for step in steps for name in step]
+        intact = all(name in later.folders or self.folder(name).exists() for name in folders)
+        return self.read(later, folders) if intact else None
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make these the table's only rows. They may be computed from the table itself."""
@@ -124,7 +153,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Load:
         """Write rows without publishing them."""
         rows, folder = self._conformed(rows), uuid.uuid4().hex
-        rows.write.parquet(f"{self._data}/{folder}")
+        rows.write.parquet(self._address(folder))
         return Load([folder], rows.schema)
 
     def stage_split(self, rows: DataFrame, column: str) -> SplitLoad:
@@ -133,12 +162,12 @@ class Table:
         Columns beyond the declared ones are written too, but readers of the table skip them.
         """
         folder = uuid.uuid4().hex
-        path = f"{self._data}/{folder}"
+        path = self._address(folder)
         schema = self._conformed(rows.drop(column)).schema
         rows.write.partitionBy(column).parquet(path)
         loads = {
             name.partition("=")[2]: Load([f"{folder}/{name}"], schema)
-            for name in Folder(self.spark, path).names()
+            for name in self.folder(folder).names()
         }
         return SplitLoad(self.spark.read.schema(rows.schema).parquet(path), loads, schema)
 
@@ -146,33 +175,60 @@ class Table:
         self,
         load: Load,
         append: bool,
-        retire: Sequence[str] = (),
+        retire: Collection[str] = (),
         notes: Notes | None = None,
+        rows: int | None = None,
     ) -> None:
-        """Publish a load, together with ``notes`` on what it covers.
+        """Publish a load, with ``notes`` on what it covers and the table's ``rows`` if known.
 
-        It either replaces the table, or joins it and takes the place of the files in ``retire``.
+        It either replaces the table, or joins it in place of the folders in ``retire``.
         """
         current = self.version()
-        kept = current if append else Version()
-        version = Version(
-            number=current.number + 1,
-            schema=load.schema.jsonValue(),
-            folders=[*kept.folders, *load.folders],
-            retired=[*kept.retired, *retire],
-            notes={**kept.notes, **(notes or {})},
-        )
-        self._versions.write_text(_version_file(version.number), json.dumps(asdict(version)))
-
-    def compact(self) -> None:
-        """Rewrite the table as one load of evenly sized files."""
-        self.replace(self.read().hint("rebalance"), self.version().notes)
+        appended = load.folders if append and not retire else None
+        notes = {**(current.notes if append else {}), **(notes or {})}
+        retire = retire if append else current.folders
+        current = self._publish(replace(current, rows=rows, notes=notes), load, retire, appended)
+        small = [name for name, size in current.folders.items() if size < FILE_BYTES]
+        if len(small) > MAX_SMALL_LOADS:
+            self.merge(small)
+
+    def merge(
+        self, folders: Collection[str], file_bytes: int = FILE_BYTES, spare: Collection[str] = ()
+    ) -> None:
+        """Rewrite some folders as one, in files of about ``file_bytes``. No row changes.
+
+        ``spare`` has the full addresses of their largest files, which are to stay as they are.
+        """
+        current = self.version()
+        rows, size = self.read(current, folders), sum(map(current.folders.get, folders))
+        if spared := [self.folder(address).size() for address in spare]:
+            rows, size = rows.where(F.col("_metadata.file_size") < min(spared)), size - sum(spared)
+        merged = self.stage(rows.repartition(math.ceil(size / file_bytes)))
+        self._publish(current, merged + Load([*spare], merged.schema), folders, appended=[])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed loads. Ask only while no load is running."""
-        used = {folder.split("/")[0] for folder in self.version().folders}
+        used = {part for folder in self.version().folders for part in folder.split("/")}
         names = Folder(self.spark, self._data).names()
-        return [f"{self._data}/{name}" for name in names if name not in used]
+        return [self._address(name) for name in names if name not in used]
+
+    def _publish(
+        self, before: Version, load: Load, retire: Collection[str], appended: list[str] | None
+    ) -> Version:
+        retired = set(retire)
+        folders = {name: size for name, size in before.folders.items() if name not in retired}
+        folders |= {name: self.folder(name).size() for name in load.folders}
+        number, schema = before.number + 1, load.schema.jsonValue()
+        version = Version(number, schema, folders, before.rows, appended, before.notes)
+        self._versions.write_text(_version_file(number), json.dumps(asdict(version)))
+        return version
+
+    def _has_version(self, number: int) -> bool:
+        return self._versions.exists(_version_file(number))
+
+    def _address(self, folder: str) -> str:
+        """Adopted folders are named by their full address, the table's own relative to it."""
+        return folder if ":/" in folder else f"{self._data}/{folder}"
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Match columns to the declared schema by name; a missing or mistyped one is an error."""
@@ -184,17 +240,6 @@ class Table:
             raise ValueError(f"missing or mistyped columns for {self.path}: {', '.join(misfits)}")
         return rows.select(*self.schema.names)
 
-    def _scan(self, version: Version) -> DataFrame:
-        if not (self.schema or version.schema):
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = self.schema or StructType.fromJson(version.schema)
-        if not version.folders:
-            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-            return self.spark.range(1).select(*columns).limit(0)
-        # Adopted folders are named by their full address, the table's own relative to it.
-        paths = [name if ":/" in name else f"{self._data}/{name}" for name in version.folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 def _version_file(number: int) -> str:
     return f"{number:010}.json"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tenderlake.analytics.keywords import term_matches
 from tenderlake.operators.keyed import latest_per_key
 from tenderlake.operators.ordered import OrderedGroups
-from tenderlake.operators.skew import lookup
+from tenderlake.operators.sieve import sift
 from tenderlake.operators.snapshot import materialize
 from tenderlake.plans.landing import to_landing
 from tenderlake.schemas import INTEGER, LONG, TEXT, TIMESTAMP, struct
@@ -50,8 +50,7 @@ def raise_status_changes(
 
     def handle(batch: DataFrame, mark: BatchMark) -> None:
         arrived = materialize(batch.distinct())
-        remembered = lookup(memory.read(), arrived.select("id").distinct(), ["id"], "semi")
-        remembered = latest_per_key(remembered, ["id"], ["data_coleta"])
+        remembered = latest_per_key(sift(memory.read(), arrived, ["id"]), ["id"], ["data_coleta"])
         # Having no delivery number, a remembered row sorts before all that arrived.
         sequence = arrived.unionByName(remembered, allowMissingColumns=True)
         rows = OrderedGroups.of(sequence, ["id"], arrival).max_before(previous=standing).rows

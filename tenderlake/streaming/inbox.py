@@ -16,15 +16,17 @@ from tenderlake.sources.warehouse import Warehouse
 BatchMark = Mapping[str, str]
 
 
-def read_inbox(spark: SparkSession, path: str) -> DataFrame:
+def read_inbox(spark: SparkSession, path: str, remembered_days: int = 90) -> DataFrame:
     """The stream of messages in a folder.
 
     A delivery is a subfolder of any number of Parquet files. Its sender writes it elsewhere
     and moves it in, in ascending ``lote`` order, so a micro-batch holds whole deliveries.
+
+    Spark keeps the names of the files of the last ``remembered_days`` in memory, and takes any
+    file written that long before the newest one as read. So copy an old delivery, not move it.
     """
     reader = spark.readStream.schema(schemas.DELIVERY)
-    # By default Spark would skip files written a week before the newest one.
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
+    return reader.options(recursiveFileLookup=True, maxFileAge=f"{remembered_days}d").parquet(path)
 
 
 def start(

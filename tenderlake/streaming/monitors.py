@@ -117,7 +117,8 @@ def divert_late_rows(
         seen = arrivals.read().select("lote", "newest").union(batch.select("lote", collected))
         deliveries = seen.groupBy("lote").agg(F.max("newest").alias("newest"))
         watermark = F.max("newest").over(earlier_deliveries) - F.lit(allowed_delay)
-        rows = lookup(batch, deliveries.select("lote", watermark.alias("watermark")), ["lote"])
+        watermarks = materialize(deliveries.select("lote", watermark.alias("watermark")))
+        rows = lookup(batch, watermarks, ["lote"])
         is_late = F.coalesce(collected < F.col("watermark"), F.lit(False))
         days = rows.groupBy("lote", dates.day_of(collected).alias("day")).agg(
             F.count_if(~is_late).alias("on_time_rows"),

@@ -15,6 +15,7 @@ KEYS = {
     "pncp_entregas": ["entrega_id", "lote"],
     "licitacoes_texto": ["linha"],
     "termos_monitorados": ["termo_id", "perfil_id"],
+    "perguntas_negocio": ["pergunta_id"],
 }
 
 # Values at the edges, for the landing table's columns of each type.

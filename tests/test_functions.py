@@ -81,7 +81,7 @@ def test_a_mean_just_below_half_a_cent_is_not_pushed_over_it():
         (Decimal("0"), 0, None),
     ]
     rows = frame("total decimal(38,4), n long, expected double", cases)
-    means = rows.select(numbers.mean_to_cents(F.col("total"), F.col("n")), "expected")
+    means = rows.select(numbers.mean_to_cents(numbers.exact("total"), F.col("n")), "expected")
     assert all(mean == expected for mean, expected in means.collect())
 
 

@@ -50,6 +50,14 @@ def test_a_strict_load_lands_nothing_if_a_row_is_rejected(warehouse):
     assert not warehouse.landing.exists()
 
 
+def test_a_stopped_full_load_keeps_the_earlier_quarantine_and_adds_to_it(warehouse):
+    ingest(source(collected(1), cut_off(2)), warehouse)
+    with pytest.raises(RejectedRows):
+        ingest(source(collected(3), cut_off(4)), warehouse, strict=True)
+    assert values(warehouse.landing.read(), "id") == [1]
+    assert values(warehouse.quarantine.read(), "id") == [2, 4]
+
+
 def test_a_rejected_row_uses_up_its_place_in_a_sample(warehouse):
     ingest(source(collected(3), cut_off(1), collected(2)), warehouse, limit=2)
     assert values(warehouse.landing.read(), "id") == [2]

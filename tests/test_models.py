@@ -41,6 +41,18 @@ def test_codes_match_exactly():
     ]
 
 
+def test_branches_are_decoded_exactly():
+    labels = derived("orgao_poder", ["E", "L", "J", "j", "N", None], "orgao_poder")
+    assert labels == ["Executivo", "Legislativo", "Judiciário", *["Não informado"] * 3]
+
+
+def test_years_and_months_turn_at_midnight_whatever_the_session_zone():
+    moments = [at("2025-12-31T23:59:59.999999"), at("2026-01-01T00:00"), None]
+    expected = [(2025, 12), (2026, 1), (None, None)]
+    assert derived("data_publicacao_pncp", moments, "ano_publicacao", "mes_publicacao") == expected
+    assert derived("data_encerramento", moments, "ano_encerramento", "mes_encerramento") == expected
+
+
 def test_a_limit_belongs_to_the_band_above_it():
     amounts = [None, -1.0, 9_999.99, 10_000.0, 50_000.0, 99_999.99, 100_000.0, 500_000.0, 1e6]
     labels = [rules.NOT_STATED, *rules.VALUE_BANDS]
@@ -69,6 +81,25 @@ def test_an_unstated_estimate_counts_as_zero_in_the_mean():
     ]
 
 
+def test_a_method_counts_stated_places_once_and_half_a_hundredth_of_its_share_goes_up():
+    auctions = [{"modalidade_id": 6, "uf": uf, "orgao_cnpj": uf} for uf in ("sp", "SP ", "", None)]
+    rows = landing(*auctions, {"modalidade_id": 8}, *[{"uf": "AC"}] * 27)
+    mart = models.build_mart(rows, marts.METHOD, TODAY)
+    assert values(mart, "modalidade_id", "total_ufs", "total_orgaos", "pct_do_total") == [
+        (None, 1, 0, 84.38),
+        (6, 2, 3, 12.5),
+        (8, 0, 0, 3.13),
+    ]
+
+
+def test_the_span_of_an_agency_ignores_undated_notices():
+    first, last = at("2025-01-01T00:00:00.000001"), at("2026-02-01")
+    dated = [{"orgao_cnpj": "1", "data_publicacao_pncp": moment} for moment in (last, None, first)]
+    mart = models.build_mart(landing(*dated, {"orgao_cnpj": "2"}), marts.AGENCY, TODAY)
+    spans = values(mart, "total_licitacoes", "primeira_publicacao", "ultima_publicacao")
+    assert spans == [(1, None, None), (3, first, last)]
+
+
 def test_an_empty_landing_table_gives_empty_models(spark, warehouse):
     built = models.run_models(landing(), warehouse, TODAY)
     assert values(models.measure_models(spark, built), "row_count", "notices") == [(0, 0)] * 5
@@ -100,7 +131,7 @@ def test_no_mart_changes_if_one_cannot_be_written(warehouse):
     broken = marts.Mart("broken", (), lambda totals: totals.where(F.raise_error("disk").isNull()))
     totals = marts.to_totals(enrich(stage(landing({"uf": "SP"})), TODAY))
     with pytest.raises(SparkRuntimeException):
-        models.store_marts(totals, warehouse, [marts.STATE, broken])
+        models.replace_marts({m: m.build(totals) for m in (marts.STATE, broken)}, warehouse)
     assert not warehouse.table(marts.STATE.name).exists()
 
 
@@ -113,6 +144,14 @@ def test_a_failed_check_keeps_the_old_marts_and_both_reports(warehouse):
     assert values(warehouse.table("check_reports").read(), "run") == [1] * 9 + [2] * 9
 
 
+def test_a_checked_refresh_rebuilds_only_its_selection(warehouse):
+    later = TODAY + timedelta(days=1)
+    refresh.refresh_if_sound(stage(landing(sound_notice(1))), warehouse, TODAY, ["marts"])
+    refresh.refresh_if_sound(stage(landing()), warehouse, later, ["mart_por_uf"])
+    assert [len(rows) for rows in stored_marts(warehouse)] == [0, 1, 1]
+    assert [models.built_for(warehouse, m) for m in marts.MARTS.values()] == [later, TODAY, TODAY]
+
+
 def test_failing_rows_are_set_aside_with_their_checks(warehouse):
     rows = landing(sound_notice(1, uf=""), sound_notice(2), sound_notice(2, uf=None))
     refresh.refresh_from_sound_rows(stage(rows), warehouse, TODAY)

@@ -3,34 +3,54 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tenderlake.analytics import queries as analytics
-from tenderlake.jobs import models
+from tenderlake.jobs import models, refresh
+from tenderlake.jobs.ingest import INCREMENTAL, LoadReport, ingest
 from tenderlake.operators.keyed import with_new_keys
+from tenderlake.operators.sieve import sift
+from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import materialize
 from tenderlake.plans import marts
 from tenderlake.plans.landing import to_landing
+from tenderlake.plans.staging import stage
+from tenderlake.session import overridden
 from tenderlake.sources import dataset
 from tenderlake.sources import queries as sources
-from tests.rows import TODAY
+from tests.rows import TODAY, collected, landing, source, values
+
+
+def plan_of(rows: DataFrame) -> str:
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def inputs_of(node: str, plan: str) -> list[str]:
+    return re.findall(rf"\) {node}\nInput \[\d+\]: (.*)", plan)
 
 
 @pytest.fixture
-def plan_of(capsys):
-    def explained(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all Parquet writes from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **named):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **named)
 
-    return explained
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
 
 
-def test_a_payload_is_parsed_once_without_python_or_shuffle(spark, data_dir, plan_of):
-    plan = plan_of(to_landing(dataset.source(spark, data_dir, spread=False)))
+def test_a_payload_is_parsed_once_without_python_or_shuffle(spark, data_dir):
+    plan = plan_of(to_landing(dataset.source(spark, data_dir)))
     assert plan.count("explode(array(from_json(") == 1
     assert plan.count("StructField(numeroControlePNCP") == 1
     assert not re.search("Exchange|Python", plan)
 
 
-def test_filters_reach_the_scan(spark, data_dir, plan_of):
+def test_filters_reach_the_scan(spark, data_dir):
     assert "EqualTo(uf,SP)" in plan_of(sources.scan_by_uf(spark, data_dir))
     pushed = re.search("PushedFilters: .*", plan_of(analytics.closing_soon(spark, data_dir)))[0]
     assert "GreaterThanOrEqual(valor_total_estimado" in pushed
@@ -38,16 +58,43 @@ def test_filters_reach_the_scan(spark, data_dir, plan_of):
 
 
 @pytest.mark.parametrize("mart", marts.MARTS.values(), ids=marts.MARTS)
-def test_a_mart_reads_no_free_text_and_adds_up_before_it_shuffles(spark, data_dir, plan_of, mart):
+def test_a_mart_reads_no_free_text_and_adds_up_before_it_shuffles(spark, data_dir, mart):
     plan = plan_of(models.build_mart(dataset.landing(spark, data_dir), mart, TODAY))
     assert "partial_sum" in plan
-    assert not re.search("objeto|Window|Join", plan)
+    assert plan.count("ReadSchema") == 1 and not re.search("objeto|Join", plan)
+    assert all("total_licitacoes" in columns for columns in inputs_of("Window", plan))
 
 
-def test_a_top_list_is_cut_before_its_shuffle(spark, data_dir, plan_of):
+def test_a_top_list_is_cut_before_its_shuffle(spark, data_dir):
     assert "row_number(), 20, Partial" in plan_of(analytics.top_object_words(spark, data_dir))
 
 
-def test_known_ids_are_not_broadcast_beyond_the_threshold(spark, data_dir, plan_of, as_if_large):
+def test_known_ids_are_not_broadcast_beyond_the_threshold(spark, data_dir, as_if_large):
     new = with_new_keys(dataset.source(spark, data_dir), dataset.landing(spark, data_dir), ["id"])
-    assert "Broadcast" not in plan_of(new)
+    [bounded_bitmap] = inputs_of("BroadcastExchange", plan_of(new))
+    assert re.fullmatch(r"\[_word#\w+, _bits#\w+\]", bounded_bitmap)
+
+
+def test_many_rows_are_not_broadcast_for_compressing_well(spark):
+    keys = spark.range(0, 200_000, numPartitions=1).selectExpr("id % 2 AS a", "id div 9999 AS b")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" not in plan_of(lookup(keys, materialize(keys), ["a", "b"], "semi"))
+
+
+def test_a_daily_load_of_mostly_known_ids_shuffles_no_payload(warehouse, as_if_large, written_plans):
+    warehouse.landing.replace(landing(*({"id": n} for n in range(990))))
+    offered = source(*map(collected, range(1, 1000)), collected(0, srp="maybe"))
+    assert ingest(offered, warehouse, INCREMENTAL) == LoadReport(10, 1, 1000)
+    assert values(warehouse.quarantine.read(), "id") == [0]
+
+    shuffled = inputs_of("Exchange", "".join(written_plans))
+    assert shuffled and not re.search("dados_json|original", "".join(shuffled))
+    assert sift(offered, offered.where("id >= 990"), ["id"]).count() == 10
+
+
+def test_all_marts_and_checks_scan_the_landing_table_thrice(
+    spark, data_dir, warehouse, written_plans
+):
+    models.run_models(dataset.landing(spark, data_dir), warehouse, TODAY)
+    refresh.record_checks(stage(dataset.landing(spark, data_dir)), warehouse)
+    assert len(re.findall("Location: .*raw_licitacoes", "".join(written_plans))) == 3

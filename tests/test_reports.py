@@ -4,8 +4,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from tenderlake.analytics import agencies, deadlines, trends
-from tenderlake.entities import purchases
+from tenderlake.analytics import agencies, amounts, breakdowns, deadlines, keywords, trends
+from tenderlake.entities import identities, purchases
 from tests.rows import TODAY, at, landing, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -16,6 +16,10 @@ def published(day: int, **columns) -> dict:
     return {"orgao_cnpj": "1", "data_publicacao_pncp": moment, **columns}
 
 
+def priced(estimate: float | None, **columns) -> dict:
+    return {"valor_total_estimado": estimate, **columns}
+
+
 def test_a_notice_and_its_method_leave_the_trailing_period_after_thirty_days():
     methods = {0: 6, 29: 8, 30: None, 59: 8, 60: 6, 100: None}
     rows = landing(*(published(day, modalidade_id=method) for day, method in methods.items()))
@@ -81,3 +85,108 @@ def test_only_stated_values_of_one_kind_link_notices():
     )
     families = purchases.families(rows)
     assert values(families) == [(1, 1, 1), (2, 2, 2), (3, 2, 2), (4, 4, 1), (5, 5, 1)]
+
+
+def test_a_subtotal_is_told_from_an_unknown_town_and_counts_an_agency_once():
+    rows = landing(
+        priced(1.5, uf="ac", municipio="Xapuri", orgao_cnpj="1", data_encerramento=at("2026-03-01")),
+        priced(None, uf="AC", orgao_cnpj="1"),
+    )
+    assert values(breakdowns.by_place(rows, TODAY)) == [
+        ("region", "Norte", None, None, 2, 1, 1.5, 1),
+        ("state", "Norte", "AC", None, 2, 1, 1.5, 1),
+        ("total", None, None, None, 2, 1, 1.5, 1),
+        ("town", "Norte", "AC", None, 1, 0, 0.0, 1),
+        ("town", "Norte", "AC", "Xapuri", 1, 1, 1.5, 1),
+    ]
+
+
+def test_in_the_cube_null_means_all_and_never_unknown():
+    rows = landing(priced(100_000.0, orgao_esfera="F", srp=False), priced(None))
+    assert set(values(breakdowns.by_kind_of_buyer(rows))) == {
+        (level, branch, srp, *figures)
+        for level, *figures in [
+            ("Federal", 1, 1, 100_000.0, 100_000.0, 0),
+            ("Não informado", 1, 0, 0.0, 0.0, 0),
+            (None, 2, 1, 100_000.0, 50_000.0, 0),
+        ]
+        for branch in ("Não informado", None)
+        for srp in (False, None)
+    }
+
+
+def test_empty_value_bands_are_listed():
+    bands = breakdowns.by_value_band(landing(*map(priced, (None, -1.0, 10_000.0, 10_000.5))))
+    assert values(bands, "band_order", "notices", "estimate_total", "pct_of_method") == [
+        (1, 1, 0.0, 25.0),
+        (2, 1, -1.0, 25.0),
+        (3, 2, 20_000.5, 50.0),
+        *[(band, 0, 0.0, 0.0) for band in (4, 5, 6, 7)],
+    ]
+
+
+def test_closing_soon_runs_from_today_through_the_whole_seventh_day():
+    moments = ["2026-02-28T23:59:59", "2026-03-01", "2026-03-08T23:59:59", "2026-03-09"]
+    rows = [priced(v, data_encerramento=at(m)) for m in moments for v in (99_999.99, 100_000.0)]
+    assert values(deadlines.closing_soon(landing(*rows), TODAY), "dias_para_encerramento") == [0, 7]
+
+
+def test_savings_need_both_amounts_and_an_even_count_has_a_mean_median():
+    pairs = [(100.0, 50.0), (100.0, 75.0), (100.0, 100.0), (200.0, 400.0), (0.0, 9.0), (9.0, None)]
+    rows = landing(*(priced(estimate, valor_total_homologado=award) for estimate, award in pairs))
+    [savings] = values(amounts.award_savings(rows))
+    assert savings == (None, "Não informado", 4, 1, 500.0, 625.0, 125.0, 0.875)
+
+
+def test_an_outlier_lies_strictly_above_a_hundred_lower_medians():
+    rows = landing(*map(priced, (0.0, 1.0, 1.0, 2.0, 46.0, 200.0, 250.0)))
+    assert values(amounts.estimate_outliers(rows)) == [(None, None, None, 250.0, 2.0, 125.0, 50.0)]
+
+
+def test_buyers_who_spend_the_same_are_ranked_by_tax_id():
+    spends = [("b", 0.1), ("b", 0.2), ("a", 0.3), ("c", 0.4), ("d", -5.0), (None, 9.0)]
+    rows = landing(*(priced(estimate, orgao_cnpj=agency) for agency, estimate in spends))
+    assert values(agencies.top_buyers(rows, 2)) == [
+        (None, 1, "c", 1, 0.4, 40.0),
+        (None, 2, "a", 1, 0.3, 30.0),
+    ]
+    ranked = values(agencies.spend_concentration(rows), "position", "orgao_cnpj", "cumulative_pct")
+    assert ranked == [(1, "c", 40.0), (2, "a", 70.0), (3, "b", 100.0)]
+
+
+def test_a_cohort_counts_each_agency_once_a_month():
+    days = [("1", 0), ("1", 59), ("1", 60), ("2", 30), ("3", 31), (None, 0)]
+    rows = landing(*(published(day, orgao_cnpj=agency) for agency, day in days))
+    assert values(agencies.cohorts(rows)) == [
+        (date(2026, 1, 1), 0, 2, 2, 100.0),
+        (date(2026, 1, 1), 2, 1, 2, 50.0),
+        (date(2026, 2, 1), 0, 1, 1, 100.0),
+    ]
+
+
+def test_a_word_counts_once_per_notice_and_ties_go_by_the_alphabet():
+    texts = ["Água, ÁGUA e café", "agua e pães", None]
+    top = keywords.top_words(landing(*({"objeto_compra": text} for text in texts)), 2)
+    assert values(top, "position", "word", "notices") == [(1, "agua", 2), (2, "cafe", 1)]
+
+
+def test_an_agency_is_followed_through_changes_of_name_and_tax_id():
+    names = [("1", "Beta"), ("2", "BÉTA"), ("2", "alfa"), ("2", " "), ("3", "Alfa."), ("4", None)]
+    place = {"uf": "SP", "municipio": "Itu"}
+    rows = landing(*(priced(1.0, orgao_cnpj=n, orgao_razao_social=s, **place) for n, s in names))
+    records = values(identities.master_records(rows))
+    assert (records[1], records[3]) == (("2", "ALFA", 2, 1, 3, 3.0), ("4", None, 0, 1, 1, 1.0))
+    groups = values(identities.identity_groups(rows))
+    assert groups == [*[(tax_id, "1", 3, 5) for tax_id in "123"], ("4", "4", 1, 1)]
+    resolved = values(identities.resolved_agencies(rows))
+    assert resolved == [("1", "2", "ALFA", 3, 5, 5.0), ("4", "4", None, 1, 1, 1.0)]
+
+
+def test_a_purchase_counts_once_in_the_state_of_its_latest_notice():
+    notices = [(1, 0, "AC", 10.0), (2, 1, "SP", 20.0), (2, 1, "SP", 20.0), (None, 2, "SP", 1.0)]
+    rows = [
+        priced(estimate, **published(day), id=notice, uf=uf, identificador_certame="same")
+        for notice, day, uf, estimate in notices
+    ]
+    counted = values(purchases.counted_once(landing(*rows)))
+    assert counted == [("AC", 1, 10.0, 0, 0.0), ("SP", 3, 41.0, 2, 21.0)]

@@ -8,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tenderlake.jobs.compaction import compact
 from tenderlake.schemas import LONG, TEXT, struct
 from tenderlake.sources import extracts, sinks
 from tenderlake.sources.database import Database
 from tenderlake.sources.folder import Folder
-from tenderlake.sources.table import FILE
+from tenderlake.sources.table import MAX_SMALL_LOADS, Table
 from tests.rows import at, embedded_database, frame, source, values
 
 SCHEMA = struct(id=LONG, day=LONG, note=TEXT)
@@ -95,19 +96,57 @@ def test_an_upsert_replaces_unless_a_stored_row_is_later(table):
         ]
 
 
-def test_an_upsert_rewrites_only_touched_files_and_leaves_adopted_ones_as_they_are(table, tmp_path):
+def test_an_upsert_lays_adopted_files_out_once_and_then_rewrites_only_touched_ranges(
+    table, tmp_path
+):
+    existing = str(tmp_path / "data" / "existing")
+    notes(*((n * 37 % 100, 1) for n in range(100))).write.parquet(existing)
+    table.adopt(existing)
+    layouts = []
+    for amended in (99, 98):
+        sinks.upsert(table, notes((amended, 2)), ["id"], ["day"], file_rows=13, files_per_range=2)
+        layouts.append(set(table.version().folders))
+
+    assert (len(layouts[0]), len(layouts[0] - layouts[1])) == (4, 1)
+    assert values(table.read(), "id", "day") == [(n, 2 if n >= 98 else 1) for n in range(100)]
+    assert values(table.spark.read.parquet(existing), "day") == [1] * 100
+
+
+def test_hundreds_of_commits_leave_few_folders_and_small_versions(table, monkeypatch):
+    rows = notes(*((n,) for n in range(200))).withColumn("load", F.col("id"))
+    written = table.stage_split(rows, "load")
+    monkeypatch.delattr(Folder, "names")
+    for load in range(200):
+        table.commit(written.part(load), append=True, rows=load + 1)
+        if load == 149:
+            earlier = table.version()
+
+    assert len(table.read().inputFiles()) <= MAX_SMALL_LOADS
+    assert max(file.stat().st_size for file in Path(table.path).glob("versions/*.json")) < 2_500
+    assert (table.count(), values(table.read(), "id")) == (200, list(range(200)))
+    assert values(table.appended_between(earlier, table.version()), "id") == list(range(150, 200))
+
+
+def test_compaction_spares_large_files_and_survives_a_failure(table, tmp_path, monkeypatch):
     existing = str(tmp_path / "existing")
-    for rows in (notes((1, 1), (2, 1)), notes((3, 1))):
+    for rows in (notes(*((n, n, str(n)) for n in range(5000))), notes((1,)), notes((None,))):
         rows.coalesce(1).write.parquet(existing, mode="append")
+    large = max(Path(existing).glob("*.parquet"), key=lambda file: file.stat().st_size)
     table.adopt(existing)
-    before = dict(values(table.read_with_files(), "id", FILE))
+    table.append(notes((1,), (1,)))
+    before, rows = table.version(), values(table.read())
 
-    sinks.upsert(table, notes((1, 2)), ["id"], ["day"])
-    after = dict(values(table.read_with_files(), "id", FILE))
-    assert [key for key in before if before[key] == after[key]] == [3]
-    table.compact()
-    assert values(table.read(), "id", "day") == [(1, 2), (2, 1), (3, 1)]
-    assert values(table.spark.read.parquet(existing), "day") == [1, 1, 1]
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Table, "_publish")
+        compact(table, file_bytes=40_000)
+    assert table.version() == before
+
+    for _ in range(2):
+        compact(table, file_bytes=40_000)
+    files = [Path(file).name for file in table.read().inputFiles()]
+    assert len(files) == 2 and large.name in files and values(table.read()) == rows
+    assert table.version().number == before.number + 1
+    assert table.appended_between(before, table.version()).isEmpty()
 
 
 def test_a_rewritten_file_is_not_opened_again(table):
@@ -127,7 +166,7 @@ def test_a_marked_append_happens_once(table):
 
 def test_json_lines_lose_nothing(spark, tmp_path):
     rows, export = source(*AWKWARD_ROWS), tmp_path / "export"
-    extracts.write_json_lines(rows.coalesce(1), str(export), rows_per_file=2)
+    extracts.write_json_lines(rows.coalesce(1), str(export), files=2)
     assert len(list(export.glob("*.json"))) == 2
     assert values(extracts.read_extract(spark, str(export), "json")) == values(rows)
 
@@ -163,6 +202,11 @@ def test_a_database_is_read_whole_and_evenly_despite_gaps_in_the_ids(spark):
     assert len(sizes) == 4 and max(sizes) <= 125
 
 
+def test_a_database_picks_the_sample_itself(spark):
+    sample = embedded_database(source(*AWKWARD_ROWS, {"id": None})).read_sample(spark, 2)
+    assert values(sample) == values(source(*AWKWARD_ROWS[1:]))
+
+
 @pytest.mark.parametrize("ids", [[], [7]])
 def test_a_database_with_fewer_rows_than_connections(spark, ids):
     database = embedded_database(source(*({"id": n} for n in ids)))
