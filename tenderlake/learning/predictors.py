@@ -1,14 +1,14 @@
 """Predict a missing or future column of a notice from its other columns.
 
-Every predictor describes a notice as a set of tokens and fits a linear model on the commonest
-of them. Nulls and unseen values then need no special care: an unknown token is ignored.
+Every predictor describes a notice as a set of tokens and fits a linear model on their hashes.
+So every token counts, no vocabulary is kept, and nulls and unseen values need no special care.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,25 @@ from pyspark.sql import functions as F
 
 from tenderlake import rules
 from tenderlake.functions import text
-from tenderlake.learning.tokens import fit_counter
 from tenderlake.operators.snapshot import materialize
 
+FEATURES = 2**16
+
+_EXAMPLES_PER_TASK = 50_000
+
 
 class Predictor(ABC):
-    """What is known of a notice, what is to be learnt, and how."""
+    """What is known of a notice, what is to be learnt, and how.
+
+    Tokens are hashed into so many ``features``, and the model has a coefficient for each of them
+    and each class. Tokens that share a feature blur each other, so a larger history deserves more.
+    """
+
+    # What to predict for every notice when there is none to learn from; None if nothing will do.
+    FALLBACK: float | str | None = None
+
+    def __init__(self, features: int = FEATURES):
+        self.features = features
 
     @abstractmethod
     def tokens(self) -> Column:
@@ -36,23 +49,29 @@ class Predictor(ABC):
         """The columns that scoring adds."""
 
     @abstractmethod
+    def estimators(self, total_weight: float) -> list[Estimator]:
+        """The stages that follow the hashing of tokens."""
+
     def examples(self, described: DataFrame) -> DataFrame:
         """Merge notices that look alike into weighted examples, which trains the same model."""
-
-    @abstractmethod
-    def estimators(self, total_weight: float) -> list[Estimator]:
-        """The stages that follow the counting of tokens."""
+        return described.groupBy("tokens", "target").agg(F.count("*").alias("weight"))
 
     def train(self, history: DataFrame, path: str) -> None:
         """Fit on the notices that state the target, and store the model in a new folder."""
         known = history.where(self.target().isNotNull())
         described = known.select(self._token_set().alias("tokens"), self.target().alias("target"))
         examples = materialize(self.examples(described))
-        [total_weight] = examples.agg(F.sum("weight")).first()
-        if not total_weight:
-            raise ValueError(f"{type(self).__name__} has no notices to learn from")
-        counter = fit_counter(examples, "tokens")
-        Pipeline(stages=[counter, *self.estimators(total_weight)]).fit(examples).save(path)
+        count, total_weight = examples.agg(F.count("*"), F.sum("weight")).first()
+        if not count:
+            if self.FALLBACK is None:
+                raise ValueError(f"{type(self).__name__} has no notices to learn from")
+            blank = F.lit([""]), F.lit(self.FALLBACK), F.lit(1)
+            examples = history.sparkSession.range(1).select(*blank).toDF(*examples.columns)
+        # The solvers add up in the order of the rows, which must not depend on the input's files.
+        examples = examples.repartition(1 + count // _EXAMPLES_PER_TASK, "tokens", "target")
+        hashing = HashingTF(numFeatures=self.features, inputCol="tokens", outputCol="features")
+        pipeline = Pipeline(stages=[hashing, *self.estimators(total_weight or 1)])
+        pipeline.fit(examples.sortWithinPartitions("tokens", "target")).save(path)
 
     def score(self, notices: DataFrame, path: str) -> DataFrame:
         """Add the predictions of the model stored at ``path``."""
@@ -66,21 +85,22 @@ class Predictor(ABC):
 
 
 class Regressor(Predictor):
-    """Ridge regression. Its normal equations take one pass over the examples."""
+    """Ridge regression on a logarithm."""
 
+    FALLBACK = 0.0
+    LOSS = "squaredError"
     # The penalty pulls on a coefficient about as hard as this many notices do.
     PRIOR_NOTICES = 5
 
-    def examples(self, described: DataFrame) -> DataFrame:
-        groups = described.groupBy("tokens")
-        return groups.agg(F.avg("target").alias("label"), F.count("*").alias("weight"))
-
     def estimators(self, total_weight: float) -> list[Estimator]:
         ridge = LinearRegression(
+            labelCol="target",
             weightCol="weight",
+            loss=self.LOSS,
             regParam=self.PRIOR_NOTICES / total_weight,
             standardization=False,
-            solver="normal",
+            solver="l-bfgs",
+            maxIter=40,
         )
         return [ridge]
 
@@ -128,8 +148,10 @@ class EstimatePredictor(Regressor):
 class AwardPredictor(Regressor):
     """The value at which a notice will be awarded, as a ratio to its estimate."""
 
-    # Beyond this log ratio an amount was mistyped, and must not drag the fit along.
-    MAX_LOG_RATIO = 0.7
+    # A mistyped amount must not drag the fit along. This loss is scaled by the usual error,
+    # which is small, so the penalty has to be larger to pull as hard.
+    LOSS = "huber"
+    PRIOR_NOTICES = 200
 
     def tokens(self) -> Column:
         # How much bidding lowers a price depends on the method, so each fact is paired with it.
@@ -139,8 +161,7 @@ class AwardPredictor(Regressor):
         return F.concat(method, paired, _words_of("objeto_compra"))
 
     def target(self) -> Column:
-        log_ratio = F.log("valor_total_homologado") - F.log("valor_total_estimado")
-        return _within(log_ratio, self.MAX_LOG_RATIO)
+        return F.log("valor_total_homologado") - F.log("valor_total_estimado")
 
     def outputs(self, model: PipelineModel) -> dict[str, Column]:
         log_award = F.log("valor_total_estimado") + F.col("prediction")

@@ -1,90 +1,59 @@
 """Discover categories of what is bought from the object texts.
 
 An object names one or two items amid stock phrases, which is too little for a topic model.
-Instead, notices are embedded by the leading directions of the degree-normalized matrix of
-notices and words (Dhillon, "Co-clustering documents and words", 2001), where items that are
-bought together lie close, and are then clustered.
+Instead, texts are placed so that items that are bought together lie close, and then clustered.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions import numbers, text
 from tenderlake.learning.clustering import with_clusters
-from tenderlake.learning.tokens import fit_counter
+from tenderlake.learning.cooccurrence import with_places
 from tenderlake.operators.ranking import first_per_group
 from tenderlake.operators.snapshot import materialize
 
-# A word in fewer of the different texts says too little; one in more is part of a stock phrase.
-MIN_SHARE, MAX_SHARE = 0.003, 0.05
 LABEL_WORDS = 6
 
 
 def object_topics(landing: DataFrame, topics: int = 12) -> DataFrame:
-    """One row per category: its commonest words, its notices and their estimates.
+    """One row per category: its most telling words, its notices and their estimates.
 
-    Notices without any telling word are totalled under a null ``topic``.
+    Every notice with a word in its object gets a category; the others are totalled under a
+    null ``topic``.
     """
+    in_full = F.when(F.col("objeto_compra").rlike(r"[\p{L}\d]"), F.col("objeto_compra"))
+    words = text.words(F.coalesce(in_full, "objeto", F.lit("")))
+    # Copies of a text are placed once, so they cannot make its words look like a stock phrase.
     texts = materialize(
-        landing.withColumn("words", _content_words())
+        landing.withColumn("words", F.sort_array(F.array_distinct(words)))
         .groupBy("words")
         .agg(
             F.count("*").alias("weight"),
-            F.sum(numbers.exact(F.zeroifnull("valor_total_estimado"))).alias("estimate"),
+            numbers.total(numbers.exact(F.zeroifnull("valor_total_estimado"))).alias("estimate"),
         )
     )
-    # Copies of a text count once here, so they cannot make its words look like a stock phrase.
-    share = F.try_divide("count", F.lit(texts.count()))
-    counter = fit_counter(texts, "words", admit=share.between(MIN_SHARE, MAX_SHARE))
-    telling = F.filter("words", lambda word: word.isin(counter.vocabulary))
-    texts = texts.groupBy(telling.alias("words")).sum("weight", "estimate")
-    texts = materialize(texts.toDF("words", "weight", "estimate"))
-    assigned = materialize(_with_topic(texts, counter, topics))
+    has_words = F.size("words") > 0
+    placed = with_clusters(with_places(texts.where(has_words), topics), topics, "topic")
+    assigned = materialize(
+        placed.drop("features").unionByName(texts.where(~has_words), allowMissingColumns=True)
+    )
 
-    notices = F.sum("weight").alias("notices")
-    words = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").agg(notices)
-    leading = first_per_group(words, ["topic"], [F.desc("notices"), "word"], LABEL_WORDS)
-    label = F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], ", ")
     [total] = texts.agg(F.zeroifnull(F.sum("weight"))).first()
     totals = assigned.groupBy("topic").agg(
-        notices,
+        F.sum("weight").alias("notices"),
         numbers.percentage(F.sum("weight"), F.lit(total)).alias("pct_of_notices"),
-        numbers.to_cents(F.sum("estimate")).alias("estimate_total"),
+        numbers.to_cents(numbers.total("estimate")).alias("estimate_total"),
     )
-    labels = leading.groupBy("topic").agg(label.alias("top_words"))
-    return labels.join(totals, "topic", "right").orderBy(F.desc("notices"), "topic")
-
-
-def _content_words() -> Column:
-    """The distinct words of the object, less numbers, particles and the buyer's town."""
-    described = text.words(F.coalesce("objeto_compra", "objeto", F.lit("")), min_length=3)
-    words = F.array_except(described, text.words(F.coalesce("municipio", F.lit(""))))
-    return F.sort_array(F.filter(words, lambda word: word >= "a"))
+    return _labels(assigned).join(totals, "topic", "right").orderBy(F.desc("notices"), "topic")
 
 
-def _with_topic(texts: DataFrame, counter: CountVectorizerModel, topics: int) -> DataFrame:
-    unplaced = texts.withColumn("topic", F.lit(None).cast("int"))
-    has_words = F.size("words") > 0
-    worded = texts.where(has_words)
-    if min(len(counter.vocabulary), worded.count()) < topics:
-        return unplaced
-    embedded = _embedded(counter.transform(worded), topics)
-    placed = with_clusters(embedded, topics, "topic").select(*unplaced.columns)
-    return placed.union(unplaced.where(~has_words))
-
-
-def _embedded(counted: DataFrame, dimensions: int) -> DataFrame:
-    """Replace the word counts in ``features`` by a direction among the leading components."""
-    texts = counted.withColumnRenamed("features", "present")
-    [degrees] = texts.select(Summarizer.sum(F.col("present"))).first()
-    rarity = degrees.toArray() ** -0.5
-    stages = [
-        Normalizer(inputCol="present", outputCol="per_text"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="per_text", outputCol="scaled"),
-        PCA(k=dimensions, inputCol="scaled", outputCol="directions"),
-        Normalizer(inputCol="directions", outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(texts).transform(texts)
+def _labels(assigned: DataFrame) -> DataFrame:
+    """Name each topic by the words that are frequent in it and have few notices elsewhere."""
+    uses = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word")
+    notices = F.col("notices")
+    telling = notices * (notices / F.sum(notices).over(Window.partitionBy("word")))
+    words = uses.agg(F.sum("weight").alias("notices")).withColumn("telling", telling)
+    leading = first_per_group(words, ["topic"], [F.desc("telling"), "word"], LABEL_WORDS)
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], ", ")
+    return leading.groupBy("topic").agg(label.alias("top_words"))

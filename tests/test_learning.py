@@ -1,5 +1,6 @@
 """The trained models, judged on held-out notices against the obvious guess."""
 
+import random
 import re
 
 import numpy as np
@@ -98,9 +99,45 @@ def test_a_stored_model_ignores_spelling_and_copes_with_unseen_names(spark, tmp_
     assert dict(values(scored, "orgao_razao_social", "predicted_esfera")) == expected
 
 
-def test_training_needs_a_stated_target(spark, tmp_path):
+def trained_and_scored(predictor: predictors.Predictor, history: list, asked: list, path):
+    predictor.train(landing(*history), f"{path}/model")
+    return predictor.score(landing(*asked), f"{path}/model")
+
+
+@pytest.mark.parametrize(
+    ("predictor", "expected"),
+    [
+        (predictors.EstimatePredictor(), 1.0),
+        (predictors.AwardPredictor(), pytest.approx(80.0)),
+        (predictors.SpherePredictor(), "M"),
+    ],
+)
+def test_without_a_history_a_constant_is_predicted(spark, tmp_path, predictor, expected):
+    scored = trained_and_scored(predictor, [{}], [{"valor_total_estimado": 80.0}], tmp_path)
+    assert values(scored, scored.columns[-1]) == [expected]
+
+
+def test_no_method_can_be_predicted_before_one_was_seen(spark, tmp_path):
     with pytest.raises(ValueError, match="no notices"):
-        predictors.EstimatePredictor().train(landing({"valor_total_estimado": 0.0}), str(tmp_path))
+        predictors.MethodPredictor().train(landing({"valor_total_estimado": 1.0}), str(tmp_path))
+
+
+def test_each_of_thousands_of_telling_words_counts(spark, tmp_path):
+    rows = [{"objeto": f"Compra de item{n}", "modalidade_id": n % 4} for n in range(4000)]
+    scored = trained_and_scored(predictors.MethodPredictor(), rows * 2, rows, tmp_path)
+    assert scored.where("predicted_id <> modalidade_id").count() <= 0.05 * len(rows)
+
+
+def test_a_deep_discount_is_learnt_and_a_mistyped_award_is_not(spark, tmp_path):
+    chance = random.Random(3)
+    asked = [{"modalidade_id": method, "valor_total_estimado": 100.0} for method in (6, 8)]
+    history = [
+        notice | {"valor_total_homologado": award * chance.gauss(1, 0.05) * (1000 if n < 9 else 1)}
+        for notice, award in zip(asked, (30, 100))
+        for n in range(300)
+    ]
+    scored = trained_and_scored(predictors.AwardPredictor(), history, asked, tmp_path)
+    assert values(scored, "predicted_award") == pytest.approx([30, 100], rel=0.05)
 
 
 def test_segments_are_compact(spark, rough_dir, notices):
@@ -142,6 +179,34 @@ def test_topics_recover_what_is_bought_together(spark):
     assert sorted(labelled, key=min) == [{kind} for kind in kinds]
 
 
+def categories_found(sizes: list[int], words: int) -> list[tuple[int, set[str]]]:
+    """Each notice names three of its category's words, amid phrases that all categories share."""
+    chance, rows = random.Random(12), []
+    for kind, size in zip("abcdefghijkl", sizes):
+        for _ in range(size):
+            items = ", ".join(f"item{kind}{n}" for n in chance.sample(range(words), 3))
+            ending = chance.choice(["com entrega imediata", "em lote único", "para a sede"])
+            rows.append({"objeto_compra": f"Aquisição de {items} {ending}"})
+    found = topics.object_topics(landing(*rows), topics=len(sizes)).collect()
+    named = [(row.notices, set(re.findall("item(.)", row.top_words))) for row in found]
+    return sorted(named, key=lambda topic: min(topic[1]))
+
+
+@pytest.mark.parametrize(
+    ("sizes", "words"),
+    [([500] * 12, 100), ([2400] + [400] * 9, 100), ([6, 4], 4)],
+    ids=["rare words", "a large category", "ten rows"],
+)
+def test_topics_recover_categories_of_any_size(spark, sizes, words):
+    assert categories_found(sizes, words) == [(n, {kind}) for kind, n in zip("abcdefghijkl", sizes)]
+
+
+@pytest.mark.parametrize(("texts", "expected"), [([], []), (["TV", "?"], [(None, 1), (0, 1)])])
+def test_any_word_earns_a_topic(spark, texts, expected):
+    found = topics.object_topics(landing(*({"objeto_compra": text} for text in texts)))
+    assert values(found, "topic", "notices") == expected
+
+
 def test_topics_account_for_every_notice(spark, rough_dir, notices):
     found = queries.object_topics(spark, rough_dir).toPandas()
     assert found.notices.sum() == len(notices)
