@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.ordered import OrderedGroups
 from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import materialize
 from tenderlake.plans import marts
 
 
@@ -42,6 +43,6 @@ def rank_by_volume(rows: DataFrame, mart: marts.Mart) -> DataFrame:
     up_to = F.sum("count").over(Window.orderBy(F.desc(volume)))
     volumes = tied.rows.groupBy(volume).count()
     ranks = volumes.select(volume, (up_to - F.col("count") + 1).alias("volume_rank"))
-    ranked = lookup(tied.sum_before(tied_ahead=F.lit(1)).rows, ranks, [volume])
+    ranked = lookup(tied.sum_before(tied_ahead=F.lit(1)).rows, materialize(ranks), [volume])
     position = (F.col("volume_rank") + F.col("tied_ahead")).alias("position")
     return ranked.select(position, "volume_rank", *mart.keys, volume)

@@ -1,121 +1,210 @@
 """Answer questions put in Portuguese from the published marts."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_, ge, gt, le, lt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.functions import readable, text
-from tenderlake.plans.marts import AGENCY, MARTS, STATE
+from tenderlake.functions import numbers, readable, text
+from tenderlake.operators.snapshot import materialize
+from tenderlake.plans.marts import AGENCY, MARTS, METHOD, STATE, Mart
 from tenderlake.questions.adhoc import InvalidQuestion
-from tenderlake.questions.vocabulary import Intent, interpret
+from tenderlake.questions.intents import Intent, Names, interpret, possible_names
 from tenderlake.rules import NOT_STATED, STATE_NAMES
 
 
 @dataclass(frozen=True)
 class Measure:
-    """How mart rows add up to a figure, how it is said, and which marts can give it."""
+    """How a figure is said, and which marts can give it, the smallest first."""
 
-    aggregate: str
     spell: Callable[[Column], Column]
     sentence: str
-    marts: Sequence[str] = tuple(MARTS)
+    marts: Sequence[Mart] = tuple(MARTS.values())
 
 
 MEASURES = {
-    "notices": Measure("sum(total_licitacoes)", readable.count, "%s licitações"),
-    "active": Measure("sum(total_ativas)", readable.count, "%s licitações ativas"),
-    "high_value": Measure("sum(total_alto_valor)", readable.count, "%s licitações de alto valor"),
-    "value": Measure("sum(valor_total::decimal(38,2))", readable.reais, "%s em valor estimado"),
-    "mean": Measure(
-        "sum(valor_total::decimal(38,2)) / sum(total_licitacoes)",
-        readable.reais,
-        "%s por licitação, em média",
-    ),
-    "active_share": Measure(
-        "100 * sum(total_ativas) / sum(total_licitacoes)",
-        readable.percent,
-        "%s das licitações estão ativas",
-    ),
-    "largest": Measure("max(valor_maximo)", readable.reais, "%s na maior licitação", [STATE.name]),
-    "agencies": Measure("count(DISTINCT orgao_cnpj)", readable.count, "%s órgãos", [AGENCY.name]),
+    "notices": Measure(readable.count, "%s licitações"),
+    "active": Measure(readable.count, "%s licitações ativas"),
+    "high_value": Measure(readable.count, "%s licitações de alto valor"),
+    "value": Measure(readable.reais, "%s em valor estimado"),
+    "mean": Measure(readable.reais, "%s por licitação, em média"),
+    "share": Measure(readable.percent, "%s de todas as licitações"),
+    "active_share": Measure(readable.percent, "%s das licitações estão ativas"),
+    "largest": Measure(readable.reais, "%s na maior licitação", [STATE]),
+    "agencies": Measure(readable.count, "%s órgãos", [AGENCY, METHOD]),
+    "states": Measure(readable.count, "%s estados", [METHOD]),
+    "first": Measure(readable.day, "primeira publicação em %s", [AGENCY]),
+    "last": Measure(readable.day, "última publicação em %s", [AGENCY]),
 }
+NOTHING_FOUND = "Nenhuma licitação encontrada."
 
-# Names have several spellings and towns have namesakes, so these subjects go by other columns.
-IDENTIFIED_BY = {
-    "modalidade_nome": ["modalidade_id"],
-    "orgao_razao_social": ["orgao_cnpj"],
-    "municipio": ["uf", "municipio"],
-}
+_NAMED = ("municipio", "orgao_razao_social")
+_COMPARISONS = {">": gt, ">=": ge, "<": lt, "<=": le}
 
 
 def ask(spark: SparkSession, question: str) -> DataFrame:
     """The answer as rows of ``subject``, ``value`` and an ``answer`` sentence, best first.
 
-    It comes from the smallest published mart that has all the columns involved.
+    A ranking is cut only where the question says how many it wants, and keeps ties. The value
+    of a date is its seconds since 1970. A question that is not understood is an error.
     """
-    intent = interpret(question)
-    measure = MEASURES[intent.measure]
-    rows = _filtered(_mart_for(spark, intent), intent)
-    figure = F.expr(measure.aggregate).cast("double").alias("value")
-    if intent.subject:
-        name = F.col(intent.subject)
-        commonest = F.max_by(name, F.struct(name.isNotNull(), "total_licitacoes", name))
-        subject = F.coalesce(commonest, F.lit(NOT_STATED)).alias("subject")
-        found = rows.groupBy(*_identity(intent.subject)).agg(subject, figure)
-    else:
-        found = rows.agg(F.lit("Total").alias("subject"), figure)
-
-    value = F.col("value")
-    found = found.orderBy(value.asc() if intent.ascending else value.desc(), "subject")
-    if intent.limit:
-        found = found.limit(intent.limit)
-    said = F.format_string(f"%s: {measure.sentence}.", "subject", measure.spell(value))
-    answer = F.when(value.isNull(), "Nenhuma licitação encontrada.").otherwise(said)
-    return found.select("subject", value, answer.alias("answer"))
-
-
-def ask_all(spark: SparkSession, questions: Sequence[str]) -> DataFrame:
-    """Answer several questions in one job. One that is refused gets the reason as its answer."""
-
-    def answered(question: str) -> DataFrame:
-        try:
-            rows = ask(spark, question)
-        except InvalidQuestion as error:
-            rows = spark.range(0, 1, numPartitions=1).select(
-                F.lit(None).cast("string").alias("subject"),
-                F.lit(None).cast("double").alias("value"),
-                F.lit(str(error)).alias("answer"),
-            )
-        return rows.select(F.lit(question).alias("question"), "*")
+    answers, refusals = _answered(spark, [question])
+    if refusals:
+        raise InvalidQuestion(refusals[0])
+    return answers.drop("question")
+
 
-    return reduce(DataFrame.union, map(answered, questions))
+def ask_all(spark: SparkSession, questions: Sequence[str | None]) -> DataFrame:
+    """Answer each distinct ``question``, in one pass over each mart; a refusal says why."""
+    return _answered(spark, list(dict.fromkeys(questions)))[0]
 
 
-def _mart_for(spark: SparkSession, intent: Intent) -> DataFrame:
+def _answered(spark: SparkSession, questions: list) -> tuple[DataFrame, dict[int, str]]:
+    names = _names_in_marts(spark, questions)
+    by_mart, refusals = defaultdict(dict), {}
+    for number, question in enumerate(questions):
+        try:
+            intent = interpret(question, names)
+            by_mart[_mart_for(intent).name][number] = intent
+        except InvalidQuestion as error:
+            refusals[number] = str(error)
+
+    def of_question(values: list) -> Column:
+        return F.lit(values).cast("array<string>")[F.col("number")]
+
+    excuses = [refusals.get(number, NOTHING_FOUND) for number in range(len(questions))]
+    rows = spark.range(0, len(questions), numPartitions=1).selectExpr(
+        "int(id) AS number", "string(NULL) AS subject", "double(NULL) AS value", "0D AS standing"
+    )
+    rows = rows.withColumn("answer", of_question(excuses))
+    if by_mart:
+        found = [_answers_from(spark, MARTS[name], intents) for name, intents in by_mart.items()]
+        found = materialize(reduce(DataFrame.union, found))
+        rows = rows.join(found.select("number").distinct(), "number", "anti").unionByName(found)
+    rows = rows.orderBy("number", "standing", "subject")
+    question = of_question(questions).alias("question")
+    return rows.select(question, "subject", "value", "answer"), refusals
+
+
+def _names_in_marts(spark: SparkSession, questions: list) -> Names:
+    """The towns and agencies that the questions mention. No other name is collected."""
+    mentioned = sorted(set().union(*map(possible_names, questions)))
+    names = spark.table(AGENCY.name).unpivot([], _NAMED, "kind", "name").distinct()
+    keys = names.select("kind", text.match_key(F.col("name")).alias("key"))
+    wanted = spark.range(1).select(F.explode(F.split(F.lit(" ".join(mentioned)), " ")).alias("key"))
+    found = keys.join(wanted, "key", "semi").distinct().collect()
+    return {column: {row.key for row in found if row.kind == column} for column in _NAMED}
+
+
+def _mart_for(intent: Intent) -> Mart:
     needed = {*intent.filters, intent.subject} - {None}
-    for name in MEASURES[intent.measure].marts:
-        if needed.issubset(MARTS[name].keys):
-            return spark.table(name)
+    if intent.measure == "share" and len(needed) > 1:
+        raise InvalidQuestion("Só sei o percentual sobre o total de todas as licitações.")
+    for mart in MEASURES[intent.measure].marts:
+        if needed.issubset(mart.keys):
+            return mart
     raise InvalidQuestion(f"Nenhum mart cruza essa medida com {' e '.join(sorted(needed))}.")
 
 
-def _filtered(rows: DataFrame, intent: Intent) -> DataFrame:
-    for column, values in intent.filters.items():
-        if column == "modalidade_nome":
-            rows = rows.where(text.match_key(F.col(column)).rlike("|".join(values)))
-        else:
-            rows = rows.where(F.col(column).isin(values))
-    if not intent.limit:
-        return rows
-    # A full breakdown lists what is not stated, but that is no answer to 'which one?'.
-    name = F.col(intent.subject)
-    if intent.subject == "uf":
-        return rows.where(name.isin(*STATE_NAMES))
-    return rows.dropna(subset=_identity(intent.subject)).where(~name.eqNullSafe(NOT_STATED))
-
-
-def _identity(subject: str) -> list[str]:
-    return IDENTIFIED_BY.get(subject, [subject])
+def _answers_from(spark: SparkSession, mart: Mart, intents: Mapping[int, Intent]) -> DataFrame:
+    """Offer each row of a mart to every question, and add up each question's groups."""
+
+    def per_question(choice: Callable[[Intent], object], make: Callable[..., Column]) -> Column:
+        alike = defaultdict(list)
+        for number, intent in intents.items():
+            alike[choice(intent)].append(number)
+        return F.coalesce(*[F.when(F.col("number").isin(n), make(key)) for key, n in alike.items()])
+
+    table, value = spark.table(mart.name), F.col("value")
+    spelled = [column for column in (*_NAMED, "modalidade_nome") if column in mart.keys]
+    keyed = table.withColumns({f"{name}_key": text.match_key(F.col(name)) for name in spelled})
+    offers = F.array_compact(F.array(*[_offer(*numbered) for numbered in intents.items()]))
+    commonest = F.max_by("label", F.struct(F.col("label").isNotNull(), "total_licitacoes", "label"))
+    figures = _figures(mart, table)
+    groups = keyed.select("*", F.inline(offers)).groupBy("number", "identity")
+    groups = groups.agg(
+        F.coalesce(commonest, F.lit(NOT_STATED)).alias("subject"),
+        per_question(lambda intent: intent.measure, figures.get).cast("double").alias("value"),
+        F.count("*").alias("mart_rows"),
+    )
+
+    def passes(threshold: tuple[str, float] | None) -> Column:
+        return _COMPARISONS[threshold[0]](value, threshold[1]) if threshold else value.isNotNull()
+
+    def sentence(name: str) -> Column:
+        figure = MEASURES[name].spell(value)
+        # The method mart has a row for each spelling, and distinct counts cannot be added up.
+        if mart is METHOD and name in ("agencies", "states"):
+            figure = F.concat_ws(" ", F.when(F.col("mart_rows") > 1, "pelo menos"), figure)
+        return F.format_string(f"%s: {MEASURES[name].sentence}.", "subject", figure)
+
+    sign = per_question(lambda intent: 1 if intent.ascending else -1, F.lit)
+    answers = materialize(
+        groups.where(per_question(lambda intent: intent.threshold, passes)).select(
+            "number",
+            "subject",
+            value,
+            (sign * value).alias("standing"),
+            per_question(lambda intent: intent.measure, sentence).alias("answer"),
+        )
+    )
+    limit = per_question(lambda intent: intent.limit or 0, F.lit)
+    # With a constant bound as well, Spark cuts each ranking before it shuffles it.
+    longest = max(intent.limit or 0 for intent in intents.values())
+    rank = F.rank().over(Window.partitionBy("number").orderBy("standing"))
+    ranked = answers.where(limit > 0).withColumn("rank", rank)
+    leading = ranked.where((F.col("rank") <= longest) & (F.col("rank") <= limit)).drop("rank")
+    return answers.where(limit == 0).union(leading)
+
+
+def _figures(mart: Mart, table: DataFrame) -> dict[str, Column]:
+    """How the rows of a mart add up to each measure."""
+    notices, value = F.sum("total_licitacoes"), numbers.total(numbers.exact("valor_total"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return {
+        "notices": notices,
+        "active": F.sum("total_ativas"),
+        "high_value": F.sum("total_alto_valor"),
+        "value": numbers.to_cents(value),
+        "mean": numbers.mean_to_cents(value, notices),
+        "share": numbers.percentage(notices, F.lit(table.agg(notices).first()[0])),
+        "active_share": numbers.percentage(F.sum("total_ativas"), notices),
+        "largest": F.max("valor_maximo"),
+        "agencies": F.max("total_orgaos") if mart is METHOD else F.count_distinct("orgao_cnpj"),
+        "states": F.max("total_ufs"),
+        "first": F.timestamp_diff("SECOND", epoch, F.min("primeira_publicacao")),
+        "last": F.timestamp_diff("SECOND", epoch, F.max("ultima_publicacao")),
+    }
+
+
+def _offer(number: int, intent: Intent) -> Column:
+    """The group of a question to which a mart row belongs; null if it belongs to none."""
+    label = F.col(intent.subject) if intent.subject else F.lit("Total")
+    # Names have several spellings and towns have namesakes, so these go by other columns.
+    identity = {
+        "modalidade_nome": F.col("modalidade_id").cast("string"),
+        "orgao_razao_social": F.col("orgao_cnpj"),
+        "municipio": F.concat_ws("/", "municipio_key", F.when(label.isNotNull(), F.col("uf"))),
+    }.get(intent.subject, label)
+
+    tests = [F.lit(True), *[_matches(*named) for named in intent.filters.items()]]
+    if intent.limit or intent.threshold:
+        # A full breakdown lists what is not stated, but that is no answer to 'which one?'.
+        is_stated = ~identity.isin("", NOT_STATED)
+        tests.append(label.isin(*STATE_NAMES) if intent.subject == "uf" else is_stated)
+    if intent.subject == "municipio":
+        label = F.coalesce(F.concat(label, F.lit("/"), "uf"), label)
+    group = F.lit(number).alias("number"), identity.alias("identity"), label.alias("label")
+    return F.when(reduce(and_, tests), F.struct(*group))
+
+
+def _matches(column: str, values: list[str]) -> Column:
+    if column == "modalidade_nome":
+        return F.col(f"{column}_key").rlike("|".join(values))
+    if column == "orgao_cnpj":
+        return F.regexp_replace(column, r"\D", "").isin(values)
+    return F.col(f"{column}_key" if column in _NAMED else column).isin(values)

@@ -1,7 +1,5 @@
 """Questions to the marts of a dataset."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.jobs import models
@@ -15,7 +13,7 @@ FREQUENT_BUYERS = """
     WITH frequent AS (
         SELECT regiao, orgao_esfera, count(*) AS agency_rows,
                sum(total_licitacoes) AS total_licitacoes,
-               sum(valor_total::decimal(38, 2))::double AS valor_total
+               round(sum(valor_total), 2) AS valor_total
         FROM mart_por_orgao
         WHERE total_licitacoes >= :minimum
         GROUP BY regiao, orgao_esfera
@@ -28,16 +26,8 @@ FREQUENT_BUYERS = """
     FROM frequent JOIN regions USING (regiao)
 """
 
-BUSINESS_QUESTIONS = (
-    "Qual modalidade tem o maior valor estimado?",
-    "Quais são os cinco estados com mais licitações ativas?",
-    "Quais os 3 órgãos municipais que mais gastam em Minas Gerais?",
-    "Qual é o valor médio por região?",
-    "Quantas licitações de alto valor há no Nordeste?",
-    "Quanto movimentaram os pregões eletrônicos?",
-    "Quantos órgãos federais publicam em SP?",
-    "Qual esfera tem o maior percentual de licitações abertas?",
-)
+# Questions are understood one by one before any job runs, so a batch of them is bounded.
+MAX_QUESTIONS = 1_000
 
 
 def mart_sql(spark: SparkSession, data_dir: str, minimum: int = 5) -> DataFrame:
@@ -46,10 +36,12 @@ def mart_sql(spark: SparkSession, data_dir: str, minimum: int = 5) -> DataFrame:
     return adhoc.run_sql(spark, FREQUENT_BUYERS, {"minimum": minimum})
 
 
-def ask_marts(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = BUSINESS_QUESTIONS
-) -> DataFrame:
-    """Answers to questions in Portuguese, with readable numbers and amounts in reais."""
+def ask_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the readers' questions in Portuguese, with readable numbers and reais."""
+    asked = dataset.reader_questions(spark, data_dir).groupBy("pergunta").min("pergunta_id")
+    questions = [row.pergunta for row in asked.orderBy("min(pergunta_id)").take(MAX_QUESTIONS + 1)]
+    if len(questions) > MAX_QUESTIONS:
+        raise ValueError(f"ask at most {MAX_QUESTIONS} different questions at a time")
     models.run_models(dataset.landing(spark, data_dir), Warehouse.scratch(spark), AS_OF)
     return answers.ask_all(spark, questions)
 

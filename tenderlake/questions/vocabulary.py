@@ -1,146 +1,155 @@
-"""The Portuguese that questions may use, and what a question asks for.
+"""The Portuguese that questions may use.
 
-Patterns match text that is lower-cased and has no accents or punctuation.
+Patterns match text that is lower-cased and has no accents or punctuation. Within each table
+the narrower phrases come first, since a phrase is taken out of the question once it is found.
 """
 
-import re
 import unicodedata
-from collections.abc import Mapping
-from dataclasses import dataclass
 
 from tenderlake import rules
-from tenderlake.questions.adhoc import InvalidQuestion
 
 
-def _fold(text: str) -> str:
+def fold(text: str) -> str:
     letters = (c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
     return "".join(letters).lower().replace("-", " ")
 
 
-MEASURES = {
-    "active_share": r"(percentual|porcentagem|proporcao) de (licitacoes )?(ativas|abertas)",
+NOTICES = r"licitac(ao|oes)|edita(l|is)|compras"
+_HOW_MANY = r"(quant[oa]s |(numero|quantidade|total)( total)? de |(?<=mais )|(?<=menos ))"
+_WHEN = r"((data d[ae]|publicou|publicaram) )?"
+
+# The words of which a measure is made up.
+FEATURES = {
+    "first": rf"{_WHEN}(primeira publicacao|pela primeira vez|publicacao mais antiga)",
+    "last": rf"{_WHEN}(ultima publicacao|pela ultima vez|publicacao mais recente)",
+    "when": r"quando",
+    "share": r"percentual|porcentagem|proporcao|participacao",
     "high_value": r"alto valor",
-    "active": r"ativas?|abertas?|em aberto",
-    "agencies": r"(quantos|numero de|quantidade de|(?<=mais )|(?<=menos )) ?orgaos",
-    "mean": r"valor medio|media( de valor)?",
-    "largest": r"valor maximo|maior licitacao",
-    "value": r"valor(es)?|moviment\w+|gast\w+|compr(a|am|ou|aram)|quanto",
-    "notices": r"quantas|quantidade|numero|volume|frequentes?|usad[ao]s?",
+    "active": r"(em )?(ativ|abert)[oa]s?",
+    "agencies": rf"{_HOW_MANY}orgaos( distintos| diferentes)?",
+    "states": rf"{_HOW_MANY}(estados|ufs)( distint[oa]s| diferentes)?",
+    "mean": r"valor medio|media (de|d[oa]s?) (valor(es)?|estimativas?)",
+    "largest": r"valor maximo|maior (licitacao|edital|compra)",
+    "value": r"valor(es)?|estimativas?|estimad[oa]s?|reais|moviment\w+|gast\w+|quanto",
+    "count": r"quant[oa]s|quantidade|numero|volume|frequentes?",
+}
+# The combinations of those that the marts can answer.
+MEASURES = {
+    "first": [{"first"}, {"first", "when"}],
+    "last": [{"last"}, {"last", "when"}],
+    "share": [{"share"}, {"share", "count"}],
+    "active_share": [{"share", "active"}],
+    "high_value": [{"high_value"}, {"high_value", "count"}],
+    "active": [{"active"}, {"active", "count"}],
+    "agencies": [{"agencies"}],
+    "states": [{"states"}],
+    "mean": [{"mean"}, {"mean", "value"}],
+    "largest": [{"largest"}, {"largest", "value"}],
+    "value": [{"value"}],
+    "notices": [{"count"}],
 }
+# Words that name a measure only where nothing else does: 'Qual estado compra mais?'
+HINTS = {"notices": rf"{NOTICES}|usad[ao]s?", "value": r"compr(a|am|ou|aram)"}
+
 SUBJECTS = {
     "uf": r"estados?|ufs?",
     "regiao": r"regiao|regioes",
     "modalidade_nome": r"modalidades?",
     "orgao_razao_social": r"orgaos?|comprador(es)?",
     "municipio": r"municipios?|cidades?",
-    "orgao_esfera": r"esferas?",
+    "orgao_esfera": r"esferas?( de governo)?",
     "orgao_poder": r"poder(es)?",
 }
+FOR_EACH = rf"(cada|por) ({'|'.join(SUBJECTS.values())})"
+# In 'licitações de órgãos federais' the agencies are neither counted nor compared.
+KIND_OF_BUYER = (
+    r"(?<!numero )(?<!quantidade )(?<!total )(de|dos|pelos|por) orgaos"
+    r"(?= federais| estaduais| municipais| do (poder )?(executivo|legislativo|judiciario))"
+)
+# What announces the name of a town or an agency. 'Qual a cidade de Goiás...' announces none.
+BEFORE_NAME = {
+    "orgao_razao_social": r"orgao chamado",
+    "municipio": r"(?<!qual )(?<!qual e )([dn]?[oa]|pel[oa]) (cidade|municipio) d[eoa]",
+}
+
 SPHERES = {"Federal": "federa(l|is)", "Estadual": "estadua(l|is)", "Municipal": "municipa(l|is)"}
 # A part of a method's folded name, and how a question says it.
 METHODS = {
     "PREGAOELETRONICO": r"preg(ao|oes) eletronicos?",
     "PREGAOPRESENCIAL": r"preg(ao|oes) presencia(l|is)",
     "PREGAO": r"preg(ao|oes)",
+    "CONCORRENCIAELETRONICA": r"concorrencias? eletronicas?",
+    "CONCORRENCIAPRESENCIAL": r"concorrencias? presencia(l|is)",
     "CONCORRENCIA": r"concorrencias?",
+    "LEILAOELETRONICO": r"leil(ao|oes) eletronicos?",
+    "LEILAOPRESENCIAL": r"leil(ao|oes) presencia(l|is)",
+    "LEILAO": r"leil(ao|oes)",
     "DISPENSA": r"dispensas?",
     "INEXIGIBILIDADE": r"inexigibilidades?",
     "CREDENCIAMENTO": r"credenciamentos?",
-    "LEILAO": r"leil(ao|oes)",
     "CONCURSO": r"concursos?",
     "DIALOGOCOMPETITIVO": r"dialogos? competitivos?",
+    "MANIFESTACAODEINTERESSE": r"manifestac(ao|oes) de interesse",
+    "PREQUALIFICACAO": r"pre qualificac(ao|oes)",
 }
 # Longer names come first, so that 'Mato Grosso' is not found inside 'Mato Grosso do Sul'.
 STATES = {
-    code: "PA|[dn]o para" if code == "PA" else f"{code}|{_fold(name)}"
+    code: "PA|[dn]o para" if code == "PA" else f"{code}|{fold(name)}"
     for code, name in sorted(rules.STATE_NAMES.items(), key=lambda state: -len(state[1]))
 }
 FILTERS = {
     "uf": STATES,
-    "regiao": {name: _fold(name) for name in rules.REGIONS},
+    "regiao": {name: fold(name) for name in rules.REGIONS},
     "orgao_esfera": SPHERES,
-    "orgao_poder": {name: _fold(name) for name in rules.BRANCHES.values()},
+    "orgao_poder": {name: fold(name) for name in rules.BRANCHES.values()},
     "modalidade_nome": METHODS,
 }
-ORDERS = {"lowest": r"menor(es)?|menos", "highest": r"maior(es)?|mais|top|principa(l|is)|lidera"}
-NUMBER_WORDS = {2: "dois|duas", 3: "tres", 4: "quatro", 5: "cinco", 10: "dez", 20: "vinte"}
+TAX_ID = r"(cnpj )?\d\d\.?\d{3}\.?\d{3}/?\d{4} ?\d\d"
+
+ORDERS = {
+    "lowest": r"menor(es)?|menos|mais baix[oa]s?",
+    "highest": r"maior(es)?|mais( alt[oa]s?)?|top|principa(l|is)|lidera",
+}
+NUMBER_WORDS = {
+    2: "dois|duas",
+    3: "tres",
+    4: "quatro",
+    5: "cinco",
+    6: "seis",
+    7: "sete",
+    8: "oito",
+    9: "nove",
+    10: "dez",
+    20: "vinte",
+}
 COUNTS = {n: f"{n}|{NUMBER_WORDS.get(n, n)}" for n in range(1, 101)}
-DEFAULT_RANKING = 5
+COMPARISONS = {
+    ">=": r"pelo menos|ao menos|no minimo",
+    "<=": r"no maximo",
+    ">": r"mais (de|que|do que)|acima de|maior (que|do que)|superior a",
+    "<": r"menos (de|que|do que)|abaixo de|menor (que|do que)|inferior a",
+}
+NUMBER = r"(\d{1,3}(\.\d{3})+|\d+)(,\d+)?"
+MAGNITUDES = {10**3: "mil", 10**6: "milh(ao|oes)", 10**9: "bilh(ao|oes)"}
+
 # Questions made of known words that would still be misread, and what to tell the asker.
 UNSUPPORTED = {
-    "Não sei filtrar por limites; use SQL.": r"(mais|menos|maior|menor) (de|que|do que)",
-    "Só sei contar licitações e órgãos.": (
-        r"(quant[oa]s|(numero|quantidade|total) de|mais|menos) "
-        r"(estados|ufs|regioes|modalidades|municipios|cidades|esferas|poderes|compradores)"
+    "Os marts não guardam licitações avulsas, só o valor da maior de cada estado.": (
+        r"(maiores|menor(es)?|quais( sao)?( [ao]s)?) (licitac(ao|oes)|edita(l|is)|compras?)"
+        rf"|({NOTICES}) mais (alt|baix)[oa]s?"
+    ),
+    "Só sei a média dos valores, não a das contagens.": rf"media de ({NOTICES}|orgaos)",
+    "Só sei que parte das licitações está ativa, não como as ativas se dividem.": (
+        rf"d[oa]s (({NOTICES}) )?(ativ|abert)[oa]s (esta|estao|e|sao)"
+        r"|(participacao|no total d[eoa]s?)\b.* (ativ|abert)[oa]s"
+    ),
+    "Só sei contar licitações, órgãos e os estados de uma modalidade.": (
+        rf"{_HOW_MANY}(regioes|modalidades|municipios|cidades|esferas|poderes|compradores)"
     ),
 }
 FILLER = frozenset(
-    """a as o os e em no na nos nas do da dos das de por para pelo pela com que qual quais quantos
-    sao foi foram ha tem teve possui possuem existem esta estao cada mostre liste me total ao todo
-    brasil pais estimado estimados licitacao licitacoes edital editais publica publicam publicou
-    publicaram publicadas""".split()
+    """a as o os um uma e em no na nos nas do da dos das de por para pelo pela com que qual quais
+    sao foi foram ha tem teve possui possuem existem esta estao ainda continua continuam cada
+    mostre liste ordene me total ao todo todos todas soma somam somando brasil pais aparece saiu
+    usa usam licita licitam publica publicam publicou publicaram publicadas publicados""".split()
 )
-
-
-@dataclass(frozen=True)
-class Intent:
-    """A measure, for each ``subject`` or in all, over the rows that pass the ``filters``."""
-
-    measure: str
-    subject: str | None
-    filters: Mapping[str, list[str]]
-    ascending: bool = False
-    limit: int | None = None
-
-
-def interpret(question: str) -> Intent:
-    """Spot the known phrases in a question.
-
-    Any word that is left over might change the meaning, as 'em 2025' would, so the question
-    is then refused rather than answered wrongly.
-    """
-    rest = _Phrases(question)
-    if refusals := rest.take(UNSUPPORTED):
-        raise InvalidQuestion(" ".join(refusals))
-    filters = {column: list(rest.take(patterns)) for column, patterns in FILTERS.items()}
-    filters = {column: values for column, values in filters.items() if values}
-    named, subjects, order, counts = map(rest.take, (MEASURES, SUBJECTS, ORDERS, COUNTS))
-    if unknown := [word for word in rest.text.split() if word not in FILLER]:
-        raise InvalidQuestion(f"Não entendi: {' '.join(unknown)}.")
-
-    # 'Quantas licitações ativas' names two measures, of which the narrower is meant.
-    measures = [name for name in named if name != "notices"] or ["notices"]
-    # In 'no estado da Bahia' the word only introduces the filter.
-    compared = [column for column in subjects if len(filters.get(column, ())) != 1]
-    if max(map(len, (measures, compared, order, counts))) > 1:
-        raise InvalidQuestion("Pergunte por uma medida e um agrupamento de cada vez.")
-    if not compared:
-        if order or counts or not (named or filters):
-            raise InvalidQuestion("Diga o que medir, ou o que comparar: estados, órgãos...")
-        return Intent(measures[0], None, filters)
-
-    [subject] = compared
-    implied = DEFAULT_RANKING if subjects[subject].endswith("s") else 1
-    limit = min(counts, default=implied if order else None)
-    return Intent(measures[0], subject, filters, "lowest" in order, limit)
-
-
-class _Phrases:
-    """The words of a question, from which phrases are taken out as they are recognized."""
-
-    def __init__(self, question: str):
-        # State codes count in capitals only: 'SE' and 'TO' would otherwise be common words.
-        # Pará becomes its code, since without the accent it is a preposition.
-        words = re.findall(r"\w+", unicodedata.normalize("NFC", question))
-        words = ["PA" if word.lower() == "pará" else word for word in words]
-        self.text = " ".join(word if word in rules.STATE_NAMES else _fold(word) for word in words)
-
-    def take(self, patterns: Mapping) -> dict:
-        """Remove the patterns that occur, and return the wording found under each one's key."""
-        found = {}
-        for meaning, pattern in patterns.items():
-            whole_words = re.compile(rf"\b({pattern})\b")
-            if match := whole_words.search(self.text):
-                found[meaning] = match.group()
-                self.text = whole_words.sub("", self.text)
-        return found

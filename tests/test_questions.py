@@ -1,24 +1,38 @@
 """Questions to the marts. All the questions are made up for these tests."""
 
+import pandas as pd
 import pytest
 
 from tenderlake import Warehouse
 from tenderlake.jobs import models
+from tenderlake.plans import marts
 from tenderlake.questions import queries
-from tenderlake.questions.adhoc import InvalidQuestion, run_sql
+from tenderlake.questions.adhoc import InvalidQuestion, rank_by_volume, run_sql, top_method_by_value
 from tenderlake.questions.answers import ask, ask_all
-from tenderlake.questions.vocabulary import Intent, interpret
+from tenderlake.questions.intents import Intent, interpret
 from tests.rows import TODAY, at, landing, sound_notice, values
 
+METHOD, TOWN = "modalidade_nome", "municipio"
+
 
 @pytest.fixture(scope="module")
 def stored_marts(spark) -> Warehouse:
-    auction = {"modalidade_id": 6, "modalidade_nome": "Pregão - Eletrônico"}
+    def notice(number: int, estimate: float, published: str, **columns) -> dict:
+        stated = {"valor_total_estimado": estimate, "data_publicacao_pncp": at(published)}
+        return sound_notice(number, **stated, **columns)
+
+    def agency(tax_id: str, name: str, level: str, town: str) -> dict:
+        return {"orgao_cnpj": tax_id, "orgao_razao_social": name, "orgao_esfera": level, TOWN: town}
+
+    auction = {"modalidade_id": 6, METHOD: "Pregão - Eletrônico"}
+    federal = agency("00111222000133", "Instituto Federal do Sul", "F", "São Paulo")
+    council = agency("2", "Câmara de Itu", "M", "Itu")
+    mayor = agency("3", "Município de Alto do Norte", "M", "Alto do Norte")
     rows = landing(
-        sound_notice(1, **auction, valor_total_estimado=2e6, data_encerramento=at("2026-04-01")),
-        sound_notice(2, **auction, valor_total_estimado=4e5, orgao_cnpj="2"),
-        sound_notice(3, modalidade_id=6, modalidade_nome="PREGÃO", valor_total_estimado=1e5),
-        sound_notice(4, modalidade_id=8, uf="PA", orgao_esfera="M", valor_total_estimado=1234.5),
+        notice(1, 2e6, "2026-01-31T23:59", **auction, **federal, data_encerramento=at("2026-04-01")),
+        notice(2, 4e5, "2025-06-01", **auction, **council),
+        notice(3, 1e5, "2024-12-01", modalidade_id=6, modalidade_nome="PREGÃO", **federal),
+        notice(4, 1234.5, "2025-03-09", modalidade_id=8, uf="MG", **mayor),
     )
     warehouse = Warehouse.scratch(spark)
     models.run_models(rows, warehouse, TODAY)
@@ -36,12 +50,22 @@ def published(stored_marts):
         ("Quantas licitações há?", Intent("notices", None, {})),
         ("valor por regiao", Intent("value", "regiao", {})),
         ("Qual estado tem menos órgãos?", Intent("agencies", "uf", {}, True, 1)),
-        ("Quais as maiores cidades em valor?", Intent("value", "municipio", {}, False, 5)),
+        ("Quais as maiores cidades em valor?", Intent("value", "municipio", {})),
         ("Top 10 órgãos por volume", Intent("notices", "orgao_razao_social", {}, False, 10)),
         ("Quanto gastou o estado do Pará?", Intent("value", None, {"uf": ["PA"]})),
         ("Licitações abertas no Mato Grosso do Sul", Intent("active", None, {"uf": ["MS"]})),
         ("Valor para o Distrito Federal", Intent("value", None, {"uf": ["DF"]})),
         ("Valor médio no Centro-Oeste", Intent("mean", None, {"regiao": ["Centro-Oeste"]})),
+        ("Qual modalidade tem o maior total estimado?", Intent("value", METHOD, {}, limit=1)),
+        ("Qual o total estimado por estado?", Intent("value", "uf", {})),
+        ("Qual o maior valor em cada estado?", Intent("largest", "uf", {})),
+        ("Qual estado tem a maior licitação?", Intent("largest", "uf", {}, limit=1)),
+        ("Qual região tem mais compras?", Intent("notices", "regiao", {}, limit=1)),
+        ("Quanto gastou a cidade de Goiás?", Intent("value", None, {"municipio": ["GOIAS"]})),
+        ("Qual a cidade do Acre que mais gasta?", Intent("value", TOWN, {"uf": ["AC"]}, limit=1)),
+        ("Editais de órgãos federais", Intent("notices", None, {"orgao_esfera": ["Federal"]})),
+        ("Estados com mais de R$ 2,5 milhões", Intent("value", "uf", {}, threshold=(">", 2.5e6))),
+        ("UFs com no máximo 1.200 órgãos", Intent("agencies", "uf", {}, threshold=("<=", 1200))),
     ],
 )
 def test_what_a_question_asks_for(question, intent):
@@ -59,7 +83,18 @@ def test_what_a_question_asks_for(question, intent):
         "Quantos estados têm licitações?",
         "Quantos estados têm licitações ativas?",
         "Quantas modalidades existem?",
-        "Quais órgãos têm mais de 10 licitações?",
+        "Quantos órgãos têm mais de 10 licitações?",
+        "Quais estados têm licitações acima de R$ 5 mil?",
+        "Qual a média de licitações por estado?",
+        "Qual estado tem a menor licitação?",
+        "Quais as 5 maiores licitações por estado?",
+        "Qual o valor das licitações ativas?",
+        "Quantas licitações há e qual o valor?",
+        "Que percentual das licitações ativas está na Bahia?",
+        "Qual é o maior estado?",
+        "Qual o total por estado?",
+        "Apague as licitações do Acre.",
+        None,
     ],
 )
 def test_a_question_is_refused_rather_than_misread(question):
@@ -67,25 +102,64 @@ def test_a_question_is_refused_rather_than_misread(question):
         interpret(question)
 
 
-@pytest.mark.parametrize(
-    ("question", "answers"),
-    [
-        (
-            "Qual modalidade tem o maior valor?",
-            ["Pregão - Eletrônico: R$ 2,50 milhões em valor estimado."],
-        ),
-        ("Quanto movimentaram as dispensas?", ["Total: R$ 1.234,50 em valor estimado."]),
-        ("Quantos órgãos há em São Paulo?", ["Total: 2 órgãos."]),
-        ("Qual esfera gasta mais?", ["Municipal: R$ 1.234,50 em valor estimado."]),
-        ("Valor máximo no Acre", ["Nenhuma licitação encontrada."]),
-        (
-            "Percentual de ativas por estado",
-            ["SP: 33,3% das licitações estão ativas.", "PA: 0,0% das licitações estão ativas."],
-        ),
+ANSWERS = {
+    "Qual modalidade de licitação movimentou o maior valor total estimado?": [
+        "Pregão - Eletrônico: R$ 2,50 milhões em valor estimado."
     ],
-)
-def test_answers(spark, published, question, answers):
-    assert [row.answer for row in ask(spark, question).collect()] == answers
+    "Qual modalidade tem o maior valor estimado?": [
+        "Pregão - Eletrônico: R$ 2,50 milhões em valor estimado."
+    ],
+    "Quais são os cinco estados com mais licitações ativas?": [
+        "SP: 1 licitações ativas.",
+        "MG: 0 licitações ativas.",
+    ],
+    "Quais os 3 órgãos municipais que mais gastam em Minas Gerais?": [
+        "MUNICÍPIO DE ALTO DO NORTE: R$ 1.234,50 em valor estimado."
+    ],
+    "Qual é o valor médio por região?": ["Sudeste: R$ 625.308,63 por licitação, em média."],
+    "Quantas licitações de alto valor há no Nordeste?": ["Nenhuma licitação encontrada."],
+    "Quantas licitações de alto valor há no Sudeste?": ["Total: 3 licitações de alto valor."],
+    "Quanto movimentaram os pregões eletrônicos?": ["Total: R$ 2,40 milhões em valor estimado."],
+    "Quanto movimentaram as dispensas?": ["Total: R$ 1.234,50 em valor estimado."],
+    "Quantos órgãos federais publicam em SP?": ["Total: 1 órgãos."],
+    "Quantos órgãos há em São Paulo?": ["Total: 2 órgãos."],
+    "Qual esfera tem o maior percentual de licitações abertas?": [
+        "Federal: 50,0% das licitações estão ativas."
+    ],
+    "Qual esfera tem mais editais?": ["Federal: 2 licitações.", "Municipal: 2 licitações."],
+    "Qual cidade gasta menos?": ["Alto do Norte/MG: R$ 1.234,50 em valor estimado."],
+    "Quanto gastou a cidade de São Paulo?": ["Total: R$ 2,10 milhões em valor estimado."],
+    "Quantas compras há em Alto do Norte?": ["Total: 1 licitações."],
+    "Quantos editais tem o CNPJ 00.111.222/0001-33?": ["Total: 2 licitações."],
+    "Quando o Instituto Federal do Sul publicou pela primeira vez?": [
+        "Total: primeira publicação em 01/12/2024."
+    ],
+    "Quando saiu a última publicação?": ["Total: última publicação em 31/01/2026."],
+    "Qual estado tem a maior licitação?": ["SP: R$ 2,00 milhões na maior licitação."],
+    "Quais estados têm pelo menos 3 licitações?": ["SP: 3 licitações."],
+    "Quais estados têm mais de 3 licitações?": ["Nenhuma licitação encontrada."],
+    "Qual o percentual de cada modalidade?": [
+        "Pregão - Eletrônico: 75,0% de todas as licitações.",
+        "Dispensa: 25,0% de todas as licitações.",
+    ],
+    "Em quantos estados há dispensas?": ["Total: 1 estados."],
+    "Qual modalidade é usada por mais órgãos?": ["Pregão - Eletrônico: pelo menos 2 órgãos."],
+    "Percentual de ativas por estado": [
+        "SP: 33,3% das licitações estão ativas.",
+        "MG: 0,0% das licitações estão ativas.",
+    ],
+}
+
+
+def test_answers_have_the_figures_worked_out_by_hand(spark, published):
+    found = [(row.question, row.answer) for row in ask_all(spark, list(ANSWERS)).collect()]
+    assert found == [(question, answer) for question in ANSWERS for answer in ANSWERS[question]]
+
+
+def test_a_single_question_gets_its_figure_or_an_error(spark, published):
+    assert values(ask(spark, "Qual esfera gasta mais?"), "subject", "value") == [("Federal", 2.1e6)]
+    with pytest.raises(InvalidQuestion, match="atlantida"):
+        ask(spark, "Quantas licitações há em Atlântida?")
 
 
 def test_a_refusal_does_not_stop_the_other_questions(spark, published):
@@ -94,9 +168,32 @@ def test_a_refusal_does_not_stop_the_other_questions(spark, published):
     assert refused[1].startswith("Nenhum mart") and counted == (4.0, "Total: 4 licitações.")
 
 
-def test_the_standard_questions_are_all_answered(spark, rough_dir):
-    answered = queries.ask_marts(spark, rough_dir).dropna()
-    assert set(values(answered, "question")) == set(queries.BUSINESS_QUESTIONS)
+def test_readers_get_answers_that_agree_with_the_landing_table(spark, rough_dir):
+    answered = queries.ask_marts(spark, rough_dir).toPandas()
+    asked = pd.read_parquet(f"{rough_dir}/perguntas_negocio.parquet").pergunta
+    assert set(answered.question) == set(asked)
+    assert answered.dropna().question.nunique() >= 0.75 * asked.nunique()
+
+    notices = pd.read_parquet(f"{rough_dir}/raw_licitacoes.parquet")
+    totals = answered.groupby("question").value.sum()
+    assert totals["Quantas licitações tem cada órgão?"] == len(notices)
+    assert totals["Quantos órgãos diferentes publicaram licitações?"] == notices.orgao_cnpj.nunique()
+    estimated = notices.valor_total_estimado.sum()
+    assert totals["Mostre o total estimado por UF."] == pytest.approx(estimated)
+
+
+def test_frequent_buyers_are_those_that_reach_the_minimum(spark, published):
+    found = run_sql(spark, queries.FREQUENT_BUYERS, {"minimum": 2})
+    assert values(found) == [("Sudeste", "Federal", 1, 2, 2.1e6, 50.0, 50.0)]
+
+
+def test_ties_go_to_the_lowest_key_and_share_their_rank(spark):
+    notices = [(8, 5.0), (6, 2.0), (6, 3.0), (None, 2.0), (None, 2.99)]
+    rows = landing(*({"modalidade_id": m, "valor_total_estimado": v} for m, v in notices))
+    methods = models.build_mart(rows, marts.METHOD, TODAY)
+    assert values(top_method_by_value(methods)) == [(6, None, 2, 5.0)]
+    ranked = values(rank_by_volume(methods, marts.METHOD), "position", "volume_rank", "modalidade_id")
+    assert ranked == [(1, 1, None), (2, 1, 6), (3, 3, 8)]
 
 
 def test_parameters_are_values_and_order_is_kept(spark, published):
