@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.corpus import WHITE_SPACE, row_key, take_rows, text_or_empty
 from tenderlake.operators.keyed import repeated_values
+from tenderlake.operators.sieve import BITMAP_WORDS, flag_likely
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
 
 PREFIX_BYTES = 128
-BITMAP_WORDS = 2**20
 
 
 def without_white_space(text: Column) -> Column:
@@ -47,13 +47,9 @@ def exact_duplicates(
     prefix = F.xxhash64(F.substring("content", 1, prefix_bytes)).alias("prefix")
 
     heads = materialize(docs.select(content).select(length, prefix))
-    same_length = lookup(heads, repeated_values(heads, "length"), ["length"], "semi")
-    same_prefix = repeated_values(same_length, "prefix", within=["length"])
-    bitmap = materialize(
-        same_prefix.select(*_place_in_bitmap(F.col("length"), F.col("prefix"), bitmap_words))
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-    )
+    lengths = materialize(repeated_values(heads, "length"))
+    same_length = lookup(heads, lengths.select("length"), ["length"], "semi", counts=lengths)
+    same_prefix = materialize(repeated_values(same_length, "prefix", within=["length"]))
 
     merit = F.struct(
         (-F.char_length(text_or_empty())).alias("shortness"),
@@ -61,13 +57,11 @@ def exact_duplicates(
         "doc_id",
         F.monotonically_increasing_id().alias("place"),
     )
-    survives = F.col("bits").bitwiseAND(F.col("bit")) != 0
-    rows = materialize(
-        docs.select(content, merit.alias("merit"), F.struct("doc_id", *carried).alias("given"))
-        .select("*", *_place_in_bitmap(length, prefix, bitmap_words))
-        .join(F.broadcast(bitmap), "word", "left")
-        .select("given", "merit", F.when(survives, F.unhex(F.sha2("content", 256))).alias("digest"))
-    )
+    texts = docs.select(content, merit.alias("merit"), F.struct("doc_id", *carried).alias("given"))
+    texts = texts.select("*", length, prefix)
+    texts = flag_likely(texts, same_prefix, ["length", "prefix"], "survives", bitmap_words)
+    digest = F.when(F.col("survives"), F.unhex(F.sha2("content", 256))).alias("digest")
+    rows = materialize(texts.select("given", "merit", digest))
 
     hashed = rows.where(F.col("digest").isNotNull())
     groups = hashed.groupBy("digest").agg(F.min("merit").alias("best"), F.count("*").alias("size"))
@@ -86,9 +80,3 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
     kept = exact_duplicates(docs, row_key().alias("key")).where("kept")
     return take_rows(docs, kept.select("key", F.lit(1).alias("copies")), row_key())
-
-
-def _place_in_bitmap(length: Column, prefix: Column, bitmap_words: int) -> list[Column]:
-    place = F.pmod(F.xxhash64(length, prefix), F.lit(64 * bitmap_words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    return [F.shiftright(place, 6).alias("word"), bit.alias("bit")]
