@@ -16,25 +16,29 @@ from pyspark.sql import functions as F
 
 from tenderlake import rules
 from tenderlake.functions import text
+from tenderlake.operators.ranking import middle_values
+from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
 
-FEATURES = 2**16
+MAX_FEATURES = 2**18
 
+_MIN_FEATURES = 2**11
+_FEATURES_PER_TOKEN = 4
 _EXAMPLES_PER_TASK = 50_000
 
 
 class Predictor(ABC):
     """What is known of a notice, what is to be learnt, and how.
 
-    Tokens are hashed into so many ``features``, and the model has a coefficient for each of them
-    and each class. Tokens that share a feature blur each other, so a larger history deserves more.
+    Tokens are hashed into about four times as many features, so that few share one. The model
+    has a coefficient for each feature and class, and ``max_features`` bounds its size.
     """
 
     # What to predict for every notice when there is none to learn from; None if nothing will do.
     FALLBACK: float | str | None = None
 
-    def __init__(self, features: int = FEATURES):
-        self.features = features
+    def __init__(self, max_features: int = MAX_FEATURES):
+        self.max_features = max_features
 
     @abstractmethod
     def tokens(self) -> Column:
@@ -61,7 +65,7 @@ class Predictor(ABC):
         known = history.where(self.target().isNotNull())
         described = known.select(self._token_set().alias("tokens"), self.target().alias("target"))
         examples = materialize(self.examples(described))
-        count, total_weight = examples.agg(F.count("*"), F.sum("weight")).first()
+        count, total_weight = examples.agg(F.count("*"), F.ceil(F.sum("weight"))).first()
         if not count:
             if self.FALLBACK is None:
                 raise ValueError(f"{type(self).__name__} has no notices to learn from")
@@ -69,7 +73,9 @@ class Predictor(ABC):
             examples = history.sparkSession.range(1).select(*blank).toDF(*examples.columns)
         # The solvers add up in the order of the rows, which must not depend on the input's files.
         examples = examples.repartition(1 + count // _EXAMPLES_PER_TASK, "tokens", "target")
-        hashing = HashingTF(numFeatures=self.features, inputCol="tokens", outputCol="features")
+        [tokens] = examples.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()
+        features = min(_MIN_FEATURES + _FEATURES_PER_TOKEN * tokens, self.max_features)
+        hashing = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features")
         pipeline = Pipeline(stages=[hashing, *self.estimators(total_weight or 1)])
         pipeline.fit(examples.sortWithinPartitions("tokens", "target")).save(path)
 
@@ -88,7 +94,6 @@ class Regressor(Predictor):
     """Ridge regression on a logarithm."""
 
     FALLBACK = 0.0
-    LOSS = "squaredError"
     # The penalty pulls on a coefficient about as hard as this many notices do.
     PRIOR_NOTICES = 5
 
@@ -96,11 +101,10 @@ class Regressor(Predictor):
         ridge = LinearRegression(
             labelCol="target",
             weightCol="weight",
-            loss=self.LOSS,
             regParam=self.PRIOR_NOTICES / total_weight,
             standardization=False,
             solver="l-bfgs",
-            maxIter=40,
+            maxIter=30,
         )
         return [ridge]
 
@@ -148,10 +152,17 @@ class EstimatePredictor(Regressor):
 class AwardPredictor(Regressor):
     """The value at which a notice will be awarded, as a ratio to its estimate."""
 
-    # A mistyped amount must not drag the fit along. This loss is scaled by the usual error,
-    # which is small, so the penalty has to be larger to pull as hard.
-    LOSS = "huber"
-    PRIOR_NOTICES = 200
+    # Further than this from its method's median, a log ratio pulls no harder on the fit.
+    HUBER_LIMIT = 0.2
+
+    def examples(self, described: DataFrame) -> DataFrame:
+        """Give the examples Huber's weights, so that a mistyped amount cannot drag the fit."""
+        method = F.filter("tokens", lambda token: token.rlike(r"^modalidade_id=\S*$"))[0]
+        examples = materialize(super().examples(described).withColumn("method", method))
+        medians = materialize(middle_values(examples, ["method"], F.col("target")))
+        excess = F.abs(F.col("target") - F.col("lower_middle")) / self.HUBER_LIMIT
+        weight = (F.col("weight") / F.greatest(excess, F.lit(1))).alias("weight")
+        return lookup(examples, medians, ["method"]).select("tokens", "target", weight)
 
     def tokens(self) -> Column:
         # How much bidding lowers a price depends on the method, so each fact is paired with it.
@@ -192,6 +203,9 @@ class MethodPredictor(Classifier):
 class SpherePredictor(Classifier):
     """An agency's level of government, from its name alone."""
 
+    # Most of Brazil's public buyers are municipal.
+    FALLBACK = "M"
+
     def tokens(self) -> Column:
         return _words_of("orgao_razao_social")
 

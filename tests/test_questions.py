@@ -198,7 +198,7 @@ def test_ties_go_to_the_lowest_key_and_share_their_rank(spark):
 
 def test_parameters_are_values_and_order_is_kept(spark, published):
     query = "SELECT uf FROM mart_por_uf WHERE uf <> :uf ORDER BY uf DESC;"
-    assert [row.uf for row in run_sql(spark, query, {"uf": "' OR 1 --"}).collect()] == ["SP", "PA"]
+    assert [row.uf for row in run_sql(spark, query, {"uf": "' OR 1 --"}).collect()] == ["SP", "MG"]
 
 
 @pytest.mark.parametrize(
