@@ -80,5 +80,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 @cache
 def _folder_of_this_process() -> str:
-    """In local mode the executors are threads of the driver, and share its disk."""
+    """In local mode all tasks run in one process, and share its disk."""
     return tempfile.mkdtemp(prefix="tenderlake-")
