@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import by_size, map_groups
 from tenderlake.llm.corpus import WHITE_SPACE, WORD, text_or_empty, word_count, words
-from tenderlake.llm.suffix_trees import anchored_runs, repeats_in_subtrees
+from tenderlake.llm.suffix_trees import anchored_runs, search_subtrees
+from tenderlake.operators.sieve import flag_likely, sift
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
 from tenderlake.session import overridden
@@ -24,6 +25,7 @@ MAX_SUFFIXES = 2_000
 
 # Which document a suffix is from: its id, with null as the largest, and a hash of its text.
 _DOCUMENT = ["owner", "content"]
+_RUN = "owner long, content long, start int, windows int, lead int"
 _BYTES_AT_ONCE = 2**20
 # A step that has been written out never needs its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -49,15 +51,15 @@ def remove_repeats(
         F.xxhash64("text").alias("content"),
         text_or_empty().alias("text"),
     )
-    prefix_lengths = sorted({max(1, window // 3), max(1, 2 * window // 3), window})
     with overridden(docs.sparkSession, _FREE_SHUFFLES):
-        runs = _runs_with_shared_prefix(texts, window, prefix_lengths[0])
-        suffixes = materialize(_with_excerpts(runs, texts, window))
-        spans = materialize(_maximal(_repeats(suffixes, window, prefix_lengths, max_suffixes)))
+        spans = materialize(_maximal(_repeats(texts, window, max_suffixes)))
 
+    # Most texts lose nothing, and are not shuffled.
+    texts = flag_likely(texts, spans, ["owner"], "affected")
+    affected = texts.where("affected").join(spans, _DOCUMENT, "left")
     removed = F.coalesce("removed", F.array())
     n_removed = F.aggregate(removed, F.lit(0), lambda total, span: total + (span.end - span.start))
-    return texts.join(spans, _DOCUMENT, "left").select(
+    return affected.unionByName(texts.where("NOT affected"), allowMissingColumns=True).select(
         "doc_id",
         word_count(F.col("text")).alias("n_words"),
         n_removed.cast("long").alias("n_removed"),
@@ -66,8 +68,42 @@ def remove_repeats(
     )
 
 
+def _repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame:
+    """Repeated spans, which may overlap.
+
+    A longer prefix cannot part the copies of one passage. So a crowded prefix is first searched
+    in parts, which settles all copies but one in each part. If what is left still crowds the
+    prefix, it is lengthened. At the length of a window each group is a single node of the tree.
+    """
+    shortest = max(1, window // 3)
+    suffixes = _with_excerpts(_runs_with_shared_prefix(texts, window, shortest), texts, window)
+    found = []
+    for next_length in (shortest, max(1, 2 * window // 3), window):
+        searched = materialize(_search(suffixes, window, max_suffixes))
+        found.append(searched.select(*_DOCUMENT, "repeat_start", "repeat_end").dropna())
+        in_doubt = searched.where(F.col("excerpt").isNotNull())
+        if not in_doubt.count():
+            break
+        suffixes = materialize(_with_prefixes(in_doubt, window, next_length).hint("rebalance"))
+        counts = materialize(suffixes.groupBy("prefix").count())
+        suffixes = lookup(suffixes, counts, ["prefix"], counts=counts)
+    else:
+        earliest = suffixes.groupBy("excerpt").agg(F.min("owner").alias("earliest"))
+        later = lookup(suffixes, earliest, ["excerpt"]).where("owner > earliest")
+        found.append(later.select(*_DOCUMENT, "start", F.col("start") + window))
+    return reduce(DataFrame.union, found).toDF(*_DOCUMENT, "start", "end")
+
+
+def _search(suffixes: DataFrame, window: int, max_suffixes: int) -> DataFrame:
+    """Build and search the subtree of each prefix, or of each part of a crowded one."""
+    dealt = suffixes.withColumn("parts", F.ceil(F.col("count") / max_suffixes)).drop("count")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*_DOCUMENT, "start"), "parts"))
+    schema = f"{_RUN}, excerpt binary, repeat_start int, repeat_end int"
+    return map_groups(dealt, ["prefix", "part"], partial(search_subtrees, window=window), schema)
+
+
 def _runs_with_shared_prefix(texts: DataFrame, window: int, prefix_words: int) -> DataFrame:
-    """Leave out the suffixes whose prefix no other document has; their words need not travel."""
+    """Runs with their prefix's ``count``. One whose prefix no other document has is left out."""
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,11 +112,12 @@ def _runs_with_shared_prefix(texts: DataFrame, window: int, prefix_words: int) -
                 owners = batch[rows].select(_DOCUMENT).take(found.pop("row"))
                 yield pa.record_batch({**dict(zip(_DOCUMENT, owners.columns)), **found})
 
-    schema = "owner long, content long, start int, windows int, lead int, prefix long"
     encoded = texts.select(*_DOCUMENT, F.col("text").cast("binary"))
-    runs = materialize(encoded.mapInArrow(runs_of, schema))
-    prefixes = runs.groupBy("prefix").agg((F.min("owner") < F.max("owner")).alias("shared"))
-    return lookup(runs, materialize(prefixes.where("shared").select("prefix")), ["prefix"], "semi")
+    runs = materialize(encoded.mapInArrow(runs_of, f"{_RUN}, prefix long"))
+    is_shared = (F.min("owner") < F.max("owner")).alias("is_shared")
+    prefixes = runs.groupBy("prefix").agg(F.count("*").alias("count"), is_shared)
+    shared = materialize(prefixes.where("is_shared").drop("is_shared"))
+    return lookup(runs, shared, ["prefix"], counts=shared)
 
 
 def _with_excerpts(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -89,48 +126,17 @@ def _with_excerpts(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     def with_excerpt(run: Column) -> Column:
         return run.withField("excerpt", _excerpt(run.start, run.windows, window))
 
-    wanted = F.collect_set(F.struct("start", "windows", "lead", "prefix")).alias("runs")
+    wanted = F.collect_set(F.struct("start", "windows", "lead", "prefix", "count"))
+    requests = materialize(runs.groupBy(*_DOCUMENT).agg(wanted.alias("runs")))
     return (
-        texts.join(runs.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT)
+        sift(texts, requests, ["owner"])
+        .join(requests, _DOCUMENT)
         .select(*_DOCUMENT, "runs", words(F.col("text")).alias("words"))
         .select(*_DOCUMENT, F.inline(F.transform("runs", with_excerpt)))
     )
 
 
-def _repeats(
-    suffixes: DataFrame, window: int, prefix_lengths: list[int], max_suffixes: int
-) -> DataFrame:
-    """Repeated spans, which may overlap.
-
-    Under a crowded prefix, copies of an excerpt are repeats without any tree, and only the
-    earliest goes on. If the prefix is still crowded after that, it is lengthened. At the length
-    of a window its excerpts are all copies, and nothing is left to search.
-    """
-    search = partial(repeats_in_subtrees, window=window)
-    schema = "owner long, content long, start int, end int"
-    found = []
-    for length in prefix_lengths:
-        sizes = suffixes.groupBy("prefix").count()
-        crowded = materialize(sizes.where(F.col("count") > max_suffixes).select("prefix"))
-        if crowded.isEmpty():
-            found.append(map_groups(suffixes, ["prefix"], search, schema))
-            break
-        fitting = lookup(suffixes, crowded, ["prefix"], "anti")
-        found.append(map_groups(fitting, ["prefix"], search, schema))
-
-        crowd = lookup(suffixes, crowded, ["prefix"], "semi")
-        if length > prefix_lengths[0]:
-            crowd = _lengthened(crowd, window, length)
-        crowd = materialize(crowd.withColumn("digest", F.unhex(F.sha2("excerpt", 256))))
-        firsts = materialize(crowd.groupBy("digest").agg(F.min("owner").alias("earliest")))
-        crowd = lookup(crowd, firsts, ["digest"])
-        end = (F.col("start") + F.col("windows") + (window - 1)).alias("end")
-        found.append(crowd.where("owner > earliest").select(*_DOCUMENT, "start", end))
-        suffixes = materialize(crowd.where("owner = earliest").drop("digest", "earliest"))
-    return reduce(DataFrame.union, found)
-
-
-def _lengthened(suffixes: DataFrame, window: int, length: int) -> DataFrame:
+def _with_prefixes(suffixes: DataFrame, window: int, length: int) -> DataFrame:
     """Give runs prefixes of ``length`` words.
 
     A prefix must lie inside each of its windows, or equal windows would part. So a window that

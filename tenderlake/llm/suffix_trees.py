@@ -68,13 +68,16 @@ class SuffixTree:
         return numbers
 
 
-def repeats_in_subtrees(runs: pa.Table, window: int) -> pa.Table:
-    """The stretch of each run, from word ``start`` to ``end``, that an earlier ``owner`` also has.
+def search_subtrees(runs: pa.Table, window: int) -> pa.Table:
+    """For each run, the words from ``repeat_start`` to ``repeat_end`` that an earlier owner has.
 
     Each run brings the words of its windows as ``excerpt``, and these words are compared, not
     hashes. The suffixes under an internal node share a repeat that cannot grow to the right. A
     second tree, of the words before the anchors, extends it to the left, and it counts if both
     depths add up to a window.
+
+    If a prefix's suffixes were dealt into several ``parts``, another part may still know a window
+    that is new here. Runs with such a window keep their excerpt, to be searched again.
     """
     words = pc.split_pattern(runs["excerpt"].combine_chunks(), " ")
     symbols, bounds = words.values.dictionary_encode().indices.to_numpy(), words.offsets.to_numpy()
@@ -88,6 +91,7 @@ def repeats_in_subtrees(runs: pa.Table, window: int) -> pa.Table:
     onward = SuffixTree(paths(np.arange(window)))
     backward = SuffixTree(paths(-1 - np.arange(lead.max() + 1)))
     first, last = np.full(len(runs), window, np.int32), np.full(len(runs), -1, np.int32)
+    repeated = np.zeros(len(runs), np.int32)
     for before in range(lead.max() + 1):
         rows = np.flatnonzero((before <= lead) & (lead - before < windows))
         nodes = onward.nodes(window - before)[rows] * len(runs) + backward.nodes(before)[rows]
@@ -97,8 +101,16 @@ def repeats_in_subtrees(runs: pa.Table, window: int) -> pa.Table:
         later = rows[owner[rows] > earliest[repeat]]
         first[later] = np.minimum(first[later], lead[later] - before)
         last[later] = np.maximum(last[later], lead[later] - before)
+        repeated[later] += 1
 
-    # All windows of a run overlap, at its anchor, so the repeated ones cover a single stretch.
+    in_doubt = (repeated < windows) & (runs["parts"].to_numpy() > 1)
+    excerpts = runs["excerpt"].take(pa.array(np.arange(len(runs)), mask=~in_doubt))
     start = runs["start"].to_numpy()
-    spans = {"start": start + first, "end": start + last + window}
-    return pa.table({"owner": owner, "content": runs["content"], **spans}).filter(last >= 0)
+    # All windows of a run overlap, at its anchor, so the repeated ones cover a single stretch.
+    return (
+        runs.select(["owner", "content", "start", "windows", "lead"])
+        .append_column("excerpt", excerpts)
+        .append_column("repeat_start", pa.array(start + first, mask=repeated == 0))
+        .append_column("repeat_end", pa.array(start + last + window, mask=repeated == 0))
+        .filter(in_doubt | (repeated > 0))
+    )
