@@ -45,15 +45,17 @@ def object_topics(landing: DataFrame, topics: int = 12) -> DataFrame:
         numbers.percentage(F.sum("weight"), F.lit(total)).alias("pct_of_notices"),
         numbers.to_cents(numbers.total("estimate")).alias("estimate_total"),
     )
-    return _labels(assigned).join(totals, "topic", "right").orderBy(F.desc("notices"), "topic")
+    labels = _labels(assigned, totals.select("topic", "pct_of_notices"))
+    return labels.join(totals, "topic", "right").orderBy(F.desc("notices"), "topic")
 
 
-def _labels(assigned: DataFrame) -> DataFrame:
-    """Name each topic by the words that are frequent in it and have few notices elsewhere."""
+def _labels(assigned: DataFrame, shares: DataFrame) -> DataFrame:
+    """Name each topic by its frequent words of which it has far more than its share."""
     uses = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word")
+    uses = uses.agg(F.sum("weight").alias("notices")).join(F.broadcast(shares), "topic")
     notices = F.col("notices")
-    telling = notices * (notices / F.sum(notices).over(Window.partitionBy("word")))
-    words = uses.agg(F.sum("weight").alias("notices")).withColumn("telling", telling)
+    pct_of_word = numbers.percentage(notices, F.sum(notices).over(Window.partitionBy("word")))
+    words = uses.withColumn("telling", notices * (pct_of_word - F.col("pct_of_notices")) ** 3)
     leading = first_per_group(words, ["topic"], [F.desc("telling"), "word"], LABEL_WORDS)
     label = F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], ", ")
     return leading.groupBy("topic").agg(label.alias("top_words"))

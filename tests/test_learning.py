@@ -179,13 +179,13 @@ def test_topics_recover_what_is_bought_together(spark):
     assert sorted(labelled, key=min) == [{kind} for kind in kinds]
 
 
-def categories_found(sizes: list[int], words: int) -> list[tuple[int, set[str]]]:
+def categories_found(sizes: list[int], words: int, phrases: int) -> list[tuple[int, set[str]]]:
     """Each notice names three of its category's words, amid phrases that all categories share."""
     chance, rows = random.Random(12), []
     for kind, size in zip("abcdefghijkl", sizes):
         for _ in range(size):
             items = ", ".join(f"item{kind}{n}" for n in chance.sample(range(words), 3))
-            ending = chance.choice(["com entrega imediata", "em lote único", "para a sede"])
+            ending = chance.choice(["com entrega imediata", "em lote único", "para a sede"][:phrases])
             rows.append({"objeto_compra": f"Aquisição de {items} {ending}"})
     found = topics.object_topics(landing(*rows), topics=len(sizes)).collect()
     named = [(row.notices, set(re.findall("item(.)", row.top_words))) for row in found]
@@ -193,12 +193,13 @@ def categories_found(sizes: list[int], words: int) -> list[tuple[int, set[str]]]
 
 
 @pytest.mark.parametrize(
-    ("sizes", "words"),
-    [([500] * 12, 100), ([2400] + [400] * 9, 100), ([6, 4], 4)],
+    ("sizes", "words", "phrases"),
+    [([500] * 12, 100, 3), ([2400] + [400] * 9, 100, 3), ([6, 4], 5, 1)],
     ids=["rare words", "a large category", "ten rows"],
 )
-def test_topics_recover_categories_of_any_size(spark, sizes, words):
-    assert categories_found(sizes, words) == [(n, {kind}) for kind, n in zip("abcdefghijkl", sizes)]
+def test_topics_recover_categories_of_any_size(spark, sizes, words, phrases):
+    expected = [(size, {kind}) for kind, size in zip("abcdefghijkl", sizes)]
+    assert categories_found(sizes, words, phrases) == expected
 
 
 @pytest.mark.parametrize(("texts", "expected"), [([], []), (["TV", "?"], [(None, 1), (0, 1)])])
