@@ -24,13 +24,17 @@ def by_place(landing: DataFrame, today: date) -> DataFrame:
         numbers.unrounded_sum("valor_total_estimado").alias("estimate_total"),
     )
     level = F.get(F.lit(["town", "state", "region", "total"]), F.bit_count(F.grouping_id()))
-    totals = agencies.rollup(*places).agg(
+    # A row of no notices gives even an empty table its grand total.
+    nothing = landing.sparkSession.range(1).select(F.lit(0).alias("notices"))
+    totals = agencies.unionByName(nothing, allowMissingColumns=True).rollup(*places)
+    totals = totals.agg(
         level.alias("level"),
         F.sum("notices").alias("notices"),
         F.sum("active_notices").alias("active_notices"),
         numbers.to_double(numbers.total("estimate_total")).alias("estimate_total"),
         F.count_distinct("orgao_cnpj").alias("agencies"),
     )
+    totals = totals.where("notices > 0 OR level = 'total'").fillna(0)
     return totals.select("level", *totals.drop("level").columns)
 
 

@@ -33,11 +33,15 @@ def distinct_agencies(summaries: DataFrame) -> DataFrame:
     """Estimated agencies by state and method, by each alone and in all, from summaries only."""
     levels = F.lit(["state_method", "state", "method", "total"])
     combined = F.theta_union_agg("agencies", _LOG_KEPT_HASHES)
+    # A row of no notices gives even an empty table its grand total.
+    nothing = summaries.sparkSession.range(1).select(F.lit(0).alias("notices"))
+    summaries = summaries.unionByName(nothing, allowMissingColumns=True)
     estimates = summaries.cube("uf", "modalidade_id").agg(
         F.get(levels, F.grouping_id().cast("int")).alias("level"),
         F.sum("notices").alias("notices"),
         F.theta_sketch_estimate(combined).alias("approx_agencies"),
     )
+    estimates = estimates.where("notices > 0 OR level = 'total'")
     return estimates.select("level", "uf", "modalidade_id", "notices", "approx_agencies")
 
 

@@ -4,7 +4,15 @@ from datetime import date, timedelta
 
 import pytest
 
-from tenderlake.analytics import agencies, amounts, breakdowns, deadlines, keywords, trends
+from tenderlake.analytics import (
+    agencies,
+    amounts,
+    breakdowns,
+    deadlines,
+    keywords,
+    sketches,
+    trends,
+)
 from tenderlake.entities import identities, purchases
 from tests.rows import TODAY, at, landing, values
 
@@ -88,8 +96,9 @@ def test_only_stated_values_of_one_kind_link_notices():
 
 
 def test_a_subtotal_is_told_from_an_unknown_town_and_counts_an_agency_once():
+    today = at("2026-03-01")
     rows = landing(
-        priced(1.5, uf="ac", municipio="Xapuri", orgao_cnpj="1", data_encerramento=at("2026-03-01")),
+        priced(1.5, uf="ac", municipio="Xapuri", orgao_cnpj="1", data_encerramento=today),
         priced(None, uf="AC", orgao_cnpj="1"),
     )
     assert values(breakdowns.by_place(rows, TODAY)) == [
@@ -101,6 +110,13 @@ def test_a_subtotal_is_told_from_an_unknown_town_and_counts_an_agency_once():
     ]
 
 
+def test_an_empty_table_still_has_its_totals():
+    places = breakdowns.by_place(landing(), TODAY)
+    assert values(places) == [("total", None, None, None, 0, 0, 0, 0)]
+    estimates = sketches.distinct_agencies(sketches.agency_summaries(landing()))
+    assert values(estimates) == [("total", None, None, 0, 0)]
+
+
 def test_in_the_cube_null_means_all_and_never_unknown():
     rows = landing(priced(100_000.0, orgao_esfera="F", srp=False), priced(None))
     assert set(values(breakdowns.by_kind_of_buyer(rows))) == {
@@ -165,9 +181,9 @@ def test_a_cohort_counts_each_agency_once_a_month():
 
 
 def test_a_word_counts_once_per_notice_and_ties_go_by_the_alphabet():
-    texts = ["Água, ÁGUA e café", "agua e pães", None]
+    texts = ["Açúcar, AÇÚCAR, água e leite", "acucar e arroz", None]
     top = keywords.top_words(landing(*({"objeto_compra": text} for text in texts)), 2)
-    assert values(top, "position", "word", "notices") == [(1, "agua", 2), (2, "cafe", 1)]
+    assert values(top, "position", "word", "notices") == [(1, "acucar", 2), (2, "arroz", 1)]
 
 
 def test_an_agency_is_followed_through_changes_of_name_and_tax_id():
