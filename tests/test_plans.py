@@ -81,7 +81,7 @@ def test_many_rows_are_not_broadcast_for_compressing_well(spark):
         assert "Broadcast" not in plan_of(lookup(keys, materialize(keys), ["a", "b"], "semi"))
 
 
-def test_a_daily_load_of_mostly_known_ids_shuffles_no_payload(warehouse, as_if_large, written_plans):
+def test_a_load_of_mostly_known_ids_shuffles_no_payload(warehouse, as_if_large, written_plans):
     warehouse.landing.replace(landing(*({"id": n} for n in range(990))))
     offered = source(*map(collected, range(1, 1000)), collected(0, srp="maybe"))
     assert ingest(offered, warehouse, INCREMENTAL) == LoadReport(10, 1, 1000)

@@ -28,8 +28,9 @@ def stored_marts(spark) -> Warehouse:
     federal = agency("00111222000133", "Instituto Federal do Sul", "F", "São Paulo")
     council = agency("2", "Câmara de Itu", "M", "Itu")
     mayor = agency("3", "Município de Alto do Norte", "M", "Alto do Norte")
+    still_open = {"data_encerramento": at("2026-04-01")}
     rows = landing(
-        notice(1, 2e6, "2026-01-31T23:59", **auction, **federal, data_encerramento=at("2026-04-01")),
+        notice(1, 2e6, "2026-01-31T23:59", **auction, **federal, **still_open),
         notice(2, 4e5, "2025-06-01", **auction, **council),
         notice(3, 1e5, "2024-12-01", modalidade_id=6, modalidade_nome="PREGÃO", **federal),
         notice(4, 1234.5, "2025-03-09", modalidade_id=8, uf="MG", **mayor),
@@ -177,8 +178,8 @@ def test_readers_get_answers_that_agree_with_the_landing_table(spark, rough_dir)
     notices = pd.read_parquet(f"{rough_dir}/raw_licitacoes.parquet")
     totals = answered.groupby("question").value.sum()
     assert totals["Quantas licitações tem cada órgão?"] == len(notices)
-    assert totals["Quantos órgãos diferentes publicaram licitações?"] == notices.orgao_cnpj.nunique()
-    estimated = notices.valor_total_estimado.sum()
+    agencies, estimated = notices.orgao_cnpj.nunique(), notices.valor_total_estimado.sum()
+    assert totals["Quantos órgãos diferentes publicaram licitações?"] == agencies
     assert totals["Mostre o total estimado por UF."] == pytest.approx(estimated)
 
 
@@ -192,7 +193,7 @@ def test_ties_go_to_the_lowest_key_and_share_their_rank(spark):
     rows = landing(*({"modalidade_id": m, "valor_total_estimado": v} for m, v in notices))
     methods = models.build_mart(rows, marts.METHOD, TODAY)
     assert values(top_method_by_value(methods)) == [(6, None, 2, 5.0)]
-    ranked = values(rank_by_volume(methods, marts.METHOD), "position", "volume_rank", "modalidade_id")
+    ranked = [row[:3] for row in values(rank_by_volume(methods, marts.METHOD))]
     assert ranked == [(1, 1, None), (2, 1, 6), (3, 3, 8)]
 
 
