@@ -34,7 +34,7 @@ def test_each_unit_is_taken_as_often_as_it_is_due():
 def test_words_and_documents_balance_across_blocks_and_reruns_agree(as_if_large):
     chance = random.Random(1)
     sources = chance.choices(["hot", "mid", "small"], [6, 3, 1], k=1200)
-    docs = documents((n, "w " * chance.randint(1, 60), None, name) for n, name in enumerate(sources))
+    docs = documents((n, "w " * chance.randint(1, 60), None, s) for n, s in enumerate(sources))
     weigh = named_weights({"hot": 2, "mid": 2, "small": 1})
     plan = plan_mix(docs, weigh, block_rows=40).drop("key")
 

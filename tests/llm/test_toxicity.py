@@ -66,7 +66,8 @@ def test_words_and_stems_are_learned_and_held_out_texts_are_judged_right(spark):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(4, 1)], [(1, 1), (2, 0)], [(4, 1), (4, 0), (None, 1), (3, None), (-(2**63), 0)]]
+    "labels",
+    [[], [(4, 1)], [(1, 1), (2, 0)], [(4, 1), (4, 0), (None, 1), (3, None), (-(2**63), 0)]],
 )
 def test_odd_rows_and_too_few_labels_reject_nothing(spark, labels):
     docs = odd_documents()

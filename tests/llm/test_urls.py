@@ -56,7 +56,7 @@ def test_rules_need_support_and_confidence_and_the_shortest_stay(spark):
 
 def test_a_long_template_is_mined_to_its_end(spark):
     template = "http://site.test/" + "/".join(f"part{n}" for n in range(40))
-    rows = [(f"{template}/{verdict}ed/{n}", verdict) for n in range(6) for verdict in (ALLOW, BLOCK)]
+    rows = [(f"{template}/{word}ed/{n}", word) for n in range(6) for word in (ALLOW, BLOCK)]
     rules = mine_token_rules(frame(LABELLED, rows))
     assert [rule[:2] for rule in rules] == [(("path:allowed",), ALLOW), (("path:blocked",), BLOCK)]
 
