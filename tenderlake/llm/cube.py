@@ -13,9 +13,25 @@ import numpy as np
 CONSTRAINTS = 2
 
 _AIMED_STEPS = 200
+_MAX_FLIGHTS = 8
 _DECIDED_WITHIN = 1e-9
 
 
+def draw(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fly and land.
+
+    Among few units a giant can be left undecided, and then the landing is far off. A flight that
+    misses the total size by more than an average unit is therefore made again.
+    """
+    landings = {}
+    for _ in range(_MAX_FLIGHTS):
+        landed = land(fly(chances, sizes, random), sizes)
+        landings[abs((landed - chances) @ sizes)] = landed
+        if min(landings) <= sizes.mean():
+            break
+    return landings[min(landings)]
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but two of the units, which come by descending size.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import each_group, map_groups
 from tenderlake.llm.corpus import row_key, take_rows, text_or_empty, word_count
-from tenderlake.llm.cube import CONSTRAINTS, fly, land
+from tenderlake.llm.cube import CONSTRAINTS, draw, fly
 from tenderlake.operators.ordered import OrderedGroups
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
@@ -127,7 +127,7 @@ def _balance(units: pa.Table) -> pa.Table:
     sizes = units["size"].to_numpy().astype(float)
     flights, blocks = units["flight"].to_numpy().view(np.uint64), units["blocks"].to_numpy()
     for rows in each_group(units, ["flight"]):
-        chances[rows] = fly(chances[rows], sizes[rows], np.random.default_rng(flights[rows.start]))
-        if blocks[rows.start] == 1:
-            chances[rows] = land(chances[rows], sizes[rows])
+        decide = draw if blocks[rows.start] == 1 else fly
+        random = np.random.default_rng(flights[rows.start])
+        chances[rows] = decide(chances[rows], sizes[rows], random)
     return units.set_column(units.column_names.index("copies"), "copies", pa.array(whole + chances))

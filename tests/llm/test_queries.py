@@ -103,7 +103,9 @@ def test_mined_rules_judge_pages_that_no_site_rule_fits(spark, data_dir):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, docs):
-    rows, outputs = queries.table(spark, data_dir, "documents"), []
+    near_copies = docs.nlargest(3, "n_chars").assign(doc_id=[10**6 + n for n in range(3)])
+    docs = pd.concat([docs, near_copies.assign(text=near_copies.text + " postscript")])
+    rows, outputs = spark.createDataFrame(docs), []
     for _, stage in corpus_pipeline.STAGES:
         rows = materialize(stage(spark, rows, data_dir))
         outputs.append(rows.toPandas())
