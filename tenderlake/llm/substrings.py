@@ -25,7 +25,7 @@ MAX_SUFFIXES = 2_000
 
 # Which document a suffix is from: its id, with null as the largest, and a hash of its text.
 _DOCUMENT = ["owner", "content"]
-_RUN = "owner long, content long, start int, windows int, lead int"
+_RUN = "owner long, content long, start int, windows int, lead int, prefix long"
 _BYTES_AT_ONCE = 2**20
 # A step that has been written out never needs its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -39,7 +39,7 @@ def remove_repeats(
     Returns, for every row, ``doc_id``, ``n_words``, ``n_removed``, the maximal ``removed`` spans
     (``start`` and ``end``, in words from 0) and the ``text`` that is left, in which each word
     keeps the white space after it. Windows are judged on the input, and the result is exact.
-    No subtree has more than ``max_suffixes`` leaves, however common a passage is.
+    No subtree has much over ``max_suffixes`` leaves, however common a passage is.
 
     A repeat within one document stays, as does one between rows with the same id. A null id
     counts as the largest. A null text is empty, and a text shorter than a window is never
@@ -76,44 +76,38 @@ def _repeats(texts: DataFrame, window: int, max_suffixes: int) -> DataFrame:
     prefix, it is lengthened. At the length of a window each group is a single node of the tree.
     """
     shortest = max(1, window // 3)
-    suffixes = _with_excerpts(_runs_with_shared_prefix(texts, window, shortest), texts, window)
+    runs = materialize(_runs(texts, window, shortest))
+    suffixes = _with_excerpts(_under_shared_prefixes(runs), texts, window)
     found = []
     for next_length in (shortest, max(1, 2 * window // 3), window):
-        searched = materialize(_search(suffixes, window, max_suffixes))
-        found.append(searched.select(*_DOCUMENT, "repeat_start", "repeat_end").dropna())
-        in_doubt = searched.where(F.col("excerpt").isNotNull())
+        searched = materialize(_search(suffixes, window, next_length, max_suffixes))
+        found.append(searched.where(F.isnull("excerpt")))
+        in_doubt = searched.where(F.isnotnull("excerpt"))
         if not in_doubt.count():
             break
-        suffixes = materialize(_with_prefixes(in_doubt, window, next_length).hint("rebalance"))
-        counts = materialize(suffixes.groupBy("prefix").count())
-        suffixes = lookup(suffixes, counts, ["prefix"], counts=counts)
+        suffixes = _under_shared_prefixes(in_doubt)
     else:
         earliest = suffixes.groupBy("excerpt").agg(F.min("owner").alias("earliest"))
-        later = lookup(suffixes, earliest, ["excerpt"]).where("owner > earliest")
-        found.append(later.select(*_DOCUMENT, "start", F.col("start") + window))
-    return reduce(DataFrame.union, found).toDF(*_DOCUMENT, "start", "end")
+        found.append(lookup(suffixes, materialize(earliest), ["excerpt"]).where("owner > earliest"))
+    end = (F.col("start") + F.col("windows") + (window - 1)).alias("end")
+    return reduce(DataFrame.union, [runs.select(*_DOCUMENT, "start", end) for runs in found])
 
 
-def _search(suffixes: DataFrame, window: int, max_suffixes: int) -> DataFrame:
-    """Build and search the subtree of each prefix, or of each part of a crowded one."""
-    dealt = suffixes.withColumn("parts", F.ceil(F.col("count") / max_suffixes)).drop("count")
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*_DOCUMENT, "start"), "parts"))
-    schema = f"{_RUN}, excerpt binary, repeat_start int, repeat_end int"
-    return map_groups(dealt, ["prefix", "part"], partial(search_subtrees, window=window), schema)
-
-
-def _runs_with_shared_prefix(texts: DataFrame, window: int, prefix_words: int) -> DataFrame:
-    """Runs with their prefix's ``count``. One whose prefix no other document has is left out."""
+def _runs(texts: DataFrame, window: int, prefix_words: int) -> DataFrame:
+    """All windows of all texts, as runs without their words."""
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in by_size(batch["text"], _BYTES_AT_ONCE):
                 found = anchored_runs(batch["text"][rows].to_pylist(), window, prefix_words)
                 owners = batch[rows].select(_DOCUMENT).take(found.pop("row"))
-                yield pa.record_batch({**dict(zip(_DOCUMENT, owners.columns)), **found})
+                yield pa.record_batch(dict(zip(_DOCUMENT, owners.columns), **found))
+
+    return texts.select(*_DOCUMENT, F.col("text").cast("binary")).mapInArrow(runs_of, _RUN)
 
-    encoded = texts.select(*_DOCUMENT, F.col("text").cast("binary"))
-    runs = materialize(encoded.mapInArrow(runs_of, f"{_RUN}, prefix long"))
+
+def _under_shared_prefixes(runs: DataFrame) -> DataFrame:
+    """The runs whose prefix another document has too, each with that prefix's ``count``."""
     is_shared = (F.min("owner") < F.max("owner")).alias("is_shared")
     prefixes = runs.groupBy("prefix").agg(F.count("*").alias("count"), is_shared)
     shared = materialize(prefixes.where("is_shared").drop("is_shared"))
@@ -121,10 +115,11 @@ def _runs_with_shared_prefix(texts: DataFrame, window: int, prefix_words: int) -
 
 
 def _with_excerpts(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Add the words of each run's windows."""
+    """Add the words of each run's windows. Texts without such a run are not shuffled."""
 
     def with_excerpt(run: Column) -> Column:
-        return run.withField("excerpt", _excerpt(run.start, run.windows, window))
+        excerpt = F.slice("words", run.start + 1, run.windows + (window - 1))
+        return run.withField("excerpt", F.concat_ws(" ", excerpt).cast("binary"))
 
     wanted = F.collect_set(F.struct("start", "windows", "lead", "prefix", "count"))
     requests = materialize(runs.groupBy(*_DOCUMENT).agg(wanted.alias("runs")))
@@ -136,32 +131,12 @@ def _with_excerpts(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _with_prefixes(suffixes: DataFrame, window: int, length: int) -> DataFrame:
-    """Give runs prefixes of ``length`` words.
-
-    A prefix must lie inside each of its windows, or equal windows would part. So a window that
-    ends too soon after its anchor leaves the run, and is anchored at its last ``length`` words.
-    """
-    too_soon = F.greatest(F.col("lead") + (length - window), F.lit(0))
-
-    def part(skipped: Column) -> Column:
-        windows = F.when(skipped < too_soon, 1).otherwise(F.col("windows") - skipped)
-        lead = F.least(F.col("lead") - skipped, F.lit(window - length))
-        return F.struct(
-            (F.col("start") + skipped).alias("start"),
-            windows.alias("windows"),
-            lead.alias("lead"),
-            F.xxhash64(F.slice("words", skipped + lead + 1, length)).alias("prefix"),
-            _excerpt(skipped, windows, window).alias("excerpt"),
-        )
-
-    parts = F.transform(F.sequence(F.lit(0), F.least(too_soon, F.col("windows") - 1)), part)
-    split = suffixes.withColumn("words", F.split(F.col("excerpt").cast("string"), " "))
-    return split.select(*_DOCUMENT, F.inline(parts))
-
-
-def _excerpt(start: Column, windows: Column, window: int) -> Column:
-    return F.concat_ws(" ", F.slice("words", start + 1, windows + (window - 1))).cast("binary")
+def _search(suffixes: DataFrame, window: int, next_length: int, max_suffixes: int) -> DataFrame:
+    """Build and search the subtree of each prefix, or of each part of a crowded one."""
+    dealt = suffixes.withColumn("parts", F.ceil(F.col("count") / max_suffixes)).drop("count")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*_DOCUMENT, "start"), "parts"))
+    search = partial(search_subtrees, window=window, next_prefix_words=next_length)
+    return map_groups(dealt, ["prefix", "part"], search, f"{_RUN}, excerpt binary")
 
 
 def _maximal(spans: DataFrame) -> DataFrame:

@@ -68,16 +68,46 @@ class SuffixTree:
         return numbers
 
 
-def search_subtrees(runs: pa.Table, window: int) -> pa.Table:
-    """For each run, the words from ``repeat_start`` to ``repeat_end`` that an earlier owner has.
+def search_subtrees(runs: pa.Table, window: int, next_prefix_words: int) -> pa.Table:
+    """Runs of windows that an earlier ``owner`` also has, and runs that are still in doubt.
+
+    If a prefix's suffixes were dealt into several ``parts``, another part may know a window that
+    is new here. Such windows are anchored again, with prefixes of ``next_prefix_words``, and only
+    their runs have an ``excerpt``.
+    """
+    repeated = _repeated_windows(runs, window)
+    is_window = np.arange(window) < runs["windows"].to_numpy()[:, None]
+    in_doubt = is_window & ~repeated & (runs["parts"].to_numpy()[:, None] > 1)
+
+    def stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(marked.any(axis=1))
+        first = marked[rows].argmax(axis=1)
+        return rows, first, window - marked[rows, ::-1].argmax(axis=1) - first
+
+    def excerpts(rows: np.ndarray, first: np.ndarray, windows: np.ndarray) -> list[bytes]:
+        cuts = zip(runs["excerpt"].take(rows).to_pylist(), first, first + windows + window - 1)
+        return [b" ".join(excerpt.split()[start:end]) for excerpt, start, end in cuts]
+
+    def as_runs(rows: np.ndarray, first: np.ndarray, windows: np.ndarray, **more) -> pa.Table:
+        start = runs["start"].to_numpy()[rows] + first
+        documents = {name: runs[name].take(rows) for name in ("owner", "content")}
+        return pa.table(dict(documents, start=np.int32(start), windows=np.int32(windows), **more))
+
+    rows, first, windows = stretches(in_doubt)
+    anew = anchored_runs(excerpts(rows, first, windows), window, next_prefix_words)
+    places = rows[anew["row"]], first[anew["row"]] + anew["start"], anew["windows"]
+    words = pa.array(excerpts(*places), pa.binary())
+    doubtful = as_runs(*places, lead=anew["lead"], prefix=anew["prefix"], excerpt=words)
+    # All windows of a run overlap, at its anchor, so the repeated ones cover a single stretch.
+    return pa.concat_tables([doubtful, as_runs(*stretches(repeated))], promote_options="default")
 
-    Each run brings the words of its windows as ``excerpt``, and these words are compared, not
-    hashes. The suffixes under an internal node share a repeat that cannot grow to the right. A
-    second tree, of the words before the anchors, extends it to the left, and it counts if both
-    depths add up to a window.
 
-    If a prefix's suffixes were dealt into several ``parts``, another part may still know a window
-    that is new here. Runs with such a window keep their excerpt, to be searched again.
+def _repeated_windows(runs: pa.Table, window: int) -> np.ndarray:
+    """For each run and each of its windows, whether an earlier owner has the same words.
+
+    The suffixes under an internal node share a repeat that cannot grow to the right. A second
+    tree, of the words before the anchors, extends it to the left, and it counts if both depths
+    add up to a window. The words themselves are compared, not their hashes.
     """
     words = pc.split_pattern(runs["excerpt"].combine_chunks(), " ")
     symbols, bounds = words.values.dictionary_encode().indices.to_numpy(), words.offsets.to_numpy()
@@ -90,27 +120,12 @@ def search_subtrees(runs: pa.Table, window: int) -> pa.Table:
 
     onward = SuffixTree(paths(np.arange(window)))
     backward = SuffixTree(paths(-1 - np.arange(lead.max() + 1)))
-    first, last = np.full(len(runs), window, np.int32), np.full(len(runs), -1, np.int32)
-    repeated = np.zeros(len(runs), np.int32)
+    repeated = np.zeros((len(runs), window), bool)
     for before in range(lead.max() + 1):
         rows = np.flatnonzero((before <= lead) & (lead - before < windows))
         nodes = onward.nodes(window - before)[rows] * len(runs) + backward.nodes(before)[rows]
         _, repeat = np.unique(nodes, return_inverse=True)
         earliest = np.full(len(rows), owner.max())
         np.minimum.at(earliest, repeat, owner[rows])
-        later = rows[owner[rows] > earliest[repeat]]
-        first[later] = np.minimum(first[later], lead[later] - before)
-        last[later] = np.maximum(last[later], lead[later] - before)
-        repeated[later] += 1
-
-    in_doubt = (repeated < windows) & (runs["parts"].to_numpy() > 1)
-    excerpts = runs["excerpt"].take(pa.array(np.arange(len(runs)), mask=~in_doubt))
-    start = runs["start"].to_numpy()
-    # All windows of a run overlap, at its anchor, so the repeated ones cover a single stretch.
-    return (
-        runs.select(["owner", "content", "start", "windows", "lead"])
-        .append_column("excerpt", excerpts)
-        .append_column("repeat_start", pa.array(start + first, mask=repeated == 0))
-        .append_column("repeat_end", pa.array(start + last + window, mask=repeated == 0))
-        .filter(in_doubt | (repeated > 0))
-    )
+        repeated[rows, lead[rows] - before] = owner[rows] > earliest[repeat]
+    return repeated
