@@ -24,19 +24,22 @@ class Measure:
     spell: Callable[[Column], Column]
     sentence: str
     marts: Sequence[Mart] = tuple(MARTS.values())
+    singular: str | None = None
 
 
 MEASURES = {
-    "notices": Measure(readable.count, "%s licitações"),
-    "active": Measure(readable.count, "%s licitações ativas"),
-    "high_value": Measure(readable.count, "%s licitações de alto valor"),
+    "notices": Measure(readable.count, "%s licitações", singular="%s licitação"),
+    "active": Measure(readable.count, "%s licitações ativas", singular="%s licitação ativa"),
+    "high_value": Measure(
+        readable.count, "%s licitações de alto valor", singular="%s licitação de alto valor"
+    ),
     "value": Measure(readable.reais, "%s em valor estimado"),
     "mean": Measure(readable.reais, "%s por licitação, em média"),
     "share": Measure(readable.percent, "%s de todas as licitações"),
     "active_share": Measure(readable.percent, "%s das licitações estão ativas"),
     "largest": Measure(readable.reais, "%s na maior licitação", [STATE]),
-    "agencies": Measure(readable.count, "%s órgãos", [AGENCY, METHOD]),
-    "states": Measure(readable.count, "%s estados", [METHOD]),
+    "agencies": Measure(readable.count, "%s órgãos", [AGENCY, METHOD], singular="%s órgão"),
+    "states": Measure(readable.count, "%s estados", [METHOD], singular="%s estado"),
     "first": Measure(readable.day, "primeira publicação em %s", [AGENCY]),
     "last": Measure(readable.day, "última publicação em %s", [AGENCY]),
 }
@@ -136,11 +139,13 @@ def _answers_from(spark: SparkSession, mart: Mart, intents: Mapping[int, Intent]
         return _COMPARISONS[threshold[0]](value, threshold[1]) if threshold else value.isNotNull()
 
     def sentence(name: str) -> Column:
-        figure = MEASURES[name].spell(value)
+        measure = MEASURES[name]
+        figure = measure.spell(value)
         # The method mart has a row for each spelling, and distinct counts cannot be added up.
         if mart is METHOD and name in ("agencies", "states"):
             figure = F.concat_ws(" ", F.when(F.col("mart_rows") > 1, "pelo menos"), figure)
-        return F.format_string(f"%s: {MEASURES[name].sentence}.", "subject", figure)
+        wording = F.coalesce(F.when(value == 1, measure.singular), F.lit(measure.sentence))
+        return F.format_string("%s: %s.", "subject", F.printf(wording, figure))
 
     sign = per_question(lambda intent: 1 if intent.ascending else -1, F.lit)
     answers = materialize(

@@ -111,7 +111,7 @@ ANSWERS = {
         "Pregão - Eletrônico: R$ 2,50 milhões em valor estimado."
     ],
     "Quais são os cinco estados com mais licitações ativas?": [
-        "SP: 1 licitações ativas.",
+        "SP: 1 licitação ativa.",
         "MG: 0 licitações ativas.",
     ],
     "Quais os 3 órgãos municipais que mais gastam em Minas Gerais?": [
@@ -122,7 +122,7 @@ ANSWERS = {
     "Quantas licitações de alto valor há no Sudeste?": ["Total: 3 licitações de alto valor."],
     "Quanto movimentaram os pregões eletrônicos?": ["Total: R$ 2,40 milhões em valor estimado."],
     "Quanto movimentaram as dispensas?": ["Total: R$ 1.234,50 em valor estimado."],
-    "Quantos órgãos federais publicam em SP?": ["Total: 1 órgãos."],
+    "Quantos órgãos federais publicam em SP?": ["Total: 1 órgão."],
     "Quantos órgãos há em São Paulo?": ["Total: 2 órgãos."],
     "Qual esfera tem o maior percentual de licitações abertas?": [
         "Federal: 50,0% das licitações estão ativas."
@@ -130,7 +130,7 @@ ANSWERS = {
     "Qual esfera tem mais editais?": ["Federal: 2 licitações.", "Municipal: 2 licitações."],
     "Qual cidade gasta menos?": ["Alto do Norte/MG: R$ 1.234,50 em valor estimado."],
     "Quanto gastou a cidade de São Paulo?": ["Total: R$ 2,10 milhões em valor estimado."],
-    "Quantas compras há em Alto do Norte?": ["Total: 1 licitações."],
+    "Quantas compras há em Alto do Norte?": ["Total: 1 licitação."],
     "Quantos editais tem o CNPJ 00.111.222/0001-33?": ["Total: 2 licitações."],
     "Quando o Instituto Federal do Sul publicou pela primeira vez?": [
         "Total: primeira publicação em 01/12/2024."
@@ -143,7 +143,7 @@ ANSWERS = {
         "Pregão - Eletrônico: 75,0% de todas as licitações.",
         "Dispensa: 25,0% de todas as licitações.",
     ],
-    "Em quantos estados há dispensas?": ["Total: 1 estados."],
+    "Em quantos estados há dispensas?": ["Total: 1 estado."],
     "Qual modalidade é usada por mais órgãos?": ["Pregão - Eletrônico: pelo menos 2 órgãos."],
     "Percentual de ativas por estado": [
         "SP: 33,3% das licitações estão ativas.",
