@@ -19,7 +19,7 @@ from tenderlake.operators.snapshot import materialize
 Weigher = Callable[[DataFrame], DataFrame]
 
 MAX_REPEATS = 3
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weigher:
