@@ -39,7 +39,8 @@ MEASURES = {
     "active_share": Measure(readable.percent, "%s das licitações estão ativas"),
     "largest": Measure(readable.reais, "%s na maior licitação", [STATE]),
     "agencies": Measure(readable.count, "%s órgãos", [AGENCY, METHOD], singular="%s órgão"),
-    "states": Measure(readable.count, "%s estados", [METHOD], singular="%s estado"),
+    # The mart counts mistyped codes too, so these are not called states.
+    "states": Measure(readable.count, "%s siglas de UF", [METHOD], singular="%s sigla de UF"),
     "first": Measure(readable.day, "primeira publicação em %s", [AGENCY]),
     "last": Measure(readable.day, "última publicação em %s", [AGENCY]),
 }

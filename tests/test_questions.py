@@ -143,7 +143,7 @@ ANSWERS = {
         "Pregão - Eletrônico: 75,0% de todas as licitações.",
         "Dispensa: 25,0% de todas as licitações.",
     ],
-    "Em quantos estados há dispensas?": ["Total: 1 estado."],
+    "Em quantos estados há dispensas?": ["Total: 1 sigla de UF."],
     "Qual modalidade é usada por mais órgãos?": ["Pregão - Eletrônico: pelo menos 2 órgãos."],
     "Percentual de ativas por estado": [
         "SP: 33,3% das licitações estão ativas.",
