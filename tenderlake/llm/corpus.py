@@ -40,10 +40,15 @@ def take_rows(docs: DataFrame, choices: DataFrame, key: Column) -> DataFrame:
 
     Any one of the rows that share a key stands for them all. The texts are shuffled once.
     """
-    wanted = choices.groupBy("key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(wanted, "key").select("row", copy).select("row.*")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return (
+        rows.unionByName(choices.select("key", "copies"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.sum("copies").alias("copies"))
+        .where(F.col("row").isNotNull() & (F.col("copies") > 0))
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
+    )
 
 
 def bounded_sample(rows: DataFrame, key: Column, total: int, size: int) -> DataFrame:
