@@ -1,6 +1,7 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -18,10 +19,10 @@ from tenderlake.llm.corpus import text_or_empty
 ID_BYTES = 4
 
 _BYTES_AT_ONCE = 2**22
-_WORDS_AT_ONCE = 2**12
 _REMEMBERED_WORDS = 600_000
 # Text on which a tokenizer shows whether white space, or a neighbouring word, changes a word's ids.
-_PROBE = "It's  a\ttest, of 12 3 Wörds...\n\n- and\x0b(more)\x0cof\r\nthem ?! "
+_PROBE = "It's  a\ttest, of 12 3 Wörds...\n\n- And\x0b(more)\x0cOF\r\nthemxq. ?! "
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,40 +58,46 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
 
 class _Encoder:
-    """Texts to packed ids. If the tokenizer ignores white space, a word is only encoded once."""
+    """Texts to packed ids, by the shortcuts that give the tokenizer's own ids on a probe.
+
+    If white space only parts words, each word is encoded once. And if a plain word is only
+    lower-cased, it goes straight to the tokenizer's model, which takes a quarter of the time.
+    """
 
     def __init__(self, definition: str, known: dict[str, bytes]):
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known = known
-        whole, *words = self._packed([_PROBE, *_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+        self._encode_word = None
+        for shortcut in (self._in_full, self._directly):
+            if b"".join(map(shortcut, _PROBE.split())) == self._in_full(_PROBE):
+                self._encode_word = shortcut
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array(self._packed(texts.to_pylist()), pa.binary())
+        if not self._encode_word:
+            return pa.array(map(self._in_full, texts.to_pylist()), pa.binary())
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
-        ids = self._of_words(words.dictionary.to_pylist()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-
-    def _of_words(self, words: list[str]) -> pa.Array:
-        remembered = pa.array(map(self._known.get, words), pa.binary())
-        is_new = remembered.is_null()
-        new = [words[place] for place in pc.indices_nonzero(is_new).to_numpy().tolist()]
-        ids = list(self._packed(new))
-        if len(self._known) + len(new) <= _REMEMBERED_WORDS:
-            self._known.update(zip(new, ids))
-        return pc.replace_with_mask(remembered, is_new, pa.array(ids, pa.binary()))
-
-    def _packed(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = texts[start : start + _WORDS_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        ids = [self._known.get(word) or self._learn(word) for word in words.dictionary.to_pylist()]
+        in_order = pa.array(ids, pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
+
+    def _learn(self, word: str) -> bytes:
+        ids = self._encode_word(word)
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known[word] = ids
+        return ids
+
+    def _in_full(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _directly(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._in_full(word)
+        tokens = self._model.tokenize(plain[1].lower()) + self._model.tokenize(plain[2])
+        return array("I", [token.id for token in tokens]).tobytes()
 
 
 def _cut(doc_ids: pa.Array, ids: pa.Array, max_tokens: int) -> pa.RecordBatch:
