@@ -2,8 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain, combinations
+from collections.abc import Collection, Iterator, Sequence
+from itertools import chain, combinations, product
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ MIN_SUPPORT = 0.005
 MIN_URLS = 5
 MIN_CONFIDENCE = 0.95
 MAX_RULE_TOKENS = 3
-MAX_RULES = 100_000
+CANDIDATES_AT_ONCE = 100_000
 
 # FP-growth lists every subset of a frequent basket, so a long URL fills several baskets.
 _BASKET_TOKENS = 12
@@ -102,46 +102,45 @@ def mine_token_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     max_tokens: int = MAX_RULE_TOKENS,
-    max_rules: int = MAX_RULES,
+    candidates_at_once: int = CANDIDATES_AT_ONCE,
 ) -> list[TokenRule]:
-    """Mine rules from all rows of (``url``, ``verdict``), the most confident first.
+    """Mine every rule that the rows of (``url``, ``verdict``) bear out, the most confident first.
 
     FP-growth finds the combinations of up to ``max_tokens`` tokens that occur with a verdict in
-    ``min_support`` of the distinct URLs, and in ``MIN_URLS`` at least. The ``max_rules`` most
-    frequent are counted once more on the whole URLs, and become rules if they have
+    ``min_support`` of the distinct URLs, and in ``MIN_URLS`` at least. They are counted once more
+    on the whole URLs, about ``candidates_at_once`` in each pass, and become rules if they have
     ``min_confidence`` and no rule with fewer of the same tokens is as confident.
 
+    The rules do not grow with the table: there are no more than the combinations of an average
+    URL divided by ``min_support``, which is 60,000 for URLs of twelve tokens.
+
     A repeated URL counts once, a row with a null not at all, and no rows give no rules.
     """
     distinct = labelled.select("url", "verdict").dropna().distinct()
-    examples = materialize(distinct.select(url_tokens().alias("tokens"), "verdict"))
+    example = F.xxhash64("url", "verdict").alias("example")
+    examples = materialize(distinct.select(example, url_tokens().alias("tokens"), "verdict"))
     least = max(MIN_URLS, math.ceil(min_support * examples.count()))
-    combined = _frequent_combinations(examples, least, max_tokens, max_rules)
-    shared = labelled.sparkSession.sparkContext.broadcast(combined)
-
-    @F.arrow_udf("array<int>")
-    def all_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = InvertedIndex(shared.value)
-        for urls in batches:
-            yield pa.array(map(index.matches, urls.to_pylist()), pa.list_(pa.int32()))
+    if not (twins := _frequent_tokens(examples, least)):
+        return []
+    candidates = materialize(_frequent_combinations(examples, twins, least, max_tokens))
 
-    counts = (
-        examples.select("verdict", F.explode(all_matches("tokens")).alias("number"))
-        .groupBy("number")
-        .agg(*[F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK)])
-    )
     rules = {}
-    for number, allowed, blocked in counts.collect():
-        support, verdict = max((allowed, ALLOW), (blocked, BLOCK))
-        if support >= max(least, min_confidence * (allowed + blocked)):
-            tokens = combined[number]
-            rules[tokens] = TokenRule(tokens, verdict, support / (allowed + blocked), support)
+    passes = math.ceil(candidates.count() / candidates_at_once)
+    for turn in range(passes):
+        some = candidates.where(F.pmod(F.xxhash64("tokens"), F.lit(passes)) == turn).collect()
+        for rule in _measured(examples, [tuple(row.tokens) for row in some]):
+            if rule.support >= least and rule.confidence >= min_confidence:
+                rules[rule.tokens] = rule
 
     def adds_confidence(rule: TokenRule) -> bool:
         fewer = chain(*[combinations(rule.tokens, size) for size in range(1, len(rule.tokens))])
         return all(rules[part].confidence < rule.confidence for part in fewer if part in rules)
 
-    useful = filter(adds_confidence, rules.values())
+    useful = [
+        rule._replace(tokens=tuple(sorted(tokens)))
+        for rule in filter(adds_confidence, rules.values())
+        for tokens in product(*map(twins.get, rule.tokens))
+    ]
     return sorted(useful, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -171,27 +170,68 @@ class InvertedIndex:
         return [number for number, count in votes.items() if count == self._sizes[number]]
 
 
+def _frequent_tokens(examples: DataFrame, least: int) -> dict[str, list[str]]:
+    """The tokens of at least ``least`` URLs, in groups that occur in just the same URLs.
+
+    Only the first token of a group is mined, so that the fixed part of a long URL is one item.
+    """
+    groups = (
+        examples.select("example", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("count"), F.bit_xor("example").alias("examples"))
+        .where(F.col("count") >= least)
+        .groupBy("count", "examples")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    )
+    return {row.tokens[0]: row.tokens for row in groups.collect()}
+
+
 def _frequent_combinations(
-    examples: DataFrame, least: int, max_tokens: int, max_rules: int
-) -> list[tuple[str, ...]]:
-    """The sorted sets of tokens that share a basket with one verdict at least ``least`` times."""
-    # The baskets of one URL overlap by half, so that neighbouring tokens always meet in one.
-    stride = _BASKET_TOKENS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - stride, F.lit(1)), F.lit(stride))
-    items = F.array_append(F.slice("tokens", F.col("start"), _BASKET_TOKENS), F.col("verdict"))
-    baskets = examples.withColumn("start", F.explode(starts)).select(items.alias("items"))
-    if (total := baskets.count()) < least:
-        return []
+    examples: DataFrame, items: Collection[str], least: int, max_tokens: int
+) -> DataFrame:
+    """The sorted sets of ``tokens`` that share a basket with one verdict ``least`` times."""
+    shared = examples.sparkSession.sparkContext.broadcast(frozenset(items))
+
+    @F.arrow_udf("array<array<string>>")
+    def baskets_of(urls: pa.Array) -> pa.Array:
+        held = (sorted(shared.value.intersection(tokens)) for tokens in urls.to_pylist())
+        baskets = [_baskets(tokens, max_tokens) for tokens in held]
+        return pa.array(baskets, pa.list_(pa.list_(pa.string())))
+
+    baskets = examples.select(F.explode(baskets_of("tokens")).alias("basket"), "verdict")
+    baskets = materialize(baskets.select(F.array_append("basket", F.col("verdict")).alias("items")))
     tasks = shuffle_partitions(examples.sparkSession)
-    miner = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=tasks)
-    itemsets = miner.fit(baskets).freqItemsets
+    miner = FPGrowth(minSupport=(least - 0.5) / baskets.count(), numPartitions=tasks)
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    frequent = (
-        itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, max_tokens))
-        .groupBy(tokens.alias("tokens"))
-        .agg(F.max("freq").alias("freq"))
+    wanted = (F.size(tokens) < F.size("items")) & F.size(tokens).between(1, max_tokens)
+    return miner.fit(baskets).freqItemsets.where(wanted).select(tokens.alias("tokens")).distinct()
+
+
+def _baskets(tokens: list[str], max_tokens: int) -> list[list[str]]:
+    """Small baskets, such that any ``max_tokens`` of the tokens meet in one of them."""
+    width = max(1, _BASKET_TOKENS // max_tokens)
+    parts = [tokens[start : start + width] for start in range(0, len(tokens), width)]
+    return [[*chain(*some)] for some in combinations(parts, min(max_tokens, len(parts)))]
+
+
+def _measured(examples: DataFrame, candidates: list[tuple[str, ...]]) -> Iterator[TokenRule]:
+    """Each candidate with the verdict of most of the URLs that hold it; a tie blocks."""
+    shared = examples.sparkSession.sparkContext.broadcast(candidates)
+
+    @F.arrow_udf("array<int>")
+    def all_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = InvertedIndex(shared.value)
+        for urls in batches:
+            yield pa.array(map(index.matches, urls.to_pylist()), pa.list_(pa.int32()))
+
+    counts = (
+        examples.select("verdict", F.explode(all_matches("tokens")).alias("number"))
+        .groupBy("number")
+        .agg(*[F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK)])
     )
-    return [tuple(row.tokens) for row in frequent.orderBy(F.desc("freq"), "tokens").take(max_rules)]
+    for number, allowed, blocked in counts.collect():
+        support, verdict = max((allowed, ALLOW), (blocked, BLOCK))
+        yield TokenRule(candidates[number], verdict, support / (allowed + blocked), support)
 
 
 def _url_part(group: int) -> Column:

@@ -1,5 +1,9 @@
 """Site rules and mined rules. The addresses are made up."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 from tenderlake.llm.queries import SITE_RULES
 from tenderlake.llm.urls import (
     ALLOW,
@@ -61,6 +65,33 @@ def test_a_long_template_is_mined_to_its_end(spark):
     assert [rule[:2] for rule in rules] == [(("path:allowed",), ALLOW), (("path:blocked",), BLOCK)]
 
 
+def test_the_rules_are_those_of_counting_every_combination_also_in_long_urls(spark):
+    chance, words = random.Random(3), [f"w{number:02}" for number in range(22)]
+    paths = {tuple(sorted(chance.sample(words, chance.choice([3, 6, 17])))) for _ in range(60)}
+    paths = [(*path, "w99") if "w21" in path else path for path in sorted(paths)]
+    verdicts = [BLOCK if {"w00", "w21"} <= set(path) else ALLOW for path in paths]
+
+    def subsets(tokens):
+        return [some for size in (1, 2, 3) for some in combinations(tokens, size)]
+
+    held = [subsets([f"path:{word}" for word in path]) for path in paths]
+    counts = Counter((some, verdict) for url, verdict in zip(held, verdicts) for some in url)
+    rules = {
+        some: TokenRule(some, verdict, count / total, count)
+        for (some, verdict), count in counts.items()
+        if count >= 5 and count / (total := counts[some, ALLOW] + counts[some, BLOCK]) >= 0.95
+    }
+    expected = [
+        rule
+        for some, rule in rules.items()
+        if all(rules[part][2] < rule[2] for part in {*subsets(some)} - {some} & rules.keys())
+    ]
+    rows = [(f"http:///{'/'.join(path)}", verdict) for path, verdict in zip(paths, verdicts)]
+    mined = mine_token_rules(frame(LABELLED, rows), candidates_at_once=700)
+    assert sorted(mined) == sorted(expected)
+    assert {("path:w00", "path:w21"), ("path:w00", "path:w99")} <= {rule.tokens for rule in mined}
+
+
 def test_mined_rules_decide_in_order_and_only_where_no_site_rule_fits(spark):
     rules = [
         TokenRule(("path:help",), ALLOW, 1.0, 9),
