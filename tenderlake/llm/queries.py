@@ -9,6 +9,8 @@ from tenderlake.llm.embeddings import embedding_duplicates
 from tenderlake.llm.exact_dedup import exact_duplicates, without_white_space
 from tenderlake.llm.simhash import simhash_duplicates
 from tenderlake.llm.substrings import remove_repeats
+from tenderlake.operators.skew import lookup
+from tenderlake.operators.snapshot import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY = "word_bpe_49k.json"
@@ -108,12 +110,27 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. Those that the site rules decide are the labels for the rest."""
+    """Allow or block each page: by a site rule, or else by rules mined from the labelled pages."""
     pages = table(spark, data_dir, "pages")
-    mined = urls.mine_token_rules(urls.apply_site_rules(pages, SITE_RULES))
+    mined = urls.mine_token_rules(_labelled_pages(pages, table(spark, data_dir, "labels")))
     return urls.judge_urls(pages, SITE_RULES, mined)
 
 
+def _labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``url`` with its site rule's ``verdict``, or else that of the document which it shows.
+
+    A page shows the document whose id ends its path. One that is labelled toxic or of low quality
+    should be blocked. A page with neither a site rule nor a label has no verdict.
+    """
+    unfit = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    judged = labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(unfit).alias("unfit"))
+    shown = F.regexp_extract("path", r"/(\d{1,19})(\.\w+|/)?\z", 1).try_cast("long").alias("doc_id")
+    ruled = urls.apply_site_rules(pages, SITE_RULES).select("url", "verdict", shown)
+    label = F.when(F.col("unfit"), urls.BLOCK).when(~F.col("unfit"), urls.ALLOW)
+    labelled = lookup(ruled, materialize(judged), ["doc_id"], "left")
+    return labelled.select("url", F.coalesce("verdict", label).alias("verdict"))
+
+
 def _fold(folds: int) -> Column:
     """A repeatable split by id; rows without one are in fold zero."""
     return F.zeroifnull(F.crc32(F.col("doc_id").cast("string").cast("binary"))) % folds

@@ -17,6 +17,8 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpora import documents, odd_documents, words_of
 from tests.rows import frame, values
 
+LABELS = "doc_id long, quality int, toxic int"
+
 
 @pytest.fixture(scope="module")
 def docs(data_dir) -> pd.DataFrame:
@@ -95,13 +97,36 @@ def test_vectors_have_the_links_of_comparing_all_pairs(spark, data_dir):
     assert values(queries.embedding_dedup(spark, data_dir), "vec_id", "n_links") == expected
 
 
-def test_mined_rules_judge_pages_that_no_site_rule_fits(spark, data_dir):
-    rows = queries.url_verdicts(spark, data_dir).toPandas()
+def test_without_labels_the_site_rules_are_carried_over_to_other_pages(spark, data_dir, tmp_path):
+    queries.table(spark, data_dir, "pages").write.parquet(f"{tmp_path}/pages.parquet")
+    frame(LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = queries.url_verdicts(spark, str(tmp_path)).toPandas()
     assert sorted(rows.page_id) == sorted(pd.read_parquet(f"{data_dir}/pages.parquet").page_id)
     mined = rows.dropna(subset="token_rule")
     assert mined.rule.isna().all() and set(mined.verdict) == set(rows.verdict) == {"allow", "block"}
 
 
+def test_mined_rules_leave_the_pages_of_clean_documents_alone(spark, data_dir):
+    rows = queries.url_verdicts(spark, data_dir).toPandas()
+    assert sorted(rows.page_id) == sorted(pd.read_parquet(f"{data_dir}/pages.parquet").page_id)
+    rows["doc_id"] = rows.path.str.extract(r"(\d+)").astype(int)
+    clean = pd.read_parquet(f"{data_dir}/labels.parquet").query("quality == 1 and toxic == 0")
+    assert (rows[rows.rule.isna()].merge(clean).verdict == "block").mean() <= 0.01
+
+
+def test_labels_teach_which_unlabelled_pages_to_block(spark, tmp_path):
+    # The sites and their labels are made up.
+    sites = {"cheap-pills": (0, 0), "cheap-maps": (1, 0), "angry-forum": (1, 1), "pills": (1, 0)}
+    shown = list(enumerate([*sites] * 12))
+    pages = [(-n, f"http://{site}.org/a/{n}{('', '/', '.html')[n % 3]}") for n, site in shown]
+    pages += [(1, None), (2, f"http://other.org/{'9' * 19}"), (3, "http://other.org/")]
+    labels = [(n, *sites[site]) for n, site in shown[:32]] * 2 + [(None, 0, 1), (33, None, None)]
+    frame("page_id long, url string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    frame(LABELS, labels).write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert values(blocked, "page_id") == sorted(-n for n, site in shown if sites[site] != (1, 0))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, docs):
     near_copies = docs.nlargest(3, "n_chars").assign(doc_id=[10**6 + n for n in range(3)])
     docs = pd.concat([docs, near_copies.assign(text=near_copies.text + " postscript")])
