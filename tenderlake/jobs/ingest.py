@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.operators.keyed import new_keys
-from tenderlake.operators.sieve import flag_likely
+from tenderlake.operators.sieve import flag_likely_new
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import landing
 from tenderlake.session import concurrently
 from tenderlake.sources import extracts, sinks
-from tenderlake.sources.table import SplitLoad, Table
+from tenderlake.sources.table import Load, SplitLoad, Table
 from tenderlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,21 +66,21 @@ def ingest(
 
     written = stage_by_outcome(table, landing.clean(rows))
     rejects = staged_rejects(written)
-    counts, earlier_rows, own_quarantine = concurrently(
+    counts, earlier_rows, set_aside = concurrently(
         warehouse.spark,
         lambda: dict(written.rows.groupBy("outcome").count().collect()),
         lambda: table.count() if incremental else 0,
-        lambda: None if incremental else warehouse.quarantine.stage(_quarantined(rejects)),
+        lambda: _stage_quarantine(warehouse.quarantine, rejects, append=incremental or strict),
     )
     loaded, rejected = counts.get(ACCEPTED, 0), counts.get(REJECTED, 0)
     if rejected and (incremental or strict):
-        quarantine(warehouse, rejects)
+        warehouse.quarantine.commit(set_aside, append=True)
     if rejected and strict:
         raise RejectedRows(f"{rejected} rows are in {warehouse.quarantine.path}")
     table.commit(written.part(ACCEPTED), append=incremental, rows=earlier_rows + loaded)
     # The earlier quarantine belongs to the earlier table, and goes only once that has gone.
-    if own_quarantine:
-        warehouse.quarantine.commit(own_quarantine, append=False)
+    if not incremental:
+        warehouse.quarantine.commit(set_aside, append=False)
 
     report = LoadReport(loaded, rejected, earlier_rows + loaded)
     log.info("%s load of %s: %s", mode, table.path, report)
@@ -106,6 +106,12 @@ def quarantine(warehouse: Warehouse, rejects: DataFrame) -> None:
     sinks.append_new(warehouse.quarantine, _quarantined(rejects), ["fingerprint"])
 
 
+def _stage_quarantine(table: Table, rejects: DataFrame, append: bool) -> Load:
+    """Write rejected rows without publishing them; to be appended, only those not yet kept."""
+    rows = _quarantined(rejects)
+    return table.stage(sinks.unknown_to(table, rows, ["fingerprint"]) if append else rows)
+
+
 def _quarantined(rejects: DataFrame) -> DataFrame:
     if landing.has_parsed_payload(rejects):
         rejects = rejects.withColumn("dados_json", F.to_json("dados_json"))
@@ -122,7 +128,7 @@ def _new_or_rejected(source: DataFrame, table: Table) -> DataFrame:
     the ids alone. Rejected rows need no join, and no payload is ever shuffled.
     """
     new = new_keys(source, table.read(), ["id"])
-    rows = flag_likely(landing.validate(source, require_id=True), new, ["id"], "likely_new")
+    rows = flag_likely_new(landing.validate(source, require_id=True), new, ["id"], "likely_new")
     is_rejected = F.col("reason").isNotNull()
     rows = materialize(rows.where(F.col("likely_new") | is_rejected).drop("likely_new"))
     sound = rows.where(~is_rejected).drop("original")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.operators.sieve import sift
+from tenderlake.operators.sieve import flag_likely_new, sift
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
 
@@ -24,7 +24,8 @@ def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
 def with_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is new, repeats included. The others are not shuffled."""
     new = new_keys(batch, stored, keys)
-    return lookup(sift(batch, new, keys), new.select(*keys), keys, "semi", counts=new)
+    likely = flag_likely_new(batch, new, keys, "_likely").where("_likely").drop("_likely")
+    return lookup(likely, new.select(*keys), keys, "semi", counts=new)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

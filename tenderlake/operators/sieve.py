@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A quarter of a billion bits. Ten million keys in them let 4% of the other rows through.
 BITMAP_WORDS = 2**22
 
+# A stretch is 4,096 consecutive ids.
+_STRETCH_BITS = 12
+
 
 def flag_likely(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str, words: int = BITMAP_WORDS
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[Column | str],
+    flag: str,
+    words: int = BITMAP_WORDS,
 ) -> DataFrame:
     """Add a flag that is true for every row whose key ``wanted`` holds, and for a few others.
 
@@ -26,6 +33,21 @@ def flag_likely(
     return looked_up.withColumn(flag, is_set).drop("_word", "_bits")
 
 
+def flag_likely_new(
+    rows: DataFrame, new: DataFrame, keys: Sequence[str], flag: str, words: int = BITMAP_WORDS
+) -> DataFrame:
+    """Like ``flag_likely``, but still selective when billions of serial ids are new.
+
+    So many keys set every bit of the bitmap. Ids are given out in sequence, though, and the new
+    ones lie in few stretches. Where the key is a long, a second bitmap holds those stretches.
+    """
+    flagged = flag_likely(rows, new, keys, flag, words)
+    if new.select(*keys).dtypes != [(keys[0], "bigint")]:
+        return flagged
+    near = flag_likely(flagged, new, [F.shiftright(keys[0], _STRETCH_BITS)], "_near", words)
+    return near.withColumn(flag, F.col(flag) & F.col("_near")).drop("_near")
+
+
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``wanted`` holds, and a few others, without shuffling any."""
     return flag_likely(rows, wanted, keys, "_likely").where("_likely").drop("_likely")

@@ -9,7 +9,7 @@ from tenderlake.analytics import queries as analytics
 from tenderlake.jobs import models, refresh
 from tenderlake.jobs.ingest import INCREMENTAL, LoadReport, ingest
 from tenderlake.operators.keyed import with_new_keys
-from tenderlake.operators.sieve import sift
+from tenderlake.operators.sieve import flag_likely_new, sift
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
 from tenderlake.plans import marts
@@ -71,8 +71,17 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, data_dir):
 
 def test_known_ids_are_not_broadcast_beyond_the_threshold(spark, data_dir, as_if_large):
     new = with_new_keys(dataset.source(spark, data_dir), dataset.landing(spark, data_dir), ["id"])
-    [bounded_bitmap] = inputs_of("BroadcastExchange", plan_of(new))
-    assert re.fullmatch(r"\[_word#\w+, _bits#\w+\]", bounded_bitmap)
+    of_ids, of_stretches = inputs_of("BroadcastExchange", plan_of(new))
+    for bounded_bitmap in (of_ids, of_stretches):
+        assert re.fullmatch(r"\[_word#\w+, _bits#\w+\]", bounded_bitmap)
+
+
+def test_known_rows_are_still_let_go_when_the_new_ids_fill_the_bitmap(spark):
+    offered = spark.range(-1_000_000, 1_000_000)
+    is_new = "id >= 950000 OR id IN (-999999, 7)"
+    flagged = flag_likely_new(offered, offered.where(is_new), ["id"], "likely", words=64)
+    found, passed = flagged.where("likely").selectExpr(f"count_if({is_new})", "count(*)").first()
+    assert found == 50_002 and passed < 75_000
 
 
 def test_many_rows_are_not_broadcast_for_compressing_well(spark):
