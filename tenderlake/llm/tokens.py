@@ -4,7 +4,9 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,13 @@ ID_BYTES = 4
 
 _BYTES_AT_ONCE = 2**22
 _REMEMBERED_WORDS = 600_000
+# A plain word is Latin-1 letters, and then any ASCII punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(punctuation)}]*)")
 # Text on which a tokenizer shows whether white space, or a neighbouring word, changes a word's ids.
-_PROBE = "It's  a\ttest, of 12 3 Wörds...\n\n- And\x0b(more)\x0cOF\r\nthemxq. ?! "
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+_PROBE = "It's  a\ttest, of 12 3 Wörds...\n\n- And\x0b(more)\x0cOF\r\nthemxq. ?! " + "".join(
+    f"the{sign}{sign} {sign}the " for sign in _LETTERS + punctuation
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,8 +66,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 class _Encoder:
     """Texts to packed ids, by the shortcuts that give the tokenizer's own ids on a probe.
 
-    If white space only parts words, each word is encoded once. And if a plain word is only
-    lower-cased, it goes straight to the tokenizer's model, which takes a quarter of the time.
+    If white space only parts words, each word is encoded once. And if a plain word is only respelt
+    letter by letter, it goes straight to the tokenizer's model, which takes a third of the time.
     """
 
     def __init__(self, definition: str, known: dict[str, bytes]):
@@ -70,9 +76,13 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._known = known
+        self._spelling = {ord(letter): self._as_given_to_model(letter) for letter in _LETTERS}
+        self._punctuation = lru_cache(maxsize=1024)(self._in_full)
         self._encode_word = None
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(f"the{token.content} " for token in added)
         for shortcut in (self._in_full, self._directly):
-            if b"".join(map(shortcut, _PROBE.split())) == self._in_full(_PROBE):
+            if b"".join(map(shortcut, probe.split())) == self._in_full(probe):
                 self._encode_word = shortcut
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -80,7 +90,8 @@ class _Encoder:
             return pa.array(map(self._in_full, texts.to_pylist()), pa.binary())
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
-        ids = [self._known.get(word) or self._learn(word) for word in words.dictionary.to_pylist()]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = [self._known.get(word) or self._learn(word) for word in distinct]
         in_order = pa.array(ids, pa.binary()).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
 
@@ -96,8 +107,19 @@ class _Encoder:
     def _directly(self, word: str) -> bytes:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self._in_full(word)
-        tokens = self._model.tokenize(plain[1].lower()) + self._model.tokenize(plain[2])
-        return array("I", [token.id for token in tokens]).tobytes()
+        letters, signs = plain.groups()
+        if not (ids := signs and self._known.get(letters)):
+            tokens = self._model.tokenize(letters.translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        return ids + self._punctuation(signs)
+
+    def _as_given_to_model(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
 
 
 def _cut(doc_ids: pa.Array, ids: pa.Array, max_tokens: int) -> pa.RecordBatch:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, groupby
+from string import punctuation
 
 import numpy as np
 import pytest
@@ -54,6 +55,24 @@ def test_pieces_of_odd_rows_are_what_the_tokenizer_makes_of_whole_texts(spark, v
     assert values(pieces) == in_order(expected)
 
 
+@pytest.mark.parametrize("added", [[], ["sté"]], ids=["as published", "with an added word"])
+def test_made_up_words_with_accents_and_punctuation_get_the_tokenizers_ids(spark, tmp_path, added):
+    tokenizer, chance = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), random.Random(1)
+    tokenizer.add_tokens(added)
+    tokenizer.save(path := str(tmp_path / "vocabulary.json"))
+    letters = [*filter(str.isalpha, map(chr, range(256))), *"stédm'" * 9, *"\u0301Σİ1", "sté"]
+
+    def word() -> str:
+        signs = chance.choices(punctuation, k=chance.randint(0, 3))
+        return "".join(chance.choices(letters, k=chance.randint(0, 5)) + signs)
+
+    texts = [" ".join(word() for _ in range(50)) for _ in range(300)]
+    encoded = [tokenizer.encode(text, add_special_tokens=False) for text in texts]
+    expected = [np.array([*text.ids, 0], "<u4").tobytes() for text in encoded]
+    pieces = token_pieces(documents(enumerate(texts)), path, 2048, end_id=0)
+    assert values(pieces, "doc_id", "ids") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("shard_pieces", [50_000, 1000])
 def test_sequences_are_gapless_and_nearly_full(spark, shard_pieces):
     chance = random.Random(6)
