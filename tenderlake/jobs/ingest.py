@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.operators.keyed import new_keys
-from tenderlake.operators.sieve import flag_likely_new
-from tenderlake.operators.skew import lookup
+from tenderlake.operators.sieve import bitmap_of_new, flag_in_bitmap, flag_likely_new
+from tenderlake.operators.skew import lookup, will_be_broadcast
 from tenderlake.operators.snapshot import materialize, temporary_snapshots
 from tenderlake.plans import landing
 from tenderlake.session import concurrently
@@ -125,11 +125,18 @@ def _new_or_rejected(source: DataFrame, table: Table) -> DataFrame:
     """Validate every row where it is read, and there let go of the sound ones with a known id.
 
     A daily run rereads the whole source, so nearly all ids are known. The new ones are found from
-    the ids alone. Rejected rows need no join, and no payload is ever shuffled.
+    the ids alone, as an exact bitmap. If that is too large to broadcast, the rows that may be new
+    are stored and joined instead. Either way, no payload and no rejected row is ever shuffled.
     """
-    new = new_keys(source, table.read(), ["id"])
-    rows = flag_likely_new(landing.validate(source, require_id=True), new, ["id"], "likely_new")
+    stored, rows = table.read(), landing.validate(source, require_id=True)
     is_rejected = F.col("reason").isNotNull()
+    bitmap = materialize(bitmap_of_new(source, stored, F.col("id")))
+    if will_be_broadcast(bitmap):
+        rows = flag_in_bitmap(rows, bitmap, F.col("id"), "is_new")
+        return rows.where(F.col("is_new") | is_rejected).drop("is_new")
+
+    new = new_keys(source, stored, ["id"])
+    rows = flag_likely_new(rows, new, ["id"], "likely_new")
     rows = materialize(rows.where(F.col("likely_new") | is_rejected).drop("likely_new"))
     sound = rows.where(~is_rejected).drop("original")
     sound = lookup(sound, new.select("id"), ["id"], "semi", counts=new)

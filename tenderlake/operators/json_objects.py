@@ -30,8 +30,7 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
     """
     text = F.col(column)
     parents = [field.name for field in schema if isinstance(field.dataType, StructType)]
-    nested, flat = F.col("_nested"), F.col("_flat")
-    regular = text.isNull() | _is_one_object(nested, text)
+    nested, flat, regular = F.col("_nested"), F.col("_flat"), F.col("_regular")
 
     def field(name: str) -> Column:
         value = _document(nested)[name]
@@ -43,10 +42,11 @@ def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame
     fault = F.when(_is_one_value(text), NOT_OBJECT).otherwise(MALFORMED)
     return (
         _evaluate_once(rows, "_nested", _read_enclosed(text, schema))
+        .withColumn("_regular", text.isNull() | _is_one_object(nested, text))
         .withColumn("_flat", F.when(~regular, second_look))
         .withColumn("parsed", F.struct(*map(field, schema.names)))
         .withColumn("fault", F.when(~regular & ~_is_one_object(flat, text), fault))
-        .drop("_nested", "_flat")
+        .drop("_nested", "_flat", "_regular")
     )
 
 

@@ -25,11 +25,26 @@ def flag_likely(
     they are, it has at most ``words`` rows of two longs, and only that is broadcast.
     """
     place = F.pmod(F.xxhash64(*keys), F.lit(64 * words))
-    word = F.shiftright(place, 6).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    looked_up = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    bitmap = wanted.groupBy(_word(place)).agg(F.bit_or(_bit(place)).alias("_bits"))
+    return flag_in_bitmap(rows, F.broadcast(bitmap), place, flag)
+
+
+def bitmap_of_new(batch: DataFrame, stored: DataFrame, number: Column) -> DataFrame:
+    """An exact bitmap of the integers that ``batch`` holds and ``stored`` lacks; null is not one.
+
+    Each task packs its numbers before the shuffle, so 64 serial ids travel as one row.
+    """
+    offered = batch.select(_word(number), _bit(number).alias("offered"))
+    known = stored.select(_word(number), _bit(number).alias("known"))
+    new = F.bit_or("offered").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("known"))))
+    both = offered.unionByName(known, allowMissingColumns=True)
+    return both.groupBy("_word").agg(new.alias("_bits")).where(F.col("_bits") != 0)
+
+
+def flag_in_bitmap(rows: DataFrame, bitmap: DataFrame, number: Column, flag: str) -> DataFrame:
+    """Add a flag that tells whether the bitmap holds the row's ``number``."""
+    looked_up = rows.select("*", _word(number)).join(bitmap, "_word", "left")
+    is_set = F.zeroifnull(F.col("_bits").bitwiseAND(_bit(number))) != 0
     return looked_up.withColumn(flag, is_set).drop("_word", "_bits")
 
 
@@ -51,3 +66,12 @@ def flag_likely_new(
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``wanted`` holds, and a few others, without shuffling any."""
     return flag_likely(rows, wanted, keys, "_likely").where("_likely").drop("_likely")
+
+
+def _word(number: Column) -> Column:
+    return F.shiftright(number.cast("long"), 6).alias("_word")
+
+
+def _bit(number: Column) -> Column:
+    place = number.cast("long").bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

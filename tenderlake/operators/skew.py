@@ -50,7 +50,7 @@ def lookup(
     frame of each key's ``count`` saves. Where no key can be hot, use ``join_groups`` instead.
     ``how`` is inner, left, semi or anti.
     """
-    if _will_be_broadcast(facts) or not (hottest := _hot_digests(rows, keys, counts)):
+    if will_be_broadcast(facts) or not (hottest := _hot_digests(rows, keys, counts)):
         return join_groups(rows, facts, keys, how)
 
     hot = F.xxhash64(*keys).isin(hottest)
@@ -63,6 +63,12 @@ def lookup(
     return join_groups(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def will_be_broadcast(facts: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
+    estimate = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _hot_digests(
     rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> list[int]:
@@ -71,8 +77,3 @@ def _hot_digests(
     counts = rows.groupBy(digest).count() if counts is None else counts.select(digest, "count")
     hottest = counts.where(F.col("count") > least).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return [row.digest for row in hottest]
-
-
-def _will_be_broadcast(facts: DataFrame) -> bool:
-    estimate = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()

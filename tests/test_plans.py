@@ -4,12 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tenderlake.analytics import queries as analytics
 from tenderlake.jobs import models, refresh
 from tenderlake.jobs.ingest import INCREMENTAL, LoadReport, ingest
 from tenderlake.operators.keyed import with_new_keys
-from tenderlake.operators.sieve import flag_likely_new, sift
+from tenderlake.operators.sieve import bitmap_of_new, flag_in_bitmap, flag_likely_new, sift
 from tenderlake.operators.skew import lookup
 from tenderlake.operators.snapshot import materialize
 from tenderlake.plans import marts
@@ -18,7 +19,7 @@ from tenderlake.plans.staging import stage
 from tenderlake.session import overridden
 from tenderlake.sources import dataset
 from tenderlake.sources import queries as sources
-from tests.rows import TODAY, collected, landing, source, values
+from tests.rows import TODAY, collected, frame, landing, source, values
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -84,13 +85,30 @@ def test_known_rows_are_still_let_go_when_the_new_ids_fill_the_bitmap(spark):
     assert found == 50_002 and passed < 75_000
 
 
+def test_the_bitmap_of_new_ids_is_exact_and_packs_serial_ones(spark, either_size):
+    edges = [None, -(2**63), -65, -64, -1, 0, 63, 63, 64, 2**63 - 1]
+    offered = frame("id long", [(n,) for n in edges]).union(spark.range(6400, 12_800))
+    known = frame("id int", [(None,), (-64,), (0,), (0,), (5,), (64,), (6463,)])
+    bitmap = bitmap_of_new(offered, known, F.col("id"))
+    flagged = flag_in_bitmap(offered, bitmap, F.col("id"), "new")
+    assert values(flagged.where("NOT new"), "id") == [None, -64, 0, 64, 6463]
+    assert (flagged.where("new").count(), bitmap.count()) == (6405, 105)
+
+
+def test_a_daily_load_writes_its_new_rows_once(warehouse, written_plans):
+    warehouse.landing.replace(landing({"id": 1}))
+    written_plans.clear()
+    assert ingest(source(*map(collected, (1, 2))), warehouse, INCREMENTAL) == LoadReport(1, 0, 2)
+    assert sum("orgao_razao_social" in plan for plan in written_plans) == 1
+
+
 def test_many_rows_are_not_broadcast_for_compressing_well(spark):
     keys = spark.range(0, 200_000, numPartitions=1).selectExpr("id % 2 AS a", "id div 9999 AS b")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert "Broadcast" not in plan_of(lookup(keys, materialize(keys), ["a", "b"], "semi"))
 
 
-def test_a_load_of_mostly_known_ids_shuffles_no_payload(warehouse, as_if_large, written_plans):
+def test_a_load_of_mostly_known_ids_shuffles_no_payload(warehouse, either_size, written_plans):
     warehouse.landing.replace(landing(*({"id": n} for n in range(990))))
     offered = source(*map(collected, range(1, 1000)), collected(0, srp="maybe"))
     assert ingest(offered, warehouse, INCREMENTAL) == LoadReport(10, 1, 1000)
