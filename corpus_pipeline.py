@@ -11,7 +11,8 @@ from tenderlake.llm import mixing, toxicity
 from tenderlake.llm.exact_dedup import drop_exact_duplicates
 from tenderlake.llm.queries import SOURCE_WEIGHTS, packed_digests, table
 from tenderlake.llm.simhash import drop_near_duplicates
-from tenderlake.operators.snapshot import materialize
+from tenderlake.operators.snapshot import temporary_snapshots
+from tenderlake.sources.folder import ScratchFolder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, through Parquet files under ``spark.checkpoint.dir``."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the documents, through Parquet files under ``spark.checkpoint.dir``.
+
+    A stage's files are discarded once the next stage has been written, so the scratch space never
+    holds more than two copies of the corpus, and in the end only the result.
+    """
+    docs, earlier = table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = ScratchFolder(spark, name)
+        with temporary_snapshots():
+            rows = stage(spark, docs, sf_dir)
+            rows.write.parquet(folder.path)
+        if earlier:
+            earlier.discard()
+        docs, earlier = spark.read.schema(rows.schema).parquet(folder.path), folder
     return docs

@@ -13,6 +13,8 @@ from tenderlake.llm import queries
 from tenderlake.llm.simhash import fingerprint
 from tenderlake.llm.tokens import tokenizer_file
 from tenderlake.operators.snapshot import materialize
+from tenderlake.session import scratch_folder
+from tenderlake.sources.folder import Folder
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import documents, odd_documents, words_of
 from tests.rows import frame, values
@@ -149,9 +151,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, docs):
 
 
 @pytest.mark.parametrize("odd", [True, False], ids=["odd rows", "no rows"])
-def test_the_pipeline_runs_through(spark, tmp_path, odd):
+def test_the_pipeline_runs_through_and_leaves_only_its_result(spark, tmp_path, odd):
     rows = odd_documents() if odd else documents([])
     rows.write.parquet(f"{tmp_path}/documents.parquet")
     frame("doc_id long, toxic int", [(4, None)]).write.parquet(f"{tmp_path}/labels.parquet")
+    scratch = Folder(spark, scratch_folder(spark, "unused").rpartition("/")[0])
+    before = scratch.names()
     packed = set(values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id"))
     assert packed == ({None, -(2**63), 4} if odd else set())
+    assert len(scratch.names()) == len(before) + 1
