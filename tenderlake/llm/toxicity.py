@@ -41,14 +41,17 @@ _PADDING_WORDS = 100
 class ToxicityModel:
     """A lexicon, and the logistic curve from a text's density of its terms to a score.
 
-    The density is the total weight of the hits over the square root of the text's length: long
-    texts are not blamed for chance hits, and do not drown an abusive passage either.
+    The density is the total weight of the hits, less an ``allowance`` for each word, over the
+    square root of the text's length. The allowance keeps chance hits from adding up in a long
+    clean text, and the root keeps a long text from drowning an abusive passage. The curve reads
+    the root of the density, so that the first hits count most.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = EXCEPTIONS
     intercept: float = -4.0
     slope: float = 10.0
+    allowance: float = 0.0
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -77,7 +80,8 @@ def fit_toxicity(
 
     At most ``examples_per_class`` toxic and as many clean documents are read, each whole. Terms
     are the words and stems that are far more frequent in toxic text, at most ``max_terms`` of
-    them, and weigh the logarithm of that ratio.
+    them, and weigh the logarithm of that ratio. The allowance is the geometric mean of the weight
+    per word in clean and in toxic text.
 
     Labels with a null are ignored, and a document labelled both ways is toxic. Without examples
     of both classes the lexicon is empty, and no text scores high.
@@ -100,23 +104,25 @@ def fit_toxicity(
     model = ToxicityModel(_telling_terms(examples, max_terms), exceptions)
     if not model.weights:
         return model
-    points = examples.select(_matches(examples, model)["density"], "toxic").collect()
+    matched = materialize(examples.select(_matches(examples, model).alias("found"), "toxic"))
+    rates = matched.groupBy("toxic").agg(F.sum("found.weight") / F.sum("found.words")).collect()
+    model = replace(model, allowance=round(math.sqrt(math.prod(rate for _, rate in rates)), 9))
+    points = matched.select(_root_density(F.col("found"), model), "toxic").collect()
     intercept, slope = _fit_curve(*np.array(sorted(points), float).T, totals)
     return replace(model, intercept=intercept, slope=slope)
 
 
 def _matches(docs: DataFrame, model: ToxicityModel) -> Column:
-    """A struct of the text's ``density`` of terms, and those ``terms``."""
+    """A struct of the number of ``words``, the ``weight`` of all hits, and their ``terms``."""
     lexicon = docs.sparkSession.sparkContext.broadcast(({**model.weights}, [*model.exceptions]))
-    found = pa.struct({"density": pa.float64(), "terms": pa.list_(pa.string())})
+    found = pa.struct({"words": pa.int64(), "weight": pa.float64(), "terms": pa.list_(pa.string())})
 
-    def measure(matcher: Matcher, text: bytes) -> tuple[float, list[str]]:
+    def measure(matcher: Matcher, text: bytes) -> tuple[int, float, list[str]]:
         words = fold(text)
         hits = matcher.hits(words)
-        density = sum(weight for weight, _ in hits) / math.sqrt(len(words) + _PADDING_WORDS)
-        return density, sorted({term for _, term in hits})
+        return len(words), sum(weight for weight, _ in hits), sorted({term for _, term in hits})
 
-    @F.arrow_udf("density double, terms array<string>")
+    @F.arrow_udf("words long, weight double, terms array<string>")
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(*lexicon.value)
         for texts in batches:
@@ -125,8 +131,13 @@ def _matches(docs: DataFrame, model: ToxicityModel) -> Column:
     return matches(text_bytes())
 
 
+def _root_density(found: Column, model: ToxicityModel) -> Column:
+    excess = F.greatest(found["weight"] - model.allowance * found["words"], F.lit(0.0))
+    return F.sqrt(excess / F.sqrt(found["words"] + _PADDING_WORDS))
+
+
 def _score(found: Column, model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-(model.intercept + model.slope * found["density"])))
+    return 1 / (1 + F.exp(-(model.intercept + model.slope * _root_density(found, model))))
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:

@@ -6,7 +6,7 @@ import pytest
 
 from tenderlake.llm.lexicon import Matcher, fold
 from tenderlake.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 from tests.rows import frame, values
 
 WEIGHTS = {"idiot": 5.0, "loser": 4.0, "trash": 3.0, "stup*": 2.0, "stupid": 6.0, "shut up": 1.0}
@@ -65,6 +65,19 @@ def test_words_and_stems_are_learned_and_held_out_texts_are_judged_right(spark):
     assert values(kept, "doc_id") == [doc_id for doc_id in range(400, 600) if doc_id % 5]
 
 
+def test_chance_hits_do_not_add_up_against_a_clean_book(spark):
+    chance = random.Random(3)
+
+    def text(words: int, hits: int) -> str:
+        return " ".join(chance.sample(prose(chance, words, 50) + ["grolk"] * hits, words + hits))
+
+    # One clean word in 2,000 happens to be the insult, and twice as many in the book.
+    rows = [(n, text(100, 4 if n < 60 else int(n % 20 == 0))) for n in range(460)]
+    model = fit_toxicity(documents(rows), frame(LABELS, [(n, int(n < 60)) for n, _ in rows]))
+    unseen = [text(400_000, 400), text(100, 0), text(100, 4), text(400_000, 12_000)]
+    assert values(drop_toxic(documents(enumerate(unseen)), model), "doc_id") == [0, 1]
+
+
 @pytest.mark.parametrize(
     "labels",
     [[], [(4, 1)], [(1, 1), (2, 0)], [(4, 1), (4, 0), (None, 1), (3, None), (-(2**63), 0)]],
