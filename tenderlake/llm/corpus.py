@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlake.operators.sieve import flag_likely
+from tenderlake.operators.snapshot import materialize
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+CHOICE_BITMAP_WORDS = 2**20
 
 
 def text_or_empty() -> Column:
@@ -35,20 +39,41 @@ def row_key(*more_columns: str) -> Column:
     )
 
 
-def take_rows(docs: DataFrame, choices: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs``, each as many times as ``choices`` (``key``, ``copies``) adds up to.
+def take_rows(
+    docs: DataFrame,
+    choices: DataFrame,
+    key: Column,
+    copies: Column,
+    bitmap_words: int = CHOICE_BITMAP_WORDS,
+) -> DataFrame:
+    """The rows of ``docs``, with each key as many times as the aggregate ``copies`` says.
+
+    ``choices`` must have one row, with its ``key``, for every row of ``docs``. Any one of the rows
+    that share a key stands for them all.
 
-    Any one of the rows that share a key stands for them all. The texts are shuffled once.
+    Two bitmaps settle most rows where they are read. The first holds the keys whose number of
+    rows changes: a row that it lacks stays. The second holds those of the flagged keys that are
+    still wanted: a row that it lacks goes. Only rows in both are shuffled to their choice, so
+    full bitmaps cost one shuffle of the texts, and never a wrong result.
     """
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return (
-        rows.unionByName(choices.select("key", "copies"), allowMissingColumns=True)
+
+    def flagged(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return flag_likely(rows, keys, ["key"], "flagged", bitmap_words)
+
+    had = F.count("*").alias("had")
+    totals = materialize(choices.groupBy("key").agg(copies.alias("copies"), had))
+    changed = totals.where("copies <> had")
+    wanted = flagged(totals.where("copies > 0"), changed).where("flagged").select("key", "copies")
+    rows = flagged(docs.select(key.alias("key"), F.struct("*").alias("row")), changed)
+    in_doubt = flagged(rows.where("flagged").drop("flagged"), wanted).where("flagged")
+    taken = (
+        in_doubt.unionByName(wanted, allowMissingColumns=True)
         .groupBy("key")
         .agg(F.first("row", ignorenulls=True).alias("row"), F.sum("copies").alias("copies"))
         .where(F.col("row").isNotNull() & (F.col("copies") > 0))
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
     )
+    return rows.where("NOT flagged").select("row").union(taken.select("row")).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, key: Column, total: int, size: int) -> DataFrame:

@@ -78,5 +78,5 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(docs, row_key().alias("key")).where("kept")
-    return take_rows(docs, kept.select("key", F.lit(1).alias("copies")), row_key())
+    groups = exact_duplicates(docs, row_key().alias("key"))
+    return take_rows(docs, groups, row_key(), copies=F.count_if("kept"))

@@ -98,8 +98,8 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: the whole rows of ``docs``, each as often as its plan says."""
-    return take_rows(docs, plan, row_key("source"))
+    """The mixed corpus: each row of ``docs`` as often as ``plan``, their whole plan, says."""
+    return take_rows(docs, plan, row_key("source"), copies=F.sum("copies"))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:

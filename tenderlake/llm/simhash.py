@@ -56,8 +56,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each class of ``simhash_duplicates``: the one with the smallest id."""
     classes = _with_classes(docs, shingle_words, max_distance, MAX_PER_POINT)
-    firsts = classes.where(F.col("key") == F.col("label")).select("key").distinct()
-    return take_rows(docs, firsts.withColumn("copies", F.lit(1)), row_key())
+    is_first = F.col("key") == F.col("label")
+    return take_rows(docs, classes, row_key(), copies=F.max(is_first.cast("int")))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
