@@ -1,14 +1,14 @@
 """Predict a missing or future column of a notice from its other columns.
 
 Every predictor describes a notice as a set of tokens and fits a linear model on their hashes.
-So every token counts, no vocabulary is kept, and nulls and unseen values need no special care.
+So every token counts, the size is bounded, and nulls and unseen values need no special care.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -30,8 +30,8 @@ _EXAMPLES_PER_TASK = 50_000
 class Predictor(ABC):
     """What is known of a notice, what is to be learnt, and how.
 
-    Tokens are hashed into about four times as many features, so that few share one. The model
-    has a coefficient for each feature and class, and ``max_features`` bounds its size.
+    Tokens are hashed into about four times as many buckets, so that few share one. The model has
+    a coefficient for each class and used bucket, and ``max_features`` bounds its size.
     """
 
     # What to predict for every notice when there is none to learn from; None if nothing will do.
@@ -54,7 +54,7 @@ class Predictor(ABC):
 
     @abstractmethod
     def estimators(self, total_weight: float) -> list[Estimator]:
-        """The stages that follow the hashing of tokens."""
+        """The stages that learn from the ``features``."""
 
     def examples(self, described: DataFrame) -> DataFrame:
         """Merge notices that look alike into weighted examples, which trains the same model."""
@@ -71,18 +71,22 @@ class Predictor(ABC):
                 raise ValueError(f"{type(self).__name__} has no notices to learn from")
             blank = F.lit([""]), F.lit(self.FALLBACK), F.lit(1)
             examples = history.sparkSession.range(1).select(*blank).toDF(*examples.columns)
-        # The solvers add up in the order of the rows, which must not depend on the input's files.
-        examples = examples.repartition(1 + count // _EXAMPLES_PER_TASK, "tokens", "target")
         [tokens] = examples.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()
         features = min(_MIN_FEATURES + _FEATURES_PER_TOKEN * tokens, self.max_features)
-        hashing = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features")
-        pipeline = Pipeline(stages=[hashing, *self.estimators(total_weight or 1)])
-        pipeline.fit(examples.sortWithinPartitions("tokens", "target")).save(path)
+        hashing = HashingTF(numFeatures=features, inputCol="tokens", outputCol="_hashed")
+        numbering = _number_used_buckets(examples, hashing)
+        # The solvers add up in the order of the rows, which must not depend on the input's files.
+        examples = examples.repartition(1 + count // _EXAMPLES_PER_TASK, "tokens", "target")
+        examples = _with_buckets(examples.sortWithinPartitions("tokens", "target"), hashing)
+        fitted = Pipeline(stages=[numbering, *self.estimators(total_weight or 1)]).fit(examples)
+        PipelineModel([hashing, *fitted.stages]).save(path)
 
     def score(self, notices: DataFrame, path: str) -> DataFrame:
         """Add the predictions of the model stored at ``path``."""
         model = PipelineModel.load(path)
-        scored = model.transform(notices.withColumn("tokens", self._token_set()))
+        hashing, *later_stages = model.stages
+        described = _with_buckets(notices.withColumn("tokens", self._token_set()), hashing)
+        scored = PipelineModel(later_stages).transform(described)
         outputs = [value.alias(name) for name, value in self.outputs(model).items()]
         return scored.select(*notices.columns, *outputs)
 
@@ -131,7 +135,7 @@ class Classifier(Predictor):
 
     @staticmethod
     def predicted_class(model: PipelineModel) -> Column:
-        _, indexer, _ = model.stages
+        *_, indexer, _ = model.stages
         return F.get(F.lit(list(indexer.labelsArray[0])), F.col("prediction").cast("int"))
 
 
@@ -216,6 +220,30 @@ class SpherePredictor(Classifier):
         return {"predicted_esfera": self.predicted_class(model)}
 
 
+def _with_buckets(described: DataFrame, hashing: HashingTF) -> DataFrame:
+    """Add ``_buckets``, which names the bucket of each of the ``tokens``."""
+    hashed = F.unwrap_udt(hashing.getOutputCol())
+
+    def repeated(bucket: Column, tokens: Column) -> Column:
+        return F.array_repeat(bucket.cast("string"), tokens.cast("int"))
+
+    buckets = F.flatten(F.zip_with(hashed["indices"], hashed["values"], repeated))
+    return hashing.transform(described).withColumn("_buckets", buckets)
+
+
+def _number_used_buckets(examples: DataFrame, hashing: HashingTF) -> CountVectorizerModel:
+    """Make a feature of every bucket that an example uses.
+
+    The others could only get coefficients of zero. With so many zeros MLlib stores a model in
+    sparse form, and then walks through all of it for each notice that it scores.
+    """
+    # The solvers need a feature even if no example has a token.
+    used = _with_buckets(examples, hashing).withColumn("_buckets", F.array_append("_buckets", "0"))
+    every_bucket = hashing.getNumFeatures()
+    numbering = CountVectorizer(vocabSize=every_bucket, inputCol="_buckets", outputCol="features")
+    return numbering.fit(used)
+
+
 def _words_of(*columns: str) -> Column:
     return text.words(F.concat_ws(" ", *columns))
 

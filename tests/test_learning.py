@@ -6,6 +6,8 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import functions as F
 
 from tenderlake.learning import predictors, queries, segments, topics
@@ -128,6 +130,30 @@ def test_each_of_thousands_of_telling_words_counts(spark, tmp_path):
     assert scored.where("predicted_id <> modalidade_id").count() <= 0.15 * len(rows)
 
 
+@pytest.mark.parametrize(
+    ("predictor", "part"),
+    [
+        (predictors.SpherePredictor(), "coefficientMatrix"),
+        (predictors.EstimatePredictor(), "coefficients"),
+    ],
+)
+def test_a_model_is_dense_so_that_scoring_need_not_search_it(spark, tmp_path, predictor, part):
+    rows = [
+        dict.fromkeys(["orgao_razao_social", "objeto"], f"nome{n}")
+        | {"orgao_esfera": "EFM"[n % 3], "valor_total_estimado": n + 1.0}
+        for n in range(60)
+    ]
+    predictor.train(landing(*rows), f"{tmp_path}/model")
+    coefficients = getattr(PipelineModel.load(f"{tmp_path}/model").stages[-1], part)
+    assert isinstance(coefficients, DenseMatrix | DenseVector)
+
+
+def test_a_history_without_any_word_teaches_the_commonest_level(spark, tmp_path):
+    history, asked = [{"orgao_esfera": level} for level in "FFE"], [{"orgao_razao_social": "Nova"}]
+    scored = trained_and_scored(predictors.SpherePredictor(), history, asked, tmp_path)
+    assert values(scored, "predicted_esfera") == ["F"]
+
+
 def test_a_deep_discount_is_learnt_and_a_mistyped_award_is_not(spark, tmp_path):
     chance = random.Random(3)
     asked = [{"modalidade_id": method, "valor_total_estimado": 100.0} for method in (6, 8)]
