@@ -25,6 +25,8 @@ MAX_FEATURES = 2**18
 _MIN_FEATURES = 2**11
 _FEATURES_PER_TOKEN = 4
 _EXAMPLES_PER_TASK = 50_000
+# The classifier fills a matrix as large as the model for each block of examples.
+_BLOCK_MEGABYTES = 4.0
 
 
 class Predictor(ABC):
@@ -75,8 +77,11 @@ class Predictor(ABC):
         features = min(_MIN_FEATURES + _FEATURES_PER_TOKEN * tokens, self.max_features)
         hashing = HashingTF(numFeatures=features, inputCol="tokens", outputCol="_hashed")
         numbering = _number_used_buckets(examples, hashing)
+        # At every step each task sends a gradient as large as the model, so one per core will do.
+        cores = history.sparkSession.sparkContext.defaultParallelism
+        tasks = min(1 + count // _EXAMPLES_PER_TASK, cores)
         # The solvers add up in the order of the rows, which must not depend on the input's files.
-        examples = examples.repartition(1 + count // _EXAMPLES_PER_TASK, "tokens", "target")
+        examples = examples.repartition(tasks, "tokens", "target")
         examples = _with_buckets(examples.sortWithinPartitions("tokens", "target"), hashing)
         fitted = Pipeline(stages=[numbering, *self.estimators(total_weight or 1)]).fit(examples)
         PipelineModel([hashing, *fitted.stages]).save(path)
@@ -129,7 +134,11 @@ class Classifier(Predictor):
 
     def estimators(self, total_weight: float) -> list[Estimator]:
         regression = LogisticRegression(
-            weightCol="weight", regParam=0.01, family="multinomial", maxIter=20
+            weightCol="weight",
+            regParam=0.01,
+            family="multinomial",
+            maxIter=20,
+            maxBlockSizeInMB=_BLOCK_MEGABYTES,
         )
         return [StringIndexer(inputCol="target", outputCol="label"), regression]
 

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import functions as F
 
@@ -154,6 +154,20 @@ def test_a_history_without_any_word_teaches_the_commonest_level(spark, tmp_path)
     assert values(scored, "predicted_esfera") == ["F"]
 
 
+def test_a_training_step_adds_up_at_most_one_gradient_per_core(spark, tmp_path, monkeypatch):
+    cores, fit, tasks = spark.sparkContext.defaultParallelism, Pipeline.fit, []
+
+    def watched_fit(pipeline, examples):
+        tasks.append(examples.rdd.getNumPartitions())
+        return fit(pipeline, examples)
+
+    monkeypatch.setattr(Pipeline, "fit", watched_fit)
+    monkeypatch.setattr(predictors, "_EXAMPLES_PER_TASK", 1)
+    rows = [{"objeto": f"tipo{n % 2} item{n}", "modalidade_id": n % 2} for n in range(4 * cores)]
+    scored = trained_and_scored(predictors.MethodPredictor(), rows, rows, tmp_path)
+    assert tasks == [cores] and scored.where("predicted_id <> modalidade_id").isEmpty()
+
+
 def test_a_deep_discount_is_learnt_and_a_mistyped_award_is_not(spark, tmp_path):
     chance = random.Random(3)
     asked = [{"modalidade_id": method, "valor_total_estimado": 100.0} for method in (6, 8)]
