@@ -10,7 +10,7 @@ from tenderlake.operators.keyed import latest_per_key, with_new_keys
 from tenderlake.operators.sieve import sift
 from tenderlake.operators.skew import join_groups, lookup
 from tenderlake.operators.snapshot import materialize
-from tenderlake.sources.table import Load, Notes, Table
+from tenderlake.sources.table import FILE_BYTES, Load, Notes, Table
 
 FILE_ROWS = 1_000_000
 FILES_PER_RANGE = 32
@@ -41,6 +41,7 @@ def upsert(
     version: Sequence[str],
     file_rows: int = FILE_ROWS,
     files_per_range: int = FILES_PER_RANGE,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Let the latest row of each key replace that key's stored rows, unless one is later.
 
@@ -48,24 +49,36 @@ def upsert(
     only break ties among the offered rows. Just the folders that hold a replaced row are
     rewritten, and they are laid out again as ranges of the key. Amendments mostly concern
     recent notices, which have neighbouring ids, so later merges leave the old ranges alone.
+
+    The task that writes a file may hold all of it in memory, so a file gets at most about
+    ``file_rows`` rows, and about ``file_bytes`` before compression.
     """
 
-    def in_ranges(merged: DataFrame, most_rows: int) -> Load:
-        files = max(1, math.ceil(most_rows / file_rows))
+    def in_ranges(merged: DataFrame, at_most: DataFrame) -> Load:
+        most_rows, most_bytes = _rows_and_bytes(at_most)
+        files = max(1, math.ceil(most_rows / file_rows), math.ceil(most_bytes / file_bytes))
         ordered = merged.repartitionByRange(files, *keys, F.xxhash64(*merged.columns))
         number = F.floor(F.spark_partition_id() / files_per_range)
         return table.stage_split(ordered.withColumn("range", number), "range").whole()
 
     offered = materialize(latest_per_key(rows, keys, version))
     if not table.version().folders:
-        table.commit(in_ranges(offered, offered.count()), append=True)
+        table.commit(in_ranges(offered, offered), append=True)
         return
 
     winners, touched = _winners_and_their_folders(table, offered, keys, version)
     stored = table.read(only=touched)
     bystanders = lookup(stored, winners.select(*keys), keys, "anti")
-    merged = bystanders.union(winners.select(*stored.columns))
-    table.commit(in_ranges(merged, stored.count() + winners.count()), append=True, retire=touched)
+    winners = winners.select(*stored.columns)
+    load = in_ranges(bystanders.union(winners), stored.union(winners))
+    table.commit(load, append=True, retire=touched)
+
+
+def _rows_and_bytes(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their size in memory: eight bytes a cell, plus texts and binaries."""
+    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    count, *sizes = rows.agg(F.count("*"), *[F.zeroifnull(F.sum(n)) for n in lengths]).first()
+    return count, 8 * len(rows.columns) * count + sum(sizes)
 
 
 def _winners_and_their_folders(

@@ -112,6 +112,14 @@ def test_an_upsert_lays_adopted_files_out_once_and_then_rewrites_only_touched_ra
     assert values(table.spark.read.parquet(existing), "day") == [1] * 100
 
 
+def test_an_upsert_spreads_a_few_wide_rows_over_files_by_their_size(table):
+    for day, ids in ((1, range(100)), (2, range(50, 200))):
+        rows = notes(*((n, day, "x" * 1000) for n in ids))
+        sinks.upsert(table, rows, ["id"], ["day"], file_bytes=20_000)
+        assert max(values(table.read().groupBy("_metadata.file_path").count(), "count")) <= 25
+    assert values(table.read(), "id", "day") == [(n, 1 if n < 50 else 2) for n in range(200)]
+
+
 def test_hundreds_of_commits_leave_few_folders_and_small_versions(table, monkeypatch):
     rows = notes(*((n,) for n in range(200))).withColumn("load", F.col("id"))
     written = table.stage_split(rows, "load")
