@@ -3,11 +3,14 @@
 The places are the leading singular vectors of the degree-normalized matrix of texts and words
 (Dhillon, "Co-clustering documents and words", 2001). Every word counts: words are hashed into
 columns, and weighed by their rarity rather than left out. The vectors are found by subspace
-iteration, in which each pass over the texts multiplies the matrix with a few vectors; those are
-all that is ever collected or broadcast.
+iteration, in which each pass over the texts multiplies the matrix with a few vectors.
+
+Between passes those vectors are a table with a row per word, and each row is shuffled to the
+blocks of texts that use the word. Only the final directions are collected and broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,57 +21,123 @@ from pyspark.sql import functions as F
 from tenderlake.operators.snapshot import materialize
 
 WORD_COLUMNS = 2**18
+BLOCK_WORDS = 500_000
 
 _PASSES = 10
 # Iterating on more vectors than are wanted makes the wanted ones converge sooner.
 _OVERSAMPLING = 3
+# Up to this many texts of one word fit into a block without unbalancing it.
+_RARE_WORD_TEXTS = 1_000
+_VECTORS = "word long, vector array<double>"
+
 
+def with_places(
+    texts: DataFrame,
+    dimensions: int,
+    word_columns: int = WORD_COLUMNS,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
+    """Add a unit vector, ``features``, to texts that each have some ``words``.
 
-def with_places(texts: DataFrame, dimensions: int, word_columns: int = WORD_COLUMNS) -> DataFrame:
-    """Add a unit vector, ``features``, to texts that each have some ``words``."""
+    A task works on one block of texts at a time, which has about ``block_words`` words in all.
+    """
     hashed = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(word_columns)))
     texts = materialize(texts.withColumn("columns", hashed))
     counts = texts.select(F.explode("columns").alias("column")).groupBy("column").count()
     used, frequency = _collected(counts)
     if not len(used):
         return texts.withColumn("features", array_to_vector("columns")).drop("columns")
-    broadcast = texts.sparkSession.sparkContext.broadcast
+    spark = texts.sparkSession
+    broadcast = spark.sparkContext.broadcast
     vocabulary = broadcast((used, frequency**-0.5))
+    word_count, block_count = len(used), 1 + int(frequency.sum()) // block_words
 
     # These functions are local so that tasks carry them, and executors need not import them.
     def sparse_rows(columns: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, word, share) entries: each text spreads a weight of one over its words."""
         known, rarity = vocabulary.value
         text = columns.value_parent_indices().to_numpy()
-        word = np.searchsorted(known, columns.flatten().to_numpy())
+        coded = columns.flatten().dictionary_encode()
+        word = np.searchsorted(known, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
         return text, word, rarity[word] / np.bincount(text, rarity[word])[text]
 
-    def there_and_back(vectors: np.ndarray) -> np.ndarray:
-        """Carry each column of word values to the texts, and from there to the words again."""
-        shared = broadcast(vectors.T.copy())
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros_like(shared.value)
-            for batch in batches:
-                text, word, share = sparse_rows(batch["columns"])
-                for values, total in zip(shared.value, sums):
-                    of_texts = np.bincount(text, share * values[word])
-                    total += np.bincount(word, share * of_texts[text], len(total))
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
-
-        per_task = texts.select("columns").mapInArrow(multiply, "cell long, value double")
-        cells, values = _collected(per_task.groupBy("cell").sum("value"))
-        shared.destroy()
-        return np.bincount(cells, values, vectors.size).reshape(vectors.T.shape).T
-
-    # The mean degree is added so that a few texts with words of their own form no direction.
-    degrees = there_and_back(np.ones((len(used), 1)))
-    scale = (degrees + degrees.mean()) ** -0.5
-    basis = np.random.default_rng(0).normal(size=(len(used), _OVERSAMPLING * dimensions))
-    for _ in range(_PASSES):
-        basis = np.linalg.svd(scale * there_and_back(scale * basis), full_matrices=False).U
-    directions = broadcast((scale * basis[:, :dimensions]).T.copy())
+    @F.arrow_udf("long")
+    def rare_column(columns: pa.Array) -> pa.Array:
+        """The column of each text's rarest word; null if even that is a common one."""
+        known, rarity = vocabulary.value
+        text, word, share = sparse_rows(columns)
+        rarest = word[np.lexsort((-share, text))[np.diff(text, prepend=-1) > 0]]
+        return pa.array(known[rarest], mask=rarity[rarest] < _RARE_WORD_TEXTS**-0.5)
+
+    # Texts with the same rare word share a block, so most words have to travel to only a few.
+    home = F.coalesce(rare_column("columns"), F.xxhash64("columns"))
+    blocks = texts.select(F.pmod(F.xxhash64(home), F.lit(block_count)).alias("block"), "columns")
+    blocks = blocks.repartition(block_count, "block").sortWithinPartitions("block")
+    no_vectors = spark.createDataFrame([], f"{_VECTORS}, blocks array<long>").limit(0)
+
+    def there_and_back(
+        values_of: Callable[..., np.ndarray], width: int, earlier: DataFrame = no_vectors
+    ) -> DataFrame:
+        """Carry ``width`` values of each word to the texts, and from there to the words again.
+
+        ``values_of`` makes these values from some words and their ``earlier`` vectors. The result
+        has each ``word``, its new ``vector``, and the ``blocks`` that use it.
+        """
+
+        def multiply(key: tuple[pa.Scalar, ...], block: pa.Table, sent: pa.Table) -> pa.Table:
+            text, word, share = sparse_rows(block["columns"].combine_chunks())
+            is_here = np.bincount(word) > 0
+            words, word = np.flatnonzero(is_here), (np.cumsum(is_here) - 1)[word]
+            vectors = sent.sort_by("word")["vector"].combine_chunks().flatten().to_numpy()
+            sums = [
+                np.bincount(word, share * np.bincount(text, share * values[word])[text])
+                for values in values_of(words, vectors.reshape(len(words), -1)).T.copy()
+            ]
+            ends = np.arange(len(words) + 1, dtype=np.int32) * width
+            vector = pa.ListArray.from_arrays(ends, np.transpose(sums).ravel())
+            return pa.table({"word": words, "vector": vector, "block": pa.repeat(*key, len(words))})
+
+        sent = earlier.select(F.explode("blocks").alias("block"), "word", "vector")
+        sent = sent.repartition(block_count, "block").groupBy("block")
+        parts = blocks.groupBy("block").cogroup(sent)
+        parts = parts.applyInArrow(multiply, f"{_VECTORS}, block long").groupBy("word")
+        totals = ", ".join(f"sum(vector[{n}])" for n in range(width))
+        total = F.expr(f"array({totals})").alias("vector")
+        return materialize(parts.agg(total, F.collect_list("block").alias("blocks")))
+
+    try:
+        # Cached in order, so that no pass shuffles the texts again.
+        blocks.persist().count()
+        degrees = there_and_back(lambda words, _: np.ones((len(words), 1)), 1)
+        _, degrees = _collected(degrees.select("word", F.col("vector")[0]))
+        # The mean degree is added so that a few texts with words of their own form no direction.
+        scale = broadcast((degrees + degrees.mean())[:, None] ** -0.5)
+
+        def at_random(words: np.ndarray, _: np.ndarray) -> np.ndarray:
+            basis = np.random.default_rng(0).normal(size=(word_count, _OVERSAMPLING * dimensions))
+            return scale.value[words] * basis[words]
+
+        def scaled(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+            return scale.value[words] * vectors
+
+        def turned(turn: np.ndarray, words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+            return scaled(words, scaled(words, vectors) @ turn)
+
+        product = there_and_back(at_random, _OVERSAMPLING * dimensions)
+        turn = _to_singular_vectors(product, scaled)
+        for _ in range(_PASSES - 1):
+            product = there_and_back(partial(turned, turn), turn.shape[1], product)
+            turn = _to_singular_vectors(product, scaled)
+    finally:
+        blocks.unpersist()
+
+    @F.arrow_udf("array<double>")
+    def direction(words: pa.Array, vectors: pa.Array) -> pa.Array:
+        rows = vectors.flatten().to_numpy().reshape(len(words), -1)
+        return pa.array(list(turned(turn[:, :dimensions], words.to_numpy(), rows)))
+
+    _, of_words = _collected(product.select("word", direction("word", "vector")))
+    directions = broadcast(np.stack(of_words, axis=1))
 
     @F.arrow_udf("array<double>")
     def place(columns: pa.Array) -> pa.Array:
@@ -81,6 +150,34 @@ def with_places(texts: DataFrame, dimensions: int, word_columns: int = WORD_COLU
     return texts.withColumn("features", array_to_vector(place("columns"))).drop("columns")
 
 
+def _to_singular_vectors(vectors: DataFrame, scaled: Callable[..., np.ndarray]) -> np.ndarray:
+    """The small matrix that turns the ``scaled`` rows of all words into left singular vectors.
+
+    Each task reduces its rows to the triangle of their QR decomposition, which has the same
+    singular values. The first rows are kept as they are: they decide the signs of the result,
+    which therefore do not depend on how the others are split.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, triangles = [], []
+        for batch in batches:
+            words = batch["word"].to_numpy()
+            rows = scaled(words, batch["vector"].flatten().to_numpy().reshape(len(words), -1))
+            is_first = words < rows.shape[1]
+            kept += zip(words[is_first], rows[is_first])
+            triangles = [np.linalg.qr(np.vstack([*triangles, rows[~is_first]]), mode="r")]
+        kept += [(-1, row) for triangle in triangles for row in triangle]
+        if kept:
+            yield pa.record_batch([*map(list, zip(*kept))], names=["word", "vector"])
+
+    words, rows = _collected(vectors.select("word", "vector").mapInArrow(reduce, _VECTORS))
+    rows = np.stack(rows)
+    reduced = np.vstack([rows[words >= 0], np.linalg.qr(rows[words < 0], mode="r")])
+    _, sizes, axes = np.linalg.svd(reduced, full_matrices=False)
+    # A direction that only rounding errors span gets zeros.
+    return axes.T / np.where(sizes > 1e-12 * sizes[0], sizes, np.inf)
+
+
 def _collected(pairs: DataFrame) -> list[np.ndarray]:
-    """Two numeric columns as arrays, in the order of the first."""
+    """Two columns as arrays, in the order of the first."""
     return [column.to_numpy() for column in pairs.toArrow().sort_by(pairs.columns[0]).columns]

@@ -10,10 +10,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import functions as F
 
-from tenderlake.learning import predictors, queries, segments, topics
+from tenderlake.learning import cooccurrence, predictors, queries, segments, topics
 from tenderlake.session import overridden
 from tenderlake.sources import dataset
-from tests.rows import landing, values
+from tests.rows import frame, landing, values
 
 
 @pytest.fixture(scope="module")
@@ -248,6 +248,26 @@ def test_any_word_earns_a_topic(spark, texts, expected):
     assert values(found, "topic", "notices") == expected
 
 
+def test_places_ignore_the_blocks_and_only_the_result_is_collected(spark, monkeypatch):
+    rows = [(n, [f"kind{n % 3}", f"size{n % 7 // 5}", f"town{n // 2}"]) for n in range(4000)]
+    texts, collected = frame("id long, words array<string>", rows), []
+    to_arrow = type(texts).toArrow
+
+    def watched_to_arrow(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    def places(**options) -> np.ndarray:
+        placed = cooccurrence.with_places(texts, 2, **options).orderBy("id").collect()
+        return np.array([row.features.toArray() for row in placed])
+
+    monkeypatch.setattr(type(texts), "toArrow", watched_to_arrow)
+    in_one_block = places()
+    # Of each of the 2,000 words a count, a degree and two directions, whatever the passes.
+    assert sum(table.nbytes for table in collected) < 2000 * 80
+    assert np.array_equal(places(block_words=3000), in_one_block)
+
+
 def test_topics_account_for_every_notice(spark, rough_dir, notices):
     found = queries.object_topics(spark, rough_dir).toPandas()
     assert found.notices.sum() == len(notices)
