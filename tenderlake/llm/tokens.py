@@ -4,7 +4,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 from string import punctuation
 
@@ -47,16 +47,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     also if its id is null or repeated. An empty table gives an empty result.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    # Each Python worker unpacks a broadcast once, so its dictionary of words outlasts a task.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    # A Python worker keeps a broadcast until it turns to other work, and the encoder along with it.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             for rows in by_size(batch["text"], _BYTES_AT_ONCE):
                 ids = encoder.encode(batch["text"][rows])
                 ended = pc.binary_join_element_wise(ids, end_id.to_bytes(ID_BYTES, "little"), b"")
                 yield _cut(batch["doc_id"][rows], ended, max_tokens)
+                # Arrow would keep what it has freed for as long as Spark keeps the worker.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()))
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -68,25 +72,29 @@ class _Encoder:
 
     If white space only parts words, each word is encoded once. And if a plain word is only respelt
     letter by letter, it goes straight to the tokenizer's model, which takes a third of the time.
+
+    It stores none of its own bound methods. Such a cycle would keep the tokenizer and the words
+    in the worker's memory during later jobs, until Python happens to collect it.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes]):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known = known
+        self._known: dict[str, bytes] = {}
         self._spelling = {ord(letter): self._as_given_to_model(letter) for letter in _LETTERS}
+        self._in_full = partial(_encode_in_full, self._tokenizer)
         self._punctuation = lru_cache(maxsize=1024)(self._in_full)
-        self._encode_word = None
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + "".join(f"the{token.content} " for token in added)
-        for shortcut in (self._in_full, self._directly):
-            if b"".join(map(shortcut, probe.split())) == self._in_full(probe):
-                self._encode_word = shortcut
+        self._by_word, self._by_model = (
+            b"".join(map(shortcut, probe.split())) == self._in_full(probe)
+            for shortcut in (self._in_full, self._directly)
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._encode_word:
+        if not (self._by_word or self._by_model):
             return pa.array(map(self._in_full, texts.to_pylist()), pa.binary())
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
@@ -96,14 +104,11 @@ class _Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
 
     def _learn(self, word: str) -> bytes:
-        ids = self._encode_word(word)
+        ids = self._directly(word) if self._by_model else self._in_full(word)
         if len(self._known) < _REMEMBERED_WORDS:
             self._known[word] = ids
         return ids
 
-    def _in_full(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
     def _directly(self, word: str) -> bytes:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self._in_full(word)
@@ -122,6 +127,10 @@ class _Encoder:
         return text
 
 
+def _encode_in_full(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 def _cut(doc_ids: pa.Array, ids: pa.Array, max_tokens: int) -> pa.RecordBatch:
     """Pieces share the bytes of their documents; only the offsets are new."""
     tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES

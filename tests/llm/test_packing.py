@@ -1,7 +1,10 @@
 """Token pieces and best-fit packing."""
 
+import gc
 import random
+import weakref
 from itertools import accumulate, groupby
+from pathlib import Path
 from string import punctuation
 
 import numpy as np
@@ -11,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tenderlake.llm.packing import BestFit, pack, sequences
-from tenderlake.llm.tokens import token_pieces, tokenizer_file
+from tenderlake.llm.tokens import _Encoder, token_pieces, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashing_columns
 from tests.rows import frame, values
 
@@ -73,6 +76,17 @@ def test_made_up_words_with_accents_and_punctuation_get_the_tokenizers_ids(spark
     assert values(pieces, "doc_id", "ids") == list(enumerate(expected))
 
 
+def test_an_encoder_is_freed_as_soon_as_it_is_dropped():
+    encoder = _Encoder(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    alive = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert alive() is None
+    finally:
+        gc.enable()
+
+
 @pytest.mark.parametrize("shard_pieces", [50_000, 1000])
 def test_sequences_are_gapless_and_nearly_full(spark, shard_pieces):
     chance = random.Random(6)
